@@ -73,7 +73,7 @@ def cpu_from_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot, seconds = Snapshot(spark, data_dir), 5 * MINUTE
     window = window_start("time", seconds).alias("window_start")
     calls = traffic.call_totals(select_counters(snapshot, WEB_CALLS).during(NIGHT), [INSTANCE], window_start=window)
-    busy = select_gauges(snapshot, CPU_BUSY).during(NIGHT).rows_with(label(INSTANCE))
+    busy = select_gauges(snapshot, CPU_BUSY).during(NIGHT).rows_with(label(INSTANCE)).distinct()
     load = busy.groupBy(INSTANCE, window).agg(F.avg("value").alias("actual"))
     held_out = F.unix_seconds("window_start") % (5 * seconds) == 0
     measured = calls.where(F.col("measured") & (F.col(INSTANCE) != ""))
