@@ -106,7 +106,8 @@ def _catalog(chance):
     catalog += [("heap_limit_bytes", "gauge", dict(reversed(labels.items())), None) for labels in heaps[1:]]
     catalog += [("heap_limit_bytes", "gauge", heaps[1], [1.0]), ("heap_used_bytes", "gauge", heaps[1], [1.0])]
     catalog += [("twins", "counter", labels, None) for labels in ODD_LABELS]
-    catalog += [(f"unlabelled_{number}", "gauge", text, None) for number, text in enumerate(["[1]", "{", '{"a":"b"} x'])]
+    no_objects = ["[1]", "{", '{"a":"b"} x']
+    catalog += [(f"unlabelled_{number}", "gauge", text, None) for number, text in enumerate(no_objects)]
     catalog += [("silent", "gauge", {}, None), ("silent", "histogram", {}, [1.0, math.inf])]
     return [(number * 7 - 20, *entry) for number, entry in enumerate(catalog)]
 
@@ -135,8 +136,9 @@ def _samples(chance, catalog):
     for series_id, name, kind, _, _ in catalog:
         if name == "volume_used_bytes":
             slope = chance.choice([0, 2, -1])
-            rhythm = [(hour * 3_600, 1e9 + slope * hour + 40 * math.sin(hour * math.pi / 12)) for hour in range(-340, 8)]
-            rows += build.samples(series_id, *rhythm)
+            for hour in range(-340, 8):
+                used = 1e9 + slope * hour + 40 * math.sin(hour * math.pi / 12)
+                rows += build.samples(series_id, (hour * 3_600, used))
         elif name != "silent":
             interval = 5_000 if kind == "histogram" or "limit" in name else chance.choice([20, 60, 60, 150, 300, 400])
             value = 0.0

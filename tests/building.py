@@ -48,7 +48,9 @@ def add_file(folder, table, rows):
     target = Path(folder) / f"{table}.parquet"
     target.mkdir(parents=True, exist_ok=True)
     number = len(list(target.iterdir()))
-    pq.write_table(arrow_table(rows, TABLE_SCHEMAS[table]), target / f"part-{number:04d}.parquet")
+    # A running stream must not see the file before it is complete.
+    pq.write_table(arrow_table(rows, TABLE_SCHEMAS[table]), target / "_arriving")
+    (target / "_arriving").rename(target / f"part-{number:04d}.parquet")
 
 
 def series(series_id, name, kind, labels=None, bounds=None, unit="1", description="made up"):

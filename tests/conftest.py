@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from tests.awkward import write_awkward_snapshot
 from tickstone.session import local_session
 
 
@@ -14,6 +15,16 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def data_root():
-    """The folder that holds the snapshots sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def fleet_dir():
+    """A snapshot of a small fleet. TEST_DATA_DIR names the folder that holds sf0.001, sf0.01 and sf0.1."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(spark, tmp_path_factory):
+    return write_awkward_snapshot(spark, tmp_path_factory.mktemp("awkward")).folder
+
+
+@pytest.fixture(params=["fleet", "awkward"])
+def data_dir(request):
+    return request.getfixturevalue(f"{request.param}_dir")

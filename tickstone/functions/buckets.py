@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickstone.functions.columns import or_zero
+from tickstone.functions.columns import let, or_zero, total
 
 # The classic series that a histogram NAME is queried as: NAME_bucket, NAME_sum and NAME_count.
 COMPONENTS = ("bucket", "sum", "count")
@@ -56,26 +56,21 @@ def quantile(q: Column | float, bounds: Column, counts: Column, observations: Co
     q = F.lit(q).cast("double")
     rank = q * observations
 
-    def position(passed: Column, below: Column, found: bool) -> Column:
-        return F.struct(passed.alias("passed"), below.alias("below"), F.lit(found).alias("found"))
+    # A single number is several times faster to carry through the list than a struct. While positive
+    # it is the part of the rank not reached yet; from there on it counts the later buckets downwards.
+    def advance(left: Column, count: Column) -> Column:
+        return F.when(left > 0, F.greatest(left - count, F.lit(0.0))).otherwise(left - 1)
 
-    def advance(at: Column, count: Column) -> Column:
-        passed, below = at["passed"], at["below"]
-        return (
-            F.when(at["found"], at)
-            .when(below + count >= rank, position(passed, below, True))
-            .otherwise(position(passed + 1, below + count, False))
-        )
-
-    def interpolate(at: Column) -> Column:
-        bucket = at["passed"]
+    def interpolate(bucket: Column) -> Column:
         lower, upper, count = or_zero(F.get(bounds, bucket - 1)), F.get(bounds, bucket), F.get(counts, bucket)
         return (
-            F.when(~at["found"] | upper.isNull(), or_zero(F.try_element_at(bounds, F.lit(-1))))
-            .when(count > 0, lower + (upper - lower) * ((rank - at["below"]) / count))
+            F.when(count.isNull() | upper.isNull(), or_zero(F.try_element_at(bounds, F.lit(-1))))
+            .when(count > 0, lower + (upper - lower) * ((rank - total(F.slice(counts, 1, bucket))) / count))
             .otherwise(lower)
         )
 
-    start = position(F.lit(0), F.lit(0.0), False)
-    answerable = (observations != 0) & q.between(0, 1)
-    return F.when(answerable, F.aggregate(counts, start, advance, interpolate)).otherwise(0.0)
+    def bucket_reached(left: Column) -> Column:
+        return F.when(left <= 0, F.greatest(F.size(counts) - 1 + left.cast("int"), F.lit(0)))
+
+    estimate = let(F.aggregate(counts, rank, advance, bucket_reached), interpolate)
+    return F.when((observations != 0) & q.between(0, 1), estimate).otherwise(0.0)

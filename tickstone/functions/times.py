@@ -32,12 +32,12 @@ def timestamp(moment: datetime) -> Column:
 
 
 def floor_div(dividend: Column, divisor: Column | int) -> Column:
-    """Exact integer division that rounds down, also below zero."""
-    return F.call_function("div", dividend - F.pmod(dividend, divisor), F.lit(divisor))
+    """The floor of an integer over a positive integer, exact for every 64-bit value."""
+    return F.call_function("div", dividend, F.lit(divisor)) - (dividend % divisor < 0).cast("bigint")
 
 
 def ceil_div(dividend: Column, divisor: Column | int) -> Column:
-    """Exact integer division that rounds up."""
+    """The ceiling of an integer over a positive integer."""
     return -floor_div(-dividend, divisor)
 
 

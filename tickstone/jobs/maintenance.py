@@ -12,8 +12,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstone.functions.times import timestamp, utc_day
-from tickstone.operators.selection import Metrics, report_times, with_labels
+from tickstone.operators.selection import Metrics, Selection, report_times, with_labels
 from tickstone.schemas import METRIC_TYPES
+from tickstone.session import materialize, side_by_side
 from tickstone.sources.store import Store, with_msg_id
 
 # Of a series' rows at one time, the greatest in these columns is the one to keep.
@@ -28,18 +29,25 @@ def fact_tables(metrics: Metrics) -> dict[str, DataFrame]:
 def load(source: Metrics, target: Store) -> None:
     """Replace the store's content, quarantining series of unknown types and rows without a series."""
     known_type = F.coalesce(F.col("type").isin(*METRIC_TYPES), F.lit(False))
-    series = source.series
-    target.quarantine("series").replace(series.where(~known_type))
-    target.replace_series(series.where(known_type))
-    loaded_ids = target.series.select("series_id")
-    for fact, rows in fact_tables(source).items():
-        # Checking the distinct ids first spares a sound table the join of all its rows.
-        if rows.select("series_id").distinct().join(loaded_ids, "series_id", "left_anti").isEmpty():
-            target.quarantine(fact).clear()
-            target.replace_facts(fact, rows)
+    series, facts = source.series, fact_tables(source)
+
+    def write(table: str) -> None:
+        if table == "series":
+            target.quarantine(table).replace(series.where(~known_type))
+            target.replace_series(series.where(known_type))
+            return
+        # Finding the unknown ids first spares the rows a join with the whole catalog.
+        rows = facts[table]
+        unknown_ids = rows.select("series_id").distinct().join(series.where(known_type), "series_id", "left_anti")
+        if unknown_ids.isEmpty():
+            target.quarantine(table).clear()
+            target.replace_facts(table, rows)
         else:
-            target.quarantine(fact).replace(rows.join(loaded_ids, "series_id", "left_anti"))
-            target.replace_facts(fact, rows.join(loaded_ids, "series_id", "left_semi"))
+            unknown_ids = materialize(unknown_ids)
+            target.quarantine(table).replace(rows.join(unknown_ids, "series_id", "left_semi"))
+            target.replace_facts(table, rows.join(unknown_ids, "series_id", "left_anti"))
+
+    side_by_side(target.spark, write, ["series", *facts])
 
 
 def delete_series(source: Metrics, target: Store, condition: Column) -> None:
@@ -47,29 +55,40 @@ def delete_series(source: Metrics, target: Store, condition: Column) -> None:
 
     The catalog is written last, so a run that stopped half-way is completed by running it again.
     """
-    series = with_labels(source.series)
-    doomed_ids = series.where(condition).select("series_id")
-    for fact, rows in fact_tables(source).items():
-        target.replace_facts(fact, rows.join(doomed_ids, "series_id", "left_anti"))
+    series, facts = with_labels(source.series), fact_tables(source)
+
+    def write(fact: str) -> None:
+        target.replace_facts(fact, Selection(series, facts[fact]).where(condition).other_rows)
+
+    side_by_side(target.spark, write, facts)
     target.replace_series(series.where(~condition.eqNullSafe(True)))
 
 
 def compact(source: Metrics, target: Store) -> None:
     """Rewrite both fact tables with one row per series and time, in few large files per day."""
-    for fact, rows in fact_tables(source).items():
-        target.replace_facts(fact, _keep_greatest(rows, ["series_id", "time"], READING_COLUMNS[fact]))
+    facts = fact_tables(source)
+
+    def write(fact: str) -> None:
+        target.replace_facts(fact, _keep_greatest(facts[fact], ["series_id", "time"], READING_COLUMNS[fact]))
+
+    side_by_side(target.spark, write, facts)
 
 
 def apply_retention(source: Metrics, target: Store, cutoff: datetime) -> None:
     """Thin the rows before ``cutoff`` to each series' last of the UTC day; drop series without rows."""
-    reporting_ids = report_times(source).select("series_id").distinct()
-    target.replace_series(source.series.join(reporting_ids, "series_id"))
-    is_old = F.col("time") < timestamp(cutoff)
-    for fact, rows in fact_tables(source).items():
-        old = rows.where(is_old).withColumn("day", utc_day("time"))
-        thinned = _keep_greatest(old, ["series_id", "day"], ("time", *READING_COLUMNS[fact])).drop("day")
-        recent = with_msg_id(rows.where(~is_old)).select(thinned.columns)
-        target.replace_facts(fact, recent.unionByName(thinned))
+    facts, is_old = fact_tables(source), F.col("time") < timestamp(cutoff)
+    reporting = source.series.join(report_times(source).select("series_id").distinct(), "series_id")
+
+    def write(table: str) -> None:
+        if table == "series":
+            target.replace_series(reporting)
+            return
+        old = facts[table].where(is_old).withColumn("day", utc_day("time"))
+        thinned = _keep_greatest(old, ["series_id", "day"], ("time", *READING_COLUMNS[table])).drop("day")
+        recent = with_msg_id(facts[table].where(~is_old)).select(thinned.columns)
+        target.replace_facts(table, recent.unionByName(thinned))
+
+    side_by_side(target.spark, write, ["series", *facts])
 
 
 def _keep_greatest(rows: DataFrame, keys: list[str], order: tuple[str, ...]) -> DataFrame:

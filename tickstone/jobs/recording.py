@@ -39,8 +39,8 @@ def record_rates(selection: Selection, target: Store, grid: Grid, without: Seque
     rates = selection.describe(counters.rate(selection.rows, grid), series_key)
     summed = rates.groupBy("series_key", F.col("tick").alias("time")).agg(F.sum("value").alias("value"))
     with cached(summed) as samples:
-        with_samples = samples.select("series_key").distinct()
-        register_series(target, gauges.join(with_samples, "series_key"), first_by="series_id")
+        first_samples = between(samples, grid.start, grid.start)
+        register_series(target, gauges.join(first_samples, "series_key", "left_semi"), first_by="series_id")
         recorded = between(target.samples, grid.start, grid.end).select("series_id", "time")
         unrecorded = with_series_id(target, samples).join(recorded, ["series_id", "time"], "left_anti")
         target.facts["samples"].append(with_msg_id(unrecorded))

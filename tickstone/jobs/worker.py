@@ -6,16 +6,16 @@ batch and a stop between two tables all end in the same store, however the batch
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstone.functions import labels
 from tickstone.functions.times import utc_day
 from tickstone.operators import messages
 from tickstone.schemas import HISTOGRAM
-from tickstone.session import cached
+from tickstone.session import cached, side_by_side
 from tickstone.sources.store import Store
-from tickstone.sources.table import DAY_COLUMN, Table
+from tickstone.sources.table import DAY_COLUMN
 
 # New series are numbered in this many interleaved sequences, so that no task numbers them all.
 _ID_SEQUENCES = 4096
@@ -31,16 +31,24 @@ def store_messages(store: Store, deliveries: DataFrame) -> None:
         lowest, highest, days = batch.agg(F.min("msg_id"), F.max("msg_id"), F.collect_set(utc_day("time"))).first()
         if lowest is None:
             return
-        # Earlier deliveries can only be in these days and among these ids; other files are skipped.
-        same_ids = F.col("msg_id").between(lowest, highest)
-        same_days = F.col(DAY_COLUMN).isin(days)
-
         register_series(store, messages.accepted(batch))
         points = with_series_id(store, messages.storable(batch))
         is_histogram = F.col("type") == HISTOGRAM
-        _append_unseen(store.facts["samples"], points.where(~is_histogram), same_ids & same_days)
-        _append_unseen(store.facts["histograms"], points.where(is_histogram), same_ids & same_days)
-        _append_unseen(store.dead_letters, messages.dead_letters(batch), same_ids)
+        news = {
+            "samples": points.where(~is_histogram),
+            "histograms": points.where(is_histogram),
+            "dead_letters": messages.dead_letters(batch),
+        }
+
+        def append_unseen(name: str) -> None:
+            # Earlier deliveries can only be among these ids and in these days; other files are skipped.
+            table = store.facts.get(name, store.dead_letters)
+            seen = table.read().where(F.col("msg_id").between(lowest, highest))
+            if table.time_column:
+                seen = seen.where(F.col(DAY_COLUMN).isin(days))
+            table.append(news[name].join(seen.select("msg_id"), "msg_id", "left_anti"))
+
+        side_by_side(store.spark, append_unseen, news)
 
 
 def register_series(store: Store, points: DataFrame, first_by: str = "msg_id") -> None:
@@ -72,8 +80,3 @@ def register_series(store: Store, points: DataFrame, first_by: str = "msg_id") -
 def with_series_id(store: Store, points: DataFrame) -> DataFrame:
     """Points that have a ``series_key``, with the ``series_id`` it is registered under."""
     return points.join(store.series.select("series_key", "series_id"), "series_key")
-
-
-def _append_unseen(table: Table, rows: DataFrame, where_seen: Column) -> None:
-    seen = table.read().where(where_seen).select("msg_id")
-    table.append(rows.join(seen, "msg_id", "left_anti"))

@@ -141,7 +141,8 @@ def trailing_scores(samples: DataFrame, history_seconds: int, min_deviation: flo
         .select("*", slice_no)
     )
     in_slice = Window.partitionBy("series_id", "slice")
-    own_part = _moments(F.when(~is_echo, F.col("value")), in_slice.orderBy(us).rangeBetween(Window.unboundedPreceding, -1))
+    before_now = in_slice.orderBy(us).rangeBetween(Window.unboundedPreceding, -1)
+    own_part = _moments(F.when(~is_echo, F.col("value")), before_now)
     oldest_part = _moments(F.when(is_echo, F.col("value")), in_slice.orderBy(us.desc()))
 
     per_slice = kept.groupBy("series_id", slice_no.alias("source")).agg(_moments(F.col("value")).alias("part"))

@@ -1,7 +1,7 @@
 """The call graph between services: who depends on whom, and how much.
 
 Distances and ranks are both fixed points of "a node's value follows from those of its neighbours".
-To reach them in few Spark rounds, nodes are hashed into blocks of bounded size. In each round a task
+To reach them in few Spark passes, nodes are hashed into blocks of bounded size. In each pass a task
 settles the edges inside its block, and a join with an aggregation carries values along the edges
 between blocks, so a service that everybody calls is not gathered anywhere.
 """
@@ -44,7 +44,8 @@ def call_graph(calls: Selection, caller_label: str, callee_label: str) -> DataFr
     used = calls.rows.where(F.col("value") > 0).select("series_id").distinct()
     caller, callee = F.col("caller"), F.col("callee")
     pairs = calls.describe(used, label(caller_label).alias("caller"), label(callee_label).alias("callee"))
-    return materialize(pairs.where((caller != "") & (callee != "") & (caller != callee)).select(caller, callee).distinct())
+    between_services = pairs.where((caller != "") & (callee != "") & (caller != callee))
+    return materialize(between_services.select(caller, callee).distinct())
 
 
 def degrees(graph: DataFrame) -> DataFrame:

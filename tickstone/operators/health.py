@@ -9,49 +9,50 @@ from pyspark.sql import functions as F
 
 from tickstone.functions.columns import or_empty, or_zero, total
 from tickstone.functions.numbers import is_finite
-from tickstone.functions.times import MICROS, epoch_us, seconds_between, window_start
+from tickstone.functions.times import MICROS, seconds_between, timestamp, window_start
 from tickstone.operators.catalog import query_names
 from tickstone.operators.ordering import with_previous
-from tickstone.operators.selection import Metrics, report_times
+from tickstone.operators.selection import Metrics, Selection, report_times
+from tickstone.operators.sessions import stretches
 from tickstone.schemas import HISTOGRAM
+from tickstone.session import materialize
 
 
 def reporting_gaps(reports: DataFrame, until: datetime, min_seconds: int, usual_multiple: int) -> DataFrame:
     """The silences of each series that exceed both ``min_seconds`` and a multiple of its usual interval.
 
-    The usual interval is the lower median, of series with at least three report times. A silence from
-    the last report ``until`` the end has no ``gap_end``. A series' intervals add up to at most the time
-    covered, which bounds both its long ones and its different ones, however often it reports.
+    A silence from the last report ``until`` the end has no ``gap_end``. Long silences can only lie
+    between the summaries of stretches, so single reports are ordered just for the series that have one.
     """
-    times = reports.select("series_id", "time").distinct()
-    intervals = with_previous(times, ["series_id"], ["time"]).dropna(subset="previous")
-    length_us, min_us = F.unix_micros("time") - F.unix_micros("previous.time"), min_seconds * MICROS
-    silence = F.struct(F.col("previous.time").alias("start"), F.col("time").alias("end"), length_us.alias("us"))
-    per_series = intervals.groupBy("series_id").agg(
-        F.count("*").alias("intervals"),
-        F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY unix_micros(time) - unix_micros(previous.time))").alias(
-            "usual_us"
-        ),
-        F.collect_list(F.when(length_us > min_us, silence)).alias("silences"),
-        F.max("time").alias("last_time"),
-    )
-    final_silence = F.struct(
-        F.col("last_time").alias("start"),
-        F.lit(None).cast("timestamp").alias("end"),
-        (epoch_us(until) - F.unix_micros("last_time")).alias("us"),
+    next_start = F.lead("start").over(Window.partitionBy("series_id").orderBy("start"))
+    gap_us = F.unix_micros(F.coalesce("gap_end", timestamp(until))) - F.unix_micros("gap_start")
+    silences = materialize(
+        stretches(reports, ["series_id"], min_seconds)
+        .select("series_id", F.col("end").alias("gap_start"), next_start.alias("gap_end"))
+        .where(gap_us > min_seconds * MICROS)
     )
+    usual = usual_intervals(reports.join(silences, "series_id", "left_semi"))
     return (
-        per_series.where(F.col("intervals") >= 2)
-        .select("series_id", "usual_us", F.inline(F.array_append("silences", final_silence)))
-        .where((F.col("us") > min_us) & (F.col("us") > F.col("usual_us") * usual_multiple))
-        .select(
-            "series_id",
-            F.col("start").alias("gap_start"),
-            F.col("end").alias("gap_end"),
-            (F.col("us") / MICROS).alias("gap_seconds"),
-            (F.col("usual_us") / MICROS).alias("usual_seconds"),
-        )
+        silences.join(usual, "series_id")
+        .where(gap_us > F.col("usual_us") * usual_multiple)
+        .withColumns({"gap_seconds": gap_us / MICROS, "usual_seconds": F.col("usual_us") / MICROS})
+        .drop("usual_us")
+    )
+
+
+def usual_intervals(reports: DataFrame) -> DataFrame:
+    """``usual_us``: the lower median interval between the times of each series that has at least three.
+
+    The median keeps a count per distinct interval. Intervals add up to the time covered, so a series
+    has few distinct ones however often it reports: under 420,000 in a day.
+    """
+    intervals = (
+        with_previous(reports.select("series_id", "time").distinct(), ["series_id"], ["time"])
+        .withColumn("us", F.unix_micros("time") - F.unix_micros("previous.time"))
+        .groupBy("series_id")
+        .agg(F.count("us").alias("known"), F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY us)").alias("usual_us"))
     )
+    return intervals.where(F.col("known") >= 2).drop("known")
 
 
 def activity(metrics: Metrics, period: str, period_seconds: int) -> DataFrame:
@@ -94,9 +95,7 @@ def histogram_audit(metrics: Metrics, overflow_one_in: int) -> DataFrame:
     bounds = or_empty("explicit_bounds")
     bounds_ok = (F.size(bounds) > 0) & F.forall(bounds, is_finite) & (bounds == F.sort_array(bounds))
     bounds_ok &= F.size(F.array_distinct(F.transform(bounds, lambda bound: bound + 0.0))) == F.size(bounds)
-    series = metrics.series.where(F.col("type") == HISTOGRAM).select(
-        "series_id", bounds_ok.alias("bounds_ok"), F.size(bounds).alias("bounds")
-    )
+    series = metrics.series.where(F.col("type") == HISTOGRAM)
     counts = F.col("bucket_counts")
     filled = F.size(counts) > 0
     overflow = total(F.slice(counts, F.col("bounds") + 1, F.size(counts)))
@@ -108,11 +107,13 @@ def histogram_audit(metrics: Metrics, overflow_one_in: int) -> DataFrame:
         "overflow_heavy": filled & (overflow * overflow_one_in > F.col("count")),
     }
     found = (
-        metrics.histograms.join(series.select("series_id", "bounds"), "series_id")
+        Selection(series, metrics.histograms)
+        .rows_with(F.size(bounds).alias("bounds"))
         .groupBy("series_id")
         .agg(*(F.count_if(condition).alias(name) for name, condition in defects.items()))
     )
-    return series.drop("bounds").join(found, "series_id", "left").fillna(0, list(defects))
+    judged = series.select("series_id", bounds_ok.alias("bounds_ok"))
+    return judged.join(found, "series_id", "left").fillna(0, list(defects))
 
 
 def unused_metrics(metrics: Metrics, asked_names: DataFrame) -> DataFrame:
@@ -127,3 +128,24 @@ def unused_metrics(metrics: Metrics, asked_names: DataFrame) -> DataFrame:
         .join(used, "name", "left_anti")
         .withColumn("row_share", F.try_divide("stored_rows", all_rows))
     )
+
+
+def ignored_metadata(points: DataFrame, series: DataFrame) -> DataFrame:
+    """Per metric ``name``: each ``field`` that points have ``sent`` otherwise than their series has it ``stored``.
+
+    Both sides have a ``series_key``. A series keeps the type, unit and description of its first point,
+    so such a change is lost without an error, and the new points are read as what the old ones were.
+    """
+    fields = ("type", "unit", "description")
+    sent = points.groupBy("series_key", *(F.col(field).alias(f"sent_{field}") for field in fields)).count()
+    comparisons = (
+        F.struct(F.lit(field).alias("field"), F.col(field).alias("stored"), F.col(f"sent_{field}").alias("sent"))
+        for field in fields
+    )
+    return (
+        sent.join(series.fillna("", list(fields)), "series_key")
+        .select("name", "series_id", "count", F.inline(F.array(*comparisons)))
+        .where(F.col("stored") != F.col("sent"))
+        .groupBy("name", "field", "stored", "sent")
+        .agg(F.count_distinct("series_id").alias("series"), F.sum("count").alias("messages"))
+    )

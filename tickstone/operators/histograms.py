@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstone.functions import buckets
+from tickstone.functions.columns import or_empty
 from tickstone.functions.numbers import decimal_text
 from tickstone.functions.times import Grid, seconds_between
 from tickstone.operators.downsample import nearest_per_tick
@@ -17,6 +18,9 @@ from tickstone.operators.selection import Selection, between
 # An instant query for a histogram's classic series shows the rows of this many seconds before it.
 INSTANT_WINDOW_SECONDS = 60
 
+# One look-back is about as long as the usual slice, so it takes shorter ones to spread a hot series.
+_INSTANT_SLICE_SECONDS = 5
+
 
 def bound_texts() -> Column:
     """``bound_texts``, the ``le`` values of a series' bounds. Select it per series, not per row."""
@@ -29,25 +33,26 @@ def classic_points(rows: DataFrame, component: Column | str | None = None) -> Da
     A row gives a cumulative ``bucket`` point for each bound that has a bucket and one for ``+Inf``,
     a ``sum`` point and a ``count`` point. A ``component`` that is not null chooses among these.
     """
-    wanted = F.lit(component).cast("string")
-    no_bound = F.lit(None).cast("string")
-
-    def point(name: str, le: Column, value: Column) -> Column:
-        return F.struct(F.lit(name).alias("component"), le.alias("le"), value.cast("double").alias("value"))
-
-    totals = buckets.running_totals(F.col("bucket_counts"))
-    paired = F.zip_with("bound_texts", totals, lambda le, total: point("bucket", le, total))
-    bounded = F.slice(paired, 1, F.least(F.size("bound_texts"), F.size("bucket_counts")))
-    points = {
-        "bucket": F.array_append(bounded, point("bucket", F.lit(buckets.UNBOUNDED), F.col("count"))),
-        "sum": F.array(point("sum", no_bound, F.col("sum"))),
-        "count": F.array(point("count", no_bound, F.col("count"))),
+    chosen = F.lit(component).cast("string")
+    wanted = {name: chosen.isNull() | (chosen == name) for name in buckets.COMPONENTS}
+    bounded = F.least(F.size("bound_texts"), F.size("bucket_counts"))
+    values = {
+        "bucket": F.array_append(buckets.running_totals(F.slice("bucket_counts", 1, bounded)), F.col("count")),
+        "sum": F.array("sum"),
+        "count": F.array("count"),
     }
-    chosen = [
-        F.when(wanted.isNull() | (wanted == name), items).otherwise(F.array()) for name, items in points.items()
-    ]
-    kept = [name for name in rows.columns if name not in ("sum", "count", "bucket_counts", "bound_texts")]
-    return rows.select(*kept, F.inline(F.concat(*chosen)))
+    # Only the numbers are put into a list; what each of them is follows from its place in it.
+    listed = F.concat(*(or_empty(F.when(wanted[name], items)) for name, items in values.items()))
+    place, unbounded_place = F.col("place"), F.when(wanted["bucket"], bounded).otherwise(-1)
+    name = (
+        F.when(place <= unbounded_place, "bucket")
+        .when(wanted["sum"] & (place == unbounded_place + 1), "sum")
+        .otherwise("count")
+    )
+    le = F.when(place < unbounded_place, F.get("bound_texts", place)).when(place == unbounded_place, buckets.UNBOUNDED)
+    kept = [column for column in rows.columns if column not in ("sum", "count", "bucket_counts", "bound_texts")]
+    points = rows.select("*", F.posexplode(listed).alias("place", "value"))
+    return points.select(*kept, name.alias("component"), le.alias("le"), "value")
 
 
 def greatest_reading() -> Column:
@@ -149,7 +154,7 @@ def instant_quantile(selection: Selection, q: float, grid: Grid) -> DataFrame:
     before it in the look-back, or for all of them again if there is no such row.
     """
     rows = one_per_time(between(selection.rows, grid.end - grid.lookback, grid.end))
-    paired = with_previous(rows, ["series_id"], ["count", "bucket_counts"], slice_seconds=5)
+    paired = with_previous(rows, ["series_id"], ["count", "bucket_counts"], slice_seconds=_INSTANT_SLICE_SECONDS)
     latest = paired.groupBy("series_id").agg(
         F.max_by(F.struct("time", "count", "bucket_counts", "previous"), "time").alias("latest")
     )

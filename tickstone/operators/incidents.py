@@ -98,6 +98,7 @@ def rank_causes(bursts: DataFrame, found: DataFrame, graph: DataFrame, window_se
     A burst is first matched with the anomalies of its own service and of its callees. Then it takes
     over the causes of its callees' simultaneous bursts, until causes have travelled up every cascade.
     A step weighs all causes of a burst alike, so passing on the best few loses none that would rank.
+    A burst without any evidence keeps one row, whose cause is null.
     """
     bursts = materialize(bursts)
     by_strength = [F.desc("strength"), "name"]
@@ -118,15 +119,16 @@ def rank_causes(bursts: DataFrame, found: DataFrame, graph: DataFrame, window_se
         .select(*_BURST, F.col("cause_service").alias("callee"), "callee_start", "weight")
     )
 
-    ranked, rounds = _best(direct.withColumn("round", F.lit(0)), size), 0
-    while not (fresh := ranked.where(F.col("round") == rounds)).isEmpty():
-        rounds += 1
+    ranked, passes = _best(direct.withColumn("pass", F.lit(0)), size), 0
+    while not (fresh := ranked.where(F.col("pass") == passes)).isEmpty():
+        passes += 1
         offered = fresh.withColumnsRenamed({"service": "callee", "burst_start": "callee_start"})
         inherited = cascades.join(offered, ["callee", "callee_start"]).withColumns(
-            {"score": F.col("score") * F.col("weight"), "hops": F.col("hops") + 1, "round": F.lit(rounds)}
+            {"score": F.col("score") * F.col("weight"), "hops": F.col("hops") + 1, "pass": F.lit(passes)}
         )
         ranked = _best(ranked.unionByName(inherited.select(ranked.columns)), size)
-    return bursts.join(ranked, _BURST).select(*bursts.columns, "position", *_CAUSE, "hops", *_EVIDENCE, "score")
+    explained = bursts.join(ranked, _BURST, "left")
+    return explained.select(*bursts.columns, "position", *_CAUSE, "hops", *_EVIDENCE, "score")
 
 
 def _with_stretch(windows: DataFrame, keys: list[str], window_seconds: int) -> DataFrame:
@@ -147,8 +149,8 @@ def _fit(start: str, end: str, window_seconds: int) -> Column:
 
 
 def _best(causes: DataFrame, size: int) -> DataFrame:
-    """Each burst's best causes. Of equal scores the one found first stays, so that rounds come to an end."""
-    order = F.struct("score", (-F.col("round")).alias("age"), "round", "hops", *_EVIDENCE)
+    """Each burst's best causes. Of equal scores the one found first stays, so that the passes come to an end."""
+    order = F.struct("score", (-F.col("pass")).alias("age"), "pass", "hops", *_EVIDENCE)
     per_cause = causes.where(F.col("score") > 0).groupBy(*_BURST, *_CAUSE).agg(F.max(order).alias("best"))
     unpacked = per_cause.select(*_BURST, *_CAUSE, "best.*").drop("age")
     return materialize(top_ranked(unpacked, _BURST, [F.desc("score"), *_CAUSE], size))

@@ -1,14 +1,16 @@
 """Choosing series by name, type and labels, and their rows by time.
 
 Series are filtered first and facts are joined to their ids alone; labels are attached only after the
-facts have been reduced. The catalog grows with the fleet, so no join here is hinted: Spark broadcasts
-a selection that it measures as small, and otherwise shuffles and splits the partitions of hot series.
+facts have been reduced. The catalog grows with the fleet, and Spark cannot foresee how little of it a
+selector leaves, so a selection is measured. If it fits the broadcast budget, the facts are filtered
+where they are read. If not, both sides are shuffled, and Spark splits the partitions of hot series.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import pairwise
 from typing import Protocol
 
@@ -16,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstone.functions import labels
-from tickstone.functions.columns import any_of
+from tickstone.functions.columns import any_of, or_empty, or_zero
 from tickstone.functions.numbers import is_finite
 from tickstone.functions.times import HOUR, MICROS, Span, epoch_us, floor_div, utc_day
 from tickstone.schemas import COUNTER, GAUGE, HISTOGRAM
@@ -24,6 +26,11 @@ from tickstone.sources.table import DAY_COLUMN
 
 Matchers = Mapping[str, str] | None
 
+BROADCAST_BYTES_SETTING = "spark.tickstone.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
+# What an id, or a bound with its text, takes in a broadcast table.
+_BYTES_PER_VALUE = 32
+
 # `in_hours_of` lists at most this many hours, and describes them by at most this many ranges.
 _MAX_LISTED_HOURS = 10_000
 _MAX_TIME_RANGES = 8
@@ -47,7 +54,12 @@ class Selection:
     @property
     def rows(self) -> DataFrame:
         """The fact rows of the selected series."""
-        return self.facts.join(self.series.select("series_id"), "series_id", "left_semi")
+        return self.facts.join(self._join_side(), "series_id", "left_semi")
+
+    @property
+    def other_rows(self) -> DataFrame:
+        """The fact rows of no selected series."""
+        return self.facts.join(self._join_side(), "series_id", "left_anti")
 
     def where(self, condition: Column) -> Selection:
         """Only the series that meet a condition."""
@@ -58,13 +70,25 @@ class Selection:
         return Selection(self.series, during(self.facts, span))
 
     def describe(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
-        """Add columns of their series to rows with a ``series_id``, dropping rows of other series."""
-        return rows.join(self.series.select("series_id", *columns), "series_id")
+        """Add columns made from their series' name, labels or bounds to rows, dropping those of other series."""
+        return rows.join(self._join_side(*columns), "series_id")
 
     def rows_with(self, *columns: Column | str) -> DataFrame:
         """The fact rows of the selected series, together with columns of their series."""
         return self.describe(self.facts, *columns)
 
+    def _join_side(self, *columns: Column | str) -> DataFrame:
+        side = self.series.select("series_id", *columns)
+        id_bytes, description_bytes = self._measured_bytes
+        budget = int(side.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+        return F.broadcast(side) if id_bytes + (description_bytes if columns else 0) <= budget else side
+
+    @cached_property
+    def _measured_bytes(self) -> tuple[int, int]:
+        bounds_bytes = F.size(or_empty("explicit_bounds")) * _BYTES_PER_VALUE
+        described = F.octet_length("name") + F.octet_length("attributes") + bounds_bytes + _BYTES_PER_VALUE
+        return tuple(self.series.agg(F.count("*") * _BYTES_PER_VALUE, or_zero(F.sum(described))).first())
+
 
 def with_labels(series: DataFrame) -> DataFrame:
     """Catalog rows with their attributes parsed into ``labels``."""

@@ -109,8 +109,8 @@ def answer_queries(metrics: Metrics, checked: DataFrame) -> DataFrame:
     ``checked`` is read several times, so it should be materialized.
     """
     runnable = _runnable(checked)
-    reaches = runnable.where(F.col("kind") != CONSTANT).groupBy("kind").agg(F.min(reach_start()), F.max("end_us"))
-    targets = materialize(_with_shown_labels(matching_series(runnable, metrics.series)))
+    reaches = runnable.where(F.col("kind") != CONSTANT).groupBy("kind").agg(F.min(_reach_start()), F.max("end_us"))
+    targets = materialize(_with_shown_labels(_matching_series(checked, metrics.series)))
     is_aggregated = F.col("aggregation").isNotNull()
     to_combine, as_they_are = [], [_constant_points(runnable)]
     for kind, start_us, end_us in reaches.collect():
@@ -126,12 +126,28 @@ def answer_queries(metrics: Metrics, checked: DataFrame) -> DataFrame:
     return _name_points(reduce(DataFrame.unionByName, as_they_are + combined))
 
 
-def reach_start() -> Column:
+def query_costs(metrics: Metrics, checked: DataFrame) -> DataFrame:
+    """For each checked query that is not refused: its ``kind``, the ``series`` it selects and their ``rows_read``."""
+    targets = materialize(_matching_series(checked, metrics.series).select("series_id", "kind", *_GRID_COLUMNS))
+    reads_histograms = F.col("kind").isin(*_HISTOGRAM_KINDS)
+    us = F.unix_micros("time")
+    in_reach = us.between(F.coalesce(_reach_start(), us), F.col("end_us"))
+    of_samples, of_histograms = (
+        facts.join(targets.where(reads), "series_id").where(in_reach).select("query_id", "time")
+        for facts, reads in ((metrics.samples, ~reads_histograms), (metrics.histograms, reads_histograms))
+    )
+    rows = of_samples.unionByName(of_histograms).groupBy("query_id").agg(F.count("*").alias("rows_read"))
+    series = targets.groupBy("query_id").agg(F.count("*").alias("series"))
+    answered = checked.where(F.col("refusal").isNull()).select("query_id", "expr", "kind")
+    return answered.join(series, "query_id", "left").join(rows, "query_id", "left").fillna(0)
+
+
+def _reach_start() -> Column:
     """The earliest time that a checked query reads, or null if it has no limit."""
     return F.when(F.col("kind") != LATEST, F.col("start_us") - F.col("lookback_us"))
 
 
-def matching_series(checked: DataFrame, series: DataFrame) -> DataFrame:
+def _matching_series(checked: DataFrame, series: DataFrame) -> DataFrame:
     """Each query that will run, with the ``series_id``, ``labels`` and bounds of each series it reads."""
     kind, series_type = F.col("kind"), F.col("type")
     suits_kind = (

@@ -14,7 +14,7 @@ from tickstone.operators.selection import between
 from tickstone.session import materialize
 
 _SEED = 1
-_MAX_ROUNDS = 50
+_MAX_PASSES = 50
 # Profiles have variance 1, so centres that move less than this have settled for any practical use.
 _SETTLED_DISTANCE = 0.02
 
@@ -41,13 +41,17 @@ def profiles(samples: DataFrame, start: datetime, parts: int, part_seconds: int,
 
 
 def cluster_profiles(shapes: DataFrame, clusters: int) -> DataFrame:
-    """Add each profile's k-means ``cluster``, numbered from 0."""
+    """Add each profile's k-means ``cluster``, from 0. None stays empty if there are enough distinct profiles."""
     shapes = materialize(shapes)
     if shapes.isEmpty():
         return shapes.withColumn("cluster", F.lit(0))
     vectors = shapes.withColumn("features", array_to_vector(F.col("profile")))
-    k_means = KMeans(k=clusters, predictionCol="cluster", seed=_SEED, maxIter=_MAX_ROUNDS, tol=_SETTLED_DISTANCE)
-    return k_means.fit(vectors).transform(vectors).drop("features")
+    k_means = KMeans(k=clusters, predictionCol="cluster", seed=_SEED, maxIter=_MAX_PASSES, tol=_SETTLED_DISTANCE)
+    clustered = k_means.fit(vectors).transform(vectors).drop("features")
+    used = clustered.agg(F.collect_set("cluster")).first()[0]
+    for unused in sorted(set(range(clusters)) - set(used)):
+        clustered = _split_off_farthest(clustered, unused)
+    return clustered
 
 
 def mean_profiles(clustered: DataFrame) -> DataFrame:
@@ -62,3 +66,12 @@ def distance(one: str, other: str) -> Column:
     """The Euclidean distance between two profiles."""
     squares = F.zip_with(one, other, lambda left, right: (left - right) * (left - right))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda so_far, square: so_far + square))
+
+
+def _split_off_farthest(clustered: DataFrame, new_cluster: int) -> DataFrame:
+    """Move the profile that fits worst, with its equals, out of a cluster that has other profiles too."""
+    mixed = clustered.groupBy("cluster").agg((F.min("profile") != F.max("profile")).alias("mixed")).where("mixed")
+    candidates = clustered.join(F.broadcast(mean_profiles(clustered).join(mixed, "cluster")), "cluster")
+    farthest = candidates.agg(F.max_by("profile", distance("profile", "mean_profile"))).scalar()
+    moved = F.when(F.col("profile") == farthest, new_cluster).otherwise(F.col("cluster"))
+    return materialize(clustered.withColumn("cluster", moved))

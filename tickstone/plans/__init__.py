@@ -3,3 +3,39 @@
 ``data_dir`` is a snapshot folder (see :mod:`tickstone.sources.snapshot`). Each ``<area>_sql``
 module states the results of ``<area>`` independently in DuckDB SQL, and the tests compare the two.
 """
+
+from __future__ import annotations
+
+import importlib
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+AREAS = (
+    "collecting",
+    "storing",
+    "upkeep",
+    "catalog",
+    "samples",
+    "counters",
+    "histograms",
+    "dashboards",
+    "services",
+    "resources",
+    "health",
+    "estimates",
+    "dependencies",
+    "live",
+)
+
+
+def all_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """Every ready-made query by name: the public functions of the area modules."""
+    modules = (importlib.import_module(f"{__name__}.{area}") for area in AREAS)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if inspect.isfunction(member) and member.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -33,6 +33,11 @@ def label_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.label_values(Snapshot(spark, data_dir).series)
 
 
+def metric_types(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types under which each metric is stored, which decide how a query for it is answered."""
+    return catalog.metric_types(Snapshot(spark, data_dir).series)
+
+
 def resolve_metric_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every name that a query may use, with the stored metric and histogram component that it means."""
     series = Snapshot(spark, data_dir).series

@@ -4,7 +4,7 @@ from tickstone.plans.shared_sql import SERIES, listed
 
 _PAIRS = f"(SELECT name, unnest(map_keys(label_map)) AS label, unnest(map_values(label_map)) AS value FROM {SERIES})"
 
-QUERY_NAMES = """(
+_QUERY_NAMES = """(
     SELECT name, name AS query_name FROM metric_series
     UNION SELECT name, name || unnest(['_bucket', '_sum', '_count']) FROM metric_series WHERE type = 'histogram')"""
 
@@ -27,11 +27,16 @@ FROM (SELECT label, value AS label_value FROM {_PAIRS} WHERE label <> '__name__'
       UNION SELECT '__name__', name FROM metric_series)
 """
 
+METRIC_TYPES = """
+SELECT name, list(DISTINCT type ORDER BY type) AS types, count(*) AS series, 'histogram' IN types AS is_histogram
+FROM metric_series GROUP BY name
+"""
+
 RESOLVE_METRIC_NAMES = f"""
 WITH resolved AS (
     SELECT query_name, stem IN (SELECT name FROM metric_series WHERE type = 'histogram') AS is_histogram, stem
     FROM (SELECT DISTINCT query_name, regexp_replace(query_name, '_(bucket|sum|count)$', '') AS stem
-          FROM {QUERY_NAMES}))
+          FROM {_QUERY_NAMES}))
 SELECT query_name, name AS base_name, nullif(query_name[len(name) + 2:], '') AS component, is_histogram,
     list(DISTINCT type ORDER BY type) AS types, count(*) AS series
 FROM resolved JOIN metric_series ON name = if(is_histogram, stem, query_name) GROUP BY ALL

@@ -15,7 +15,7 @@ from tickstone.operators.downsample import last_per_step
 from tickstone.operators.expressions import parse_expressions
 from tickstone.operators.selection import select_counters, select_gauges
 from tickstone.plans.fleet import INSTANT, NIGHT, PEER_CALLS, SERVICE, WEB_CALLS, listed_labels
-from tickstone.session import new_folder
+from tickstone.session import materialize, new_folder
 from tickstone.sources import exports
 from tickstone.sources.snapshot import Snapshot
 
@@ -38,6 +38,20 @@ def serve_instant_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _serve(spark, data_dir, serving.INSTANT_ENDPOINT).withColumnRenamed("tick", "time")
 
 
+def refused_queries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panels that the query endpoints refuse, each with the reason."""
+    snapshot = Snapshot(spark, data_dir)
+    checked = serving.check_queries(snapshot, snapshot.read("panel_queries"))
+    return checked.where(F.col("refusal").isNotNull()).select("query_id", "endpoint", "expr", "refusal")
+
+
+def panel_query_cost(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The series and stored rows that each panel reads, which shows the costly panels and the dead ones."""
+    snapshot = Snapshot(spark, data_dir)
+    checked = materialize(serving.check_queries(snapshot, snapshot.read("panel_queries")))
+    return serving.query_costs(snapshot, checked)
+
+
 def vector_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export ``increase(peer_calls_total[15m])`` at one instant as vector items, and read them back."""
     calls = select_counters(Snapshot(spark, data_dir), PEER_CALLS)
@@ -52,7 +66,7 @@ def matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     gauges = select_gauges(Snapshot(spark, data_dir))
     per_series = last_per_step(gauges.rows, Grid.over(NIGHT, MINUTE)).groupBy("series_id").agg(exports.sample_list())
     folder = new_folder(spark, "matrix")
-    exports.write_matrix(gauges.describe(per_series, "name", "labels"), folder)
+    exports.write_matrix_of_series(gauges.describe(per_series, "name", "labels"), folder)
     return exports.read_matrix(spark, folder).select(
         "name",
         listed_labels(),

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstone.functions.times import HOUR, MINUTE
-from tickstone.operators import health
+from tickstone.operators import health, messages
 from tickstone.operators.expressions import parse_expressions
 from tickstone.operators.selection import report_times
 from tickstone.plans.fleet import NIGHT
 from tickstone.sources.snapshot import Snapshot
+from tickstone.sources.store import with_series_key
 
 
 def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,3 +35,11 @@ def unused_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, data_dir)
     asked = parse_expressions(snapshot.read("panel_queries")).select(F.col("metric").alias("query_name"))
     return health.unused_metrics(snapshot, asked)
+
+
+def ignored_metadata_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The new types, units and descriptions in the queue that the stored series will not take on."""
+    snapshot = Snapshot(spark, data_dir)
+    decoded = messages.decode_messages(messages.distinct_messages(snapshot.read("queue_messages")))
+    points = messages.accepted(decoded).withColumn("series_key", messages.series_key())
+    return health.ignored_metadata(points, with_series_key(snapshot.series))

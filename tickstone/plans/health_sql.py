@@ -1,6 +1,6 @@
 """The results of :mod:`tickstone.plans.health` in DuckDB SQL."""
 
-from tickstone.plans.shared_sql import AT_NIGHT, NIGHT_END, REPORTS, SERIES, bucket, elapsed
+from tickstone.plans.shared_sql import AT_NIGHT, MESSAGES, NIGHT_END, REPORTS, SERIES, bucket, elapsed
 
 REPORTING_GAPS = f"""
 WITH silences AS (
@@ -37,3 +37,14 @@ SELECT series_id,
         AND 20 * coalesce(list_sum(bucket_counts[len(bounds) + 1:]), 0) > count) AS overflow_heavy
 FROM {SERIES} LEFT JOIN metric_histograms USING (series_id) WHERE type = 'histogram' GROUP BY series_id, bounds
 """
+
+IGNORED_METADATA_CHANGES = f"""
+SELECT name, field, stored, sent, count(DISTINCT series_id) AS series, count(*) AS messages
+FROM (SELECT s.name, series_id, unnest(['type', 'unit', 'description']) AS field,
+          coalesce(unnest([s.type, s.unit, s.description]), '') AS stored,
+          unnest([m.type, m.unit, m.description]) AS sent
+      FROM {MESSAGES} m JOIN {SERIES} s
+          ON s.name = m.name AND list_sort(map_entries(s.label_map)) = m.entries AND s.bounds = m.bounds
+      WHERE fits)
+WHERE stored <> sent GROUP BY ALL
+"""

@@ -35,8 +35,9 @@ def instant_hist_series(spark: SparkSession, data_dir: str) -> DataFrame:
 def range_hist_aggregate(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cumulative latency buckets aggregated by service and bound, in five-minute steps."""
     latency = select_histograms(Snapshot(spark, data_dir), WEB_LATENCY).during(NIGHT)
-    rows = latency.rows_with(label(SERVICE), histograms.bound_texts()).withColumn("tick", window_start("time", 5 * MINUTE))
-    return aggregate_points(histograms.classic_points(rows, "bucket"), [SERVICE, "le"])
+    rows = latency.rows_with(label(SERVICE), histograms.bound_texts())
+    points = histograms.classic_points(rows.withColumn("tick", window_start("time", 5 * MINUTE)), "bucket")
+    return aggregate_points(points, [SERVICE, "le"])
 
 
 def hist_bucket_rates(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,7 +27,8 @@ def stream_distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """The queue's points without those that were delivered or sent again."""
     job = DistinctPoints(spark, new_folder(spark, "distinct-points"))
     job.catch_up(Snapshot(spark, data_dir).stream("queue_messages"))
-    return job.points.read().select("name", listed_labels(), or_empty("bounds").alias("bounds"), "timestamp_nano", "msg_id")
+    bounds = or_empty("bounds").alias("bounds")
+    return job.points.read().select("name", listed_labels(), bounds, "timestamp_nano", "msg_id")
 
 
 def stream_latest_value(spark: SparkSession, data_dir: str) -> DataFrame:

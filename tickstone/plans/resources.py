@@ -24,9 +24,8 @@ def heap_utilisation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each heap sample as a share of the limit that its process last reported; a limit of 0 means none."""
     snapshot = Snapshot(spark, data_dir)
     matched = gauges.as_of_join(select_gauges(snapshot, HEAP_USED), select_gauges(snapshot, HEAP_LIMIT))
-    used, limit = F.col("value"), F.col("right_value")
-    ratio = F.when(limit > 0, used / limit)
-    return matched.select("series_id", "time", used.alias("used_bytes"), limit.alias("limit_bytes"), ratio.alias("ratio"))
+    named = matched.withColumnsRenamed({"value": "used_bytes", "right_value": "limit_bytes"})
+    return named.withColumn("ratio", F.when(F.col("limit_bytes") > 0, F.col("used_bytes") / F.col("limit_bytes")))
 
 
 def threshold_alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,7 +64,8 @@ def load_shape_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     means = Table(spark, new_folder(spark, "mean-profiles"), MEAN_PROFILES)
     means.replace(shapes.mean_profiles(clustered))
     distance = shapes.distance("profile", "mean_profile").alias("distance")
-    return clustered.join(means.read(), "cluster").select("series_id", F.col("level").alias("mean_load"), "cluster", distance)
+    with_means = clustered.join(F.broadcast(means.read()), "cluster")
+    return with_means.select("series_id", F.col("level").alias("mean_load"), "cluster", distance)
 
 
 def cpu_from_traffic(spark: SparkSession, data_dir: str) -> DataFrame:

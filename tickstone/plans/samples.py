@@ -26,7 +26,8 @@ def select_by_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 def instant_latest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The value of every counter and gauge as of one instant, with the time it was reported."""
     scalars = select_scalars(Snapshot(spark, data_dir))
-    return scalars.describe(latest(scalars.facts, Grid.at(INSTANT)), "name").select("series_id", "name", "time", "value")
+    points = latest(scalars.facts, Grid.at(INSTANT))
+    return scalars.describe(points, "name").select("series_id", "name", "time", "value")
 
 
 def range_gauge_last(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,8 +44,8 @@ def gauge_aggregate_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five aggregations of processor load by service and zone, in steps of five minutes."""
     load = select_gauges(Snapshot(spark, data_dir), CPU_BUSY)
     points = load.describe(last_per_step(load.rows, Grid.over(NIGHT, 5 * MINUTE)), label(SERVICE), label(ZONE))
-    both = F.create_map(F.lit(SERVICE), SERVICE, F.lit(ZONE), ZONE)
-    groups = aggregate_points(points, [SERVICE, ZONE]).withColumn("labels", F.map_filter(both, lambda _, text: text != ""))
+    non_empty = F.map_filter(F.create_map(F.lit(SERVICE), SERVICE, F.lit(ZONE), ZONE), lambda _, text: text != "")
+    groups = aggregate_points(points, [SERVICE, ZONE]).withColumn("labels", non_empty)
     return groups.select(SERVICE, ZONE, "tick", listed_labels(), *(f"{name}_value" for name in AGGREGATIONS))
 
 

@@ -79,7 +79,8 @@ FROM sums WHERE short_calls > 0 AND long_calls > 0
 """
 
 TOP_ROUTES = f"""
-SELECT hour_start, row_number() OVER (PARTITION BY hour_start ORDER BY calls DESC, service_name, route)::INT AS position,
+SELECT hour_start,
+    row_number() OVER (PARTITION BY hour_start ORDER BY calls DESC, service_name, route)::INT AS position,
     service_name, route, calls, calls / sum(calls) OVER (PARTITION BY hour_start) AS share
 FROM (SELECT {bucket(3600)} AS hour_start, {_SERVICE}, {label("route")}, sum(gain) AS calls
       FROM {CALL_GAINS} GROUP BY ALL)

@@ -86,7 +86,8 @@ def _series_contents(store: Store) -> DataFrame:
             F.max("time").alias("last_time"),
         )
     )
-    return _catalog(store).join(contents, "series_id", "left").fillna(0, ["sample_rows", "histogram_rows", "added_rows"])
+    counts = ["sample_rows", "histogram_rows", "added_rows"]
+    return _catalog(store).join(contents, "series_id", "left").fillna(0, counts)
 
 
 def _with_known_id(series: DataFrame, snapshot: Snapshot) -> DataFrame:

@@ -79,7 +79,9 @@ def store_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
         distinct = rows.groupBy("series_id", "time", *reading).agg(F.count("*").alias("copies"))
         before = distinct.groupBy("series_id").agg(F.sum("copies").alias("rows_before"), F.count("*").alias("distinct"))
         kept = store.facts[fact].read().withColumn("amount", F.col(reading[0]).cast("double"))
-        after = kept.groupBy("series_id").agg(F.count("*").alias("rows_after"), finite_sum("amount").alias("kept_total"))
+        after = kept.groupBy("series_id").agg(
+            F.count("*").alias("rows_after"), finite_sum("amount").alias("kept_total")
+        )
         return before.join(after, "series_id").select(
             F.lit(fact).alias("fact"),
             "series_id",

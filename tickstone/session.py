@@ -5,9 +5,11 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 # What the operators count on. `configure` applies a value only where the session names none.
@@ -24,6 +26,25 @@ RUNTIME_DEFAULTS = {
     ),
 }
 
+# Spark's defaults suit gigabytes per task. These spread megabytes over all cores and keep tasks cheap.
+LOCAL_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2m",
+    "spark.buffer.pageSize": "2m",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.dataFrameQueryContext.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.driver.extraJavaOptions": (
+        "-XX:+UseParallelGC -XX:InitialRAMPercentage=12 -XX:ReservedCodeCacheSize=512m "
+        "-XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+    ),
+}
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply :data:`RUNTIME_DEFAULTS` to a session without overriding its owner's choices."""
@@ -36,18 +57,9 @@ def configure(spark: SparkSession) -> SparkSession:
 def local_session(cores: int | None = None, memory: str = "8g") -> SparkSession:
     """A single-machine session sized for small inputs, for tests and experiments."""
     cores = cores or os.cpu_count() or 1
-    builder = (
-        SparkSession.builder.master(f"local[{cores}]")
-        .appName("tickstone")
-        .config("spark.driver.memory", memory)
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.session.timeZone", "UTC")
-        .config("spark.sql.shuffle.partitions", cores)
-        .config("spark.sql.files.openCostInBytes", "256k")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-    )
-    return configure(builder.getOrCreate())
+    sizes = {"spark.driver.memory": memory, "spark.sql.shuffle.partitions": cores}
+    builder = SparkSession.builder.master(f"local[{cores}]").appName("tickstone")
+    return configure(builder.config(map=LOCAL_SETTINGS | sizes).getOrCreate())
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -89,3 +101,14 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows
     finally:
         rows.unpersist()
+
+
+def side_by_side(spark: SparkSession, write: Callable[[str], None], tables: Iterable[str]) -> None:
+    """Write independent tables at the same time, so that none waits for the last task of another.
+
+    All writes have ended when this returns, also if it raises the error of one of them.
+    """
+    with ThreadPoolExecutor() as threads:
+        writes = [threads.submit(inheritable_thread_target(spark)(write), table) for table in tables]
+    for finished in writes:
+        finished.result()

@@ -19,10 +19,15 @@ def write_vector(points: DataFrame, folder: str) -> None:
     points.select(_item("value", _sample_text(F.col("tick"), F.col("value")))).write.text(folder)
 
 
-def write_matrix(series: DataFrame, folder: str) -> None:
-    """Write one matrix item per ``name`` and ``labels`` to a new folder, ordered by time, then value.
+def write_matrix(points: DataFrame, folder: str) -> None:
+    """Write one matrix item per ``name`` and ``labels`` of the points to a new folder."""
+    write_matrix_of_series(points.withColumn("samples", F.array(F.struct("tick", "value"))), folder)
 
-    ``samples`` is a list from :func:`sample_list`. Rows of equal name and labels are joined.
+
+def write_matrix_of_series(series: DataFrame, folder: str) -> None:
+    """:func:`write_matrix` for points gathered per series by :func:`sample_list`, whose labels travel once.
+
+    An item lists its samples by time, then value. Its length is bounded by the query's ticks.
     """
     in_order = F.sort_array(F.flatten(F.collect_list("samples"))).alias("samples")
     items = series.groupBy("name", labels.label_set("labels").alias("labels")).agg(in_order)

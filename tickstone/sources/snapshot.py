@@ -21,7 +21,7 @@ TABLE_SCHEMAS = {
 }
 
 # By default a micro-batch takes as many files as give every core this much to read.
-BATCH_BYTES_PER_CORE = 128 * 1024 * 1024
+BATCH_BYTES_PER_CORE = 32 * 1024 * 1024
 
 
 class Snapshot:

@@ -10,6 +10,7 @@ writer at a time and, like a streaming checkpoint, needs a file system that rena
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Sequence
 from functools import cached_property
@@ -70,11 +71,14 @@ class Table:
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add rows as one batch. Nothing happens if a batch was written under ``token`` before."""
-        if token in self.batches():
+        if token is not None and not re.fullmatch(r"[\w.-]+", token):
+            raise ValueError(f"a token has only letters, digits, dots and dashes, unlike {token!r}")
+        written = self.batches()
+        if token in written:
             return
         staging = self._new_staging_folder()
         self._write(rows, staging)
-        self._publish(staging, f"{self.folder}/{_batch_folder(len(self.batches()), token)}")
+        self._publish(staging, f"{self.folder}/{_batch_folder(len(written), token)}")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the next version. They may be computed from the current one, which is kept."""

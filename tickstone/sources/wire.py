@@ -95,21 +95,26 @@ def decode_bodies(body: Column) -> Column:
     arrow_type = to_arrow_type(result_type)
 
     def decode_batch(bodies: pa.Array) -> pa.Array:
-        return pa.array([decode_body(raw) for raw in bodies.to_pylist()], arrow_type)
+        seen_attributes = {}
+        return pa.array([_request(raw, seen_attributes) for raw in bodies.to_pylist()], arrow_type)
 
     return F.arrow_udf(decode_batch, result_type)(body)
 
 
-def decode_body(body: bytes | None) -> list[dict] | None:
-    """:func:`decode_bodies` for one request. Fields that are not on the wire are left out."""
+def _request(body: bytes | None, seen_attributes: dict[bytes, dict]) -> list[dict] | None:
     try:
-        return _message(body or b"", "Request", {}).get("resource_metrics")
+        return _message(body or b"", "Request", {}, seen_attributes).get("resource_metrics")
     except (ValueError, IndexError, struct.error):
         return None
 
 
-def _message(raw: bytes, kind: str, decoded: dict) -> dict:
-    """Merge the known fields of ``raw`` into ``decoded``. A field of another wire type is unknown."""
+def _message(raw: bytes, kind: str, decoded: dict, seen_attributes: dict[bytes, dict]) -> dict:
+    """Merge the known fields of ``raw`` into ``decoded``. A field of another wire type is unknown.
+
+    Most of a request's bytes are attributes, and they recur, so each is decoded once per batch.
+    """
+    if kind == "KeyValue" and raw in seen_attributes:
+        return seen_attributes[raw]
     layout = LAYOUT[kind]
     for number, wire_type, payload in _fields(raw):
         if number not in layout:
@@ -118,15 +123,18 @@ def _message(raw: bytes, kind: str, decoded: dict) -> dict:
         item_type = declared.rstrip("*")
         repeated = item_type != declared
         expected, convert = _SCALARS.get(item_type, (_DELIMITED, None))
-        if wire_type != expected:
-            if repeated and wire_type == _DELIMITED:
-                packed = (convert(payload[at : at + 8]) for at in range(0, len(payload), 8))
-                decoded.setdefault(name, []).extend(packed)
-        elif repeated:
-            item = convert(payload) if convert else _message(payload, item_type, {})
-            decoded.setdefault(name, []).append(item)
-        else:
-            decoded[name] = convert(payload) if convert else _message(payload, item_type, decoded.get(name, {}))
+        if wire_type == expected:
+            earlier = {} if repeated else decoded.get(name, {})
+            item = convert(payload) if convert else _message(payload, item_type, earlier, seen_attributes)
+            if repeated:
+                decoded.setdefault(name, []).append(item)
+            else:
+                decoded[name] = item
+        elif repeated and wire_type == _DELIMITED:
+            packed = (convert(payload[at : at + 8]) for at in range(0, len(payload), 8))
+            decoded.setdefault(name, []).extend(packed)
+    if kind == "KeyValue":
+        seen_attributes[raw] = decoded
     return decoded
 
 

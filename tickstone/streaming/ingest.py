@@ -34,7 +34,7 @@ CURRENT_VALUES = (
 
 
 class CollectorStream(StreamJob):
-    """Runs a :class:`Collector` on a stream of export requests and counts its traffic per minute."""
+    """Runs a :class:`Collector` on a stream of decoded requests or posted bodies, and counts them per minute."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -42,7 +42,8 @@ class CollectorStream(StreamJob):
         self.counts = KeyedTable(spark, f"{self.folder}/counts", TRAFFIC_COUNTS, ["minute_start"])
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
-        self.collector.collect_requests(batch, token)
+        collect = self.collector.collect_bodies if "body" in batch.columns else self.collector.collect_requests
+        collect(batch, token)
         is_accepted = F.col("status") == ACCEPTED
         news = self.collector.receipts.read(token).select(
             window_start("received_at", MINUTE).alias("minute_start"),

@@ -186,7 +186,11 @@ class SessionTracker(StreamJob):
             sessions.with_session_start(parts, ["group"], self.gap_seconds)
             .select("group", "end", F.inline(effects))
             .groupBy("group", "session_start")
-            .agg(F.max("end").alias("session_end"), F.sum("samples").alias("samples"), F.bool_or("changed").alias("changed"))
+            .agg(
+                F.max("end").alias("session_end"),
+                F.sum("samples").alias("samples"),
+                F.bool_or("changed").alias("changed"),
+            )
         )
         self.sessions.upsert(updated.where("changed"), token)
 
