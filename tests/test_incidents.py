@@ -22,6 +22,7 @@ UNUSUAL = {
     ("front", "retries_waiting"): range(120, 135),
     ("idle", "pool_used"): range(20, 40),
     ("loner", "heap_used"): range(200, 220),
+    ("loner", "web_call_seconds"): range(195, 220),
     ("loner", "pool_used"): (),
 }
 
@@ -65,7 +66,11 @@ def test_the_origin_of_a_cascade_ranks_first_all_the_way_up(causes, service, hop
 
 def test_a_late_symptom_ranks_behind_the_cause_and_unrelated_anomalies_do_not_rank(causes):
     assert [row["cause_service"] for row in causes["front"]] == ["database", "front"]
-    assert [(row["cause_metric"], row["hops"]) for row in causes["loner"]] == [("heap_used", 0)]
+
+
+def test_a_service_s_own_latency_ranks_behind_its_resources(causes):
+    ranked = [(row["cause_metric"], row["hops"]) for row in causes["loner"]]
+    assert ranked == [("heap_used", 0), ("web_call_seconds", 0)]
 
 
 def test_a_burst_without_evidence_is_listed_without_a_cause(causes):

@@ -51,9 +51,11 @@ def test_changing_held_out_values_changes_no_prediction(spark, fleet_dir, tmp_pa
     assert_same_rows(query(spark, str(tmp_path)).drop("actual"), query(spark, fleet_dir).drop("actual"))
 
 
-def test_growth_with_a_daily_rhythm_is_forecast_exactly(spark):
+@pytest.mark.parametrize("strays", [[], [(-7_200, 1e6), (-200_000, -1e6)]])
+def test_growth_with_a_daily_rhythm_is_forecast_exactly(spark, strays):
     used = [(hour * 3_600, 500 + 2 * hour + 30 * math.sin(hour * math.pi / 12)) for hour in range(-100, 24)]
-    forecast = models.backtest_daily_rhythm(frame(spark, samples(1, *used), schemas.SAMPLES), at(0), min_samples=72)
+    stored = frame(spark, samples(1, *used, *strays), schemas.SAMPLES)
+    forecast = models.backtest_daily_rhythm(stored, at(0), min_samples=72)
     assert_same_rows(forecast, [(1, at(second), value, value) for second, value in used if second >= 0])
 
 
@@ -73,6 +75,6 @@ def test_load_shapes_form_four_tight_clusters(spark, fleet_dir):
 
 @pytest.mark.parametrize(("positions", "used"), [([0.1] * 7, 1), ([0, 0, 1], 2), ([0] * 20 + [1e-12, 1e-6, 1], 4)])
 def test_as_many_clusters_are_used_as_there_are_distinct_profiles(spark, positions, used):
-    profiles = frame(spark, [([float(position), 0.0],) for position in positions], "profile array<double>")
+    profiles = frame(spark, [([1.0 + position, 1.0],) for position in positions], "profile array<double>")
     assignments = set(rows(shapes.cluster_profiles(profiles, 4)))
     assert len(assignments) == len({cluster for _, cluster in assignments}) == used

@@ -10,6 +10,8 @@ a bounded number of rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ ANOMALY_MIN_WINDOWS = 12
 
 # What is left of a score after one step along the call graph.
 HOP_WEIGHT = 0.9
+# What is left for a symptom in the failing service itself.
+OWN_SYMPTOM_WEIGHT = 0.4
 # What is left if an anomaly begins in the same window as the burst rather than before it; it is
 # halved for every window that it begins later.
 SAME_ONSET_WEIGHT = 0.8
@@ -63,12 +67,13 @@ def anomalies(signals: DataFrame, owners: DataFrame, window_seconds: int) -> Dat
     """From a ``value`` per series and ``window_start``, the anomalies of each ``service`` and ``name``.
 
     ``owners`` gives these two for each ``series_id``. Series of one metric that are anomalous over the
-    same windows make one anomaly, shown by the series with the most ``deviations``.
-    Its ``strength`` grows towards 1 with the deviations of all of them.
+    same windows make one anomaly, shown by the series with the most ``deviations``. Its ``strength``
+    grows towards 1 with the deviations of all of them.
     """
     series = Window.partitionBy("series_id")
     offset = F.col("offset")
-    # A series that mostly holds one value has no median deviation, and falls back on the mean one.
+    # A series that mostly holds one value has no median deviation. It falls back on the mean one,
+    # halved because the anomaly itself inflates it.
     sigma = F.coalesce(
         F.nullifzero(F.median(offset).over(series)) * _MEDIAN_TO_SIGMA, F.avg(offset).over(series) * _MEAN_TO_SIGMA / 2
     )
@@ -92,13 +97,18 @@ def anomalies(signals: DataFrame, owners: DataFrame, window_seconds: int) -> Dat
     )
 
 
-def rank_causes(bursts: DataFrame, found: DataFrame, graph: DataFrame, window_seconds: int, size: int) -> DataFrame:
+def rank_causes(
+    bursts: DataFrame, found: DataFrame, graph: DataFrame, window_seconds: int, size: int, symptoms: Sequence[str] = ()
+) -> DataFrame:
     """Each burst with its ``size`` most likely causes, each a metric of a service, by ``position``.
 
     A burst is first matched with the anomalies of its own service and of its callees. Then it takes
     over the causes of its callees' simultaneous bursts, until causes have travelled up every cascade.
     A step weighs all causes of a burst alike, so passing on the best few loses none that would rank.
     A burst without any evidence keeps one row, whose cause is null.
+
+    ``symptoms`` names metrics, such as latency, that a failure raises itself. They say little about
+    their own service's burst, but can well explain that of a caller.
     """
     bursts = materialize(bursts)
     by_strength = [F.desc("strength"), "name"]
@@ -108,7 +118,9 @@ def rank_causes(bursts: DataFrame, found: DataFrame, graph: DataFrame, window_se
     own = bursts.withColumns({"cause_service": F.col("service"), "hops": F.lit(0)})
     calls = graph.select(F.col("caller").alias("service"), F.col("callee").alias("cause_service"))
     called = bursts.join(calls, "service").withColumn("hops", F.lit(1))
-    score = F.col("strength") * _fit("anomaly_start", "anomaly_end", window_seconds) * F.pow(HOP_WEIGHT, "hops")
+    is_symptom = F.col("cause_metric").isin(list(symptoms))
+    relevance = F.when(F.col("hops") > 0, HOP_WEIGHT).when(is_symptom, OWN_SYMPTOM_WEIGHT).otherwise(1.0)
+    score = F.col("strength") * _fit("anomaly_start", "anomaly_end", window_seconds) * relevance
     direct = own.unionByName(called).join(suspects, "cause_service").withColumn("score", score)
 
     callee_bursts = bursts.toDF("cause_service", "callee_start", "callee_end", "callee_errors")

@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tickstone.functions.columns import or_zero
 from tickstone.functions.numbers import is_finite
-from tickstone.functions.times import DAY, HOUR, MICROS, floor_div, seconds_between, timestamp
+from tickstone.functions.times import DAY, HOUR, MICROS, floor_div, seconds_between, timestamp, window_start
 from tickstone.operators.downsample import one_per_time
 from tickstone.session import materialize
 
+# A mean is an outlier if the rough fit misses it this many times as far as it usually misses.
+_OUTLIER_MEDIAN_MISSES = 8
+
 
 def linear_trend(samples: DataFrame, project_to: datetime) -> DataFrame:
     """Per series: its ``samples``, the least-squares ``slope_per_day``, and the line's ``projected`` value."""
@@ -30,34 +33,35 @@ def linear_trend(samples: DataFrame, project_to: datetime) -> DataFrame:
 
 
 def fit_daily_rhythm(samples: DataFrame, origin: datetime) -> DataFrame:
-    """Per series, the least-squares model ``value = levels[hour of day] + slope_per_day * days``.
+    """Per series, the model ``value = levels[hour of day] + slope_per_day * days``, and its ``samples``.
 
-    Days count from ``origin``. The slope is measured within each hour of the day, where the rhythm
-    cannot bias it. ``level`` stands in for the hours that had no samples.
+    Days count from ``origin``. The fit is least squares on the hourly means that are no outliers. The
+    slope is measured within each hour of the day, where the rhythm cannot bias it. ``level`` stands in
+    for the hours of the day that had no samples.
     """
-    day, value = _days_since(origin), F.col("value")
-    per_hour = (
+    series, day, value = Window.partitionBy("series_id"), F.col("day"), F.col("value")
+    hourly_means = (
         one_per_time(samples)
-        .groupBy("series_id", _hour_of_day().alias("hour"))
+        .groupBy("series_id", window_start("time", HOUR).alias("hour_start"), _hour_of_day().alias("hour"))
+        .agg(F.count("*").alias("samples"), F.avg(_days_since(origin)).alias("day"), F.avg(value).alias("value"))
+        .withColumn("samples", F.sum("samples").over(series))
+    )
+    per_hour = (
+        _without_outliers(hourly_means)
+        .groupBy("series_id", "samples", "hour")
         .agg(
-            F.count("*").alias("samples"),
             F.avg(day).alias("mean_day"),
             F.avg(value).alias("mean_value"),
             F.regr_sxx(value, day).alias("day_spread"),
             F.regr_sxy(value, day).alias("joint_spread"),
         )
     )
-    series = Window.partitionBy("series_id")
     slope = or_zero(F.try_divide(F.sum("joint_spread").over(series), F.sum("day_spread").over(series)))
     level = F.col("mean_value") - F.col("slope_per_day") * F.col("mean_day")
     return (
         per_hour.withColumn("slope_per_day", slope)
-        .groupBy("series_id", "slope_per_day")
-        .agg(
-            F.sum("samples").alias("samples"),
-            F.avg(level).alias("level"),
-            F.map_from_entries(F.collect_list(F.struct("hour", level))).alias("levels"),
-        )
+        .groupBy("series_id", "samples", "slope_per_day")
+        .agg(F.avg(level).alias("level"), F.map_from_entries(F.collect_list(F.struct("hour", level))).alias("levels"))
     )
 
 
@@ -110,6 +114,21 @@ def backtest_load_model(
     )
 
 
+def _without_outliers(hourly_means: DataFrame) -> DataFrame:
+    """Leave out the means that lie far from a rough fit by medians, which a stray reading cannot move."""
+    series, same_hour = Window.partitionBy("series_id"), Window.partitionBy("series_id", "hour")
+    day, value = F.col("day"), F.col("value")
+    rise, run = (column - F.lag(column).over(same_hour.orderBy(day)) for column in (value, day))
+    without_growth = value - or_zero("rough_slope") * day
+    return (
+        hourly_means.withColumn("daily_change", rise / run)
+        .withColumn("rough_slope", F.median("daily_change").over(series))
+        .withColumn("miss", F.abs(without_growth - F.median(without_growth).over(same_hour)))
+        .withColumn("fits", F.col("miss") <= F.median("miss").over(series) * _OUTLIER_MEDIAN_MISSES)
+        .where("fits")
+    )
+
+
 def _days_since(origin: datetime) -> Column:
     return seconds_between(timestamp(origin), "time") / DAY
 

@@ -46,7 +46,10 @@ def cluster_profiles(shapes: DataFrame, clusters: int) -> DataFrame:
     if shapes.isEmpty():
         return shapes.withColumn("cluster", F.lit(0))
     vectors = shapes.withColumn("features", array_to_vector(F.col("profile")))
-    k_means = KMeans(k=clusters, predictionCol="cluster", seed=_SEED, maxIter=_MAX_PASSES, tol=_SETTLED_DISTANCE)
+    # The default solver fails when there are fewer distinct profiles than clusters.
+    k_means = KMeans(
+        k=clusters, predictionCol="cluster", solver="row", seed=_SEED, maxIter=_MAX_PASSES, tol=_SETTLED_DISTANCE
+    )
     clustered = k_means.fit(vectors).transform(vectors).drop("features")
     used = clustered.agg(F.collect_set("cluster")).first()[0]
     for unused in sorted(set(range(clusters)) - set(used)):

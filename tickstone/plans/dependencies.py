@@ -9,7 +9,7 @@ from tickstone.functions.labels import label
 from tickstone.functions.times import MINUTE, window_start
 from tickstone.operators import graph, incidents, latency, traffic
 from tickstone.operators.selection import select_counters, select_gauges, select_histograms, with_labels
-from tickstone.plans.fleet import NIGHT, PEER, PEER_CALLS, SERVICE, WEB_CALLS
+from tickstone.plans.fleet import NIGHT, PEER, PEER_CALLS, SERVICE, WEB_CALLS, WEB_LATENCY
 from tickstone.sources.snapshot import Snapshot
 
 FAILING_SERVICE = "ledger"
@@ -44,7 +44,7 @@ def incident_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     owners = with_labels(snapshot.series).select("series_id", "name", label(SERVICE).alias("service"))
     anomalies = incidents.anomalies(levels.unionByName(means), owners, seconds)
 
-    causes = incidents.rank_causes(bursts, anomalies, _call_graph(snapshot), seconds, CAUSES_PER_BURST)
+    causes = incidents.rank_causes(bursts, anomalies, _call_graph(snapshot), seconds, CAUSES_PER_BURST, [WEB_LATENCY])
     return causes.withColumnRenamed("service", SERVICE)
 
 
