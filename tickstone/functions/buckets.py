@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickstone.functions.columns import let, or_zero, total
+from tickstone.functions.columns import let, or_empty, or_zero, total
 
 # The classic series that a histogram NAME is queried as: NAME_bucket, NAME_sum and NAME_count.
 COMPONENTS = ("bucket", "sum", "count")
@@ -28,6 +28,11 @@ def component_of(name: Column) -> Column:
     return F.nullif(F.regexp_extract(name, _COMPONENT_SUFFIX, 1), F.lit(""))
 
 
+def comparable_bounds(bounds: Column | str) -> Column:
+    """Bounds in a form whose text is equal when they are: null becomes empty, and -0.0 becomes 0.0."""
+    return F.transform(or_empty(bounds), lambda bound: bound + 0.0)
+
+
 def rise(earlier: Column, later: Column) -> Column:
     """How much a running total rose. A drop counts as 0, and no earlier total gives null."""
     return F.when(later < earlier, 0).otherwise(later - earlier)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tickstone.functions.buckets import comparable_bounds
 from tickstone.functions.columns import let, or_empty
 from tickstone.functions.strict_json import parse_members
 
@@ -72,5 +73,4 @@ def fingerprint(*parts: Column) -> Column:
 
 def series_key(name: Column, labels: Column, bounds: Column) -> Column:
     """What identifies a series: its name, label set and bucket bounds, but not its type."""
-    bounds_without_negative_zero = F.transform(or_empty(bounds), lambda bound: bound + 0.0)
-    return fingerprint(name, label_set(labels), bounds_without_negative_zero)
+    return fingerprint(name, label_set(labels), comparable_bounds(bounds))

@@ -12,6 +12,7 @@ from tickstone.functions.columns import or_empty
 from tickstone.operators.ordering import with_position
 from tickstone.operators.selection import with_labels
 from tickstone.schemas import HISTOGRAM
+from tickstone.session import materialize
 
 
 def list_series(series: DataFrame, names: Sequence[str] | None = None) -> DataFrame:
@@ -83,7 +84,7 @@ def label_cardinality(series: DataFrame) -> DataFrame:
     label of the metric.
     """
     entries = F.col("entries")
-    sets = with_labels(series).groupBy("name", labels.label_set("labels").alias("entries")).count()
+    sets = materialize(with_labels(series).groupBy("name", labels.label_set("labels").alias("entries")).count())
     pairs = sets.select("*", F.inline(entries).alias("label", "value"))
 
     per_value = pairs.groupBy("name", "label", "value").agg(F.sum("count").alias("series"))

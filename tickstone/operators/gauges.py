@@ -6,7 +6,7 @@ slices of time, as described in :mod:`tickstone.operators.ordering`.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickstone.functions import labels
@@ -62,61 +62,20 @@ def smooth(samples: DataFrame, half_life_seconds: int) -> DataFrame:
     """Add ``smoothed``: the exponential average in which the past fades by elapsed time, not by count.
 
     Unrolled, the recurrence ``s = w * s_before + (1 - w) * value`` is a sum in which each sample's
-    share only fades with its age. So every slice is averaged on its own with a running sum, and is
-    then corrected by the fading difference between the true state it began from and the assumed one.
+    share only fades with its age. So slices are first averaged on their own, which tells the state
+    that each one really opens with, and then once more with that state as their first row.
     """
     half_life_us = positive("half-life", half_life_seconds) * MICROS
     us, value = F.unix_micros("time"), F.col("value")
+    kept = one_per_time(samples).withColumns({"us": us, "slice": floor_div(us, half_life_us)})
+    openings = _opening_states(_average_each_slice(kept, half_life_us), half_life_us)
+    averaged = _average_each_slice(kept.unionByName(openings, allowMissingColumns=True), half_life_us)
 
-    def fading(elapsed_us: Column) -> Column:
-        return F.pow(F.lit(0.5), elapsed_us / half_life_us)
-
-    in_slice = Window.partitionBy("series_id", "slice").orderBy("time")
-    share = (value - F.first(value).over(in_slice)) * (1 - fading(us - F.lag(us).over(in_slice)))
-    into_slice = F.pmod(us, half_life_us)
-    local = (
-        one_per_time(samples)
-        .withColumn("slice", floor_div(us, half_life_us))
-        .withColumns({"assumed": F.first(value).over(in_slice), "share": or_zero(share) / fading(into_slice)})
-        .withColumn("local", F.col("assumed") + F.sum("share").over(in_slice) * fading(into_slice))
-    )
-    slices = local.groupBy("series_id", "slice").agg(
-        F.max(us).alias("last_us"),
-        F.max_by("local", us).alias("local"),
-        F.max("assumed").alias("assumed"),
-        F.min(value).alias("lowest"),
-        F.max(value).alias("highest"),
-    )
-
-    # The same sum gives the true state at the end of each slice. It restarts every era, and takes in
-    # the era before, to keep its weights within the range of a double.
-    era_us = _HALF_LIVES_PER_ERA * half_life_us
-    last_us = F.col("last_us")
-    along = Window.partitionBy("series_id").orderBy("slice")
-    earlier = along.rowsBetween(Window.unboundedPreceding, -1)
-    until_era_ends = fading(era_us - F.pmod(last_us, era_us))
-    added = F.col("local") - or_zero(F.col("assumed") * fading(last_us - F.lag(last_us).over(along)))
-    this_era = F.sum("share").over(Window.partitionBy("series_id", "era").orderBy("slice"))
-    era_before = F.sum("share").over(Window.partitionBy("series_id").orderBy("era").rangeBetween(-1, -1))
-    state = (this_era + or_zero(era_before) * 0.5**_HALF_LIVES_PER_ERA) / until_era_ends
-    openings = (
-        slices.withColumns({"era": floor_div(last_us, era_us), "share": added * until_era_ends})
-        .withColumn("state", state)
-        .select(
-            "series_id",
-            "slice",
-            F.lag("state").over(along).alias("opening_state"),
-            F.lag(last_us).over(along).alias("opening_us"),
-            F.min("lowest").over(earlier).alias("lowest"),
-            F.max("highest").over(earlier).alias("highest"),
-        )
-    )
-
-    correction = (F.col("opening_state") - F.col("assumed")) * fading(us - F.col("opening_us"))
     # Rounding must not carry an average past the values that it is made of.
-    floor, ceiling = F.least("lowest", F.min(value).over(in_slice)), F.greatest("highest", F.max(value).over(in_slice))
-    smoothed = F.least(F.greatest(F.col("local") + or_zero(correction), floor), ceiling)
-    return local.join(openings, ["series_id", "slice"]).select("series_id", "time", value, smoothed.alias("smoothed"))
+    so_far = Window.partitionBy("series_id", "slice").orderBy("us")
+    lowest, highest = F.min(F.coalesce("lowest", value)).over(so_far), F.max(F.coalesce("highest", value)).over(so_far)
+    smoothed = F.least(F.greatest("smoothed", lowest), highest).alias("smoothed")
+    return averaged.select("series_id", "time", value, smoothed).where(F.col("time").isNotNull())
 
 
 def trailing_scores(samples: DataFrame, history_seconds: int, min_deviation: float) -> DataFrame:
@@ -126,51 +85,98 @@ def trailing_scores(samples: DataFrame, history_seconds: int, min_deviation: flo
     the baseline in standard deviations, each taken to be at least ``min_deviation``.
 
     Spark would recompute a sliding frame for every row, which is quadratic in a busy series. Instead
-    a history is merged from three running summaries: the rest of the slice in which it begins, the
-    whole slices after that, and the part of the sample's own slice before it.
+    a history is merged from running summaries: of the rest of the slice in which it begins, of the
+    whole slices after that, and of the part of the sample's own slice before it.
     """
     history_us = positive("history", history_seconds) * MICROS
-    us, is_echo = F.col("us"), F.col("is_echo")
-    slice_no = floor_div(us * _SLICES_PER_HISTORY, history_us).alias("slice")
-    kept = one_per_time(samples).withColumn("us", F.unix_micros("time"))
+    us, value, own_slice = F.unix_micros("time"), F.col("value"), F.col("own_slice")
+    kept = one_per_time(samples).withColumn("own_slice", floor_div(us * _SLICES_PER_HISTORY, history_us))
 
     # A sample's echo, one history later, marks the last moment at which it is part of a history.
-    events = (
-        kept.withColumn("is_echo", F.explode(F.lit([False, True])))
-        .withColumn("us", F.when(is_echo, us + history_us).otherwise(us))
-        .select("*", slice_no)
+    echo = F.col("echo")
+    events = kept.withColumn("echo", F.explode(F.lit([0, 1]))).withColumns(
+        {"us": us + echo * history_us, "slice": own_slice + echo * _SLICES_PER_HISTORY}
     )
-    in_slice = Window.partitionBy("series_id", "slice")
-    before_now = in_slice.orderBy(us).rangeBetween(Window.unboundedPreceding, -1)
-    own_part = _moments(F.when(~is_echo, F.col("value")), before_now)
-    oldest_part = _moments(F.when(is_echo, F.col("value")), in_slice.orderBy(us.desc()))
-
-    per_slice = kept.groupBy("series_id", slice_no.alias("source")).agg(_moments(F.col("value")).alias("part"))
-    source = F.col("source")
+    summaries = kept.groupBy("series_id", own_slice).agg(_moments(value).alias("summary"))
     whole_slices = (
-        explode_range(per_slice, "slice", source + 1, source + (_SLICES_PER_HISTORY - 1))
+        explode_range(summaries, "slice", own_slice + 1, own_slice + (_SLICES_PER_HISTORY - 1))
         .groupBy("series_id", "slice")
-        .agg(_merge_moments(F.collect_list("part")).alias("whole_slices"))
+        .agg(_merge_moments(F.collect_list("summary")).alias("whole_slices"))
     )
 
-    parts = (
-        events.join(whole_slices, ["series_id", "slice"], "left")
-        .withColumn("parts", F.array_compact(F.array(oldest_part, "whole_slices", own_part)))
-        .where(~is_echo)
+    in_slice = Window.partitionBy("series_id", "slice")
+    from_now_on = in_slice.orderBy(F.desc_nulls_first("us"))
+    before_now = in_slice.orderBy("us").rangeBetween(Window.unboundedPreceding, -1)
+    parts = F.array(
+        _moments(F.when(echo == 1, value), from_now_on),
+        F.first("whole_slices").over(from_now_on),
+        _moments(F.when(echo == 0, value), before_now),
     )
+    with_parts = events.unionByName(whole_slices, allowMissingColumns=True).withColumn("parts", parts).where(echo == 0)
     history = F.col("history")
     deviation = F.greatest(F.sqrt(history["variance"]), F.lit(min_deviation))
-    return with_column_once(parts, "history", _merge_moments(F.col("parts"))).select(
+    return with_column_once(with_parts, "history", _merge_moments(F.col("parts"))).select(
         "series_id",
         "time",
-        "value",
+        value,
         history["size"].alias("history"),
         history["mean"].alias("baseline"),
-        F.try_divide(F.col("value") - history["mean"], deviation).alias("score"),
+        F.try_divide(value - history["mean"], deviation).alias("score"),
+    )
+
+
+def _fading(elapsed_us: Column, half_life_us: int) -> Column:
+    return F.pow(0.5, elapsed_us / half_life_us)
+
+
+def _average_each_slice(rows: DataFrame, half_life_us: int) -> DataFrame:
+    """Add ``smoothed`` as if each slice, which is one half-life long, were a series of its own."""
+    us, value = F.col("us"), F.col("value")
+    so_far = Window.partitionBy("series_id", "slice").orderBy(us)
+    first_value = F.first(value).over(so_far)
+    since_slice_began = _fading(F.pmod(us, half_life_us), half_life_us)
+    share = or_zero((value - first_value) * (1 - _fading(us - F.lag(us).over(so_far), half_life_us)))
+    return rows.withColumn("share", share / since_slice_began).withColumn(
+        "smoothed", first_value + F.sum("share").over(so_far) * since_slice_began
+    )
+
+
+def _opening_states(averaged: DataFrame, half_life_us: int) -> DataFrame:
+    """For each slice after a series' first: the true average before it as a ``value`` at ``us``.
+
+    ``lowest`` and ``highest`` are the extremes up to there. The sum over slices restarts every era,
+    and takes in the era before, to keep its weights within the range of a double.
+    """
+    us, era_us = F.col("us"), _HALF_LIVES_PER_ERA * half_life_us
+    slices = averaged.groupBy("series_id", "slice").agg(
+        F.min_by("value", us).alias("first_value"),
+        F.max_by("smoothed", us).alias("smoothed"),
+        F.min("value").alias("lowest"),
+        F.max("value").alias("highest"),
+        F.max(us).alias("us"),
+    )
+    along = Window.partitionBy("series_id").orderBy("era", "slice")
+    # A slice was averaged as if it opened with its first value. Without that, its own share remains.
+    assumed = or_zero(F.col("first_value") * _fading(us - F.lag(us).over(along), half_life_us))
+    until_era_ends = _fading(era_us - F.pmod(us, era_us), half_life_us)
+    this_era = F.sum("share").over(Window.partitionBy("series_id", "era").orderBy("slice"))
+    era_before = F.sum("share").over(Window.partitionBy("series_id").orderBy("era").rangeBetween(-1, -1))
+    return (
+        slices.withColumn("era", floor_div(us, era_us))
+        .withColumn("share", (F.col("smoothed") - assumed) * until_era_ends)
+        .select(
+            "series_id",
+            us,
+            ((this_era + or_zero(era_before) * 0.5**_HALF_LIVES_PER_ERA) / until_era_ends).alias("value"),
+            F.min("lowest").over(along).alias("lowest"),
+            F.max("highest").over(along).alias("highest"),
+            F.lead("slice").over(along).alias("slice"),
+        )
+        .where(F.col("slice").isNotNull())
     )
 
 
-def _moments(value: Column, frame: Window | None = None) -> Column:
+def _moments(value: Column, frame: WindowSpec | None = None) -> Column:
     statistics = {"size": F.count(value), "mean": F.avg(value), "variance": F.var_pop(value)}
     return F.struct(*((each.over(frame) if frame else each).alias(name) for name, each in statistics.items()))
 
@@ -183,6 +189,6 @@ def _merge_moments(parts: Column) -> Column:
         weight, shift = other["size"] / size, other["mean"] - one["mean"]
         variance = (one["variance"] + weight * shift * shift) * (1 - weight) + other["variance"] * weight
         merged = F.struct(size.alias("size"), (one["mean"] + weight * shift).alias("mean"), variance.alias("variance"))
-        return F.when(one["size"] == 0, other).when(other["size"] == 0, one).otherwise(merged)
+        return F.when(or_zero(other["size"]) == 0, one).when(one["size"] == 0, other).otherwise(merged)
 
     return F.aggregate(F.slice(parts, 2, F.size(parts)), parts[0], merge)

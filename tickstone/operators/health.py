@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstone.functions.columns import or_empty, or_zero, total
+from tickstone.functions.buckets import comparable_bounds
+from tickstone.functions.columns import or_zero, total
 from tickstone.functions.numbers import is_finite
 from tickstone.functions.times import MICROS, seconds_between, timestamp, window_start
 from tickstone.operators.catalog import query_names
@@ -92,9 +93,8 @@ def histogram_audit(metrics: Metrics, overflow_one_in: int) -> DataFrame:
     A row is ``overflow_heavy`` if more than one in ``overflow_one_in`` of its observations lie beyond
     the last bound, where a quantile can only report that bound.
     """
-    bounds = or_empty("explicit_bounds")
-    bounds_ok = (F.size(bounds) > 0) & F.forall(bounds, is_finite) & (bounds == F.sort_array(bounds))
-    bounds_ok &= F.size(F.array_distinct(F.transform(bounds, lambda bound: bound + 0.0))) == F.size(bounds)
+    bounds = comparable_bounds("explicit_bounds")
+    bounds_ok = (F.size(bounds) > 0) & F.forall(bounds, is_finite) & (bounds == F.sort_array(F.array_distinct(bounds)))
     series = metrics.series.where(F.col("type") == HISTOGRAM)
     counts = F.col("bucket_counts")
     filled = F.size(counts) > 0

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tickstone.functions import buckets
 from tickstone.functions.columns import or_empty
+from tickstone.functions.labels import label
 from tickstone.functions.numbers import decimal_text
 from tickstone.functions.times import Grid, seconds_between
 from tickstone.operators.downsample import nearest_per_tick
@@ -88,7 +89,7 @@ def bucket_rates(rows: DataFrame) -> DataFrame:
     seconds = F.coalesce("seconds", F.lit(1.0))
     return (
         changes(rows)
-        .select("*", F.posexplode("bucket_counts").alias("bucket_no", "rise"))
+        .select("*", _each_bucket().alias("bucket_no", "rise"))
         .select(
             "series_id",
             "time",
@@ -100,26 +101,33 @@ def bucket_rates(rows: DataFrame) -> DataFrame:
     )
 
 
-def bucket_gains(selection: Selection, *columns: Column | str) -> DataFrame:
-    """The ``observations`` that each row added to each ``bucket_no``, with ``columns`` of its series.
+def bucket_gains(selection: Selection, *columns: Column | str, **periods: Column) -> DataFrame:
+    """The ``observations`` that each row added to each ``bucket_no``, with series ``columns`` and named periods.
 
     ``upper_bound`` is the bucket's bound, null for the overflow. A series' first row adds nothing.
     """
-    gained = changes(selection.rows).where(F.col("seconds").isNotNull())
+    gained = changes(selection.rows).where(F.col("seconds").isNotNull()).withColumns(periods)
     return (
         selection.describe(gained, "explicit_bounds", *columns)
-        .select("*", F.posexplode("bucket_counts").alias("bucket_no", "observations"))
+        .select("*", _each_bucket().alias("bucket_no", "observations"))
         .withColumn("upper_bound", F.get("explicit_bounds", "bucket_no"))
     )
 
 
-def merge_gains(gains: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Add :func:`bucket_gains` up into one histogram per ``keys`` and ``explicit_bounds``."""
-    group = [*keys, "explicit_bounds"]
-    per_bucket = gains.groupBy(*group, "bucket_no").agg(F.sum("observations").alias("observations"))
+def merged_histograms(selection: Selection, by: Sequence[str], **periods: Column) -> DataFrame:
+    """What the series gained, as one histogram per ``by`` labels, ``explicit_bounds`` and named period."""
+    # Grouping by a list of doubles is slow, so the bounds travel as their text.
+    layout = F.to_json(buckets.comparable_bounds("explicit_bounds")).alias("layout")
+    group = [*by, "layout", *periods]
     in_bucket_order = F.sort_array(F.collect_list(F.struct("bucket_no", "observations")))
-    return per_bucket.groupBy(*group).agg(
-        F.sum("observations").alias("count"), in_bucket_order["observations"].alias("bucket_counts")
+    return (
+        bucket_gains(selection, *map(label, by), layout, **periods)
+        .groupBy(*group, "bucket_no")
+        .agg(F.sum("observations").alias("observations"))
+        .groupBy(*group)
+        .agg(F.sum("observations").alias("count"), in_bucket_order["observations"].alias("bucket_counts"))
+        .withColumn("explicit_bounds", F.from_json("layout", "array<double>"))
+        .drop("layout")
     )
 
 
@@ -170,3 +178,8 @@ def instant_quantile(selection: Selection, q: float, grid: Grid) -> DataFrame:
         .withColumn("rate_value", F.when(F.col("previous").isNull(), F.col("value")).otherwise(of_change))
         .select("series_id", F.col("time").alias("row_time"), "value", "rate_value")
     )
+
+
+def _each_bucket() -> Column:
+    """No list is empty here. A plain explode would compute each one twice, to check just that."""
+    return F.posexplode_outer("bucket_counts")

@@ -32,38 +32,36 @@ def with_previous(
 
     ``order`` begins with a timestamp column and must be unique within a key.
     """
-    current = F.struct(*columns)
     in_slice = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    neighbours = rows.withColumn("_slice", window_start(order[0], slice_seconds)).withColumns(
-        {"previous": F.lag(current).over(in_slice), "_next": F.lead(order[0]).over(in_slice)}
-    )
-    # The first and last rows of a key's slices share the partition null; all others stay apart.
-    inner_slice = F.when(F.col("previous").isNotNull() & F.col("_next").isNotNull(), F.col("_slice"))
-    along_edges = Window.partitionBy(*keys, "_slice").orderBy(*order)
+    has_before, has_after = (neighbour(order[0]).over(in_slice).isNotNull() for neighbour in (F.lag, F.lead))
+    row_before = F.when(has_before, F.struct(*(F.lag(name).over(in_slice).alias(name) for name in columns)))
     return (
-        neighbours.withColumn("_slice", inner_slice)
-        .withColumn("previous", F.coalesce("previous", F.lag(current).over(along_edges)))
-        .drop("_slice", "_next")
+        rows.withColumn("_slice", window_start(order[0], slice_seconds))
+        # The first and last rows of all a key's slices then form the slice null, in which each first
+        # row follows the last row of the slice before it. All other rows stay where they are.
+        .withColumns({"previous": row_before, "_slice": F.when(has_before & has_after, F.col("_slice"))})
+        .withColumn("previous", F.coalesce("previous", row_before))
+        .drop("_slice")
     )
 
 
-def fill_forward(
-    rows: DataFrame, keys: Sequence[str], column: str, slice_seconds: int = SLICE_SECONDS
-) -> DataFrame:
+def fill_forward(rows: DataFrame, keys: Sequence[str], column: str, slice_seconds: int = SLICE_SECONDS) -> DataFrame:
     """Replace ``column`` with the key's latest non-null value at or before each row's ``time``.
 
     A key may have several rows at one time, but only one of them may have a value.
     """
     sliced = rows.withColumn("_slice", window_start("time", slice_seconds))
     time_if_known = F.when(F.col(column).isNotNull(), F.col("time"))
-    closing = sliced.groupBy(*keys, "_slice").agg(F.max_by(column, time_if_known).alias("_closing"))
+    closings = sliced.groupBy(*keys, "_slice").agg(F.max_by(column, time_if_known).alias(column))
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    opening = closing.select(*keys, "_slice", F.last("_closing", True).over(earlier_slices).alias("_opening"))
+    # Each slice gets one more row with the value it opens with. Having no time, that row sorts first.
+    openings = closings.withColumn(column, F.last(column, True).over(earlier_slices))
     so_far = Window.partitionBy(*keys, "_slice").orderBy("time")
     return (
-        sliced.join(opening, [*keys, "_slice"])
-        .withColumn(column, F.coalesce(F.last(column, True).over(so_far), "_opening"))
-        .drop("_slice", "_opening")
+        sliced.unionByName(openings, allowMissingColumns=True)
+        .withColumn(column, F.last(column, True).over(so_far))
+        .where(F.col("time").isNotNull())
+        .drop("_slice")
     )
 
 

@@ -14,13 +14,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstone.functions import buckets, labels
+from tickstone.functions.columns import with_column_once
 from tickstone.functions.times import DEFAULT_LOOKBACK_SECONDS, MICROS, Grid, step_start, timestamp
 from tickstone.operators import counters, downsample, histograms
 from tickstone.operators.aggregate import named_aggregate
 from tickstone.operators.catalog import resolve_names
 from tickstone.operators.expressions import parse_expressions
 from tickstone.operators.ordering import explode_range
-from tickstone.operators.selection import Metrics, between, finite, with_buckets, with_labels
+from tickstone.operators.selection import Metrics, between, finite, with_buckets
 from tickstone.schemas import COUNTER, GAUGE, HISTOGRAM
 from tickstone.session import materialize
 
@@ -155,9 +156,10 @@ def _matching_series(checked: DataFrame, series: DataFrame) -> DataFrame:
         .when(kind == COUNTER_FUNCTION, series_type == COUNTER)
         .when(kind != CONSTANT, series_type.isin(COUNTER, GAUGE))
     )
-    named = with_labels(series.join(_runnable(checked), (F.col("name") == F.col("series_name")) & suits_kind))
-    matching = named.where(labels.contains_all(F.col("labels"), F.col("matchers")))
-    return matching.select(*checked.columns, "series_id", "labels", "explicit_bounds", histograms.bound_texts())
+    named = series.join(_runnable(checked), (F.col("name") == F.col("series_name")) & suits_kind)
+    labelled = with_column_once(named, "labels", labels.from_json(F.col("attributes")))
+    matching = labelled.where(labels.contains_all(F.col("labels"), F.col("matchers")))
+    return matching.select(*checked.columns, "series_id", "labels", "explicit_bounds")
 
 
 def _runnable(checked: DataFrame) -> DataFrame:
@@ -233,7 +235,7 @@ def _constant_points(queries: DataFrame) -> DataFrame:
 
 def _classic_points(facts: DataFrame, targets: DataFrame) -> DataFrame:
     grid = _grid()
-    wanting = targets.withColumnRenamed("component", "wanted")
+    wanting = targets.withColumnRenamed("component", "wanted").select("*", histograms.bound_texts())
     rows = between(facts.join(wanting, "series_id"), grid.start - grid.lookback, grid.end)
     tick = F.when(F.col("instant"), F.timestamp_micros(grid.end)).otherwise(step_start("time", grid.step))
     points = histograms.classic_points(rows.withColumn("tick", tick), F.col("wanted"))

@@ -35,10 +35,9 @@ def service_overview(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_quantile_by_service(spark: SparkSession, data_dir: str) -> DataFrame:
     """True latency percentiles per service and five minutes, from the merged buckets of its instances."""
-    gains = histograms.bucket_gains(_timings(Snapshot(spark, data_dir)), label(SERVICE))
-    windowed = gains.withColumn("window_start", window_start("time", 5 * MINUTE))
-    merged = histograms.merge_gains(windowed, [SERVICE, "window_start"]).where(F.col("count") > 0)
-    return merged.select(
+    timings = _timings(Snapshot(spark, data_dir))
+    merged = histograms.merged_histograms(timings, [SERVICE], window_start=window_start("time", 5 * MINUTE))
+    return merged.where(F.col("count") > 0).select(
         SERVICE,
         F.col("explicit_bounds").alias("bounds"),
         "window_start",
