@@ -27,14 +27,15 @@ def run_sql(statement, data_dir):
 def records(result):
     """The rows of a result as dictionaries, with timestamps in microseconds and lists as tuples."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
-    return [{name: _plain(value) for name, value in row.items()} for row in table.to_pylist()]
+    columns = map(_plain_column, table.columns)
+    return [dict(zip(table.column_names, row, strict=True)) for row in zip(*columns, strict=True)]
 
 
 def rows(result):
     """The rows of a result, or of a list of tuples, as sorted tuples of plain values."""
     if isinstance(result, DataFrame | pa.Table):
-        result = [tuple(record.values()) for record in records(result)]
-    return sorted((_plain(row) for row in result), key=_order)
+        return sorted((tuple(record.values()) for record in records(result)), key=_order)
+    return sorted(map(_plain, result), key=_order)
 
 
 def assert_same_rows(actual, expected):
@@ -47,6 +48,12 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
+def _plain_column(column):
+    if pa.types.is_timestamp(column.type):
+        return column.cast(pa.timestamp("us", "UTC")).cast(pa.int64()).to_pylist()
+    return map(_plain, column.to_pylist()) if pa.types.is_nested(column.type) else column.to_pylist()
+
+
 def _plain(value):
     if isinstance(value, datetime):
         return epoch_us(value)

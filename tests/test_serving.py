@@ -203,3 +203,18 @@ def test_single_queries_are_answered_exported_or_refused(spark, tmp_path):
     assert serving.instant_query(snapshot, "load").first().value == 2
     with pytest.raises(serving.QueryRefused, match="step_not_positive"):
         serving.range_query(snapshot, "load", at(0), at(90), 0)
+
+
+def test_absurd_counts_in_one_histogram_stop_no_query(spark, tmp_path):
+    largest = 2**63 - 1
+    snapshot = building.snapshot(
+        spark,
+        tmp_path,
+        metric_series=[building.series(1, "timing", "histogram", {}, [1.0, 2.0])],
+        metric_histograms=[
+            building.histogram_row(1, 0, [-largest] * 3, count=-largest),
+            building.histogram_row(1, 60, [largest] * 3, count=largest),
+        ],
+    )
+    assert serving.instant_query(snapshot, "max(timing_bucket)", at(60)).first().value == 2.0 * largest
+    assert serving.instant_query(snapshot, "histogram_quantile(0.5, rate(timing))", at(60)).first().value <= 2

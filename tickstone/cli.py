@@ -11,12 +11,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstone import schemas
+from tickstone import __version__, schemas
 from tickstone.jobs import maintenance
 from tickstone.operators import catalog, serving
 from tickstone.plans import all_queries
 from tickstone.session import configure, local_session
 from tickstone.sources import exports
+from tickstone.sources.files import FileSystem
 from tickstone.sources.queue import Queue
 from tickstone.sources.snapshot import Snapshot, parquet_stream
 from tickstone.sources.store import Store
@@ -33,6 +34,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     except serving.QueryRefused as refusal:
         print(f"query refused: {refusal}", file=sys.stderr)
         return 1
+    except FileNotFoundError as missing:
+        print(f"no such file or folder: {missing}", file=sys.stderr)
+        return 1
     return 0
 
 
@@ -40,19 +44,21 @@ def _collect(args: argparse.Namespace) -> None:
     """publish export requests to the queue in a collector's folder"""
     spark = _session()
     path, schema = (args.bodies, schemas.EXPORT_BODIES) if args.bodies else (args.requests, schemas.EXPORT_REQUESTS)
-    CollectorStream(spark, args.collector).start(parquet_stream(spark, path, schema), args.every).awaitTermination()
+    stream = parquet_stream(spark, _existing(path), schema)
+    CollectorStream(spark, args.collector).start(stream, args.every).awaitTermination()
 
 
 def _work(args: argparse.Namespace) -> None:
     """consume a queue into a store"""
-    store = _store(args)
-    StorageWorker(store).start(Queue(store.spark, args.queue).stream(), args.every).awaitTermination()
+    spark = _session()
+    stream = Queue(spark, _existing(args.queue)).stream()
+    StorageWorker(Store(spark, args.store)).start(stream, args.every).awaitTermination()
 
 
 def _load(args: argparse.Namespace) -> None:
     """replace a store's content with a snapshot's"""
-    store = _store(args)
-    maintenance.load(Snapshot(store.spark, args.snapshot), store)
+    spark = _session()
+    maintenance.load(Snapshot(spark, _existing(args.snapshot)), Store(spark, args.store))
 
 
 def _compact(args: argparse.Namespace) -> None:
@@ -104,7 +110,7 @@ def _list(_: argparse.Namespace) -> None:
 
 def _run(args: argparse.Namespace) -> None:
     """run a ready-made query on a snapshot"""
-    _deliver(all_queries()[args.name](_session(), args.snapshot), args.output)
+    _deliver(all_queries()[args.name](_session(), _existing(args.snapshot)), args.output)
 
 
 def _session() -> SparkSession:
@@ -115,7 +121,14 @@ def _session() -> SparkSession:
 
 
 def _store(args: argparse.Namespace) -> Store:
-    return Store(_session(), args.store)
+    return Store(_session(), _existing(args.store))
+
+
+def _existing(path: str) -> str:
+    """Streams and stores read a missing folder as empty, which would hide a mistyped path."""
+    if not FileSystem(_session(), path).exists(path):
+        raise FileNotFoundError(path)
+    return path
 
 
 def _deliver(rows: DataFrame, folder: str | None, write: Callable[[DataFrame, str], None] | None = None) -> None:
@@ -129,6 +142,7 @@ def _deliver(rows: DataFrame, folder: str | None, write: Callable[[DataFrame, st
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tickstone", description=__doc__)
+    parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(required=True, metavar="command")
     moment = {"type": datetime.fromisoformat, "help": "an ISO time, in UTC unless it says otherwise"}
 

@@ -35,7 +35,7 @@ def comparable_bounds(bounds: Column | str) -> Column:
 
 def rise(earlier: Column, later: Column) -> Column:
     """How much a running total rose. A drop counts as 0, and no earlier total gives null."""
-    return F.when(later < earlier, 0).otherwise(later - earlier)
+    return F.when(later < earlier, 0).otherwise(F.try_subtract(later, earlier))
 
 
 def bucket_rises(earlier: Column, later: Column) -> Column:
@@ -44,10 +44,10 @@ def bucket_rises(earlier: Column, later: Column) -> Column:
 
 
 def running_totals(counts: Column) -> Column:
-    """Each bucket's count plus those of all buckets before it."""
+    """Each bucket's count plus those of all buckets before it, as doubles, which cannot overflow."""
     return F.aggregate(
         counts,
-        F.array().cast("array<bigint>"),
+        F.array().cast("array<double>"),
         lambda totals, count: F.array_append(totals, or_zero(F.try_element_at(totals, F.lit(-1))) + count),
     )
 
@@ -68,14 +68,15 @@ def quantile(q: Column | float, bounds: Column, counts: Column, observations: Co
 
     def interpolate(bucket: Column) -> Column:
         lower, upper, count = or_zero(F.get(bounds, bucket - 1)), F.get(bounds, bucket), F.get(counts, bucket)
+        below = total(F.slice(counts, 1, bucket), kind="double")
         return (
             F.when(count.isNull() | upper.isNull(), or_zero(F.try_element_at(bounds, F.lit(-1))))
-            .when(count > 0, lower + (upper - lower) * ((rank - total(F.slice(counts, 1, bucket))) / count))
+            .when(count > 0, lower + (upper - lower) * ((rank - below) / count))
             .otherwise(lower)
         )
 
     def bucket_reached(left: Column) -> Column:
         return F.when(left <= 0, F.greatest(F.size(counts) - 1 + left.cast("int"), F.lit(0)))
 
-    estimate = let(F.aggregate(counts, rank, advance, bucket_reached), interpolate)
+    estimate = let(F.aggregate(counts, F.greatest(rank, F.lit(0.0)), advance, bucket_reached), interpolate)
     return F.when((observations != 0) & q.between(0, 1), estimate).otherwise(0.0)

@@ -44,6 +44,6 @@ def or_zero(number: Column | str) -> Column:
     return F.coalesce(number, F.lit(0))
 
 
-def total(items: Column, amount: Callable[[Column], Column] = lambda item: item) -> Column:
-    """The integer sum of ``amount`` over an array."""
-    return F.aggregate(items, F.lit(0).cast("bigint"), lambda so_far, item: so_far + amount(item))
+def total(items: Column, amount: Callable[[Column], Column] = lambda item: item, kind: str = "bigint") -> Column:
+    """The sum of ``amount`` over an array, as a number of the type ``kind``."""
+    return F.aggregate(items, F.lit(0).cast(kind), lambda so_far, item: so_far + amount(item))

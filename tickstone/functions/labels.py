@@ -23,20 +23,19 @@ def entry(key: Column | str, value: Column) -> Column:
 
 
 def from_entries(entries: Column) -> Column:
-    """Labels from a list of entries, in which the last of equal keys wins."""
+    """Labels from a list of entries, in which the last of equal keys wins.
 
-    def first_of_each(items: Column) -> Column:
-        return let(
-            items["key"],
-            lambda keys: F.filter(items, lambda item, at: F.array_position(keys, item["key"]) > at),
-        )
-
-    return F.map_from_entries(let(F.reverse(entries), first_of_each))
+    ``entries`` is mentioned several times, so it should be a column or be bound by ``let``.
+    """
+    keys = entries["key"]
+    size = F.size(keys)
+    last_of_each = F.filter(entries, lambda item, at: ~F.array_contains(F.slice(keys, at + 2, size), item["key"]))
+    return F.map_from_entries(F.when(F.size(F.array_distinct(keys)) == size, entries).otherwise(last_of_each))
 
 
 def from_json(attributes: Column) -> Column:
     """The labels in a stored ``attributes`` text; none unless it is a JSON object."""
-    return from_entries(or_empty(F.map_entries(parse_members(attributes))))
+    return let(or_empty(F.map_entries(parse_members(attributes))), from_entries)
 
 
 def label_set(labels: Column | str) -> Column:

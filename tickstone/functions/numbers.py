@@ -94,4 +94,4 @@ def _all_digits(size: Column) -> Column:
 
     groups = F.aggregate(F.sequence(F.lit(1), doublings), start, doubled)
     digits = F.transform(groups, lambda group: F.lpad(group.cast("string"), _GROUP_DIGITS, "0"))
-    return F.ltrim(F.array_join(digits, ""), F.lit("0"))
+    return F.regexp_replace(F.array_join(digits, ""), "^0+", "")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstone.functions import labels
-from tickstone.functions.columns import all_of, with_column_once
+from tickstone.functions.columns import all_of, let, with_column_once
 from tickstone.operators.aggregate import AGGREGATIONS
 
 FUNCTIONS = ("rate", "increase")
@@ -98,7 +98,7 @@ def _matchers(texts: Column) -> Column:
         key, quoted, bare = (F.regexp_extract(matcher, _MATCHER, number) for number in (1, 2, 3))
         return labels.entry(key, F.concat(F.regexp_replace(quoted, r'(?s)\\(.)|"', "$1"), bare))
 
-    return labels.from_entries(F.transform(F.regexp_extract_all(texts, F.lit(_MATCHER), 0), as_entry))
+    return let(F.transform(F.regexp_extract_all(texts, F.lit(_MATCHER), 0), as_entry), labels.from_entries)
 
 
 def _range_seconds(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstone.functions import labels
-from tickstone.functions.columns import all_of, let, or_empty, with_column_once
+from tickstone.functions.columns import all_of, or_empty, with_column_once
 from tickstone.functions.numbers import is_finite, parse_integer, parse_number
 from tickstone.functions.strict_json import parse_members, parse_record
 from tickstone.functions.times import from_nanos
@@ -48,16 +48,19 @@ def decode_messages(messages: DataFrame) -> DataFrame:
     and ``incomplete_histogram`` it fits the schema but lacks the numbers that its type needs.
     """
     data = F.col("data")
-    decoded = with_column_once(messages, "point", let(parse_record(data, _RAW_MESSAGE), _typed_point))
+    raw, point = F.col("raw"), F.col("point")
+    parsed = with_column_once(messages, "raw", parse_record(data, _RAW_MESSAGE))
+    converted = with_column_once(parsed, "point", F.when(_has_required_members(raw), _typed_point(raw)))
+    decoded = with_column_once(converted, "point", F.when(_lost_no_number(raw, point), point))
     is_histogram = F.col("point.type") == HISTOGRAM
-    complete = all_of(*(F.col("point")[member].isNotNull() for member in ("sum", "count", "bucket_counts")))
+    complete = all_of(*(point[member].isNotNull() for member in ("sum", "count", "bucket_counts")))
     why_no_point = (
         F.when(data.isNull() | (data == ""), "empty")
         .when(parse_members(data).isNull(), "not_object")
         .otherwise("bad_schema")
     )
     reason = (
-        F.when(F.col("point").isNull(), why_no_point)
+        F.when(point.isNull(), why_no_point)
         .when(~is_histogram & F.col("point.value").isNull(), "no_value")
         .when(is_histogram & ~complete, "incomplete_histogram")
     )
@@ -99,29 +102,28 @@ def series_key() -> Column:
     return labels.series_key(F.col("name"), F.col("labels"), series_bounds())
 
 
-def _typed_point(raw: Column) -> Column:
-    """The point in a raw message; null if a required member is absent or any member is mistyped."""
-
+def _has_required_members(raw: Column) -> Column:
     def is_text(member: Column) -> Column:
         return F.schema_of_variant(member).eqNullSafe("STRING")
 
-    attributes = F.transform_values(raw["attributes"], lambda _, value: value.cast("string"))
-    converted = F.struct(
+    return all_of(
+        raw["type"].isin(*METRIC_TYPES),
+        raw["timestamp_nano"].isNotNull(),
+        *(is_text(raw[name]) for name in _TEXT_MEMBERS),
+        F.forall(F.map_values(raw["attributes"]), is_text),
+    )
+
+
+def _typed_point(raw: Column) -> Column:
+    return F.struct(
         *(raw[name].cast("string").alias(name) for name in (*_TEXT_MEMBERS, "type")),
-        labels.from_entries(F.map_entries(attributes)).alias("labels"),
+        labels.from_entries(F.map_entries(raw["attributes"])).cast("map<string, string>").alias("labels"),
         *(parse(raw[name]).alias(name) for name, parse in _NUMBER_MEMBERS.items()),
         *(F.transform(raw[name], parse).alias(name) for name, parse in _LIST_MEMBERS.items()),
     )
 
-    def if_numbers_parsed(point: Column) -> Column:
-        numbers = (raw[name].isNull() | point[name].isNotNull() for name in _NUMBER_MEMBERS)
-        lists = (raw[name].isNull() | F.forall(point[name], F.isnotnull) for name in _LIST_MEMBERS)
-        return F.when(all_of(*numbers, *lists), point)
 
-    has_required = all_of(
-        raw["type"].isin(*METRIC_TYPES),
-        raw["timestamp_nano"].isNotNull(),
-        *(is_text(raw[name]) for name in _TEXT_MEMBERS),
-        F.forall(F.map_values(raw["attributes"]), is_text),
-    )
-    return F.when(has_required, let(converted, if_numbers_parsed))
+def _lost_no_number(raw: Column, point: Column) -> Column:
+    numbers = (raw[name].isNull() | point[name].isNotNull() for name in _NUMBER_MEMBERS)
+    lists = (raw[name].isNull() | F.forall(point[name], F.isnotnull) for name in _LIST_MEMBERS)
+    return all_of(*numbers, *lists)

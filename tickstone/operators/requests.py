@@ -101,7 +101,7 @@ def flatten_points(checked: DataFrame, keep_empty: bool = False) -> DataFrame:
         F.coalesce("point.unit", F.lit("")).alias("unit"),
         "point.type",
         parse_integer(time_text).alias("timestamp_nano"),
-        labels.from_entries(F.concat(own_entries, "point.resource_entries")).alias("labels"),
+        let(F.concat(own_entries, "point.resource_entries"), labels.from_entries).alias("labels"),
         F.when(number.isNotNull(), value).alias("value"),
         histogram["sum"].alias("sum"),
         parse_integer(histogram["count"]).alias("count"),

@@ -13,7 +13,6 @@ from __future__ import annotations
 import re
 import uuid
 from collections.abc import Sequence
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,6 +20,7 @@ from pyspark.sql.types import StructType
 
 from tickstone.functions.times import utc_day
 from tickstone.session import configure
+from tickstone.sources.files import FileSystem
 
 DAY_COLUMN = "utc_day"
 
@@ -45,13 +45,8 @@ class Table:
         self.schema = schema
         self.time_column = time_column
         self.order = list(order)
-        self._hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
-        self._files = self._hadoop_path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-
-    @cached_property
-    def columns(self) -> list[str]:
-        """The names of the schema's columns."""
-        return StructType.fromDDL(self.schema).fieldNames()
+        self._files = FileSystem(spark, self.path)
+        self.columns = StructType.fromDDL(schema).fieldNames()
 
     @property
     def folder(self) -> str:
@@ -60,14 +55,11 @@ class Table:
 
     def batches(self) -> list[str]:
         """The tokens of the current version's batches, oldest first."""
-        return [name.partition("-")[2] for name in self._list(self.folder, "batch=")]
+        return [name.partition("-")[2] for name in self._files.names(self.folder, "batch=")]
 
     def read(self, token: str | None = None) -> DataFrame:
         """The table as it is now, or only the batch written under ``token``."""
-        rows = self._read_batches()
-        if token is not None:
-            rows = rows.where(F.regexp_replace("batch", r"^\d+-", "") == token)
-        return rows.drop("batch")
+        return self._read_batches(token).drop("batch")
 
     def append(self, rows: DataFrame, token: str | None = None) -> None:
         """Add rows as one batch. Nothing happens if a batch was written under ``token`` before."""
@@ -78,23 +70,26 @@ class Table:
             return
         staging = self._new_staging_folder()
         self._write(rows, staging)
-        self._publish(staging, f"{self.folder}/{_batch_folder(len(written), token)}")
+        self._files.publish(staging, f"{self.folder}/{_batch_folder(len(written), token)}")
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the next version. They may be computed from the current one, which is kept."""
         staging = self._new_staging_folder()
         self._write(rows, f"{staging}/{_batch_folder(0)}")
-        self._publish(staging, self._version_folder(self._version() + 1))
+        self._files.publish(staging, self._version_folder(self._version() + 1))
 
     def clear(self) -> None:
         """Begin an empty version, unless the current one has no batches."""
         if self.batches():
-            self._files.mkdirs(self._hadoop_path(self._version_folder(self._version() + 1)))
+            self._files.make_folder(self._version_folder(self._version() + 1))
 
-    def _read_batches(self) -> DataFrame:
-        partitions = f"batch string, {DAY_COLUMN} date" if self.time_column else "batch string"
-        reader = self.spark.read.schema(f"{self.schema}, {partitions}")
-        return reader.parquet(self.folder) if self.batches() else reader.parquet().limit(0)
+    def _read_batches(self, token: str | None = None) -> DataFrame:
+        folder, written = self.folder, self.batches()
+        schema = f"{self.schema}, batch string" + (f", {DAY_COLUMN} date" if self.time_column else "")
+        if not written:
+            return self.spark.createDataFrame([], schema).limit(0)
+        part = folder if token is None else f"{folder}/{_batch_folder(written.index(token), token)}"
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(part)
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         rows = rows.select(*self.columns)
@@ -106,29 +101,16 @@ class Table:
             rows = rows.sortWithinPartitions(*partitions, *self.order)
         rows.write.partitionBy(*partitions).parquet(folder)
 
-    def _publish(self, staging: str, folder: str) -> None:
-        target = self._hadoop_path(folder)
-        self._files.mkdirs(target.getParent())
-        if self._files.exists(target) or not self._files.rename(self._hadoop_path(staging), target):
-            raise OSError(f"could not publish {folder}; is another job writing this table?")
-
     def _new_staging_folder(self) -> str:
         return f"{self.path}/_staging/{uuid.uuid4().hex}"
 
     def _version(self) -> int:
-        numbers = [name[1:] for name in self._list(self.path, "v")]
+        numbers = [name[1:] for name in self._files.names(self.path, "v")]
         return max((int(number) for number in numbers if number.isdigit()), default=0)
 
     def _version_folder(self, version: int) -> str:
         return f"{self.path}/v{version:06d}"
 
-    def _list(self, folder: str, prefix: str) -> list[str]:
-        path = self._hadoop_path(folder)
-        if not self._files.exists(path):
-            return []
-        names = (status.getPath().getName() for status in self._files.listStatus(path))
-        return sorted(name for name in names if name.startswith(prefix))
-
 
 class KeyedTable(Table):
     """A table with one current row per key. An upsert writes only the rows that it changes."""
