@@ -105,6 +105,7 @@ def test_queue_keeps_the_order_of_requests_across_tasks_and_calls(spark, tmp_pat
     assert len(collector.queue.read().inputFiles()) > 3
     queued = collector.queue.read().orderBy("msg_id").collect()
     assert [json.loads(message.data)["timestamp_nano"] for message in queued] == [nanos(n) for n in range(44)]
+    assert len({message.msg_id for message in queued}) == 44 and queued[-1].msg_id < 1_000
     assert_same_rows(collector.receipts.read().select("request_id", "received"), [(n, 2) for n in range(22)])
 
 

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from tickstone.jobs.collector import Collector
 from tickstone.jobs.worker import store_messages
+from tickstone.operators.panel_queries import check_queries
 from tickstone.operators.selection import Metrics
-from tickstone.operators.serving import answer_queries, check_queries
+from tickstone.operators.serving import answer_queries
 from tickstone.session import materialize
 from tickstone.sources.store import Store
 from tickstone.sources.table import Table

@@ -65,13 +65,19 @@ def delete_series(source: Metrics, target: Store, condition: Column) -> None:
 
 
 def compact(source: Metrics, target: Store) -> None:
-    """Rewrite both fact tables with one row per series and time, in few large files per day."""
+    """Rewrite both fact tables with one row per series and time, in few large files per day.
+
+    A store that is compacted in place also gets the batches of its other two tables folded into one.
+    """
     facts = fact_tables(source)
 
     def write(fact: str) -> None:
         target.replace_facts(fact, _keep_greatest(facts[fact], ["series_id", "time"], READING_COLUMNS[fact]))
 
     side_by_side(target.spark, write, facts)
+    if source is target:
+        for table in (target.catalog, target.dead_letters):
+            table.replace(table.read())
 
 
 def apply_retention(source: Metrics, target: Store, cutoff: datetime) -> None:

@@ -14,34 +14,30 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstone.functions import buckets, labels
-from tickstone.functions.columns import with_column_once
-from tickstone.functions.times import DEFAULT_LOOKBACK_SECONDS, MICROS, Grid, step_start, timestamp
+from tickstone.functions.times import step_start, timestamp
 from tickstone.operators import counters, downsample, histograms
 from tickstone.operators.aggregate import named_aggregate
-from tickstone.operators.catalog import resolve_names
-from tickstone.operators.expressions import parse_expressions
 from tickstone.operators.ordering import explode_range
+from tickstone.operators.panel_queries import (
+    CLASSIC_SERIES,
+    CONSTANT,
+    COUNTER_FUNCTION,
+    HISTOGRAM_KINDS,
+    INSTANT_ENDPOINT,
+    INSTANT_QUANTILE,
+    LATEST,
+    RANGE_ENDPOINT,
+    RANGE_QUANTILE,
+    STEPS,
+    check_queries,
+    matching_series,
+    query_grid,
+    reach_start,
+    runnable,
+)
 from tickstone.operators.selection import Metrics, between, finite, with_buckets
-from tickstone.schemas import COUNTER, GAUGE, HISTOGRAM
 from tickstone.session import materialize
 
-INSTANT_ENDPOINT = "query"
-RANGE_ENDPOINT = "query_range"
-
-# The kinds of query. The first needs no stored data, the next three read samples, the rest histograms.
-CONSTANT = "constant"
-LATEST = "latest"
-STEPS = "steps"
-COUNTER_FUNCTION = "counter_function"
-CLASSIC_SERIES = "classic_series"
-INSTANT_QUANTILE = "instant_quantile"
-RANGE_QUANTILE = "range_quantile"
-_HISTOGRAM_KINDS = (CLASSIC_SERIES, INSTANT_QUANTILE, RANGE_QUANTILE)
-
-# Time arithmetic in 64-bit microseconds has room for a look-back of some 30,000 years.
-_LONGEST_LOOKBACK_SECONDS = 10**12
-
-_GRID_COLUMNS = ("query_id", "start_us", "end_us", "step_us", "lookback_us")
 _RESULT_COLUMNS = ("instant", "metric", "series_name", "result_name", "aggregation", "by_labels")
 _LABEL_COLUMNS = ("entries", "series_le")
 
@@ -61,61 +57,19 @@ def instant_query(metrics: Metrics, expr: str, time: datetime | None = None) ->
     return _answer_one(metrics, INSTANT_ENDPOINT, expr, time, time, None)
 
 
-def check_queries(metrics: Metrics, queries: DataFrame) -> DataFrame:
-    """Panel queries with their parsed pieces, their grid, their ``kind`` and a ``refusal`` or null."""
-    instant = F.col("endpoint") == INSTANT_ENDPOINT
-    is_scalar, is_quantile, has_fn = (F.col(piece).isNotNull() for piece in ("scalar", "quantile", "fn"))
-    kind = (
-        F.when(is_scalar, CONSTANT)
-        .when(is_quantile, F.when(instant, INSTANT_QUANTILE).otherwise(RANGE_QUANTILE))
-        .when(F.col("is_histogram"), CLASSIC_SERIES)
-        .when(F.col("metric") == "up", CONSTANT)
-        .when(has_fn, COUNTER_FUNCTION)
-        .otherwise(F.when(instant, LATEST).otherwise(STEPS))
-    )
-    lookback_seconds = (
-        F.when(F.col("kind") == CLASSIC_SERIES, F.when(instant, histograms.INSTANT_WINDOW_SECONDS).otherwise(0))
-        .when(has_fn, F.coalesce("range_seconds", F.lit(DEFAULT_LOOKBACK_SECONDS)))
-        .otherwise(F.when(instant, DEFAULT_LOOKBACK_SECONDS).otherwise(0))
-    )
-    lacks_parameter = F.col("range_start").isNull() | F.col("range_end").isNull() | F.col("step_seconds").isNull()
-    refusal = (
-        F.when(~F.col("endpoint").isin(INSTANT_ENDPOINT, RANGE_ENDPOINT), "unknown_endpoint")
-        .when(~instant & lacks_parameter, "missing_parameter")
-        .when(~instant & (F.col("step_seconds") < 1), "step_not_positive")
-        .when(~F.col("valid"), "invalid_expression")
-        .when(~instant & is_scalar, "scalar_in_range")
-        .when((F.col("kind") == COUNTER_FUNCTION) & (lookback_seconds < 1), "lookback_not_positive")
-        .when(lookback_seconds > _LONGEST_LOOKBACK_SECONDS, "lookback_too_long")
-    )
-    evaluated_at = F.coalesce("eval_time", "asked_at")
-    resolved = resolve_names(parse_expressions(queries), metrics.series, "metric").withColumn("kind", kind)
-    return resolved.withColumns(
-        {
-            "refusal": refusal,
-            "instant": instant,
-            "start_us": F.unix_micros(F.when(instant, evaluated_at).otherwise(F.col("range_start"))),
-            "end_us": F.unix_micros(F.when(instant, evaluated_at).otherwise(F.col("range_end"))),
-            "step_us": F.when(instant, 1).otherwise(F.col("step_seconds")).cast("bigint") * MICROS,
-            "lookback_us": F.try_multiply(lookback_seconds, F.lit(MICROS)),
-            "series_name": F.when(is_quantile, buckets.base_name(F.col("metric"))).otherwise(F.col("base_name")),
-            "aggregation": F.when(F.col("kind") != CONSTANT, F.col("aggregation")),
-        }
-    )
-
-
 def answer_queries(metrics: Metrics, checked: DataFrame) -> DataFrame:
     """The points of the checked queries: ``query_id``, ``name``, ``labels``, ``tick`` and ``value``.
 
     ``checked`` is read several times, so it should be materialized.
     """
-    runnable = _runnable(checked)
-    reaches = runnable.where(F.col("kind") != CONSTANT).groupBy("kind").agg(F.min(_reach_start()), F.max("end_us"))
-    targets = materialize(_with_shown_labels(_matching_series(checked, metrics.series)))
+    queries = runnable(checked)
+    # One row per kind in use, with the times that its scan can be narrowed to.
+    reaches = queries.where(F.col("kind") != CONSTANT).groupBy("kind").agg(F.min(reach_start()), F.max("end_us"))
+    targets = materialize(_with_shown_labels(matching_series(checked, metrics.series)))
     is_aggregated = F.col("aggregation").isNotNull()
-    to_combine, as_they_are = [], [_constant_points(runnable)]
+    to_combine, as_they_are = [], [_constant_points(queries)]
     for kind, start_us, end_us in reaches.collect():
-        facts = with_buckets(metrics.histograms) if kind in _HISTOGRAM_KINDS else finite(metrics.samples)
+        facts = with_buckets(metrics.histograms) if kind in HISTOGRAM_KINDS else finite(metrics.samples)
         facts, of_kind = between(facts, start_us, end_us), targets.where(F.col("kind") == kind)
         if kind == CLASSIC_SERIES:
             # Only this kind can give a series several points at one tick, which must stay apart.
@@ -127,45 +81,6 @@ def answer_queries(metrics: Metrics, checked: DataFrame) -> DataFrame:
     return _name_points(reduce(DataFrame.unionByName, as_they_are + combined))
 
 
-def query_costs(metrics: Metrics, checked: DataFrame) -> DataFrame:
-    """For each checked query that is not refused: its ``kind``, the ``series`` it selects and their ``rows_read``."""
-    targets = materialize(_matching_series(checked, metrics.series).select("series_id", "kind", *_GRID_COLUMNS))
-    reads_histograms = F.col("kind").isin(*_HISTOGRAM_KINDS)
-    us = F.unix_micros("time")
-    in_reach = us.between(F.coalesce(_reach_start(), us), F.col("end_us"))
-    of_samples, of_histograms = (
-        facts.join(targets.where(reads), "series_id").where(in_reach).select("query_id", "time")
-        for facts, reads in ((metrics.samples, ~reads_histograms), (metrics.histograms, reads_histograms))
-    )
-    rows = of_samples.unionByName(of_histograms).groupBy("query_id").agg(F.count("*").alias("rows_read"))
-    series = targets.groupBy("query_id").agg(F.count("*").alias("series"))
-    answered = checked.where(F.col("refusal").isNull()).select("query_id", "expr", "kind")
-    return answered.join(series, "query_id", "left").join(rows, "query_id", "left").fillna(0)
-
-
-def _reach_start() -> Column:
-    """The earliest time that a checked query reads, or null if it has no limit."""
-    return F.when(F.col("kind") != LATEST, F.col("start_us") - F.col("lookback_us"))
-
-
-def _matching_series(checked: DataFrame, series: DataFrame) -> DataFrame:
-    """Each query that will run, with the ``series_id``, ``labels`` and bounds of each series it reads."""
-    kind, series_type = F.col("kind"), F.col("type")
-    suits_kind = (
-        F.when(kind.isin(*_HISTOGRAM_KINDS), (series_type == HISTOGRAM) & (F.size("explicit_bounds") > 0))
-        .when(kind == COUNTER_FUNCTION, series_type == COUNTER)
-        .when(kind != CONSTANT, series_type.isin(COUNTER, GAUGE))
-    )
-    named = series.join(_runnable(checked), (F.col("name") == F.col("series_name")) & suits_kind)
-    labelled = with_column_once(named, "labels", labels.from_json(F.col("attributes")))
-    matching = labelled.where(labels.contains_all(F.col("labels"), F.col("matchers")))
-    return matching.select(*checked.columns, "series_id", "labels", "explicit_bounds")
-
-
-def _runnable(checked: DataFrame) -> DataFrame:
-    return checked.where(F.col("refusal").isNull() & (F.col("start_us") <= F.col("end_us")))
-
-
 def _answer_one(
     metrics: Metrics, endpoint: str, expr: str, start: datetime, end: datetime, step_seconds: int | None
 ) -> DataFrame:
@@ -186,10 +101,6 @@ def _answer_one(
     return answer_queries(metrics, checked).drop("query_id")
 
 
-def _grid() -> Grid:
-    return Grid(*map(F.col, _GRID_COLUMNS[1:]), columns=_GRID_COLUMNS)
-
-
 def _is_shown(key: Column | str) -> Column:
     return F.col("aggregation").isNull() | F.array_contains("by_labels", key)
 
@@ -221,7 +132,7 @@ def _as_points(rows: DataFrame, component: Column | None = None, le: Column | No
 
 def _constant_points(queries: DataFrame) -> DataFrame:
     """A scalar is its value, and ``up`` is 1 at every tick, labelled with its own matchers."""
-    grid = _grid()
+    grid = query_grid()
     constants = _with_shown_labels(queries.where(F.col("kind") == CONSTANT).withColumn("labels", F.col("matchers")))
     ticks = explode_range(constants, "tick_no", F.lit(0), grid.last_tick_no).withColumns(
         {
@@ -234,7 +145,7 @@ def _constant_points(queries: DataFrame) -> DataFrame:
 
 
 def _classic_points(facts: DataFrame, targets: DataFrame) -> DataFrame:
-    grid = _grid()
+    grid = query_grid()
     wanting = targets.withColumnRenamed("component", "wanted").select("*", histograms.bound_texts())
     rows = between(facts.join(wanting, "series_id"), grid.start - grid.lookback, grid.end)
     tick = F.when(F.col("instant"), F.timestamp_micros(grid.end)).otherwise(step_start("time", grid.step))
@@ -244,42 +155,44 @@ def _classic_points(facts: DataFrame, targets: DataFrame) -> DataFrame:
 
 def _series_points(kind: str, facts: DataFrame, targets: DataFrame) -> DataFrame:
     """The kinds that give each series at most one point per tick."""
-    grid = _grid()
-
-    def rows_of(chosen: DataFrame) -> DataFrame:
-        return facts.join(chosen.select(*grid.keys), "series_id")
-
-    def describe(rows: DataFrame, *columns: str) -> DataFrame:
-        return rows.join(targets.select("query_id", "series_id", *columns), ["query_id", "series_id"])
-
-    if kind in (INSTANT_QUANTILE, RANGE_QUANTILE):
-        of_totals, of_changes = (
-            between(rows_of(targets.where(condition)), grid.start - grid.lookback, grid.end)
-            for condition in (F.col("fn").isNull(), F.col("fn").isNotNull())
-        )
-        readings = histograms.one_per_time(of_totals, grid.keys).unionByName(
-            histograms.changes(of_changes, grid.keys).drop("seconds")
-        )
-        quantile = histograms.row_quantile(F.col("quantile"))
-        values = describe(readings, "explicit_bounds", "quantile").withColumn("value", quantile)
-    else:
-        values = rows_of(targets)
-
-    evaluate = {
-        LATEST: downsample.latest,
-        INSTANT_QUANTILE: downsample.latest,
-        STEPS: downsample.last_per_step,
-        RANGE_QUANTILE: downsample.nearest_per_tick,
-        COUNTER_FUNCTION: counters.increase,
+    grid, value = query_grid(), F.col("value")
+    evaluated_at = F.timestamp_micros(grid.end)
+    # Each kind is its input, the operator that reduces it, and what is then changed in the result.
+    read, reduce_to_points, changes = {
+        LATEST: (_rows, downsample.latest, {"tick": F.nvl2("aggregation", evaluated_at, "time")}),
+        STEPS: (_rows, downsample.last_per_step, {}),
+        COUNTER_FUNCTION: (
+            _rows,
+            counters.increase,
+            {"value": F.when(F.col("fn") == "rate", counters.per_second(value, grid)).otherwise(value)},
+        ),
+        INSTANT_QUANTILE: (_row_quantiles, downsample.latest, {"tick": evaluated_at}),
+        RANGE_QUANTILE: (_row_quantiles, downsample.nearest_per_tick, {}),
     }[kind]
-    points = describe(evaluate(values, grid), "fn", *_RESULT_COLUMNS, *_LABEL_COLUMNS)
-    if kind in (LATEST, INSTANT_QUANTILE):
-        keeps_time = F.lit(kind == LATEST) & F.col("aggregation").isNull()
-        points = points.withColumn("tick", F.when(keeps_time, F.col("time")).otherwise(F.timestamp_micros(grid.end)))
-    if kind == COUNTER_FUNCTION:
-        as_rate = F.when(F.col("fn") == "rate", counters.per_second(F.col("value"), grid))
-        points = points.withColumn("value", as_rate.otherwise(F.col("value")))
-    return _as_points(points)
+    points = reduce_to_points(read(facts, targets), grid)
+    return _as_points(_describe(points, targets, "fn", *_RESULT_COLUMNS, *_LABEL_COLUMNS).withColumns(changes))
+
+
+def _rows(facts: DataFrame, targets: DataFrame) -> DataFrame:
+    return facts.join(targets.select(*query_grid().keys), "series_id")
+
+
+def _row_quantiles(facts: DataFrame, targets: DataFrame) -> DataFrame:
+    """Each histogram row's quantile as a ``value``: of its totals or, under a function, of their changes."""
+    grid = query_grid()
+    of_totals, of_changes = (
+        between(_rows(facts, targets.where(condition)), grid.start - grid.lookback, grid.end)
+        for condition in (F.col("fn").isNull(), F.col("fn").isNotNull())
+    )
+    readings = histograms.one_per_time(of_totals, grid.keys).unionByName(
+        histograms.changes(of_changes, grid.keys).drop("seconds")
+    )
+    quantile = histograms.row_quantile(F.col("quantile"))
+    return _describe(readings, targets, "explicit_bounds", "quantile").withColumn("value", quantile)
+
+
+def _describe(rows: DataFrame, targets: DataFrame, *columns: str) -> DataFrame:
+    return rows.join(targets.select("query_id", "series_id", *columns), ["query_id", "series_id"])
 
 
 def _combine(points: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickstone.functions.labels import label, label_list
 from tickstone.functions.times import MINUTE, Grid, Span
 from tickstone.jobs.dashboard import Dashboard, ingest
-from tickstone.operators import counters, serving
+from tickstone.operators import counters, panel_queries
 from tickstone.operators.downsample import last_per_step
 from tickstone.operators.expressions import parse_expressions
 from tickstone.operators.selection import select_counters, select_gauges
@@ -30,26 +30,26 @@ def query_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def serve_range_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of every graph panel, each over its own range and step."""
-    return _serve(spark, data_dir, serving.RANGE_ENDPOINT)
+    return _serve(spark, data_dir, panel_queries.RANGE_ENDPOINT)
 
 
 def serve_instant_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of every single-value panel, each at its own time."""
-    return _serve(spark, data_dir, serving.INSTANT_ENDPOINT).withColumnRenamed("tick", "time")
+    return _serve(spark, data_dir, panel_queries.INSTANT_ENDPOINT).withColumnRenamed("tick", "time")
 
 
 def refused_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panels that the query endpoints refuse, each with the reason."""
     snapshot = Snapshot(spark, data_dir)
-    checked = serving.check_queries(snapshot, snapshot.read("panel_queries"))
+    checked = panel_queries.check_queries(snapshot, snapshot.read("panel_queries"))
     return checked.where(F.col("refusal").isNotNull()).select("query_id", "endpoint", "expr", "refusal")
 
 
 def panel_query_cost(spark: SparkSession, data_dir: str) -> DataFrame:
     """The series and stored rows that each panel reads, which shows the costly panels and the dead ones."""
     snapshot = Snapshot(spark, data_dir)
-    checked = materialize(serving.check_queries(snapshot, snapshot.read("panel_queries")))
-    return serving.query_costs(snapshot, checked)
+    checked = materialize(panel_queries.check_queries(snapshot, snapshot.read("panel_queries")))
+    return panel_queries.query_costs(snapshot, checked)
 
 
 def vector_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,6 +9,9 @@ from tickstone import schemas
 from tickstone.sources.snapshot import parquet_stream
 from tickstone.sources.table import Table
 
+# Spark's increasing ids leave room for 2^33 rows per task. Taken as they are, they would run out in months.
+_ROW_BITS = 33
+
 
 class Queue:
     """The queue in ``folder``. It has one publisher; each consumer keeps its own position."""
@@ -19,10 +22,13 @@ class Queue:
     def publish(self, texts: DataFrame, token: str | None = None) -> None:
         """Add the column ``data`` as messages, all or none, and at most once per ``token``.
 
-        Message ids rise in the order of the rows, from above every earlier id, with holes.
+        Message ids rise in the order of the rows, from above every earlier id, with holes. ``texts``
+        is counted first, so it should be cached.
         """
+        task = F.spark_partition_id().cast("bigint")
+        row_in_task = F.monotonically_increasing_id() - F.shiftleft(task, _ROW_BITS)
         envelope = {
-            "msg_id": F.monotonically_increasing_id() + self._next_id(),
+            "msg_id": self._next_id() + task * texts.count() + row_in_task,
             "enqueued_at": F.current_timestamp(),
         }
         self.messages.append(texts.withColumns(envelope), token)
