@@ -78,3 +78,9 @@ def test_as_many_clusters_are_used_as_there_are_distinct_profiles(spark, positio
     profiles = frame(spark, [([1.0 + position, 1.0],) for position in positions], "profile array<double>")
     assignments = set(rows(shapes.cluster_profiles(profiles, 4)))
     assert len(assignments) == len({cluster for _, cluster in assignments}) == used
+
+
+def test_only_complete_varying_and_representable_courses_have_a_profile(spark):
+    courses = [[(0, 1), (60, 3)], [(0, 1)], [(0, 2), (60, 2)], [(0, 1.7e308), (1, 1.7e308), (60, 0)]]
+    stored = frame(spark, [row for n, course in enumerate(courses) for row in samples(n, *course)], schemas.SAMPLES)
+    assert_same_rows(shapes.profiles(stored, at(0), parts=2, part_seconds=60, min_span=0.001), [(0, 2.0, [-1.0, 1.0])])

@@ -52,6 +52,15 @@ def test_the_first_message_describes_a_series_for_good(spark, tmp_path):
     assert_same_rows(store.samples.select("series_id", "msg_id"), [(registered[0][0], 1), (registered[0][0], 7)])
 
 
+@pytest.mark.parametrize("stored_ids", [[-9], [2**63 - 1], [-(2**63), 0, 5, 2**62, 2**63 - 2]])
+def test_new_series_find_unused_ids_wherever_the_stored_ones_lie(spark, tmp_path, stored_ids):
+    store = Store(spark, str(tmp_path))
+    store.replace_series(frame(spark, [building.series(n, f"old{n}", "gauge") for n in stored_ids], schemas.SERIES))
+    for batch in (range(50), range(50, 100)):
+        store_messages(store, frame(spark, [delivery(n, name=f"new{n}") for n in batch], schemas.QUEUE_MESSAGES))
+    assert len({row["series_id"] for row in records(store.series)}) == len(stored_ids) + 100
+
+
 @pytest.mark.parametrize("table", ["samples", "histograms", "dead_letters"])
 def test_a_stop_between_two_tables_is_made_good_by_the_next_run(spark, tmp_path, table):
     deliveries = frame(spark, MESSAGES * 2, schemas.QUEUE_MESSAGES)

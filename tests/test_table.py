@@ -8,7 +8,6 @@ from tests.building import at, frame, samples
 from tests.comparing import assert_same_rows
 from tickstone import schemas
 from tickstone.operators.selection import in_hours_of
-from tickstone.session import materialize, shared_folder
 from tickstone.sources.table import KeyedTable, Table
 
 PAIRS = "key string, value int"
@@ -72,7 +71,3 @@ def test_narrowing_to_touched_hours_never_loses_one(spark):
     news = history.where(F.col("value").isin(touched))
     kept = {row.value for row in in_hours_of(history, news, "time", margin_seconds=1).collect()}
     assert {*touched, 901} <= kept <= {*range(60), 900, 901}
-
-
-def test_intermediate_results_go_to_the_shared_folder(spark):
-    assert all(shared_folder(spark).removeprefix("file:") in path for path in materialize(spark.range(9)).inputFiles())

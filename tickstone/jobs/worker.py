@@ -6,6 +6,8 @@ batch and a stop between two tables all end in the same store, however the batch
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +21,7 @@ from tickstone.sources.table import DAY_COLUMN
 
 # New series are numbered in this many interleaved sequences, so that no task numbers them all.
 _ID_SEQUENCES = 4096
+_LARGEST_ID = 2**63 - 1
 
 
 def store_messages(store: Store, deliveries: DataFrame) -> None:
@@ -55,20 +58,21 @@ def register_series(store: Store, points: DataFrame, first_by: str = "msg_id") -
     """Add the series of ``points`` that the catalog lacks; stored series are never changed.
 
     Points have a ``series_key``. A new series takes its description, unit and type from its point
-    with the lowest ``first_by``, and an id above all that are in use.
+    with the lowest ``first_by``, and an unused id.
     """
     stored = store.series
-    highest_id = stored.agg(F.max("series_id")).first()[0] or 0
+    first_free, last_free = _free_ids(stored)
     bounds = messages.series_bounds().alias("explicit_bounds")
     first_point = F.min_by(F.struct("name", "description", "unit", "type", "labels", bounds), first_by)
     sequence = F.pmod(F.xxhash64("series_key"), _ID_SEQUENCES)
     place_in_sequence = F.row_number().over(Window.partitionBy(sequence).orderBy("series_key")).cast("bigint")
+    new_id = first_free + sequence + (place_in_sequence - 1) * _ID_SEQUENCES
     store.catalog.append(
         points.groupBy("series_key")
         .agg(first_point.alias("first"))
         .join(stored.select("series_key"), "series_key", "left_anti")
         .select(
-            (highest_id + 1 + sequence + (place_in_sequence - 1) * _ID_SEQUENCES).alias("series_id"),
+            F.when(new_id <= last_free, new_id).otherwise(F.raise_error("out of series ids")).alias("series_id"),
             "series_key",
             "first.*",
             F.to_json(F.map_from_entries(labels.label_set("first.labels"))).alias("attributes"),
@@ -80,3 +84,17 @@ def register_series(store: Store, points: DataFrame, first_by: str = "msg_id") -
 def with_series_id(store: Store, points: DataFrame) -> DataFrame:
     """Points that have a ``series_key``, with the ``series_id`` it is registered under."""
     return points.join(store.series.select("series_key", "series_id"), "series_key")
+
+
+def _free_ids(series: DataFrame) -> tuple[int, int]:
+    """The first and last id of a long unused run: the one above the highest id, if that leaves room.
+
+    A loaded catalog may use the whole 64-bit range. Then the longest run between its 4,096 sections is taken.
+    """
+    highest = series.agg(F.max("series_id")).first()[0] or 0
+    if highest < _LARGEST_ID // 2:
+        return highest + 1, _LARGEST_ID
+    sections = series.groupBy(F.shiftright("series_id", 52)).agg(F.min("series_id"), F.max("series_id")).collect()
+    used = [(0, 0), *sorted((low, high) for _, low, high in sections if low >= 0)]
+    runs = ((before[1] + 1, after[0] - 1) for before, after in pairwise(used))
+    return max(runs, key=lambda run: run[1] - run[0])

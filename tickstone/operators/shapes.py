@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstone.functions.numbers import is_finite
 from tickstone.functions.times import MICROS, epoch_us, floor_div
 from tickstone.operators.selection import between
 from tickstone.session import materialize
@@ -23,6 +24,7 @@ def profiles(samples: DataFrame, start: datetime, parts: int, part_seconds: int,
     """Per series: ``profile``, its means in consecutive parts scaled to mean 0 and variance 1, and ``level``.
 
     Series that miss a part, or whose means span less than ``min_span``, have no shape and are left out.
+    So are those with values so large that their variance overflows.
     """
     start_us, part_us = epoch_us(start), part_seconds * MICROS
     means = (
@@ -35,7 +37,8 @@ def profiles(samples: DataFrame, start: datetime, parts: int, part_seconds: int,
         F.avg("mean").alias("level"),
         F.stddev_pop("mean").alias("deviation"),
     )
-    shaped = courses.where((F.size("means") == parts) & (F.array_max("means") - F.array_min("means") >= min_span))
+    span = F.array_max("means") - F.array_min("means")
+    shaped = courses.where((F.size("means") == parts) & (span >= min_span) & is_finite("deviation"))
     scaled = F.transform("means", lambda mean: (mean - F.col("level")) / F.col("deviation"))
     return shaped.select("series_id", "level", scaled.alias("profile"))
 
