@@ -28,6 +28,16 @@ def row_key(*also: Column | str) -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text(), *also).alias("content"))
 
 
+def keyed_texts(docs: DataFrame) -> DataFrame:
+    """The ``key`` and whole ``text`` of every row."""
+    return docs.select(row_key().alias("key"), whole_text().alias("text"))
+
+
+def texts_by_key(docs: DataFrame) -> DataFrame:
+    """The whole ``text`` of every distinct ``key``."""
+    return keyed_texts(docs).dropDuplicates(["key"])
+
+
 def chosen_rows(docs: DataFrame, choices: DataFrame, key: Column) -> DataFrame:
     """Each of ``choices`` with the ``row`` of ``docs``, as a struct, that its ``key`` column names.
 

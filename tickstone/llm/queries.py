@@ -6,18 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstone.llm import text_measures
-from tickstone.llm.corpus import read_table
+from tickstone.llm.corpus import read_table, stored, whole_text
 from tickstone.llm.encoding import vocabulary_file
 from tickstone.llm.exact_dedup import find_copies
 from tickstone.llm.mixing import plan_mix
+from tickstone.llm.near_duplicates import jaccard_join
 from tickstone.llm.packing import pack_documents
+from tickstone.llm.passages import remove_repeated_passages
 from tickstone.llm.quality import REPETITIVE, TOO_SHORT, check_quality
 from tickstone.llm.secret_scan import BASE_KINDS, scan_secrets
+from tickstone.llm.sharding import assign_shards, links_between_equals
 from tickstone.llm.token_counts import count_tokens
+from tickstone.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
 CONTEXT_LIMIT = 1024
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
+SHARDS = 16
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,17 +50,41 @@ def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity and offending spans, and whether its label was held out of training."""
+    docs = _documents(spark, data_dir)
+    scored = score_toxicity(docs, standard_toxicity_model(docs, read_table(spark, data_dir, "labels")))
+    predicted = (F.col("score") >= 0.5).cast("int")
+    return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted.alias("predicted"), "spans")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document go into the :func:`standard_mix`."""
     plan = standard_mix(_documents(spark, data_dir))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and number of links, at a Jaccard index of 0.8 on five-word shingles."""
+    return jaccard_join(_documents(spark, data_dir))
+
+
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in the :func:`standard_packing`, with a checksum of its ids."""
     return standard_packing(_documents(spark, data_dir)).drop("ids")
 
 
+def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's place in :data:`SHARDS` shards of equally many rows that keep equal texts together."""
+    text = whole_text()
+    size, checksum = (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
+    facts = stored(_documents(spark, data_dir).select("doc_id", size, checksum, F.sha2(text, 256).alias("digest")))
+    placement = assign_shards(facts, links_between_equals(facts, "digest"), SHARDS)
+    # Another shard would change the quotas of all, so there is no single shard that a row would grow into.
+    law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
+    return facts.join(placement, "doc_id").select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+
+
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's bytes and byte-level BPE tokens, and whether they exceed :data:`CONTEXT_LIMIT`."""
     counts = count_tokens(_documents(spark, data_dir), vocabulary_file("byte_bpe_50k.json"))
@@ -77,12 +106,25 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *(measure.__name__ for measure in report), base_failed.alias("base_failed"), "kept")
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the passages of 50 words or more that came earlier, and what was removed."""
+    removed_chars = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    return remove_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id", (F.size("removed") > 0).alias("has_repeats"), removed_chars.alias("removed_chars"), "removed", "text"
+    )
+
+
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of texts that differ only in white space, and the one that stays."""
     groups = find_copies(_documents(spark, data_dir))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def standard_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """A model that has seen no label of the held-out fifth of the documents."""
+    return train_toxicity(docs, labels.where(~_held_out()))
+
+
 def standard_mix(docs: DataFrame) -> DataFrame:
     """The plan for 150% of the corpus, with weights of 3, 1 and 2 in turn and at most two epochs."""
     return plan_mix(docs, weights=(3, 1, 2), volume=1.5, max_epochs=2)
@@ -97,3 +139,7 @@ def standard_packing(docs: DataFrame) -> DataFrame:
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "documents")
+
+
+def _held_out() -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
