@@ -33,7 +33,7 @@ from tickstone.llm.tiles import LINKS, TILE, compare_tiles
 UNITS = "key struct<doc_id: long, content: long>, start long, end long, digest binary, bands array<long>"
 BLOCK_ROWS = 512
 
-# A longer text takes the place of several rows in a block.
+# A longer text takes the place of several rows in a block, up to half of it.
 _BYTES_PER_ROW = 4096
 
 
@@ -49,7 +49,7 @@ def classify_units(
     units = stored(units.withColumn("unit", F.monotonically_increasing_id()))
     folded = with_group_totals(units, "digest", "unit", F.min("unit").alias("node"), F.count("*").alias("copies"))
     units = stored(folded.drop("digest"))
-    load = F.greatest((F.col("end") - F.col("start")) / _BYTES_PER_ROW, F.lit(1)) / block_rows
+    load = F.least(F.greatest((F.col("end") - F.col("start")) / _BYTES_PER_ROW, F.lit(1)) / block_rows, F.lit(0.5))
     colliding = _with_collisions(units.where(F.col("unit") == F.col("node"))).withColumn("load", load)
     candidates = stored(_with_texts(docs, colliding))
     cores = stored(_cores(candidates, similarity, count_links))
