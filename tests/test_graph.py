@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -10,10 +11,9 @@ from tickstone.operators import graph
 CALLS = "caller string, callee string"
 
 
-@pytest.mark.parametrize("edges_per_block", [graph.EDGES_PER_BLOCK, 3])
-def test_dependants_take_the_shortest_chain_and_the_first_callee(spark, edges_per_block):
+def test_dependants_take_the_shortest_chain_and_the_first_callee(spark):
     calls = [tuple(pair) for pair in "at bt cb ca dc ed ea ta fe ef gf xy tx".split()]
-    found = graph.dependants(frame(spark, calls, CALLS), "t", edges_per_block)
+    found = graph.dependants(frame(spark, calls, CALLS), "t")
     expected = [("a", 1, "t"), ("b", 1, "t"), ("c", 2, "a"), ("d", 3, "c"), ("e", 2, "a"), ("f", 3, "e"), ("g", 4, "f")]
     assert_same_rows(found, expected)
 
@@ -24,15 +24,43 @@ def test_a_chain_may_have_any_length(spark):
     assert_same_rows(graph.dependants(chain, "nobody"), [])
 
 
-@pytest.mark.parametrize(("damping", "edges_per_block"), [(0.85, graph.EDGES_PER_BLOCK), (0.4, 30)])
-def test_page_rank_is_the_fixed_point(spark, damping, edges_per_block):
-    chance, size = random.Random(6), 30
-    pairs = {(n, 0) for n in range(1, size)} | {tuple(chance.sample(range(1, size), 2)) for _ in range(40)}
-    moves = np.zeros((size, size))
-    for caller, callee in pairs:
+def test_a_ladder_without_chains_and_a_ring_without_a_way_out(spark):
+    rungs = [(f"{side}{n + 1}", f"{other}{n}") for n in range(8) for side in "ab" for other in "ab"]
+    ring = [("x", "y"), ("y", "z"), ("z", "x"), ("a5", "x")]
+    expected = [(f"{side}{n + 1}", n + 1, f"a{n}") for n in range(8) for side in "ab"]
+    assert_same_rows(graph.dependants(frame(spark, rungs + ring, CALLS), "a0"), expected)
+
+
+SIZE = 30
+SHAPES = {
+    "hub": {(n, 0) for n in range(1, SIZE)} | {tuple(random.Random(n).sample(range(1, SIZE), 2)) for n in range(40)},
+    "cycle": {(n, (n + 1) % SIZE) for n in range(SIZE)} | {(0, 7), (20, 3)},
+    "chain": {(n, n + 1) for n in range(SIZE - 1)},
+}
+
+
+@pytest.mark.parametrize("shape", SHAPES)
+def test_page_rank_is_the_fixed_point(spark, shape):
+    moves = np.zeros((SIZE, SIZE))
+    for caller, callee in SHAPES[shape]:
         moves[callee, caller] = 1
-    moves[:, 0] = 1
-    exact = np.linalg.solve(np.eye(size) - damping * moves / moves.sum(axis=0), np.full(size, (1 - damping) / size))
-    calls = frame(spark, [tuple(map(str, pair)) for pair in pairs], CALLS)
-    scores = {int(row["service"]): row["score"] for row in records(graph.page_rank(calls, damping, edges_per_block))}
+    moves[:, moves.sum(axis=0) == 0] = 1
+    exact = np.linalg.solve(np.eye(SIZE) - 0.85 * moves / moves.sum(axis=0), np.full(SIZE, 0.15 / SIZE))
+    calls = frame(spark, [tuple(map(str, pair)) for pair in SHAPES[shape]], CALLS)
+    scores = {int(row["service"]): row["score"] for row in records(graph.page_rank(calls))}
     assert scores == pytest.approx(dict(enumerate(exact)), rel=1e-9)
+
+
+def test_no_step_leaves_the_jvm_or_gathers_the_graph(spark, monkeypatch, capsys):
+    materialize = graph.materialize
+
+    def explained(rows):
+        rows.explain()
+        return materialize(rows)
+
+    monkeypatch.setattr(graph, "materialize", explained)
+    calls = frame(spark, [("a", "b"), ("b", "c"), ("a", "c")], CALLS)
+    graph.dependants(calls, "c")
+    graph.page_rank(calls)
+    plans = capsys.readouterr().out
+    assert "Join" in plans and not re.search("Python|Pandas|Arrow|SinglePartition", plans)

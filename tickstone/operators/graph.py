@@ -1,42 +1,27 @@
 """The call graph between services: who depends on whom, and how much.
 
-Distances and ranks are both fixed points of "a node's value follows from those of its neighbours".
-To reach them in few Spark passes, nodes are hashed into blocks of bounded size. In each pass a task
-settles the edges inside its block, and a join with an aggregation carries values along the edges
-between blocks, so a service that everybody calls is not gathered anywhere.
+Distances and ranks both spread along the calls by joins and aggregations, so a service that everybody
+calls is not gathered anywhere. Several steps share one write to the shared folder, and they go on until
+nothing changes.
 """
 
 from __future__ import annotations
 
-import math
-import operator
-from collections.abc import Callable
-from dataclasses import dataclass
+from functools import reduce
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickstone.functions.columns import or_zero
 from tickstone.functions.labels import label
 from tickstone.operators.selection import Selection
 from tickstone.session import materialize
 
-EDGES_PER_BLOCK = 500_000
+# Ranks have settled when a step adds no more than this share to any of them.
+RANK_TOLERANCE = 1e-10
 
-
-@dataclass(frozen=True)
-class _Rule:
-    """How a value changes ``along`` an edge's weight, and how a node gathers what reaches it."""
-
-    along: Callable
-    gather: Callable[[str], Column]
-    gather_in_task: np.ufunc
-    tolerance: float
-
-
-_SHORTEST = _Rule(operator.add, F.min, np.minimum, tolerance=0.0)
-_FLOW = _Rule(operator.mul, F.sum, np.add, tolerance=1e-10)
+_HOPS_PER_WRITE = 3
+_RANK_STEPS_PER_WRITE = 8
 
 
 def call_graph(calls: Selection, caller_label: str, callee_label: str) -> DataFrame:
@@ -56,82 +41,80 @@ def degrees(graph: DataFrame) -> DataFrame:
     )
 
 
-def dependants(graph: DataFrame, target: str, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+def dependants(graph: DataFrame, target: str) -> DataFrame:
     """Each ``service`` whose calls can reach ``target``, in how few ``hops``, and ``via`` which callee."""
-    distance = F.when(F.col("service") == target, 0.0).otherwise(math.inf)
-    seeds = degrees(graph).select(F.col("service").alias("node"), distance.alias("value"))
-    backwards = graph.select(F.col("callee").alias("source"), F.col("caller").alias("node"), F.lit(1.0).alias("weight"))
-    reaching = _settle(seeds, backwards, _SHORTEST, _blocks(graph, edges_per_block)).where(F.col("value") < math.inf)
-    step = F.min(F.struct((F.col("value").cast("int") + 1).alias("hops"), F.col("callee").alias("via")))
+    calls = graph.where(F.col("caller") != target)
+    distances = _distances(_past_chains(calls), target)
+    step = F.min(F.struct((F.col("hops") + 1).cast("int").alias("hops"), F.col("callee").alias("via")))
     return (
-        graph.where(F.col("caller") != target)
-        .join(reaching.withColumnRenamed("node", "callee"), "callee")
+        calls.join(distances.withColumnRenamed("service", "callee"), "callee")
         .groupBy(F.col("caller").alias("service"))
         .agg(step.alias("step"))
         .select("service", "step.*")
     )
 
 
-def page_rank(graph: DataFrame, damping: float = 0.85, edges_per_block: int = EDGES_PER_BLOCK) -> DataFrame:
+def page_rank(graph: DataFrame, damping: float = 0.85) -> DataFrame:
     """:func:`degrees` with each service's PageRank ``score``; the scores add up to 1.
 
     Restarts and services without callees both spread evenly, so they only scale the result. It is
-    enough to give every service 1, pass values on to callees, and normalise at the end.
+    enough to give every service 1, pass what it has just gained on to its callees, and normalise at the end.
     """
     if not 0 <= damping < 1:
         raise ValueError(f"the damping must be at least 0 and below 1, not {damping}")
     services = materialize(degrees(graph))
-    seeds = services.select(F.col("service").alias("node"), F.lit(1.0).alias("value"))
-    shares = graph.join(services, F.col("caller") == F.col("service")).select(
-        F.col("caller").alias("source"), F.col("callee").alias("node"), (damping / F.col("callees")).alias("weight")
-    )
-    values = _settle(seeds, shares, _FLOW, _blocks(graph, edges_per_block))
-    score = F.col("value") / values.agg(F.sum("value")).scalar()
-    return services.join(values.select(F.col("node").alias("service"), score.alias("score")), "service")
-
-
-def _blocks(graph: DataFrame, edges_per_block: int) -> int:
-    return max(1, math.ceil(graph.count() / edges_per_block))
-
-
-def _settle(seeds: DataFrame, edges: DataFrame, rule: _Rule, blocks: int) -> DataFrame:
-    """Each ``node``'s ``value`` at the fixed point, given its seed and edges from ``source`` to ``node``."""
-
-    def block(node: str) -> Column:
-        return F.pmod(F.xxhash64(node), blocks)
-
-    inside = block("source") == block("node")
-    inner_edges = edges.where(inside).select("source", F.col("node").alias("target"), "weight")
-
-    def settle_blocks(inputs: DataFrame) -> DataFrame:
-        grouped = inputs.groupBy(block("node")).cogroup(inner_edges.groupBy(block("target")))
-        return materialize(grouped.applyInPandas(_block_solver(rule), "node string, value double"))
-
-    values = settle_blocks(seeds)
-    settled = blocks == 1
-    while not settled:
-        crossing = edges.where(~inside).join(values.withColumnRenamed("node", "source"), "source")
-        arriving = crossing.select("node", rule.along(F.col("value"), F.col("weight")).alias("value"))
-        before = values.withColumnRenamed("value", "before")
-        values = settle_blocks(seeds.unionByName(arriving).groupBy("node").agg(rule.gather("value").alias("value")))
-        change = F.abs(F.col("value") - F.col("before"))
-        moved = (F.col("value") != F.col("before")) & (change > F.col("value") * rule.tolerance)
-        settled = values.join(before, "node").where(moved).isEmpty()
-    return values
-
-
-def _block_solver(rule: _Rule) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-    along, gather = rule.along, rule.gather_in_task
-
-    def solve(inputs: pd.DataFrame, edges: pd.DataFrame) -> pd.DataFrame:
-        nodes = pd.Index(inputs["node"])
-        sources, targets = nodes.get_indexer(edges["source"]), nodes.get_indexer(edges["target"])
-        given, weights = inputs["value"].to_numpy(), edges["weight"].to_numpy()
-        # Values only move one way and are bounded, so they come to rest exactly.
-        before, values = None, given
-        while not np.array_equal(before, values):
-            before, values = values, given.copy()
-            gather.at(values, targets, along(before[sources], weights))
-        return pd.DataFrame({"node": inputs["node"], "value": values})
+    calls = graph.join(services, F.col("caller") == F.col("service"))
+    shares = calls.select("service", "callee", (damping / F.col("callees")).alias("share"))
+    # An edge without a share carries a service's value over to itself, so a step reads the one before it once.
+    edges = materialize(shares.union(services.select("service", "service", F.lit(None))))
+
+    gain = or_zero(F.sum(F.col("gain") * F.col("share")))
+    value = F.sum(F.when(F.isnull("share"), F.col("value"))) + gain
+    ranks = services.select("service", F.lit(1.0).alias("value"), F.lit(1.0).alias("gain"))
+    while not ranks.where(F.col("gain") > F.col("value") * RANK_TOLERANCE).isEmpty():
+        for _ in range(_RANK_STEPS_PER_WRITE):
+            arriving = edges.join(ranks, "service").groupBy(F.col("callee").alias("service"))
+            ranks = arriving.agg(value.alias("value"), gain.alias("gain"))
+        ranks = materialize(ranks)
+    score = F.col("value") / ranks.agg(F.sum("value")).scalar()
+    return services.join(ranks.select("service", score.alias("score")), "service")
+
+
+def _past_chains(calls: DataFrame) -> DataFrame:
+    """The calls, each followed on for as many ``hops`` as there is only one service to call next.
+
+    Such chains are halved again and again, so their length hardly adds to the number of passes. A chain that
+    is longer than there are links has run into a ring, from which no call leads out.
+    """
 
-    return solve
+    def extended(edges: DataFrame, links: DataFrame) -> DataFrame:
+        return edges.join(links.toDF("callee", "beyond", "further"), "callee", "left").select(
+            "caller", F.coalesce("beyond", "callee").alias("callee"), (F.col("hops") + or_zero("further")).alias("hops")
+        )
+
+    one_hop = F.lit(1).cast("bigint").alias("hops")
+    per_caller = calls.groupBy("caller").agg(F.min("callee").alias("callee"), F.count("*").alias("callees"))
+    links = materialize(per_caller.where(F.col("callees") == 1).select("caller", "callee", one_hop))
+    for _ in range(links.count().bit_length()):
+        if links.join(links.select(F.col("caller").alias("callee")), "callee", "left_semi").isEmpty():
+            break
+        links = materialize(extended(links, links))
+    return materialize(extended(calls.select("caller", "callee", one_hop), links))
+
+
+def _distances(edges: DataFrame, target: str) -> DataFrame:
+    """The fewest ``hops`` from each ``service`` that can reach ``target``. The frontier is what has just improved."""
+    origin = F.lit(target).alias("service"), F.col("id").alias("hops")
+    known = frontier = edges.sparkSession.range(1, numPartitions=1).select(*origin)
+    backwards = edges.toDF("caller", "service", "length")
+    while not frontier.isEmpty():
+        offers = [known.select("service", "hops", F.col("hops").alias("before"))]
+        for _ in range(_HOPS_PER_WRITE):
+            callers = backwards.join(frontier, "service").groupBy(F.col("caller").alias("service"))
+            frontier = callers.agg(F.min(F.col("hops") + F.col("length")).alias("hops"))
+            offers.append(frontier.withColumn("before", F.lit(None)))
+        improved = ~F.min("hops").eqNullSafe(F.min("before"))
+        best = reduce(DataFrame.union, offers).groupBy("service")
+        known = materialize(best.agg(F.min("hops").alias("hops"), improved.alias("improved")))
+        frontier = known.where("improved")
+    return known.select("service", "hops")
