@@ -61,9 +61,13 @@ def test_heavy_labels(spark, data_dir):
         assert count >= 0.008 * overall and abs(estimate - count) <= 0.002 * overall
 
 
-@pytest.mark.parametrize("expected_labels", [2, 1])
-def test_heavy_labels_are_found_among_more_values_than_counters(spark, expected_labels):
+@pytest.mark.parametrize("labels_per_row", [2, 100])
+def test_heavy_labels_are_found_by_sketches_among_more_values_than_counters(spark, capsys, labels_per_row):
     kind = "CASE WHEN id % 100 = 0 THEN 'at: the share' WHEN id % 130 = 1 THEN 'too rare' ELSE string(id) END"
-    labelled = spark.range(100_000).select(F.expr(f"map('🌧', {kind}, 'id', string(id))").alias("labels"))
-    found = sketches.heavy_labels(labelled, share=0.01, tolerance=0.002, expected_labels=expected_labels)
+    unique = f"map_from_entries(transform(sequence(2, {labels_per_row}), n -> (string(n), string(id))))"
+    labelled = spark.range(100_000).select(F.expr(f"map_concat(map('🌧', {kind}), {unique})").alias("labels"))
+    found = sketches.heavy_labels(labelled, share=0.01, tolerance=0.002)
+    found.explain()
+    plan = capsys.readouterr().out
+    assert "approx_top_k" in plan and "count(" not in plan
     assert_same_rows(found.withColumn("count", F.col("count").between(1_000, 1_200)), [("🌧", "at: the share", True)])

@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickstone.functions.columns import or_empty
 from tickstone.session import materialize
 
 # HyperLogLog sketches with 2^14 registers have a standard error of 0.8%.
@@ -15,9 +16,10 @@ HLL_PRECISION = 14
 # Quantiles are off by at most one rank in this many.
 QUANTILE_ACCURACY = 2_000
 
-# A frequent-items sketch with n counters errs by at most 3.5 / n of all items, and Spark limits n.
-_FREQUENT_ITEMS_ERROR = 3.5
-_MAX_COUNTERS = 1_000_000
+# A frequent-items sketch with n counters errs by at most 3.5 / n of its items. Twice that leaves room for
+# the items to hash unevenly over several sketches.
+_FREQUENT_ITEMS_ERROR = 2 * 3.5
+_COUNTERS_PER_SKETCH = 2**16
 
 
 def series_sketches(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -41,34 +43,35 @@ def quantile_estimates(column: str, quantiles: Mapping[str, float]) -> list[Colu
     return [estimates[at].alias(name) for at, name in enumerate(quantiles)]
 
 
-def heavy_labels(rows: DataFrame, share: float, tolerance: float, expected_labels: int = 32) -> DataFrame:
+def heavy_labels(rows: DataFrame, share: float, tolerance: float) -> DataFrame:
     """Each ``label`` and ``label_value`` that at least ``share`` of the rows have, with its ``count``.
 
     A count is off by at most ``tolerance`` of the rows, and pairs that fall short by less than that
-    may be listed too. The sketch is sized for ``expected_labels`` per row. If the rows turn out to
-    have too many for the tolerance to hold, the pairs are counted exactly instead.
+    may be listed too. The number of counters follows from the measured pairs per row. Where one sketch
+    cannot hold that many, the pairs are hashed over several.
     """
-    counters = min(math.ceil(_FREQUENT_ITEMS_ERROR * expected_labels / tolerance), _MAX_COUNTERS)
-    most_that_can_qualify = min(math.ceil(expected_labels / (share - tolerance)), counters)
-    pairs = rows.select(F.posexplode_outer("labels").alias("label_no", "label", "label_value"))
+    if not 0 < tolerance < share:
+        raise ValueError(f"the tolerance must lie between 0 and the share, not at {tolerance}")
+    stored = materialize(rows.select("labels"))
+    row_count, labels_per_row = stored.agg(F.count("*"), F.avg(F.size(or_empty(F.map_keys("labels"))))).first()
+    labels_per_row = max(labels_per_row or 0, 1)
+    needed = math.ceil(_FREQUENT_ITEMS_ERROR * labels_per_row / tolerance)
+    counters = min(needed, _COUNTERS_PER_SKETCH)
+    most_that_can_qualify = min(math.ceil(labels_per_row / (share - tolerance)), counters)
+
     # The key's length keeps pairs apart whatever characters they contain.
     pair_text = F.concat(F.length("label").cast("string"), F.lit(":"), "label", "label_value")
-    summary = materialize(
-        pairs.agg(
-            F.count_if(F.coalesce("label_no", F.lit(0)) == 0).alias("rows"),
-            F.count("label").alias("pairs"),
-            F.call_function("approx_top_k", pair_text, F.lit(most_that_can_qualify), F.lit(counters)).alias("top"),
-        )
-    )
-    row_count, pair_count = summary.select("rows", "pairs").first()
-    if _FREQUENT_ITEMS_ERROR * pair_count <= tolerance * row_count * counters:
-        key_length, text = (F.split("item", ":", 2)[part] for part in (0, 1))
-        counted = summary.select(F.inline("top")).select(
+    key_length, text = (F.split("item", ":", 2)[part] for part in (0, 1))
+    return (
+        stored.select(F.explode("labels").alias("label", "label_value"))
+        .groupBy(F.pmod(F.xxhash64(pair_text), math.ceil(needed / counters)))
+        .agg(F.call_function("approx_top_k", pair_text, F.lit(most_that_can_qualify), F.lit(counters)).alias("top"))
+        .select(F.inline("top"))
+        # A sketch never counts too few, so no pair at the share is lost here.
+        .where(F.try_divide("count", F.lit(row_count)) >= share)
+        .select(
             F.left(text, key_length.cast("int")).alias("label"),
             F.substr(text, key_length.cast("int") + 1).alias("label_value"),
             "count",
         )
-    else:
-        counted = pairs.groupBy("label", "label_value").count()
-    # The sketch never counts too few, so no pair at the share is lost here.
-    return counted.where(F.col("label").isNotNull() & (F.try_divide("count", F.lit(row_count)) >= share))
+    )
