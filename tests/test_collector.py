@@ -150,6 +150,42 @@ def test_each_body_gets_its_status_and_none_stops_the_others(spark, tmp_path):
     assert_same_rows(collecting.collect_wire_bodies(spark, str(tmp_path)), expected)
 
 
+def test_every_field_is_read_from_its_published_number(spark):
+    def pair(number, value):
+        return wire_bytes(number, wire_bytes(1, "k"), wire_bytes(2, value))
+
+    times = wire_fixed(2, "Q", 11) + wire_fixed(3, "Q", 12)
+    number = wire_bytes(1, times, wire_fixed(4, "d", 0.5), wire_fixed(6, "q", -6), pair(7, wire_number(2, 0)))
+    bounds = wire_bytes(7, struct.pack("<d", 0.25))
+    totals = wire_fixed(4, "Q", 3) + wire_fixed(5, "d", 1.5)
+    timing = wire_bytes(1, times, totals, BUCKETS, bounds, pair(9, wire_number(3, -4)))
+    names = (wire_bytes(field, text) for field, text in enumerate(["name", "description", "unit"], 1))
+    kinds = wire_bytes(5, number), wire_bytes(7, number, wire_number(2, 1), wire_number(3, 1)), wire_bytes(9, timing)
+    scope = wire_bytes(1, wire_bytes(1, "scope"), wire_bytes(2, "v1"))
+    attributes = pair(1, wire_bytes(1, "text")), pair(1, wire_fixed(4, "d", 2.5))
+    raw = wire_bytes(1, wire_bytes(1, *attributes), wire_bytes(2, scope, wire_bytes(2, *names, *kinds)))
+
+    def described(*values, **fields):
+        return {"attributes": [{"key": "k", "value": value} for value in values]} | fields
+
+    stamps = {"start_time_unix_nano": "11", "time_unix_nano": "12"}
+    numbers = {"data_points": [described({"bool_value": False}, **stamps, as_double=0.5, as_int="-6")]}
+    observed = {"count": "3", "sum": 1.5, "bucket_counts": ["1", "2"], "explicit_bounds": [0.25]}
+    metric = {
+        **{text: text for text in ("name", "description", "unit")},
+        "gauge": numbers,
+        "sum": numbers | {"aggregation_temporality": 1, "is_monotonic": True},
+        "histogram": {"data_points": [described({"int_value": "-4"}, **stamps, **observed)]},
+    }
+    decoded = frame(spark, [(raw,)], "body binary").select(wire.decode_bodies(F.col("body"))).toArrow()
+    assert without_absent(decoded[0][0].as_py()) == [
+        {
+            "resource": described({"string_value": "text"}, {"double_value": 2.5}),
+            "scope_metrics": [{"scope": {"name": "scope", "version": "v1"}, "metrics": [metric]}],
+        }
+    ]
+
+
 def protobuf_request_class():
     """The request message as Google's own library builds it from our layout."""
     descriptors = pytest.importorskip("google.protobuf.descriptor_pb2")

@@ -1,15 +1,18 @@
 """Decoding posted OTLP bodies from the Protocol Buffers wire format.
 
 Spark's ``from_protobuf`` needs a jar that a plain installation lacks, and it cannot tell an absent
-list from an empty one, which validation must. So this one step runs in Python, on Arrow batches.
+list from an empty one, which validation must. So this one step runs on Arrow batches: the protobuf
+library parses each body, and the messages become Arrow columns one field at a time.
 """
 
 from __future__ import annotations
 
-import struct
 import sys
-from collections.abc import Iterator
+from collections.abc import Sequence
+from itertools import chain, compress
+from operator import attrgetter, methodcaller
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column
@@ -72,17 +75,14 @@ TEMPORALITIES = {
     2: "AGGREGATION_TEMPORALITY_CUMULATIVE",
 }
 
-_VARINT, _EIGHT_BYTES, _DELIMITED, _GROUP_START, _GROUP_END, _FOUR_BYTES = range(6)
-
-# Scalar types as (wire type, conversion). 64-bit integers become texts, as in OTLP's decoded form.
+# Scalar types with the Arrow type that holds them. Integers then become texts, as in OTLP's decoded form.
 _SCALARS = {
-    "string": (_DELIMITED, bytes.decode),
-    "bool": (_VARINT, bool),
-    "int64": (_VARINT, lambda number: str(number - (number >> 63 << 64))),
-    "temporality": (_VARINT, lambda number: TEMPORALITIES.get(number, str(number))),
-    "fixed64": (_EIGHT_BYTES, lambda raw: str(struct.unpack("<Q", raw)[0])),
-    "sfixed64": (_EIGHT_BYTES, lambda raw: str(struct.unpack("<q", raw)[0])),
-    "double": (_EIGHT_BYTES, lambda raw: struct.unpack("<d", raw)[0]),
+    "string": pa.string(),
+    "bool": pa.bool_(),
+    "int64": pa.int64(),
+    "fixed64": pa.uint64(),
+    "sfixed64": pa.int64(),
+    "double": pa.float64(),
 }
 
 # Tasks carry this module's code with them, so executors need no copy of the package.
@@ -95,85 +95,54 @@ def decode_bodies(body: Column) -> Column:
     arrow_type = to_arrow_type(result_type)
 
     def decode_batch(bodies: pa.Array) -> pa.Array:
-        seen_attributes = {}
-        return pa.array([_request(raw, seen_attributes) for raw in bodies.to_pylist()], arrow_type)
+        return _column(_parse(bodies.fill_null(b"").to_pylist()), *LAYOUT["Request"][1], arrow_type)
 
     return F.arrow_udf(decode_batch, result_type)(body)
 
 
-def _request(body: bytes | None, seen_attributes: dict[bytes, dict]) -> list[dict] | None:
-    try:
-        return _message(body or b"", "Request", {}, seen_attributes).get("resource_metrics")
-    except (ValueError, IndexError, struct.error):
-        return None
-
-
-def _message(raw: bytes, kind: str, decoded: dict, seen_attributes: dict[bytes, dict]) -> dict:
-    """Merge the known fields of ``raw`` into ``decoded``. A field of another wire type is unknown.
-
-    Most of a request's bytes are attributes, and they recur, so each is decoded once per batch.
-    """
-    if kind == "KeyValue" and raw in seen_attributes:
-        return seen_attributes[raw]
-    layout = LAYOUT[kind]
-    for number, wire_type, payload in _fields(raw):
-        if number not in layout:
-            continue
-        name, declared = layout[number]
-        item_type = declared.rstrip("*")
-        repeated = item_type != declared
-        expected, convert = _SCALARS.get(item_type, (_DELIMITED, None))
-        if wire_type == expected:
-            earlier = {} if repeated else decoded.get(name, {})
-            item = convert(payload) if convert else _message(payload, item_type, earlier, seen_attributes)
-            if repeated:
-                decoded.setdefault(name, []).append(item)
-            else:
-                decoded[name] = item
-        elif repeated and wire_type == _DELIMITED:
-            packed = (convert(payload[at : at + 8]) for at in range(0, len(payload), 8))
-            decoded.setdefault(name, []).extend(packed)
-    if kind == "KeyValue":
-        seen_attributes[raw] = decoded
-    return decoded
-
-
-def _fields(raw: bytes) -> Iterator[tuple[int, int, int | bytes]]:
-    """The number, wire type and payload of each field, skipping the obsolete groups."""
-    at, end, open_groups = 0, len(raw), []
-    while at < end:
-        tag, at = _varint(raw, at)
-        number, wire_type = tag >> 3, tag & 7
-        if not 0 < number < 2**29 or wire_type > _FOUR_BYTES:
-            raise ValueError("invalid tag")
-        if wire_type == _GROUP_START:
-            open_groups.append(number)
-            continue
-        if wire_type == _GROUP_END:
-            if open_groups.pop() != number:
-                raise ValueError("groups are not nested")
-            continue
-        if wire_type == _VARINT:
-            payload, at = _varint(raw, at)
-        else:
-            if wire_type == _DELIMITED:
-                size, at = _varint(raw, at)
-            else:
-                size = 8 if wire_type == _EIGHT_BYTES else 4
-            payload, at = raw[at : at + size], at + size
-        if not open_groups:
-            yield number, wire_type, payload
-    if at > end or open_groups:
-        raise ValueError("message is cut off")
-
-
-def _varint(raw: bytes, at: int) -> tuple[int, int]:
-    """The varint at a position, and the position after it."""
-    if raw[at] < 0x80:
-        return raw[at], at + 1
-    number = 0
-    for length, byte in enumerate(raw[at : at + 10]):
-        number |= (byte & 0x7F) << 7 * length
-        if byte < 0x80:
-            return number % 2**64, at + length + 1
-    raise ValueError("varint has no end")
+def _parse(bodies: list[bytes]) -> list:
+    """Each body as a request message, which is empty if the body is malformed."""
+    # Imported here, so that only those who decode bodies need the package.
+    from google.protobuf import descriptor_pb2, message, message_factory
+
+    # This edition tells absent fields from zero ones and checks that strings are UTF-8.
+    file = descriptor_pb2.FileDescriptorProto(name="metrics.proto", syntax="editions", edition="EDITION_2023")
+    for kind, fields in LAYOUT.items():
+        described = file.message_type.add(name=kind)
+        for number, (name, declared) in fields.items():
+            item = declared.rstrip("*").replace("temporality", "int32")
+            typed = {"type": "TYPE_MESSAGE", "type_name": item} if item in LAYOUT else {"type": f"TYPE_{item.upper()}"}
+            label = "LABEL_REPEATED" if declared.endswith("*") else "LABEL_OPTIONAL"
+            described.field.add(name=name, number=number, label=label, **typed)
+    request = message_factory.GetMessages([file])["Request"]
+
+    def parsed(body: bytes) -> message.Message:
+        try:
+            return request.FromString(body)
+        except message.DecodeError:
+            return request()
+
+    return list(map(parsed, bodies))
+
+
+def _column(messages: Sequence, name: str, declared: str, arrow_type: pa.DataType) -> pa.Array:
+    """One field of many messages; null where it is absent or an empty list."""
+    if declared.endswith("*"):
+        lists = list(map(attrgetter(name), messages))
+        lengths = np.fromiter(map(len, lists), np.int32, len(lists))
+        items = _values(list(chain.from_iterable(lists)), declared.rstrip("*"), arrow_type.value_type)
+        return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), items, arrow_type, mask=pa.array(lengths == 0))
+    present = list(map(methodcaller("HasField", name), messages))
+    values = _values(list(map(attrgetter(name), compress(messages, present))), declared, arrow_type)
+    flags = np.array(present, bool)
+    return values.take(pa.array(flags.cumsum() - 1, mask=~flags))
+
+
+def _values(values: list, kind: str, arrow_type: pa.DataType) -> pa.Array:
+    if kind in LAYOUT:
+        declared = dict(LAYOUT[kind].values())
+        columns = [_column(values, field.name, declared[field.name], field.type) for field in arrow_type]
+        return pa.StructArray.from_arrays(columns, fields=list(arrow_type))
+    if kind == "temporality":
+        return pa.array(map(TEMPORALITIES.get, values, map(str, values)), arrow_type)
+    return pa.array(values, _SCALARS[kind]).cast(arrow_type)
