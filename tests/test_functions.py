@@ -27,7 +27,10 @@ def test_decimal_text_is_the_shortest_that_reads_back(evaluate):
     chance = random.Random(1)
     values = [0.0, -0.0, 0.025, 1.0, 100.0, 1e7, 1e-4, 9.9e-5, 1e16, 9999999999999998.0, 2e23, 5e-324, 0.1 + 0.2]
     values += [math.nan, math.inf, -math.inf]
-    values += [chance.uniform(-1, 1) * 10.0 ** chance.randint(-12, 15) for _ in range(2_000)]
+    values += [7.826063001355027e18, 1e23, 9.999999999999999e22, 1.7976931348623157e308]
+    values += [2.0**power for power in range(-1022, 1024)]
+    values += [chance.uniform(-1, 1) * 10.0 ** chance.randint(-12, 30) for _ in range(6_000)]
+    values += [chance.uniform(-1, 1) * 10.0 ** chance.randint(-300, 300) for _ in range(1_000)]
     values += [float(f"{chance.randint(1, 9999)}e{chance.randint(-30, 30)}") for _ in range(2_000)]
     assert evaluate(numbers.decimal_text(F.col("x")), values, "double") == list(map(repr, values))
 
@@ -72,6 +75,12 @@ def test_grid_refuses_durations_that_are_not_positive(step, lookback):
         Grid.over(Span(datetime(2025, 1, 1), datetime(2025, 1, 2)), step, lookback)
 
 
+def test_only_an_object_of_strings_carries_labels(evaluate):
+    others = ['{"a":1,"b":null}', '{"a":"1","b":null}', '{"a":"1","b":["2"]}', '{"a":true}', "[]", None]
+    found = evaluate(labels.from_json(F.col("x")), ['{"a":"1","b":""}', *others], "string")
+    assert found == [{"a": "1", "b": ""}] + [{}] * len(others)
+
+
 def test_only_whole_json_objects_have_members(evaluate):
     # Made-up texts, corrupted on purpose.
     broken = ['{"a":"b"} x', '{"a":"b"}{}', '{"a":"b"},{}', '{"a":"b"}]}', "{'a':'b'}", '{"a":"b",}', '{"a":']

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tickstone.functions.buckets import comparable_bounds
 from tickstone.functions.columns import let, or_empty
-from tickstone.functions.strict_json import parse_members
+from tickstone.functions.strict_json import is_text, parse_members
 
 NAME_LABEL = "__name__"
 
@@ -34,8 +34,18 @@ def from_entries(entries: Column) -> Column:
 
 
 def from_json(attributes: Column) -> Column:
-    """The labels in a stored ``attributes`` text; none unless it is a JSON object."""
-    return let(or_empty(F.map_entries(parse_members(attributes))), from_entries)
+    """The labels in a stored ``attributes`` text; none unless it is a JSON object of strings."""
+
+    def if_all_texts(members: Column) -> Column:
+        entries = F.when(F.forall(F.map_values(members), is_text), F.map_entries(members))
+        return let(or_empty(entries), from_entries).cast("map<string, string>")
+
+    return let(parse_members(attributes, "variant"), if_all_texts)
+
+
+def to_json(labels: Column | str) -> Column:
+    """The ``attributes`` text to store for labels, with its members in key order."""
+    return F.to_json(F.map_from_entries(label_set(labels)))
 
 
 def label_set(labels: Column | str) -> Column:
@@ -59,6 +69,11 @@ def with_name(labels: Column | str, name: Column) -> Column:
     return F.map_concat(F.create_map(F.lit(NAME_LABEL), name), without(labels, NAME_LABEL))
 
 
+def shown_name() -> Column:
+    """A row's ``name``, unless its ``labels`` have one of their own."""
+    return F.coalesce(F.col("labels")[NAME_LABEL], "name")
+
+
 def contains_all(labels: Column, matchers: Column) -> Column:
     """Whether every matcher equals the label of its key. A missing label equals nothing."""
     return F.forall(F.map_entries(matchers), lambda wanted: labels[wanted["key"]].eqNullSafe(wanted["value"]))

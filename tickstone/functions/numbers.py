@@ -75,9 +75,33 @@ def compact_text(number: Column) -> Column:
 
 def _fewest_digits(number: Column) -> Column:
     """Scientific notation that reads back exactly. Up to 15 digits differ only in trailing zeros."""
-    attempts = [F.format_string(f"%.{digits - 1}e", number) for digits in (1, 15, 16)]
-    exact = [F.when(text.cast("double") == number, text) for text in attempts]
-    return F.coalesce(*exact, F.format_string("%.16e", number))
+
+    def first_exact(texts: list[Column]) -> Column:
+        return F.get(F.filter(F.array(*texts), lambda text: text.cast("double") == number), 0)
+
+    def as_scientific(digits: Column) -> Column:
+        return F.concat(digits, F.lit("e"), (F.length(digits) - 1).cast("string"))
+
+    size = F.abs(number)
+    whole = F.when(size < 2.0**63, size.try_cast("bigint").cast("string")).otherwise(_all_digits(size))
+    # From 1e16 up, Java formats from digits that are not always the nearest, so the exact ones are used.
+    precise = F.when(size >= 1e16, let(whole, as_scientific)).otherwise(F.format_string("%.16e", size))
+    short = first_exact([F.format_string(f"%.{digits - 1}e", number) for digits in (1, 15)])
+    return F.coalesce(short, let(precise, lambda text: first_exact(_roundings(text, number < 0))))
+
+
+def _roundings(scientific: Column, negative: Column) -> list[Column]:
+    """A size to 15 and 16 digits, to 16 rounded up, as a power of two may need, and to 17."""
+    digits, exponent = (F.split(F.replace(scientific, F.lit(".")), "e")[part] for part in (0, 1))
+    leading, sign = F.rpad(digits, _GROUP_DIGITS, "0").cast("bigint"), F.when(negative, "-").otherwise("")
+
+    def written(count: int, tenths_up: int) -> Column:
+        unit = 10 ** (_GROUP_DIGITS - count)
+        kept = F.call_function("div", leading + unit * tenths_up // 10, F.lit(unit)).cast("string")
+        carried = exponent.cast("int") + F.length(kept) - count
+        return F.format_string("%s%s.%se%+03d", sign, F.left(kept, F.lit(1)), F.substr(kept, F.lit(2)), carried)
+
+    return [written(15, 5), written(16, 5), written(16, 10), written(17, 5)]
 
 
 def _all_digits(size: Column) -> Column:

@@ -16,9 +16,17 @@ def parse_record(text: Column, fields: str) -> Column:
     return _parse_whole(text, f"struct<{fields}, {_END} string>")
 
 
-def parse_members(text: Column) -> Column:
-    """The members of a JSON object as a map of texts; null for anything but an object."""
-    return _parse_whole(text, "map<string, string>")
+def parse_members(text: Column, member_type: str = "string") -> Column:
+    """The members of a JSON object as a map; null for anything but an object.
+
+    Spark reads any value into a string. A variant remembers what it was; see :func:`is_text`.
+    """
+    return _parse_whole(text, f"map<string, {member_type}>")
+
+
+def is_text(member: Column) -> Column:
+    """Whether a member that was read as a variant is a JSON string."""
+    return F.schema_of_variant(member).eqNullSafe("STRING")
 
 
 def _parse_whole(text: Column, object_type: str) -> Column:
@@ -32,7 +40,7 @@ def _parse_whole(text: Column, object_type: str) -> Column:
     parsed = F.from_json(listed, f"items array<{object_type}>, fault string", _OPTIONS)
 
     def only_item(result: Column) -> Column:
-        complete = result["fault"].isNull() & (F.get(result["items"], 1)[_END] == checksum)
+        complete = result["fault"].isNull() & (F.get(result["items"], 1)[_END].cast("string") == checksum)
         return F.when(complete, F.get(result["items"], 0))
 
     return let(parsed, only_item)

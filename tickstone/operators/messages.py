@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickstone.functions import labels
 from tickstone.functions.columns import all_of, or_empty, with_column_once
 from tickstone.functions.numbers import is_finite, parse_integer, parse_number
-from tickstone.functions.strict_json import parse_members, parse_record
+from tickstone.functions.strict_json import is_text, parse_members, parse_record
 from tickstone.functions.times import from_nanos
 from tickstone.operators.requests import POINT_COLUMNS
 from tickstone.schemas import HISTOGRAM, METRIC_TYPES
@@ -103,9 +103,6 @@ def series_key() -> Column:
 
 
 def _has_required_members(raw: Column) -> Column:
-    def is_text(member: Column) -> Column:
-        return F.schema_of_variant(member).eqNullSafe("STRING")
-
     return all_of(
         raw["type"].isin(*METRIC_TYPES),
         raw["timestamp_nano"].isNotNull(),

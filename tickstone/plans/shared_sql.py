@@ -14,7 +14,7 @@ ALL_AGGREGATIONS = """sum(value) AS sum_value, avg(value) AS avg_value, min(valu
 
 SERIES = """(
     SELECT *, coalesce(explicit_bounds, []) AS bounds,
-        CASE WHEN try(json_type(attributes)) = 'OBJECT'
+        CASE WHEN try(json_type(attributes) = 'OBJECT' AND list_has_all(['VARCHAR'], json_type(attributes, '$.*')))
              THEN json_transform(attributes, '"MAP(VARCHAR, VARCHAR)"') ELSE MAP {} END AS label_map
     FROM metric_series)"""
 
