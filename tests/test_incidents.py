@@ -16,6 +16,11 @@ CALLS = [("front", "middle"), ("middle", "back"), ("back", "database"), ("back",
 # and "mystery" fails for no visible reason. "bystander" is busy at the same time, but nobody calls it.
 FAILING = {"back": range(105, 130), "middle": range(105, 130), "front": range(110, 130)}
 FAILING |= {"loner": range(200, 220), "mystery": range(300, 310), "idle": ()}
+# "stuck" fails for most of its history, and "tomorrow" a day after the others. "busy" has more causes than
+# fit on a hand, and the weakest anomaly fits best. The last three owe their bursts to rarer kinds of series.
+FAILING |= {"stuck": range(100, 340), "tomorrow": range(50, 80), "busy": range(150, 180)}
+FAILING |= dict.fromkeys(["retrying", "batching", "crashing"], range(60, 70))
+SHIFT_MINUTES = {"tomorrow": 1_440}
 UNUSUAL = {
     ("database", "pool_used"): range(100, 130),
     ("bystander", "pool_used"): range(100, 130),
@@ -24,6 +29,10 @@ UNUSUAL = {
     ("loner", "heap_used"): range(200, 220),
     ("loner", "web_call_seconds"): range(195, 220),
     ("loner", "pool_used"): (),
+    ("stuck", "pool_used"): range(100, 340),
+    ("tomorrow", "pool_used"): range(50, 80),
+    ("crashing", "heap_used"): (),
+    **{("busy", f"gauge{number}"): range(150, 180) for number in range(6)},
 }
 
 
@@ -31,10 +40,10 @@ UNUSUAL = {
 def causes(spark, tmp_path_factory):
     chance, ids, catalog, stored = random.Random(7), count(), [], []
 
-    def report(name, kind, values, **labels):
-        series_id = next(ids)
+    def report(name, kind, values, start=0, **labels):
+        series_id, start = next(ids), start + SHIFT_MINUTES.get(labels["service_name"], 0)
         catalog.append(building.series(series_id, name, kind, labels))
-        stored.extend(building.samples(series_id, *((minute * 60 + 30, value) for minute, value in enumerate(values))))
+        stored.extend(building.samples(series_id, *((n * 60 + 30, value) for n, value in enumerate(values, start))))
 
     for caller, callee in CALLS:
         report("peer_calls_total", "counter", [1], service_name=caller, peer_service=callee)
@@ -45,7 +54,15 @@ def causes(spark, tmp_path_factory):
         levels = [chance.uniform(9, 11) + 40 * (minute in minutes) for minute in MINUTES]
         report(name, "gauge", levels, service_name=service)
 
-    snapshot = building.snapshot(spark, tmp_path_factory.mktemp("fleet"), metric_series=catalog, metric_samples=stored)
+    report("web_call_seconds", "gauge", [1e6 * (minute in FAILING["busy"]) for minute in MINUTES], service_name="busy")
+    surge = list(accumulate(10 + 90 * (minute in range(60, 70)) for minute in MINUTES))
+    report("retries_total", "counter", surge, service_name="retrying")
+    report("heap_used", "gauge", [90] * 10, start=60, service_name="crashing", instance="short-lived")
+    catalog.append(building.series(-1, "batch_rows", "histogram", {"service_name": "batching"}, []))
+    observed = [building.histogram_row(-1, minute * 60, [minute], total=surge[minute]) for minute in MINUTES]
+
+    tables = {"metric_series": catalog, "metric_samples": stored, "metric_histograms": observed}
+    snapshot = building.snapshot(spark, tmp_path_factory.mktemp("fleet"), **tables)
     found = {}
     for row in records(incident_cause_ranking(spark, snapshot.folder).orderBy("position")):
         found.setdefault(row["service_name"], []).append(row)
@@ -54,7 +71,11 @@ def causes(spark, tmp_path_factory):
 
 def test_every_planted_burst_is_found_with_its_times(causes):
     found = {(row["service_name"], row["burst_start"], row["burst_end"]) for rows in causes.values() for row in rows}
-    planted = [(service, at(span.start * 60), at(span.stop * 60)) for service, span in FAILING.items() if span]
+    planted = [
+        (service, *(at((minute + SHIFT_MINUTES.get(service, 0)) * 60) for minute in (span.start, span.stop)))
+        for service, span in FAILING.items()
+        if span
+    ]
     assert_same_rows(found, planted)
 
 
@@ -75,3 +96,35 @@ def test_a_service_s_own_latency_ranks_behind_its_resources(causes):
 
 def test_a_burst_without_evidence_is_listed_without_a_cause(causes):
     assert [(row["position"], row["cause_service"]) for row in causes["mystery"]] == [(None, None)]
+
+
+@pytest.mark.parametrize(
+    ("service", "metric"),
+    [
+        ("stuck", "pool_used"),
+        ("tomorrow", "pool_used"),
+        ("retrying", "retries_total"),
+        ("batching", "batch_rows"),
+        ("crashing", "heap_used"),
+    ],
+)
+def test_long_late_and_short_lived_causes_of_every_type_are_found(causes, service, metric):
+    assert [row["cause_metric"] for row in causes[service]] == [metric]
+
+
+def test_every_cause_is_scored_before_any_is_ranked(causes):
+    assert [row["position"] for row in causes["busy"]] == [1, 2, 3, 4, 5, 6, 7]
+    strongest = max(causes["busy"], key=lambda row: row["deviations"])
+    assert (strongest["cause_metric"], strongest["position"]) == ("web_call_seconds", 7)
+
+
+def test_the_sample_fleet_s_bursts_have_causes_that_overlap_them_in_order_of_score(spark, fleet_dir):
+    bursts = {}
+    for row in records(incident_cause_ranking(spark, fleet_dir).where("position IS NOT NULL").orderBy("position")):
+        bursts.setdefault((row["service_name"], row["burst_start"]), []).append(row)
+        assert row["anomaly_start"] < row["burst_end"] or row["hops"] > 0
+    assert bursts
+    for ranked in bursts.values():
+        scores = [row["score"] for row in ranked]
+        assert scores == sorted(scores, reverse=True) and 0 < scores[-1] <= scores[0] <= 1
+        assert [row["position"] for row in ranked] == list(range(1, len(ranked) + 1))

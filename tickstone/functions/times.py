@@ -57,6 +57,11 @@ def utc_day(time: Column | str) -> Column:
     return F.date_from_unix_date(floor_div(F.unix_micros(time), DAY * MICROS).cast("int"))
 
 
+def day_number(time: Column | str) -> Column:
+    """The UTC day of a timestamp, counted from 1970-01-01."""
+    return F.unix_date(utc_day(time))
+
+
 def utc_hour_text(time: Column | str) -> Column:
     """The UTC hour of a timestamp, written like ``2025-06-01T21``."""
     hour = F.pmod(floor_div(F.unix_micros(time), HOUR * MICROS), 24)
@@ -94,7 +99,7 @@ class Grid:
 
     All four are microseconds. They are either numbers, or columns of the rows being evaluated,
     which lets one Spark plan answer many queries with different ranges. ``columns`` then names the
-    columns that operators must keep and group by.
+    columns that operators must keep and group by, and ``longest`` is the most ticks that any row has.
     """
 
     start: int | Column
@@ -102,6 +107,7 @@ class Grid:
     step: int | Column
     lookback: int | Column
     columns: tuple[str, ...] = ()
+    longest: int | None = None
 
     @classmethod
     def over(cls, span: Span, step_seconds: int, lookback_seconds: int = DEFAULT_LOOKBACK_SECONDS) -> Grid:
@@ -131,6 +137,11 @@ class Grid:
         """The columns that tell one evaluated series from another."""
         return ["series_id", *self.columns]
 
+    @property
+    def most_ticks(self) -> int:
+        """How many ticks one evaluated series can have."""
+        return (self.end - self.start) // self.step + 1 if self.longest is None else self.longest
+
     @property
     def last_tick_no(self) -> Column:
         """The number of the last tick; the first is 0."""

@@ -82,16 +82,17 @@ def gains(samples: DataFrame, **periods: Column) -> DataFrame:
     """What the samples of each series added, without extrapolation, per named period.
 
     A period is an expression on ``time``. A sample adds its rise over the sample before it, or its
-    whole value after a reset, to its own period. Returns ``series_id``, the periods, ``first_time``
-    and ``gain``, which is null where a period holds nothing but the series' first sample.
+    whole value after a reset, to its own period. Returns ``series_id``, the periods, ``first_time``,
+    ``gain`` and ``gain_per_sample``, which are null where a period holds nothing but the series' first sample.
     """
-    entry_gain = _gain(F.col("value_before"), F.col("first_value"))
+    gain = F.sum(_add_known(_gain(F.col("value_before"), F.col("first_value")), F.col("gain")))
     return (
         _pieces(samples, ["series_id"], periods)
         .groupBy("series_id", *periods)
         .agg(
             F.timestamp_micros(F.min("first_us")).alias("first_time"),
-            F.sum(_add_known(entry_gain, F.col("gain"))).alias("gain"),
+            gain.alias("gain"),
+            F.try_divide(gain, F.sum("samples") - F.count_if(F.isnull("value_before"))).alias("gain_per_sample"),
         )
     )
 
@@ -200,7 +201,8 @@ def _offer_to_windows(pieces: DataFrame, grid: Grid, zero_fill: bool) -> DataFra
     first, last = F.col("first"), F.col("last")
     if not zero_fill:
         first, last = F.greatest(first, enters), F.least(last, leaves)
-    return explode_range(linked.select("*", F.inline(runs)), "tick_no", first, last)
+    longest = grid.most_ticks if zero_fill else 0
+    return explode_range(linked.select("*", F.inline(runs)), "tick_no", first, last, longest)
 
 
 def _extrapolated_rise(window_start_us: Column, window_end_us: Column) -> Column:

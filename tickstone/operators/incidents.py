@@ -1,11 +1,11 @@
 """Finding bursts of errors, and ranking what may have caused each.
 
-The evidence is anomalies: stretches in which a series lay far from its own usual level. An anomaly
-explains a burst the better the stronger it is, the more closely it covers the burst without starting
-after it, and the nearer its service is along the calls that the failing service makes.
+The evidence is anomalies: stretches in which a series lay far from the level that it has while all is
+well. An anomaly explains a burst the better the stronger it is, the more closely it covers the burst
+without starting after it, and the nearer its service is along the calls that the failing service makes.
 
-All inputs hold one row per key and window of ``window_seconds`` in the examined range, so a key has
-a bounded number of rows.
+All inputs hold one row per key and window of ``window_seconds``, so what a task sees of a key is bounded
+by the length of its history.
 """
 
 from __future__ import annotations
@@ -15,20 +15,26 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickstone.functions.times import MICROS, seconds_between
-from tickstone.operators.ordering import top_ranked
+from tickstone.functions.numbers import is_finite
+from tickstone.functions.times import HOUR, MICROS, floor_div, seconds_between
+from tickstone.operators.ordering import explode_range
 from tickstone.operators.sessions import with_session_start
 from tickstone.session import materialize
 
 # A window is part of a burst if it has this many errors, and an error ratio of at least the
-# service's median ratio times the factor, plus the margin.
+# service's usual ratio times the factor, plus the margin. The usual ratio is a low quantile, so that an
+# outage stands out even if it takes up most of the service's history.
+BURST_USUAL_QUANTILE = 0.05
 BURST_MIN_ERRORS = 5
 BURST_RATIO_FACTOR = 3.0
 BURST_RATIO_MARGIN = 0.02
 
-# A window is anomalous this many robust standard deviations away from its series' median.
+# A window is anomalous this many robust standard deviations away from its series' calm level.
 ANOMALY_DEVIATIONS = 4.0
-ANOMALY_MIN_WINDOWS = 12
+# A series with fewer calm windows is measured against the other series of its service and metric.
+OWN_LEVEL_WINDOWS = 3
+# However steady a series is, it is taken to vary by this share of its size.
+LEAST_RELATIVE_SIGMA = 0.02
 
 # What is left of a score after one step along the call graph.
 HOP_WEIGHT = 0.9
@@ -42,6 +48,7 @@ SAME_ONSET_WEIGHT = 0.8
 _MEDIAN_TO_SIGMA = 1.4826
 _MEAN_TO_SIGMA = 1.2533
 
+_LEVEL = ["level", "sigma"]
 _BURST = ["service", "burst_start"]
 _CAUSE = ["cause_service", "cause_metric"]
 _EVIDENCE = ["series_id", "anomalous_series", "anomaly_start", "deviations"]
@@ -50,43 +57,39 @@ _EVIDENCE = ["series_id", "anomalous_series", "anomaly_start", "deviations"]
 def error_bursts(traffic: DataFrame, window_seconds: int) -> DataFrame:
     """From ``calls`` and ``errors`` per ``service`` and ``window_start``, each service's bursts."""
     ratio = F.col("errors") / F.col("calls")
-    threshold = F.median(ratio).over(Window.partitionBy("service")) * BURST_RATIO_FACTOR + BURST_RATIO_MARGIN
+    usual = F.percentile(ratio, BURST_USUAL_QUANTILE).over(Window.partitionBy("service"))
+    threshold = usual * BURST_RATIO_FACTOR + BURST_RATIO_MARGIN
     failing = (
         traffic.where(F.col("calls") > 0)
         .withColumn("failing", (F.col("errors") >= BURST_MIN_ERRORS) & (ratio >= threshold))
         .where("failing")
     )
-    return (
+    return materialize(
         _with_stretch(failing, ["service"], window_seconds)
         .groupBy("service", F.col("session_start").alias("burst_start"))
         .agg(F.max("end").alias("burst_end"), F.sum("errors").alias("errors"))
     )
 
 
-def anomalies(signals: DataFrame, owners: DataFrame, window_seconds: int) -> DataFrame:
-    """From a ``value`` per series and ``window_start``, the anomalies of each ``service`` and ``name``.
+def anomalies(signals: DataFrame, bursts: DataFrame, graph: DataFrame, window_seconds: int) -> DataFrame:
+    """The anomalies of each ``service`` and ``name`` that has a burst or is called by one that has.
 
-    ``owners`` gives these two for each ``series_id``. Series of one metric that are anomalous over the
-    same windows make one anomaly, shown by the series with the most ``deviations``. Its ``strength``
-    grows towards 1 with the deviations of all of them.
+    ``signals`` has these two and a ``value`` per ``series_id`` and ``window_start``. Series of one metric that
+    are anomalous over the same windows make one anomaly, shown by the series with the most ``deviations``.
+    Its ``strength`` grows towards 1 with the deviations of all of them.
     """
-    series = Window.partitionBy("series_id")
-    offset = F.col("offset")
-    # A series that mostly holds one value has no median deviation. It falls back on the mean one,
-    # halved because the anomaly itself inflates it.
-    sigma = F.coalesce(
-        F.nullifzero(F.median(offset).over(series)) * _MEDIAN_TO_SIGMA, F.avg(offset).over(series) * _MEAN_TO_SIGMA / 2
-    )
+    values = materialize(_with_calm(signals, _suspected(bursts, graph), window_seconds))
+    size = F.greatest(F.abs("level"), F.abs("value"))
+    deviations = F.try_divide(F.abs(F.col("value") - F.col("level")), F.greatest("sigma", size * LEAST_RELATIVE_SIGMA))
     unusual = (
-        signals.withColumn("offset", F.abs(F.col("value") - F.median("value").over(series)))
-        .withColumns({"deviations": F.try_divide(offset, sigma), "windows": F.count("*").over(series)})
-        .where((F.col("deviations") >= ANOMALY_DEVIATIONS) & (F.col("windows") >= ANOMALY_MIN_WINDOWS))
+        values.join(_calm_levels(values), "series_id")
+        .withColumn("deviations", deviations)
+        .where(is_finite("deviations") & (F.col("deviations") >= ANOMALY_DEVIATIONS))
     )
     per_series = (
         _with_stretch(unusual, ["series_id"], window_seconds)
-        .groupBy("series_id", F.col("session_start").alias("anomaly_start"))
+        .groupBy("series_id", "service", "name", F.col("session_start").alias("anomaly_start"))
         .agg(F.max("end").alias("anomaly_end"), F.max("deviations").alias("deviations"))
-        .join(owners, "series_id")
     )
     together = F.sum("deviations")
     return per_series.groupBy("service", "name", "anomaly_start", "anomaly_end").agg(
@@ -98,51 +101,93 @@ def anomalies(signals: DataFrame, owners: DataFrame, window_seconds: int) -> Dat
 
 
 def rank_causes(
-    bursts: DataFrame, found: DataFrame, graph: DataFrame, window_seconds: int, size: int, symptoms: Sequence[str] = ()
+    bursts: DataFrame, found: DataFrame, graph: DataFrame, window_seconds: int, symptoms: Sequence[str] = ()
 ) -> DataFrame:
-    """Each burst with its ``size`` most likely causes, each a metric of a service, by ``position``.
+    """Each burst with all its possible causes, each a metric of a service, the likeliest at ``position`` 1.
 
     A burst is first matched with the anomalies of its own service and of its callees. Then it takes
     over the causes of its callees' simultaneous bursts, until causes have travelled up every cascade.
-    A step weighs all causes of a burst alike, so passing on the best few loses none that would rank.
     A burst without any evidence keeps one row, whose cause is null.
 
-    ``symptoms`` names metrics, such as latency, that a failure raises itself. They say little about
+    ``symptoms`` names metrics, such as latency, that a failure changes itself. They say little about
     their own service's burst, but can well explain that of a caller.
     """
-    bursts = materialize(bursts)
-    by_strength = [F.desc("strength"), "name"]
-    strongest = top_ranked(found, ["service", "anomaly_start", "anomaly_end"], by_strength, size)
-    suspects = materialize(strongest.withColumnsRenamed({"service": "cause_service", "name": "cause_metric"}))
-
-    own = bursts.withColumns({"cause_service": F.col("service"), "hops": F.lit(0)})
-    calls = graph.select(F.col("caller").alias("service"), F.col("callee").alias("cause_service"))
-    called = bursts.join(calls, "service").withColumn("hops", F.lit(1))
+    suspected = _suspected(bursts, graph)
+    suspects = found.withColumnsRenamed({"service": "cause_service", "name": "cause_metric"})
     is_symptom = F.col("cause_metric").isin(list(symptoms))
     relevance = F.when(F.col("hops") > 0, HOP_WEIGHT).when(is_symptom, OWN_SYMPTOM_WEIGHT).otherwise(1.0)
     score = F.col("strength") * _fit("anomaly_start", "anomaly_end", window_seconds) * relevance
-    direct = own.unionByName(called).join(suspects, "cause_service").withColumn("score", score)
+    direct = _overlapping(suspected, suspects, "anomaly_start", "anomaly_end").withColumn("score", score)
 
     callee_bursts = bursts.toDF("cause_service", "callee_start", "callee_end", "callee_errors")
-    cascades = (
-        called.join(callee_bursts, "cause_service")
-        .withColumn("weight", _fit("callee_start", "callee_end", window_seconds) * HOP_WEIGHT)
-        .where(F.col("weight") > 0)
-        .select(*_BURST, F.col("cause_service").alias("callee"), "callee_start", "weight")
-    )
+    weight = (_fit("callee_start", "callee_end", window_seconds) * HOP_WEIGHT).alias("weight")
+    simultaneous = _overlapping(suspected.where(F.col("hops") > 0), callee_bursts, "callee_start", "callee_end")
+    cascades = materialize(simultaneous.select(*_BURST, F.col("cause_service").alias("callee"), "callee_start", weight))
 
-    ranked, passes = _best(direct.withColumn("pass", F.lit(0)), size), 0
-    while not (fresh := ranked.where(F.col("pass") == passes)).isEmpty():
+    causes, passes = _best_routes(direct.withColumn("pass", F.lit(0))), 0
+    while not (fresh := causes.where(F.col("pass") == passes)).isEmpty():
         passes += 1
         offered = fresh.withColumnsRenamed({"service": "callee", "burst_start": "callee_start"})
         inherited = cascades.join(offered, ["callee", "callee_start"]).withColumns(
             {"score": F.col("score") * F.col("weight"), "hops": F.col("hops") + 1, "pass": F.lit(passes)}
         )
-        ranked = _best(ranked.unionByName(inherited.select(ranked.columns)), size)
-    explained = bursts.join(ranked, _BURST, "left")
+        causes = _best_routes(causes.unionByName(inherited.select(causes.columns)))
+    position = F.row_number().over(Window.partitionBy(*_BURST).orderBy(F.desc("score"), *_CAUSE))
+    explained = bursts.join(causes.withColumn("position", position), _BURST, "left")
     return explained.select(*bursts.columns, "position", *_CAUSE, "hops", *_EVIDENCE, "score")
 
 
+def _suspected(bursts: DataFrame, graph: DataFrame) -> DataFrame:
+    """Each burst with each ``cause_service`` to look at: its own at 0 ``hops``, and its callees at 1."""
+    own = bursts.withColumns({"cause_service": F.col("service"), "hops": F.lit(0)})
+    return own.unionByName(bursts.join(graph.toDF("service", "cause_service"), "service").withColumn("hops", F.lit(1)))
+
+
+def _with_calm(signals: DataFrame, suspected: DataFrame, window_seconds: int) -> DataFrame:
+    """The suspected services' signals. A window is ``calm`` unless it is in or just before such a burst."""
+    first, last = _periods("burst_start", "burst_end", window_seconds)
+    troubled = explode_range(suspected, "window_no", first - 1, last)
+    troubled = troubled.select(F.col("cause_service").alias("service"), "window_no", F.lit(False).alias("calm"))
+    troubled = materialize(troubled.distinct())
+    return (
+        signals.join(troubled.select("service").distinct(), "service", "left_semi")
+        .withColumn("window_no", floor_div(F.unix_micros("window_start"), window_seconds * MICROS))
+        .join(troubled, ["service", "window_no"], "left")
+        .fillna({"calm": True})
+    )
+
+
+def _calm_levels(values: DataFrame) -> DataFrame:
+    """Each series' ``level`` and ``sigma``: from its calm windows, else from its peers', else from all it has."""
+    series, peers = Window.partitionBy("series_id"), ["service", "name"]
+    basis = F.when(F.col("calm") | ~F.bool_or("calm").over(series), F.col("value"))
+    offset = F.abs(F.col("basis") - F.col("level"))
+    # A series that mostly holds one value has no median deviation. It falls back on the mean one.
+    sigma = F.coalesce(F.nullifzero(F.median(offset)) * _MEDIAN_TO_SIGMA, F.avg(offset) * _MEAN_TO_SIGMA)
+    own = materialize(
+        values.withColumn("basis", basis)
+        .withColumn("level", F.median("basis").over(series))
+        .groupBy("series_id", *peers, "level")
+        .agg(sigma.alias("sigma"), (F.count_if("calm") >= OWN_LEVEL_WINDOWS).alias("known"))
+    )
+    of_peers = own.where("known").groupBy(*peers).agg(F.struct(*(F.median(m).alias(m) for m in _LEVEL)).alias("peers"))
+    chosen = F.coalesce(F.when(~F.col("known"), F.col("peers")), F.struct(*_LEVEL)).alias("chosen")
+    return own.join(of_peers, peers, "left").select("series_id", chosen).select("series_id", "chosen.*")
+
+
+def _overlapping(bursts: DataFrame, stretches: DataFrame, start: str, end: str) -> DataFrame:
+    """The pairs of a burst and a stretch of its ``cause_service``, which meet in the first hour that they share."""
+    burst_hours, own_hours = _periods("burst_start", "burst_end", HOUR), _periods(start, end, HOUR)
+    by_hour = explode_range(stretches, "hour", *own_hours)
+    met = explode_range(bursts, "hour", *burst_hours).join(by_hour, ["cause_service", "hour"])
+    return met.where(F.col("hour") == F.greatest(burst_hours[0], own_hours[0]))
+
+
+def _periods(start: str, end: str, seconds: int) -> tuple[Column, Column]:
+    """The numbers of the first and last period that a stretch, which excludes its end, touches."""
+    return floor_div(F.unix_micros(start), seconds * MICROS), floor_div(F.unix_micros(end) - 1, seconds * MICROS)
+
+
 def _with_stretch(windows: DataFrame, keys: list[str], window_seconds: int) -> DataFrame:
     """Windows with their ``end`` and ``session_start``; one quiet window does not end a stretch."""
     end = F.timestamp_micros(F.unix_micros("window_start") + window_seconds * MICROS)
@@ -160,9 +205,8 @@ def _fit(start: str, end: str, window_seconds: int) -> Column:
     return F.when(shared > 0, shared / either * onset).otherwise(0.0)
 
 
-def _best(causes: DataFrame, size: int) -> DataFrame:
-    """Each burst's best causes. Of equal scores the one found first stays, so that the passes come to an end."""
+def _best_routes(causes: DataFrame) -> DataFrame:
+    """Each cause of each burst once. Of equal scores the one found first stays, so that the passes come to an end."""
     order = F.struct("score", (-F.col("pass")).alias("age"), "pass", "hops", *_EVIDENCE)
     per_cause = causes.where(F.col("score") > 0).groupBy(*_BURST, *_CAUSE).agg(F.max(order).alias("best"))
-    unpacked = per_cause.select(*_BURST, *_CAUSE, "best.*").drop("age")
-    return materialize(top_ranked(unpacked, _BURST, [F.desc("score"), *_CAUSE], size))
+    return materialize(per_cause.select(*_BURST, *_CAUSE, "best.*").drop("age"))

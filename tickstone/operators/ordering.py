@@ -65,8 +65,24 @@ def fill_forward(rows: DataFrame, keys: Sequence[str], column: str, slice_second
     )
 
 
+def with_running_total(
+    rows: DataFrame, keys: Sequence[str], column: str, order: Sequence[str], slice_seconds: int = SLICE_SECONDS
+) -> DataFrame:
+    """Add ``total``, the sum of ``column`` over the key's rows up to this one. ``order`` begins with a timestamp."""
+    sliced = rows.withColumn("_slice", window_start(order[0], slice_seconds))
+    subtotals = sliced.groupBy(*keys, "_slice").agg(F.sum(column).alias(column))
+    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    openings = subtotals.withColumn(column, F.sum(column).over(earlier_slices))
+    return (
+        sliced.unionByName(openings, allowMissingColumns=True)
+        .withColumn("total", F.sum(column).over(Window.partitionBy(*keys, "_slice").orderBy(*order)))
+        .where(F.col(order[0]).isNotNull())
+        .drop("_slice")
+    )
+
+
 def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add ``position``, which numbers each key's rows from 1 in a unique ``order``.
+    """Add ``position``, which numbers each key's rows from 1 in ``order``; ties come in any order.
 
     The rows are sorted across tasks and numbered inside each; only the row count per task and key
     is gathered to find where each task's numbers begin.
@@ -92,16 +108,20 @@ def top_ranked(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return rows.withColumn("position", position).where(F.col("position") <= size)
 
 
-def explode_range(rows: DataFrame, name: str, first: Column, last: Column) -> DataFrame:
+def explode_range(rows: DataFrame, name: str, first: Column, last: Column, longest: int = 0) -> DataFrame:
     """Repeat each row for every integer from ``first`` to ``last``; a row without any is dropped.
 
-    Long ranges are produced piece by piece, so none has to fit into one array.
+    Long ranges are produced piece by piece, so none has to fit into one array. If the ``longest`` range
+    has several pieces, they are first dealt out over all tasks.
     """
     piece = F.col("_piece")
-    return (
+    pieces = (
         rows.withColumns({"_first": first, "_last": last})
         .where(F.col("_first") <= F.col("_last"))
         .withColumn("_piece", F.explode(F.sequence("_first", "_last", F.lit(_NUMBERS_PER_ARRAY))))
-        .withColumn(name, F.explode(F.sequence(piece, F.least(piece + (_NUMBERS_PER_ARRAY - 1), "_last"))))
-        .drop("_first", "_last", "_piece")
     )
+    if longest > _NUMBERS_PER_ARRAY:
+        # With a number, adaptive execution does not merge the partitions again for their few bytes.
+        pieces = pieces.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    numbers = F.sequence(piece, F.least(piece + (_NUMBERS_PER_ARRAY - 1), "_last"))
+    return pieces.withColumn(name, F.explode(numbers)).drop("_first", "_last", "_piece")

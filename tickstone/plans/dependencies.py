@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstone.functions.labels import label
 from tickstone.functions.times import MINUTE, window_start
-from tickstone.operators import graph, incidents, latency, traffic
-from tickstone.operators.selection import select_counters, select_gauges, select_histograms, with_labels
-from tickstone.plans.fleet import NIGHT, PEER, PEER_CALLS, SERVICE, WEB_CALLS, WEB_LATENCY
+from tickstone.operators import counters, graph, incidents, latency, traffic
+from tickstone.operators.selection import Selection, select_counters, select_gauges, select_series
+from tickstone.plans.fleet import PEER, PEER_CALLS, SERVICE, WEB_CALLS, WEB_LATENCY
+from tickstone.schemas import HISTOGRAM
 from tickstone.sources.snapshot import Snapshot
 
 FAILING_SERVICE = "ledger"
 INCIDENT_WINDOW_SECONDS = 5 * MINUTE
-CAUSES_PER_BURST = 5
 
 
 def service_blast_radius(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -29,22 +29,31 @@ def service_criticality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incident_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each of the night's bursts of errors, the five metrics and services most likely behind it.
+    """For every burst of errors in the store's history, the metrics and services behind it, likeliest first.
 
-    The suspects are all gauges and the mean observation of all histograms.
+    The suspects are the level of every gauge, the gain of every counter but those of the errors themselves, and
+    the mean observation of every histogram.
     """
     snapshot, seconds = Snapshot(spark, data_dir), INCIDENT_WINDOW_SECONDS
-    window = window_start("time", seconds).alias("window_start")
-    calls = traffic.call_totals(select_counters(snapshot, WEB_CALLS).during(NIGHT), [SERVICE], window_start=window)
+    window, service = window_start("time", seconds).alias("window_start"), label(SERVICE).alias("service")
+    calls = traffic.call_totals(select_counters(snapshot, WEB_CALLS), [SERVICE], window_start=window)
     bursts = incidents.error_bursts(calls.withColumnRenamed(SERVICE, "service").where(F.col("service") != ""), seconds)
 
-    levels = select_gauges(snapshot).during(NIGHT).rows.groupBy("series_id", window).agg(F.avg("value").alias("value"))
-    observed = latency.observed_totals(select_histograms(snapshot).during(NIGHT).rows, window_start=window)
-    means = observed.select("series_id", "window_start", F.try_divide("sum", "count").alias("value")).dropna()
-    owners = with_labels(snapshot.series).select("series_id", "name", label(SERVICE).alias("service"))
-    anomalies = incidents.anomalies(levels.unionByName(means), owners, seconds)
-
-    causes = incidents.rank_causes(bursts, anomalies, _call_graph(snapshot), seconds, CAUSES_PER_BURST, [WEB_LATENCY])
+    def signal(chosen: Selection, per_window: DataFrame, value: Column) -> DataFrame:
+        values = per_window.select("series_id", "window_start", value.alias("value")).dropna()
+        return chosen.describe(values, "name", service)
+
+    gauges = select_gauges(snapshot)
+    totals = select_counters(snapshot).where((F.col("name") != WEB_CALLS) | ~traffic.is_server_error())
+    timings = Selection(select_series(snapshot.series, [HISTOGRAM]), snapshot.histograms)
+    signals = (
+        signal(gauges, gauges.rows.groupBy("series_id", window).agg(F.avg("value").alias("mean")), F.col("mean"))
+        .union(signal(totals, counters.gains(totals.rows, window_start=window), F.col("gain_per_sample")))
+        .union(signal(timings, latency.observed_totals(timings.rows, window_start=window), F.try_divide("sum", "count")))
+    )
+    call_graph = _call_graph(snapshot)
+    anomalies = incidents.anomalies(signals, bursts, call_graph, seconds)
+    causes = incidents.rank_causes(bursts, anomalies, call_graph, seconds, [WEB_LATENCY, WEB_CALLS])
     return causes.withColumnRenamed("service", SERVICE)
 
 
