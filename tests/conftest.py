@@ -25,6 +25,24 @@ def awkward_dir(spark, tmp_path_factory):
     return write_awkward_snapshot(spark, tmp_path_factory.mktemp("awkward")).folder
 
 
+@pytest.fixture
+def use_settings(spark):
+    """Change Spark settings until the end of the test."""
+    earlier = {}
+
+    def apply(settings):
+        for key, value in settings.items():
+            earlier.setdefault(key, spark.conf.get(key, None))
+            spark.conf.set(key, value)
+
+    yield apply
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
 @pytest.fixture(params=["fleet", "awkward"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")

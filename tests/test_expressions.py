@@ -2,6 +2,7 @@ from tests.building import frame
 from tickstone.operators.expressions import parse_expressions
 
 NO_PIECES = {
+    "fault": None,
     "scalar": None,
     "metric": None,
     "matchers": {},
@@ -27,6 +28,8 @@ VALID = {
     r'm{a="x,y=z", b="\"\\\n", c="/{id}"}': PLAIN | {"matchers": {"a": "x,y=z", "b": '"\\n', "c": "/{id}"}},
     'm{a=200, b=~"GET|POST"}': PLAIN | {"matchers": {"a": "200", "b": '~"GET|POST"'}},
     'm{a="' + "long " * 5_000 + '"}': PLAIN | {"matchers": {"a": "long " * 5_000}},
+    'm{a=b"c}': PLAIN | {"matchers": {"a": 'b"c'}},
+    r'm{a=~"x\"y", b=~"{1,2}"}': PLAIN | {"matchers": {"a": r'~"x\"y"', "b": '~"{1,2}"'}},
     'm{__name__="m"}': PLAIN,
     '{__name__="a.b"}': {"metric": "a.b", "result_name": "a.b"},
     '{a="1"}': {"matchers": {"a": "1"}, "result_name": "unknown"},
@@ -40,9 +43,7 @@ VALID = {
     "histogram_quantile(.5,m)": PLAIN | {"quantile": 0.5},
     "Histogram_Quantile(1.5 , sum(rate(m[5m])) by (le))": SUM_OF_RATES | {"quantile": 1.5, "by_labels": ["le"]},
 }
-INVALID = [
-    None,
-    "",
+UNSUPPORTED = [
     "1+2",
     "a.b",
     "é",
@@ -51,13 +52,6 @@ INVALID = [
     "irate(m[5m])",
     "rate(m[5x])",
     "rate(sum(m))",
-    "m[99999999999999999999w]",
-    'm{a!="1"}',
-    'm{1a="1"}',
-    'm{a="1" b="2"}',
-    'm{a="1}',
-    "m{a}",
-    'm{__name__="other"}',
     "sum by (a) (m)",
     "sum(m) by (a b)",
     "sum(m) by (a.b)",
@@ -66,6 +60,14 @@ INVALID = [
     "histogram_quantile(0.5, m",
     "histogram_quantile(0.5, m) by (le)",
 ]
+BAD_MATCHERS = ['m{a!="1"}', 'm{1a="1"}', 'm{a="1" b="2"}', 'm{a="1}', "m{a}", 'm{a="1"} / n{a="1"}', "m{}}"]
+FAULTS = {
+    **dict.fromkeys([None, "", " "], "empty"),
+    **dict.fromkeys(UNSUPPORTED, "unsupported"),
+    **dict.fromkeys(BAD_MATCHERS, "bad_matcher"),
+    'm{__name__="other"}': "conflicting_names",
+    "m[99999999999999999999w]": "bad_range",
+}
 
 
 def parse(spark, texts):
@@ -77,6 +79,6 @@ def test_valid_expressions_are_taken_apart(spark):
     assert parse(spark, VALID) == {text: {"valid": True} | NO_PIECES | pieces for text, pieces in VALID.items()}
 
 
-def test_anything_else_has_no_pieces(spark):
+def test_anything_else_has_a_fault_and_no_pieces(spark):
     nothing = {"valid": False, "result_name": None} | dict.fromkeys(NO_PIECES)
-    assert parse(spark, INVALID) == dict.fromkeys(INVALID, nothing)
+    assert parse(spark, FAULTS) == {text: nothing | {"fault": fault} for text, fault in FAULTS.items()}

@@ -12,7 +12,7 @@ import pytest
 from tests import building, by_hand
 from tests.building import at, instant_panel, range_panel
 from tests.by_hand import SECOND
-from tests.comparing import assert_same_rows, records, run_sql
+from tests.comparing import assert_same_rows, records, rows, run_sql
 from tickstone.functions.times import STEP_ORIGIN_US
 from tickstone.jobs.dashboard import Dashboard
 from tickstone.operators import serving
@@ -87,7 +87,8 @@ class NaiveQuery:
                 labels = dict(series["label_map"]) | ({"le": le} if le else {})
                 if self.aggregation:
                     labels = {key: labels[key] for key in self.by_labels if labels.get(key) and key != "__name__"}
-                    component = component if "__name__" in self.by_labels else None
+                    if component and "__name__" not in self.by_labels:
+                        component = self.component or "bucket"
                 groups[component, tuple(sorted(map("=".join, labels.items()))), tick].append(value)
         return [
             (self.query_id, self.shown_name(component), labels, tick, value)
@@ -95,6 +96,25 @@ class NaiveQuery:
             for value in ([COMBINE[self.aggregation](values)] if self.aggregation else values)
         ]
 
+    def warnings(self):
+        earned = {
+            "step_above_lookback": self.case == "counter" and not self.instant and self.step > self.lookback,
+            "not_bucket_metric": self.case == "quantile" and not self.aggregation and self.component != "bucket",
+        }
+        return [warning for warning, applies in earned.items() if applies and self.metric]
+
+    def items(self):
+        points = defaultdict(list)
+        for number, (_, name, labels, tick, value) in enumerate(self.answer()):
+            points[name, tuple(labels), self.instant and number].append((tick, value))
+        items = []
+        for (name, labels, _), of_item in points.items():
+            own = [text for text in labels if text.startswith("__name__=")]
+            shown = own[0].removeprefix("__name__=") if own and self.instant else name
+            in_order = sorted(of_item, key=lambda point: (point[0], math.isnan(point[1]), point[1]))
+            items.append((shown, [text for text in labels if text not in own], *zip(*in_order, strict=True)))
+        return items
+
     def shown_name(self, component):
         own = f"{self.stem}_{component}" if component else self.metric
         keeps_it = re.search("_bucket|_sum|_count", own) if self.instant else component and not self.aggregation
@@ -148,6 +168,56 @@ def test_all_panels_get_their_points(spark, data_dir, endpoint, serve):
     assert_same_rows(serve(spark, data_dir), expected)
 
 
+def test_every_response_holds_its_panel_s_items_or_its_refusal(spark, data_dir):
+    reasons = dict(dashboards.refused_queries(spark, data_dir).select("query_id", "refusal").collect())
+    expected = []
+    for query in NaiveStore(spark, data_dir).queries:
+        head = (query.query_id, 200, "success", "vector" if query.instant else "matrix", None, query.warnings())
+        if query.is_refused():
+            reason = reasons[query.query_id]
+            head = (query.query_id, 422 if reason == "step_not_positive" else 400, None, None, reason, [])
+        expected += [head + item for item in ([] if query.is_refused() else query.items()) or [(None,) * 4]]
+
+    def by_point(items):
+        return [(*item[:9], n, value) for item in items for n, value in enumerate(item[9] or [None])]
+
+    assert_same_rows(by_point(rows(dashboards.panel_responses(spark, data_dir))), by_point(expected))
+
+
+def test_equal_panels_get_their_own_complete_documents(spark, tmp_path):
+    panels = [range_panel(1, "load"), range_panel(2, "load"), instant_panel(3, "load", 0), instant_panel(4, "nothing")]
+    snapshot = building.snapshot(
+        spark,
+        tmp_path,
+        metric_series=[building.series(1, "load", "gauge", {"__name__": "own"}), building.series(2, "load", "gauge")],
+        metric_samples=building.samples(1, (-0.000001, 1), (60, 1)) + building.samples(2, (60, 2)),
+        panel_queries=[*panels, instant_panel(5, "")],
+    )
+    Dashboard(spark, str(tmp_path / "log"), snapshot).respond(snapshot.read("panel_queries"), str(tmp_path / "out"))
+    texts = defaultdict(str)
+    for piece in spark.read.parquet(str(tmp_path / "out")).orderBy("position").collect():
+        texts[piece.query_id] += piece.text
+    first, second, vector, empty, refused = (json.loads(texts[query_id]) for query_id in range(1, 6))
+    assert first == second and len(first["data"]["result"]) == 2
+    assert vector["data"]["result"] == [{"metric": {"__name__": "own"}, "value": [1748811599.999999, "1.0"]}]
+    assert empty == {"status": "success", "data": {"resultType": "vector", "result": []}}
+    assert refused == {"detail": "invalid_expression"}
+
+
+def test_a_look_back_may_be_longer_than_time_can_be_counted(spark, tmp_path):
+    weeks = 999_999_999_999
+    snapshot = building.snapshot(
+        spark,
+        tmp_path,
+        metric_series=[building.series(1, "m", "counter")],
+        metric_samples=building.samples(1, (-1.7e9, 0), (0, 34)),
+        panel_queries=[range_panel(1, "increase(m[2000000w])", end=0), instant_panel(2, f"rate(m[{weeks}w])", 0)],
+    )
+    answers = Dashboard(spark, str(tmp_path / "log"), snapshot).refresh(snapshot.read("panel_queries"))
+    values = dict(answers.select("query_id", "value").collect())
+    assert (values[1], values[2] * weeks * 604_800) == pytest.approx((34, 34))
+
+
 def test_each_panel_is_either_refused_or_has_a_cost(spark, data_dir):
     queries = NaiveStore(spark, data_dir).queries
     refused = [(query.query_id,) for query in queries if query.is_refused()]
@@ -160,7 +230,7 @@ def test_each_panel_is_either_refused_or_has_a_cost(spark, data_dir):
 def test_unused_metrics_are_those_that_no_valid_expression_names(spark, data_dir):
     store = NaiveStore(spark, data_dir)
     used = {query.metric for query in store.queries} | {query.stem for query in store.queries} & store.histogram_names
-    stored = Counter(row["series_id"] for rows in (*store.samples.values(), *store.histograms.values()) for row in rows)
+    stored = Counter(row["series_id"] for part in (*store.samples.values(), *store.histograms.values()) for row in part)
     unused = defaultdict(list)
     for series in store.series:
         if series["name"] not in used:
@@ -176,7 +246,6 @@ def test_refusals_are_logged_with_their_reasons(spark, tmp_path):
         "step_not_positive": range_panel(3, "up", step=0),
         "scalar_in_range": range_panel(4, "1+1"),
         "lookback_not_positive": instant_panel(5, "rate(m[0s])"),
-        "lookback_too_long": range_panel(6, "rate(m[999999999999w])"),
         "unknown_endpoint": (7, at(0), "series", "up", None, None, None, None),
     }
     snapshot = building.snapshot(spark, tmp_path, panel_queries=[*panels.values(), instant_panel(8, "1+1")])

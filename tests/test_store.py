@@ -4,9 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import building
-from tests.building import ABSENT, at, delivery, frame, samples
+from tests.building import ABSENT, at, delivery, frame, nanos, samples
 from tests.comparing import assert_same_rows, records, rows, run_sql
 from tickstone import schemas
+from tickstone.functions import labels
 from tickstone.functions.times import Grid, Span
 from tickstone.jobs import maintenance, rollups
 from tickstone.jobs.recording import record_rates
@@ -94,6 +95,7 @@ JOBS = {
     "compact": lambda _, store: maintenance.compact(store, store),
     "retain": lambda _, store: maintenance.apply_retention(store, store, at(0)),
     "delete": lambda _, store: maintenance.delete_series(store, store, F.col("labels")["service_name"] == "basket"),
+    "relabel": lambda _, store: maintenance.relabel(store, store, labels.without("labels", "service_name")),
 }
 
 
@@ -109,6 +111,39 @@ def test_running_a_job_again_on_its_own_result_changes_nothing(spark, awkward_di
     assert (after_once == loaded) == (job == "load")
 
 
+def doomed_deliveries(spark):
+    """Messages of one day that every maintenance job changes, and a message of the next day that none does."""
+    doomed = [delivery(n, timestamp_nano=nanos(-60), value=n, attributes={"service_name": "basket"}) for n in (1, 2)]
+    others = [delivery(0, timestamp_nano=nanos(86_400)), delivery(3, name="without_rows", value=ABSENT)]
+    return [frame(spark, part, schemas.QUEUE_MESSAGES) for part in (others, doomed)]
+
+
+@pytest.mark.parametrize("job", ["compact", "retain", "delete", "relabel"])
+def test_maintenance_rewrites_only_changed_days_and_redelivery_undoes_nothing(spark, tmp_path, job):
+    store, batches = Store(spark, str(tmp_path)), doomed_deliveries(spark)
+    for deliveries in batches:
+        store_messages(store, deliveries)
+    files_before = set(store.samples.inputFiles())
+    JOBS[job](None, store)
+    assert {"2025-06-02" in file for file in files_before & set(store.samples.inputFiles())} == {True}
+    maintained = contents(store)
+    store_messages(store, batches[0].union(batches[1]))
+    assert contents(store) == maintained
+
+
+@pytest.mark.parametrize("in_place", [True, False])
+def test_a_batch_that_stopped_before_it_was_noted_stays_known_through_maintenance(spark, tmp_path, in_place):
+    stopped, (_, deliveries) = Store(spark, str(tmp_path / "a")), doomed_deliveries(spark)
+    stopped.handled.append = fail
+    with pytest.raises(OSError, match="made-up failure"):
+        store_messages(stopped, deliveries)
+    source = Store(spark, stopped.folder)
+    target = source if in_place else Store(spark, str(tmp_path / "b"))
+    maintenance.compact(source, target)
+    store_messages(target, deliveries)
+    assert_same_rows(target.samples.select("value"), [(2.0,)])
+
+
 def test_merged_rollup_equals_a_fresh_one_despite_repeats_and_a_stop(spark, tmp_path):
     history = samples(1, (0, 5), (0, 5), (3_600, 1)) + samples(2, (0, 1))
     late = [(msg_id, *row) for msg_id, row in enumerate(samples(1, (0, 5), (10, -3), (-1e6, 8), (5, 9)))]

@@ -5,17 +5,20 @@ import random
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
 from tests import building
-from tests.building import at, delivery, samples
+from tests.building import at, delivery, frame, nanos, samples
 from tests.comparing import assert_same_rows, rows, run_sql
+from tickstone import schemas
 from tickstone.operators.selection import with_labels
 from tickstone.plans import live, live_sql, storing, storing_sql
 from tickstone.sources.snapshot import TABLE_SCHEMAS, Snapshot
 from tickstone.sources.store import Store
-from tickstone.streaming.ingest import RecoveryDrill, StorageWorker
+from tickstone.sources.table import Table
+from tickstone.streaming.ingest import DistinctPoints, RecoveryDrill, StorageWorker
 from tickstone.streaming.job import StreamJob
-from tickstone.streaming.panels import SessionTracker
+from tickstone.streaming.panels import GaugePanel, SessionTracker
 
 
 @pytest.fixture(scope="module")
@@ -117,3 +120,31 @@ def test_a_running_tracker_joins_two_sessions_when_a_late_sample_comes(spark, tm
     finally:
         running.stop()
     assert_same_rows(tracker.read(), [("a", at(-5), at(1_200), 4)])
+
+
+@pytest.mark.parametrize("kind", ["worker", "distinct points", "panel", "sessions"])
+def test_the_folders_that_a_batch_opens_do_not_grow_with_uptime(spark, tmp_path, monkeypatch, kind):
+    series = with_labels(frame(spark, [building.series(1, "load", "gauge", {"host": "a"})], schemas.SERIES))
+    job = {
+        "worker": StorageWorker(Store(spark, str(tmp_path))),
+        "distinct points": DistinctPoints(spark, str(tmp_path)),
+        "panel": GaugePanel(spark, str(tmp_path), series, "host", step_seconds=60),
+        "sessions": SessionTracker(spark, str(tmp_path), series, "host", gap_seconds=600),
+    }[kind]
+    read, opened = DataFrameReader.parquet, []
+
+    def counting(reader, *folders):
+        opened[-1] += len(folders)
+        return read(reader, *folders)
+
+    monkeypatch.setattr(Table, "FOLD_AFTER_BATCHES", 2)
+    monkeypatch.setattr(DataFrameReader, "parquet", counting)
+    for number in range(15):
+        second = number // 5 * 86_400 + number
+        batch = frame(spark, samples(1, (second, 1)), schemas.SAMPLES)
+        if kind in ("worker", "distinct points"):
+            batch = frame(spark, [delivery(number, timestamp_nano=nanos(second))], schemas.QUEUE_MESSAGES)
+        opened.append(0)
+        job.write_batch(batch, f"batch{number}")
+    second_day, third_day = opened[5:10], opened[10:]
+    assert third_day == second_day and third_day[4] == third_day[2]

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from tests.building import at, frame, samples
 from tests.comparing import assert_same_rows
 from tickstone import schemas
-from tickstone.operators.selection import in_hours_of
+from tickstone.operators.reach import Reach
+from tickstone.sources.files import FileSystem
 from tickstone.sources.table import KeyedTable, Table
 
 PAIRS = "key string, value int"
@@ -61,13 +62,48 @@ def test_upserts_keep_the_newest_row_per_key_also_when_they_are_folded(spark, tm
 def test_one_day_is_a_folder_that_can_be_read_alone(spark, tmp_path):
     table = Table(spark, str(tmp_path), schemas.SAMPLES, "time")
     table.replace(frame(spark, samples(1, (10_799.999999, 1), (10_800, 2), (-1.8e9, 3)), schemas.SAMPLES))
-    (day,) = Path(table.folder).glob("*/utc_day=2025-06-02")
+    (day,) = Path(table.folder).glob("utc_day=2025-06-02/*")
     assert_same_rows(spark.read.parquet(str(day)), [(1, at(10_800), 2.0)])
 
 
-def test_narrowing_to_touched_hours_never_loses_one(spark):
-    history = frame(spark, samples(1, *((hour * 3_600, hour) for hour in range(1_000))), schemas.SAMPLES)
-    touched = [*range(0, 60, 3), 900]
-    news = history.where(F.col("value").isin(touched))
-    kept = {row.value for row in in_hours_of(history, news, "time", margin_seconds=1).collect()}
-    assert {*touched, 901} <= kept <= {*range(60), 900, 901}
+def test_no_rows_make_no_folder(spark, tmp_path):
+    table = Table(spark, str(tmp_path), PAIRS)
+    table.append(frame(spark, [], PAIRS), "nothing")
+    assert table.has("nothing") and not table.batches()
+
+
+def test_folding_keeps_few_batches_per_day_and_every_token(spark, tmp_path):
+    table = Table(spark, str(tmp_path), schemas.SAMPLES, "time")
+    table.FOLD_AFTER_BATCHES = 3
+    table.append(frame(spark, samples(1, (-1e6, -1)), schemas.SAMPLES))
+    (other_day,) = table.batches()
+    for number in [*range(10), 0]:
+        table.append(frame(spark, samples(1, (number, number)), schemas.SAMPLES), f"t{number}")
+    assert len(table.batches()) == 3 and other_day in table.batches()
+    assert_same_rows(table.read().select("value"), [(float(number),) for number in range(-1, 10)])
+
+
+def test_a_repeated_append_adds_the_days_that_a_stop_left_out(spark, tmp_path, monkeypatch):
+    table, publish = Table(spark, str(tmp_path), schemas.SAMPLES, "time"), FileSystem.publish
+    two_days = frame(spark, samples(1, (0, 1), (86_400, 2)), schemas.SAMPLES)
+
+    def only_the_first_day(files, staging, folder):
+        if "2025-06-02" in folder:
+            raise OSError("made-up failure")
+        publish(files, staging, folder)
+
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="made-up failure"):
+        patch.setattr(FileSystem, "publish", only_the_first_day)
+        table.append(two_days, "both")
+    for written in (table.append(two_days, "both"), table.read()):
+        assert_same_rows(written.select("value"), [(1.0,), (2.0,)])
+
+
+@pytest.mark.parametrize("touched", [range(0, 60, 3), range(12_000)], ids=["scattered hours", "very many hours"])
+def test_narrowing_to_touched_times_loses_none_and_skips_the_rest(spark, touched):
+    def hours(numbers):
+        return frame(spark, samples(1, *((hour * 3_600, hour) for hour in numbers)), schemas.SAMPLES)
+
+    reach = Reach.around(hours([*touched, 19_000]), "time", margin_seconds=3_600)
+    kept = {row.value for row in reach.narrow(hours(range(20_000))).collect()}
+    assert {*touched, 19_001} <= kept <= {*range(touched[-1] + 2), 18_999, 19_000, 19_001}

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstone import __version__, schemas
-from tickstone.jobs import maintenance
+from tickstone.functions import labels
+from tickstone.jobs import maintenance, publishing
+from tickstone.jobs.dashboard import Dashboard
 from tickstone.operators import catalog, serving
 from tickstone.plans import all_queries
 from tickstone.session import configure, local_session
@@ -79,6 +81,12 @@ def _delete(args: argparse.Namespace) -> None:
     maintenance.delete_series(store, store, F.col("labels")[args.label] == args.value)
 
 
+def _drop_labels(args: argparse.Namespace) -> None:
+    """remove labels from all series, and merge those that become equal"""
+    store = _store(args)
+    maintenance.relabel(store, store, labels.without("labels", *args.labels))
+
+
 def _query(args: argparse.Namespace) -> None:
     """evaluate an expression at one instant"""
     _deliver(serving.instant_query(_store(args), args.expr, args.time), args.output, exports.write_vector)
@@ -90,6 +98,18 @@ def _query_range(args: argparse.Namespace) -> None:
     _deliver(points, args.output, exports.write_matrix)
 
 
+def _respond(args: argparse.Namespace) -> None:
+    """write the JSON response of every panel in a Parquet table of queries"""
+    store = _store(args)
+    panels = store.spark.read.schema(schemas.PANEL_QUERIES).parquet(_existing(args.panels))
+    Dashboard(store.spark, args.output, store).respond(panels, f"{args.output}/responses")
+
+
+def _publish(args: argparse.Namespace) -> None:
+    """write the JSON responses of a catalog endpoint"""
+    publishing.publish_catalog(_store(args).series, args.output, args.endpoint, args.arguments)
+
+
 def _series(args: argparse.Namespace) -> None:
     """list the label sets of all metrics, or of the named ones"""
     _deliver(catalog.list_series(_store(args).series, args.names), args.output)
@@ -166,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact, "store")
     command("retain", _retain, "store").add_argument("--before", required=True, **moment)
     command("delete", _delete, "store", "label", "value")
+    command("drop-labels", _drop_labels, "store").add_argument("labels", nargs="+")
 
     command("query", _query, "store", "expr", output="JSON items").add_argument("--time", **moment)
     query_range = command("query-range", _query_range, "store", "expr", output="JSON items")
@@ -174,6 +195,10 @@ def _parser() -> argparse.ArgumentParser:
     query_range.add_argument("--step", required=True, type=int, help="seconds between ticks")
     command("series", _series, "store", output="Parquet").add_argument("names", nargs="*")
     command("labels", _labels, "store", output="Parquet").add_argument("label", nargs="?")
+    command("respond", _respond, "store", "panels", "output")
+    publish = command("publish", _publish, "store", "output")
+    publish.add_argument("endpoint", choices=publishing.ENDPOINTS)
+    publish.add_argument("arguments", nargs="*", help="metric names for series, labels for label_values")
 
     command("list", _list)
     command("run", _run, "snapshot", output="Parquet").add_argument("name", choices=all_queries(), metavar="name")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickstone.functions.columns import or_zero
 from tickstone.functions.numbers import finite_sum
 from tickstone.operators.messages import message_text
-from tickstone.operators.requests import check_bodies, check_requests, flatten_points
+from tickstone.operators.requests import check_bodies, check_requests, flatten_points, readable_body
 from tickstone.schemas import METRIC_TYPES
 from tickstone.session import cached
 from tickstone.sources.queue import Queue
@@ -30,21 +30,21 @@ class Collector:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.queue = Queue(spark, f"{folder}/queue")
-        self.receipts = Table(spark, f"{folder}/receipts", RECEIPTS)
+        self.receipts = Table(spark, f"{folder}/receipts", RECEIPTS, "received_at")
 
-    def collect_requests(self, requests: DataFrame, token: str | None = None) -> None:
-        """Publish decoded export requests. A repeated call with the same ``token`` adds nothing."""
-        self._publish(check_requests(_in_order(requests, "request_id")), token)
+    def collect_requests(self, requests: DataFrame, token: str | None = None) -> DataFrame:
+        """Publish decoded export requests and return their receipts. A repeated ``token`` adds nothing."""
+        return self._publish(check_requests(_in_order(requests, "request_id")), token)
 
-    def collect_bodies(self, bodies: DataFrame, token: str | None = None) -> None:
-        """Publish posted bodies. A repeated call with the same ``token`` adds nothing."""
-        self._publish(check_bodies(_in_order(bodies, "body_id")), token)
+    def collect_bodies(self, bodies: DataFrame, token: str | None = None) -> DataFrame:
+        """Publish posted bodies and return their receipts. A repeated ``token`` adds nothing."""
+        return self._publish(check_bodies(_in_order(bodies.withColumn("body", readable_body()), "body_id")), token)
 
-    def _publish(self, checked: DataFrame, token: str | None) -> None:
+    def _publish(self, checked: DataFrame, token: str | None) -> DataFrame:
         with cached(flatten_points(checked, keep_empty=True)) as points:
             published = points.where(F.col("point_no").isNotNull())
             self.queue.publish(published.select(message_text().alias("data")), token)
-            self.receipts.append(_receipts(points), token)
+            return self.receipts.append(_receipts(points), token)
 
 
 def _in_order(requests: DataFrame, id_column: str) -> DataFrame:

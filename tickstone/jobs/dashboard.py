@@ -5,16 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstone.functions.labels import shown_name
 from tickstone.jobs.collector import Collector
 from tickstone.jobs.worker import store_messages
 from tickstone.operators.panel_queries import check_queries
 from tickstone.operators.selection import Metrics
 from tickstone.operators.serving import answer_queries
 from tickstone.session import materialize
+from tickstone.sources import exports
+from tickstone.sources.responses import read_responses, write_responses
 from tickstone.sources.store import Store
 from tickstone.sources.table import Table
 
-REFUSALS = "query_id bigint, asked_at timestamp, endpoint string, expr string, refusal string"
+REFUSALS = "query_id bigint, asked_at timestamp, endpoint string, expr string, refusal string, fault string"
 
 
 class Dashboard:
@@ -26,9 +29,38 @@ class Dashboard:
 
     def refresh(self, queries: DataFrame) -> DataFrame:
         """The points of all queries that can be answered; a refused one does not affect the others."""
+        return answer_queries(self.metrics, self._check(queries))
+
+    def respond(self, queries: DataFrame, folder: str) -> None:
+        """Write every panel's JSON response, with its ``http_status`` and ``warnings``, to a new folder.
+
+        Responses are stored under their ``query_id`` in pieces; see :mod:`tickstone.sources.responses`.
+        """
+        checked, instant = self._check(queries), F.col("instant")
+        answers = answer_queries(self.metrics, checked)
+        points = materialize(answers.join(checked.select("query_id", instant), "query_id"))
+        vectors = exports.vector_items(points.where(instant).withColumn("name", shown_name()), "query_id")
+        items = vectors.unionByName(exports.matrix_items(points.where(~instant), "query_id"))
+
+        result_type = F.when(instant, "vector").otherwise("matrix")
+        success = F.format_string('{"status":"success","data":{"resultType":"%s","result":[', result_type)
+        opening = F.nvl2("refusal", F.to_json(F.struct(F.col("refusal").alias("detail"))), success).alias("opening")
+        closing = F.nvl2("refusal", F.lit(""), F.lit("]}}")).alias("closing")
+        envelopes = checked.select("query_id", "http_status", "warnings", "fault", opening, closing)
+        write_responses(envelopes, materialize(items.withColumn("rank", F.xxhash64("text"))), ["query_id"], folder)
+
+    def _check(self, queries: DataFrame) -> DataFrame:
         checked = materialize(check_queries(self.metrics, queries))
         self.refusals.append(checked.where(F.col("refusal").isNotNull()))
-        return answer_queries(self.metrics, checked)
+        return checked
+
+
+def read_panels(spark: SparkSession, folder: str) -> DataFrame:
+    """The responses of :meth:`Dashboard.respond`, one row per item with its ``name``, ``labels`` and ``samples``."""
+    paths = {"status": "$.status", "result_type": "$.data.resultType", "detail": "$.detail"}
+    members = (F.get_json_object("envelope", path).alias(name) for name, path in paths.items())
+    items = exports.parse_items(read_responses(spark, folder, ["query_id"]), "element")
+    return items.select("query_id", "http_status", *members, "warnings", "name", "labels", "samples")
 
 
 def ingest(requests: DataFrame, folder: str, token: str) -> Store:

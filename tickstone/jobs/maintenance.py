@@ -1,21 +1,24 @@
-"""Jobs that rewrite a store: load, delete, compact and retain.
+"""Jobs that rewrite a store: load, delete, compact, retain and relabel.
 
-Each reads a ``source`` and writes new versions of a ``target`` store's tables. The source is never
-changed, and may be the target itself. No worker may write to the target meanwhile.
+Each reads a ``source`` and writes a ``target`` store. If the source is the target itself, only the days
+that change are rewritten, and running the job again completes a run that has stopped. Any other source
+is left as it is. No worker may write to the target meanwhile; what it has handled, it still knows after.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickstone.functions.times import timestamp, utc_day
-from tickstone.operators.selection import Metrics, Selection, report_times, with_labels
+from tickstone.functions import labels
+from tickstone.functions.times import day_number, epoch_us, timestamp, utc_day
+from tickstone.operators.selection import Metrics, Selection, between, report_times, with_labels
 from tickstone.schemas import METRIC_TYPES
 from tickstone.session import materialize, side_by_side
-from tickstone.sources.store import Store, with_msg_id
+from tickstone.sources.store import FACT_SCHEMAS, Store, with_msg_id
 
 # Of a series' rows at one time, the greatest in these columns is the one to keep.
 READING_COLUMNS = {"samples": ("value",), "histograms": ("count", "bucket_counts", "sum")}
@@ -28,6 +31,7 @@ def fact_tables(metrics: Metrics) -> dict[str, DataFrame]:
 
 def load(source: Metrics, target: Store) -> None:
     """Replace the store's content, quarantining series of unknown types and rows without a series."""
+    _keep_handled(source, target)
     known_type = F.coalesce(F.col("type").isin(*METRIC_TYPES), F.lit(False))
     series, facts = source.series, fact_tables(source)
 
@@ -51,50 +55,116 @@ def load(source: Metrics, target: Store) -> None:
 
 
 def delete_series(source: Metrics, target: Store, condition: Column) -> None:
-    """Drop the series that meet a condition on their columns or ``labels``, with all their rows.
+    """Drop the series that meet a condition on their columns or ``labels``, with all their rows."""
+    series = with_labels(source.series)
 
-    The catalog is written last, so a run that stopped half-way is completed by running it again.
-    """
-    series, facts = with_labels(source.series), fact_tables(source)
+    def doomed(rows: DataFrame) -> Selection:
+        return Selection(series, rows).where(condition)
 
-    def write(fact: str) -> None:
-        target.replace_facts(fact, Selection(series, facts[fact]).where(condition).other_rows)
+    def changing_days(fact: str) -> set[int]:
+        return _days_of(doomed(target.facts[fact].read()).rows)
 
-    side_by_side(target.spark, write, facts)
+    _rewrite_facts(source, target, lambda _, rows: doomed(rows).other_rows, changing_days)
     target.replace_series(series.where(~condition.eqNullSafe(True)))
 
 
 def compact(source: Metrics, target: Store) -> None:
-    """Rewrite both fact tables with one row per series and time, in few large files per day.
+    """Leave one row per series and time in both fact tables, and one batch of few large files per day.
 
-    A store that is compacted in place also gets the batches of its other two tables folded into one.
+    In place, a day that has not changed since it was last compacted is not even read.
     """
-    facts = fact_tables(source)
 
-    def write(fact: str) -> None:
-        target.replace_facts(fact, _keep_greatest(facts[fact], ["series_id", "time"], READING_COLUMNS[fact]))
+    def tokens(fact: str) -> dict[int, str]:
+        return {day: f"compact-{day}-{batches[-1].number}" for day, batches in target.facts[fact].days().items()}
 
-    side_by_side(target.spark, write, facts)
-    if source is target:
-        for table in (target.catalog, target.dead_letters):
-            table.replace(table.read())
+    def changing_days(fact: str) -> set[int]:
+        table = target.facts[fact]
+        scattered = {day for day, batches in table.days().items() if len(batches) > 1}
+        unchecked = {day for day, token in tokens(fact).items() if not table.has(token)} - scattered
+        per_instant = table.read(days=unchecked).groupBy("series_id", "time").count()
+        return scattered | _days_of(per_instant.where(F.col("count") > 1))
+
+    def compacted(fact: str, rows: DataFrame) -> DataFrame:
+        return _keep_greatest(rows, ["series_id", "time"], READING_COLUMNS[fact])
+
+    _rewrite_facts(source, target, compacted, changing_days)
+    for fact, table in target.facts.items():
+        for token in tokens(fact).values():
+            table.note(token)
 
 
 def apply_retention(source: Metrics, target: Store, cutoff: datetime) -> None:
     """Thin the rows before ``cutoff`` to each series' last of the UTC day; drop series without rows."""
-    facts, is_old = fact_tables(source), F.col("time") < timestamp(cutoff)
-    reporting = source.series.join(report_times(source).select("series_id").distinct(), "series_id")
 
-    def write(table: str) -> None:
-        if table == "series":
-            target.replace_series(reporting)
-            return
-        old = facts[table].where(is_old).withColumn("day", utc_day("time"))
-        thinned = _keep_greatest(old, ["series_id", "day"], ("time", *READING_COLUMNS[table])).drop("day")
-        recent = with_msg_id(facts[table].where(~is_old)).select(thinned.columns)
-        target.replace_facts(table, recent.unionByName(thinned))
+    def old(rows: DataFrame) -> DataFrame:
+        return between(rows, None, epoch_us(cutoff) - 1).withColumn("day", utc_day("time"))
 
-    side_by_side(target.spark, write, ["series", *facts])
+    def changing_days(fact: str) -> set[int]:
+        per_day = old(target.facts[fact].read()).groupBy("series_id", "day")
+        return _days_of(per_day.agg(F.count("*").alias("rows"), F.max("time").alias("time")).where(F.col("rows") > 1))
+
+    def thinned(fact: str, rows: DataFrame) -> DataFrame:
+        kept = _keep_greatest(old(rows), ["series_id", "day"], ("time", *READING_COLUMNS[fact])).drop("day")
+        return with_msg_id(rows.where(F.col("time") >= timestamp(cutoff))).select(kept.columns).unionByName(kept)
+
+    _rewrite_facts(source, target, thinned, changing_days)
+    target.replace_series(source.series.join(report_times(target).select("series_id").distinct(), "series_id"))
+
+
+def relabel(source: Metrics, target: Store, new_labels: Column) -> DataFrame:
+    """Give every series ``new_labels``, an expression on its ``labels``, and merge the series that become equal.
+
+    Of merged series the lowest id survives with its other columns, and the others' rows move to it; no row is
+    dropped. Returns each ``series_id`` of the source with the ``survivor`` that now stands for it.
+    """
+    key = labels.series_key(F.col("name"), F.col("labels"), F.col("explicit_bounds"))
+    relabelled = with_labels(source.series).withColumn("labels", new_labels)
+    relabelled = materialize(relabelled.withColumns({"attributes": labels.to_json("labels"), "series_key": key}))
+    survivors = relabelled.groupBy("series_key").agg(F.min("series_id").alias("survivor"))
+    series = materialize(relabelled.join(survivors, "series_key"))
+    survives = F.col("series_id") == F.col("survivor")
+
+    def moving(rows: DataFrame) -> Selection:
+        return Selection(series, rows).where(~survives)
+
+    def moved(_: str, rows: DataFrame) -> DataFrame:
+        marked = moving(rows).describe(rows, "survivor", keep_others=True)
+        return marked.withColumn("series_id", F.coalesce("survivor", "series_id"))
+
+    _rewrite_facts(source, target, moved, lambda fact: _days_of(moving(target.facts[fact].read()).rows))
+    target.replace_series(series.where(survives))
+    return series.select("series_id", "survivor")
+
+
+def _rewrite_facts(
+    source: Metrics,
+    target: Store,
+    change: Callable[[str, DataFrame], DataFrame],
+    changing_days: Callable[[str], set[int]],
+) -> None:
+    """Write the ``change`` of both fact tables, which must move no row to another day.
+
+    Callers write the catalog afterwards, so that a stop in between leaves them what they need to go on.
+    """
+    _keep_handled(source, target)
+
+    def write(fact: str) -> None:
+        if source is not target:
+            target.replace_facts(fact, change(fact, getattr(source, fact)))
+        elif days := changing_days(fact):
+            target.replace_facts(fact, change(fact, target.facts[fact].read(days=days)), days)
+
+    side_by_side(target.spark, write, FACT_SCHEMAS)
+
+
+def _keep_handled(source: Metrics, target: Store) -> None:
+    target.close_batches()
+    if isinstance(source, Store) and source is not target:
+        target.handled.replace(source.handled.read().unionByName(source.in_open_batches(), allowMissingColumns=True))
+
+
+def _days_of(rows: DataFrame) -> set[int]:
+    return {day for (day,) in rows.select(day_number("time")).distinct().collect()}
 
 
 def _keep_greatest(rows: DataFrame, keys: list[str], order: tuple[str, ...]) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tickstone.functions import labels
 from tickstone.functions.times import Grid
-from tickstone.jobs.worker import register_series, with_series_id
+from tickstone.jobs.worker import register_series
 from tickstone.operators import counters
 from tickstone.operators.selection import Selection, between
 from tickstone.schemas import GAUGE
@@ -40,7 +40,7 @@ def record_rates(selection: Selection, target: Store, grid: Grid, without: Seque
     summed = rates.groupBy("series_key", F.col("tick").alias("time")).agg(F.sum("value").alias("value"))
     with cached(summed) as samples:
         first_samples = between(samples, grid.start, grid.start)
-        register_series(target, gauges.join(first_samples, "series_key", "left_semi"), first_by="series_id")
+        ids = register_series(target, gauges.join(first_samples, "series_key", "left_semi"), first_by="series_id")
         recorded = between(target.samples, grid.start, grid.end).select("series_id", "time")
-        unrecorded = with_series_id(target, samples).join(recorded, ["series_id", "time"], "left_anti")
+        unrecorded = samples.join(ids, "series_key").join(recorded, ["series_id", "time"], "left_anti")
         target.facts["samples"].append(with_msg_id(unrecorded))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tickstone.functions.times import window_start
 from tickstone.operators.downsample import latest_sample
-from tickstone.operators.selection import finite, in_hours_of
+from tickstone.operators.reach import Reach
+from tickstone.operators.selection import finite
 from tickstone.sources.table import KeyedTable, Table
 
 # `added` counts those of the samples that were merged in after the rollup was built.
@@ -28,7 +29,7 @@ class Rollup:
     def __init__(self, spark: SparkSession, folder: str, seconds: int) -> None:
         self.seconds = seconds
         self.summaries = KeyedTable(spark, f"{folder}/{seconds}s/summaries", SUMMARIES, _KEYS, "bucket_start")
-        self.merged_points = Table(spark, f"{folder}/{seconds}s/merged_points", MERGED_POINTS)
+        self.merged_points = Table(spark, f"{folder}/{seconds}s/merged_points", MERGED_POINTS, folds=False)
 
     def read(self) -> DataFrame:
         """One summary per series and bucket that has samples."""
@@ -56,12 +57,13 @@ class Rollup:
 
     def _apply_last_logged(self) -> None:
         logged = self.merged_points.batches()
-        if not logged or logged[-1] in self.summaries.batches():
+        if not logged or self.summaries.has(token := logged[-1].token):
             return
-        news = self._combine(_as_summaries(self.merged_points.read(logged[-1]), added=1))
+        news = self._combine(_as_summaries(self.merged_points.read(token), added=1))
         touched = news.select(*_KEYS)
-        stored = in_hours_of(self.read(), touched, "bucket_start").join(touched, _KEYS, "left_semi")
-        self.summaries.upsert(self._combine(stored.select(news.columns).unionByName(news)), logged[-1])
+        reach = Reach.around(touched, "bucket_start")
+        stored = reach.narrow(self.summaries.current(reach), "bucket_start").join(touched, _KEYS, "left_semi")
+        self.summaries.upsert(self._combine(stored.select(news.columns).unionByName(news)), token)
 
     def _combine(self, summaries: DataFrame) -> DataFrame:
         last = latest_sample("last_time", "last_value")

@@ -1,7 +1,8 @@
 """The storage worker's unit of work: add a batch of queue messages to a store, each exactly once.
 
-Every table takes only what it does not hold yet, and takes it atomically. So redelivery, a replayed
-batch and a stop between two tables all end in the same store, however the batches are cut.
+Messages that the store has handled are left out, and after a stop it first finds out which those are.
+So redelivery, a replayed batch and a stop between two tables all end in the same store, however the
+batches are cut. A batch reads no facts, and only the handled ids of its own days.
 """
 
 from __future__ import annotations
@@ -12,12 +13,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstone.functions import labels
-from tickstone.functions.times import utc_day
+from tickstone.functions.times import day_number
 from tickstone.operators import messages
+from tickstone.operators.selection import BYTES_PER_VALUE, within_budget
 from tickstone.schemas import HISTOGRAM
-from tickstone.session import cached, side_by_side
+from tickstone.session import cached, materialize, side_by_side
 from tickstone.sources.store import Store
-from tickstone.sources.table import DAY_COLUMN
 
 # New series are numbered in this many interleaved sequences, so that no task numbers them all.
 _ID_SEQUENCES = 4096
@@ -29,63 +30,62 @@ def store_messages(store: Store, deliveries: DataFrame) -> None:
     decoded = messages.decode_messages(messages.distinct_messages(deliveries)).withColumns(
         {"series_key": messages.series_key(), "data": F.when(F.col("reason").isNotNull(), F.col("data"))}
     )
+    filed_under = F.nvl2("reason", "enqueued_at", "time")
+    store.close_batches()
     with cached(decoded) as batch:
-        # At most 213,504 days fit into 64 bits of nanoseconds, which bounds the list.
-        lowest, highest, days = batch.agg(F.min("msg_id"), F.max("msg_id"), F.collect_set(utc_day("time"))).first()
+        # The calendar bounds the list of days.
+        touched = F.collect_set(day_number(filed_under))
+        lowest, highest, days = batch.agg(F.min("msg_id"), F.max("msg_id"), touched).first()
         if lowest is None:
             return
-        register_series(store, messages.accepted(batch))
-        points = with_series_id(store, messages.storable(batch))
+        seen = store.handled.read(days=set(days)).where(F.col("msg_id").between(lowest, highest))
+        unseen = batch if seen.isEmpty() else materialize(batch.join(seen.select("msg_id"), "msg_id", "left_anti"))
+        points = messages.storable(unseen).join(register_series(store, messages.accepted(unseen)), "series_key")
         is_histogram = F.col("type") == HISTOGRAM
         news = {
             "samples": points.where(~is_histogram),
             "histograms": points.where(is_histogram),
-            "dead_letters": messages.dead_letters(batch),
+            "dead_letters": messages.dead_letters(unseen),
         }
+        tables, token = store.facts | {"dead_letters": store.dead_letters}, store.open_batch()
+        side_by_side(store.spark, lambda name: tables[name].append(news[name], token), news)
+        store.close_batches(unseen.select("msg_id", filed_under.alias("time")))
 
-        def append_unseen(name: str) -> None:
-            # Earlier deliveries can only be among these ids and in these days; other files are skipped.
-            table = store.facts.get(name, store.dead_letters)
-            seen = table.read().where(F.col("msg_id").between(lowest, highest))
-            if table.time_column:
-                seen = seen.where(F.col(DAY_COLUMN).isin(days))
-            table.append(news[name].join(seen.select("msg_id"), "msg_id", "left_anti"))
 
-        side_by_side(store.spark, append_unseen, news)
+def register_series(store: Store, points: DataFrame, first_by: str = "msg_id") -> DataFrame:
+    """The ``series_id`` for each ``series_key`` of ``points``, after adding those that the catalog lacks.
 
-
-def register_series(store: Store, points: DataFrame, first_by: str = "msg_id") -> None:
-    """Add the series of ``points`` that the catalog lacks; stored series are never changed.
-
-    Points have a ``series_key``. A new series takes its description, unit and type from its point
-    with the lowest ``first_by``, and an unused id.
+    The catalog is searched once. Stored series are never changed. A new series takes its description,
+    unit and type from its point with the lowest ``first_by``, and an unused id.
     """
-    stored = store.series
-    first_free, last_free = _free_ids(stored)
+    with cached(points.select("series_key").distinct()) as keys:
+        wanted = keys.count()
+        size = 3 * BYTES_PER_VALUE * wanted
+        stored = store.series.join(within_budget(keys, size), "series_key", "left_semi")
+        ids = materialize(stored.groupBy("series_key").agg(F.min("series_id").alias("series_id")))
+    if ids.count() < wanted:
+        unknown = points.join(within_budget(ids, size), "series_key", "left_anti")
+        ids = ids.union(store.catalog.append(_new_series(store, unknown, first_by)).select(ids.columns))
+    return within_budget(ids, size)
+
+
+def _new_series(store: Store, points: DataFrame, first_by: str) -> DataFrame:
+    first_free, last_free = _free_ids(store.series)
     bounds = messages.series_bounds().alias("explicit_bounds")
     first_point = F.min_by(F.struct("name", "description", "unit", "type", "labels", bounds), first_by)
     sequence = F.pmod(F.xxhash64("series_key"), _ID_SEQUENCES)
     place_in_sequence = F.row_number().over(Window.partitionBy(sequence).orderBy("series_key")).cast("bigint")
     new_id = first_free + sequence + (place_in_sequence - 1) * _ID_SEQUENCES
-    store.catalog.append(
-        points.groupBy("series_key")
-        .agg(first_point.alias("first"))
-        .join(stored.select("series_key"), "series_key", "left_anti")
-        .select(
-            F.when(new_id <= last_free, new_id).otherwise(F.raise_error("out of series ids")).alias("series_id"),
-            "series_key",
-            "first.*",
-            F.to_json(F.map_from_entries(labels.label_set("first.labels"))).alias("attributes"),
-            F.current_timestamp().alias("created_at"),
-        )
+    firsts = points.groupBy("series_key").agg(first_point.alias("first"))
+    return firsts.select(
+        F.when(new_id <= last_free, new_id).otherwise(F.raise_error("out of series ids")).alias("series_id"),
+        "series_key",
+        "first.*",
+        labels.to_json("first.labels").alias("attributes"),
+        F.current_timestamp().alias("created_at"),
     )
 
 
-def with_series_id(store: Store, points: DataFrame) -> DataFrame:
-    """Points that have a ``series_key``, with the ``series_id`` it is registered under."""
-    return points.join(store.series.select("series_key", "series_id"), "series_key")
-
-
 def _free_ids(series: DataFrame) -> tuple[int, int]:
     """The first and last id of a long unused run: the one above the highest id, if that leaves room.
 

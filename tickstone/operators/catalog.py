@@ -30,15 +30,15 @@ def label_names(series: DataFrame) -> DataFrame:
     return with_position(in_use.unionByName(always).distinct(), [], ["label"])
 
 
-def label_values(series: DataFrame, label: str | None = None) -> DataFrame:
-    """Each distinct ``label_value`` of one ``label``, or of all, with its ``position`` in sorted order.
+def label_values(series: DataFrame, *wanted: str) -> DataFrame:
+    """Each distinct ``label_value`` of each ``wanted`` ``label``, or of all, with its ``position`` in sorted order.
 
     The values of ``__name__`` are the metric names.
     """
     named = labels.with_name("labels", F.col("name"))
     pairs = with_labels(series).select(F.explode(named).alias("label", "label_value"))
-    if label is not None:
-        pairs = pairs.where(F.col("label") == label)
+    if wanted:
+        pairs = pairs.where(F.col("label").isin(*wanted))
     return with_position(pairs.distinct(), ["label"], ["label_value"])
 
 

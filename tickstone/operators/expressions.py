@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstone.functions import labels
-from tickstone.functions.columns import all_of, let, with_column_once
+from tickstone.functions.columns import let, with_column_once
 from tickstone.operators.aggregate import AGGREGATIONS
 
 FUNCTIONS = ("rate", "increase")
@@ -29,7 +29,8 @@ _QUANTILE_CALL = r"(?is)\Ahistogram_quantile\s*\(\s*(\d+\.?\d*|\.\d+)\s*,\s*(.*?
 
 _KEY = r"[A-Za-z_]\w*+"
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
-_BARE = r'(?:[^\s,"}]++|"[^\s"]*+")++'
+# A bare value has no blanks. Commas and braces may stand in its quoted parts, and a lone quote is just a character.
+_BARE = r'(?!")(?:[^\s,"}]++|"(?:[^\s"\\]++|\\\S)*+"|")++'
 _MATCHER = rf"(?s)({_KEY})\s*+=\s*+(?:({_QUOTED})|({_BARE}))\s*+(?:,|\z)"
 
 # The pieces of an expression in their order, each with one capturing group.
@@ -37,7 +38,7 @@ _PIECES = {
     "aggregation": rf"(?:({'|'.join(AGGREGATIONS)})\s*\(\s*)?",
     "fn": rf"(?:({'|'.join(FUNCTIONS)})\s*\(\s*)?",
     "name": r"([A-Za-z_:][\w:]*+)?",
-    "braces": rf'(\{{(?:{_QUOTED}|[^"}}]++)*+\}})?',
+    "braces": r"(\{.*\})?",
     "range": rf"(?:\[\s*(\d+(?:\.\d+)?[{''.join(UNIT_SECONDS)}])\s*\])?",
     "by": rf"\s*\)*(?:\s+by\s*\(([\s,]*+(?:{_KEY}\s*+(?:,[\s,]*+|(?=\))))*+)\))?",
 }
@@ -48,7 +49,8 @@ def parse_expressions(queries: DataFrame) -> DataFrame:
     """Add ``valid`` and the pieces of the column ``expr``, which are null if it is not valid.
 
     The pieces are ``scalar``, ``metric``, ``matchers`` (a map), ``fn``, ``range_seconds``,
-    ``aggregation``, ``by_labels``, ``quantile``, and the ``result_name`` shown for the answer.
+    ``aggregation``, ``by_labels``, ``quantile``, and the ``result_name`` shown for the answer. The ``fault``
+    of an invalid one is ``empty``, ``unsupported``, ``bad_matcher``, ``conflicting_names`` or ``bad_range``.
     """
     text, piece, selector = F.col("_text"), F.col("_piece"), F.col("_selector")
     inner = F.regexp_replace(text, _QUANTILE_CALL, "$2")
@@ -64,11 +66,13 @@ def parse_expressions(queries: DataFrame) -> DataFrame:
     metric = F.coalesce(named_in_braces, piece["name"])
     fn, aggregation = F.lower(piece["fn"]), F.lower(piece["aggregation"])
     range_seconds = _range_seconds(piece["range"])
-    well_formed = all_of(
-        piece["name"].isNotNull() | piece["braces"].isNotNull(),
-        ~F.regexp_replace(matcher_texts, _MATCHER, "").rlike(r"[^\s,]"),
-        F.coalesce(named_in_braces == piece["name"], F.lit(True)),
-        piece["range"].isNull() | range_seconds.isNotNull(),
+    fault = (
+        F.when(scalar.isNotNull(), None)
+        .when(text.isNull() | (text == ""), "empty")
+        .when(piece["name"].isNull() & piece["braces"].isNull(), "unsupported")
+        .when(F.regexp_replace(matcher_texts, _MATCHER, "").rlike(r"[^\s,]"), "bad_matcher")
+        .when(named_in_braces != piece["name"], "conflicting_names")
+        .when(piece["range"].isNotNull() & range_seconds.isNull(), "bad_range")
     )
     shown = _call(aggregation, _call(fn, F.when(metric != "", metric).otherwise("unknown")))
     found = {
@@ -82,9 +86,9 @@ def parse_expressions(queries: DataFrame) -> DataFrame:
         "quantile": _group(text, _QUANTILE_CALL, 1).cast("double"),
         "result_name": F.when(scalar.isNotNull(), text).otherwise(shown),
     }
-    checked = split.withColumn("valid", scalar.isNotNull() | well_formed)
+    checked = split.withColumn("fault", fault).withColumn("valid", F.isnull("fault"))
     if_valid = (F.when(F.col("valid"), value).alias(name) for name, value in found.items())
-    return checked.select(*queries.columns, "valid", *if_valid)
+    return checked.select(*queries.columns, "valid", *if_valid, "fault")
 
 
 def _group(text: Column, pattern: str, number: int) -> Column:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstone.functions import buckets, labels
-from tickstone.functions.columns import with_column_once
+from tickstone.functions.columns import or_empty, with_column_once
 from tickstone.functions.times import DEFAULT_LOOKBACK_SECONDS, MICROS, Grid
 from tickstone.operators import histograms
 from tickstone.operators.catalog import resolve_names
 from tickstone.operators.expressions import parse_expressions
-from tickstone.operators.selection import Metrics
+from tickstone.operators.reach import Reach
+from tickstone.operators.selection import BYTES_PER_VALUE, Metrics, within_budget
 from tickstone.schemas import COUNTER, GAUGE, HISTOGRAM
 from tickstone.session import materialize
 
@@ -26,16 +29,25 @@ COUNTER_FUNCTION = "counter_function"
 CLASSIC_SERIES = "classic_series"
 INSTANT_QUANTILE = "instant_quantile"
 RANGE_QUANTILE = "range_quantile"
+SAMPLE_KINDS = (LATEST, STEPS, COUNTER_FUNCTION)
 HISTOGRAM_KINDS = (CLASSIC_SERIES, INSTANT_QUANTILE, RANGE_QUANTILE)
 
-# Time arithmetic in 64-bit microseconds has room for a look-back of some 30,000 years.
-_LONGEST_LOOKBACK_SECONDS = 10**12
+# The HTTP statuses of an answer, of a step that fails validation, and of any other refusal.
+ANSWERED = 200
+UNPROCESSABLE = 422
+BAD_REQUEST = 400
+
+# Some 140,000 years: a window this long holds all history, as does any longer one, and its start still
+# fits into 64 bits of microseconds. A rate is divided by the look-back that was asked for.
+_ALL_HISTORY_SECONDS = 2**62 // MICROS
+# An instant is a grid of one tick with so long a step that its latest row is always near enough.
+_INSTANT_STEP_SECONDS = _ALL_HISTORY_SECONDS // 2
 
 _GRID_COLUMNS = ("query_id", "start_us", "end_us", "step_us", "lookback_us")
 
 
 def check_queries(metrics: Metrics, queries: DataFrame) -> DataFrame:
-    """Panel queries with their parsed pieces, their grid, their ``kind`` and a ``refusal`` or null."""
+    """Panel queries with their parsed pieces, grid, ``kind``, ``refusal`` or null, ``http_status`` and ``warnings``."""
     instant = F.col("endpoint") == INSTANT_ENDPOINT
     is_scalar, is_quantile, has_fn = (F.col(piece).isNotNull() for piece in ("scalar", "quantile", "fn"))
     kind = (
@@ -48,33 +60,35 @@ def check_queries(metrics: Metrics, queries: DataFrame) -> DataFrame:
     )
     lookback_seconds = (
         F.when(F.col("kind") == CLASSIC_SERIES, F.when(instant, histograms.INSTANT_WINDOW_SECONDS).otherwise(0))
+        .when(F.col("kind") == LATEST, _ALL_HISTORY_SECONDS)
         .when(has_fn, F.coalesce("range_seconds", F.lit(DEFAULT_LOOKBACK_SECONDS)))
         .otherwise(F.when(instant, DEFAULT_LOOKBACK_SECONDS).otherwise(0))
     )
     lacks_parameter = F.col("range_start").isNull() | F.col("range_end").isNull() | F.col("step_seconds").isNull()
     refusal = (
         F.when(~F.col("endpoint").isin(INSTANT_ENDPOINT, RANGE_ENDPOINT), "unknown_endpoint")
-        .when(~instant & lacks_parameter, "missing_parameter")
         .when(~instant & (F.col("step_seconds") < 1), "step_not_positive")
+        .when(~instant & lacks_parameter, "missing_parameter")
         .when(~F.col("valid"), "invalid_expression")
         .when(~instant & is_scalar, "scalar_in_range")
         .when((F.col("kind") == COUNTER_FUNCTION) & (lookback_seconds < 1), "lookback_not_positive")
-        .when(lookback_seconds > _LONGEST_LOOKBACK_SECONDS, "lookback_too_long")
     )
     evaluated_at = F.coalesce("eval_time", "asked_at")
     resolved = resolve_names(parse_expressions(queries), metrics.series, "metric").withColumn("kind", kind)
-    return resolved.withColumns(
+    checked = resolved.withColumns(
         {
             "refusal": refusal,
             "instant": instant,
             "start_us": F.unix_micros(F.when(instant, evaluated_at).otherwise(F.col("range_start"))),
             "end_us": F.unix_micros(F.when(instant, evaluated_at).otherwise(F.col("range_end"))),
-            "step_us": F.when(instant, 1).otherwise(F.col("step_seconds")).cast("bigint") * MICROS,
-            "lookback_us": F.try_multiply(lookback_seconds, F.lit(MICROS)),
+            "step_us": F.when(instant, _INSTANT_STEP_SECONDS).otherwise(F.col("step_seconds")) * MICROS,
+            "lookback_seconds": lookback_seconds,
+            "lookback_us": F.least(lookback_seconds, F.lit(_ALL_HISTORY_SECONDS)) * MICROS,
             "series_name": F.when(is_quantile, buckets.base_name(F.col("metric"))).otherwise(F.col("base_name")),
             "aggregation": F.when(F.col("kind") != CONSTANT, F.col("aggregation")),
         }
     )
+    return checked.withColumns(_outcome())
 
 
 def runnable(checked: DataFrame) -> DataFrame:
@@ -82,17 +96,71 @@ def runnable(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("refusal").isNull() & (F.col("start_us") <= F.col("end_us")))
 
 
-def query_grid() -> Grid:
-    """The grid of each row's own checked query."""
-    return Grid(*map(F.col, _GRID_COLUMNS[1:]), columns=_GRID_COLUMNS)
+def query_grid(longest: int = 0) -> Grid:
+    """The grid of each row's own checked query; none has more than ``longest`` ticks."""
+    return Grid(*map(F.col, _GRID_COLUMNS[1:]), columns=_GRID_COLUMNS, longest=longest)
+
+
+class Targets:
+    """The pairs of a query that will run and a series that it reads, stored and measured."""
+
+    def __init__(self, checked: DataFrame, series: DataFrame) -> None:
+        self.pairs = materialize(_matching_series(checked, series))
+        self._queries = runnable(checked)
+        measures = self.pairs.groupBy("kind").agg(
+            F.sum("bytes").alias("bytes"), F.min("series_id").alias("lowest"), F.max("series_id").alias("highest")
+        )
+        self._measures = {row.kind: row for row in measures.collect()}
+
+    def in_use(self, kinds: tuple[str, ...]) -> list[str]:
+        """Those of ``kinds`` that have a pair."""
+        return [kind for kind in kinds if kind in self._measures]
+
+    def join_side(self, kinds: list[str], *columns: Column | str) -> DataFrame:
+        """``query_id``, ``series_id`` and more columns of the pairs of some kinds, broadcast if they are few."""
+        side = self.pairs.where(F.col("kind").isin(kinds)).select("query_id", "series_id", *columns)
+        return within_budget(side, sum(self._measures[kind].bytes for kind in kinds))
+
+    def rows_read(self, facts: DataFrame, kinds: list[str]) -> DataFrame:
+        """Each fact row once for every query that reads it, with the query's ``kind``, ``fn`` and grid.
+
+        This is one scan, narrowed to the union of the queries' ranges and to the bounds of their series' ids.
+        """
+        first_us, last_us = F.col("start_us") - F.col("lookback_us"), F.col("end_us")
+        reach = Reach.of_spans(self._queries.where(F.col("kind").isin(kinds)), first_us, last_us)
+        measures = [self._measures[kind] for kind in kinds]
+        ids = F.col("series_id").between(min(row.lowest for row in measures), max(row.highest for row in measures))
+        rows = reach.narrow(facts).where(ids).join(self.join_side(kinds, "kind", "fn", *_GRID_COLUMNS[1:]), "series_id")
+        return rows.where(F.unix_micros("time").between(first_us, last_us))
 
 
-def reach_start() -> Column:
-    """The earliest time that a checked query reads, or null if it has no limit."""
-    return F.when(F.col("kind") != LATEST, F.col("start_us") - F.col("lookback_us"))
+def query_costs(metrics: Metrics, checked: DataFrame) -> DataFrame:
+    """For each checked query that is not refused: its ``kind``, the ``series`` it selects and their ``rows_read``."""
+    targets = Targets(checked, metrics.series)
+    counted = [targets.pairs.select("query_id", F.lit(True).alias("is_series"))]
+    for facts, kinds in ((metrics.samples, SAMPLE_KINDS), (metrics.histograms, HISTOGRAM_KINDS)):
+        if used := targets.in_use(kinds):
+            counted.append(targets.rows_read(facts, used).select("query_id", F.lit(False)))
+    costs = reduce(DataFrame.union, counted).groupBy("query_id")
+    costs = costs.agg(F.count_if("is_series").alias("series"), F.count_if(~F.col("is_series")).alias("rows_read"))
+    answered = checked.where(F.col("refusal").isNull()).select("query_id", "expr", "kind")
+    return answered.join(costs, "query_id", "left").fillna(0)
 
 
-def matching_series(checked: DataFrame, series: DataFrame) -> DataFrame:
+def _outcome() -> dict[str, Column]:
+    refusal, metric = F.col("refusal"), F.col("metric")
+    status = F.when(refusal.isNull(), ANSWERED).when(refusal == "step_not_positive", UNPROCESSABLE)
+    counts_in_range = (F.col("kind") == COUNTER_FUNCTION) & ~F.col("instant")
+    plain_quantile = F.col("quantile").isNotNull() & F.col("aggregation").isNull()
+    warnings = {
+        "step_above_lookback": counts_in_range & (F.col("step_seconds") > F.col("lookback_seconds")),
+        "not_bucket_metric": plain_quantile & (metric != "") & ~metric.endswith("_bucket"),
+    }
+    earned = (F.when(refusal.isNull() & applies, warning) for warning, applies in warnings.items())
+    return {"http_status": status.otherwise(BAD_REQUEST), "warnings": F.array_compact(F.array(*earned))}
+
+
+def _matching_series(checked: DataFrame, series: DataFrame) -> DataFrame:
     """Each query that will run, with the ``series_id``, ``labels`` and bounds of each series it reads."""
     kind, series_type = F.col("kind"), F.col("type")
     suits_kind = (
@@ -103,20 +171,8 @@ def matching_series(checked: DataFrame, series: DataFrame) -> DataFrame:
     named = series.join(runnable(checked), (F.col("name") == F.col("series_name")) & suits_kind)
     labelled = with_column_once(named, "labels", labels.from_json(F.col("attributes")))
     matching = labelled.where(labels.contains_all(F.col("labels"), F.col("matchers")))
-    return matching.select(*checked.columns, "series_id", "labels", "explicit_bounds")
-
-
-def query_costs(metrics: Metrics, checked: DataFrame) -> DataFrame:
-    """For each checked query that is not refused: its ``kind``, the ``series`` it selects and their ``rows_read``."""
-    targets = materialize(matching_series(checked, metrics.series).select("series_id", "kind", *_GRID_COLUMNS))
-    reads_histograms = F.col("kind").isin(*HISTOGRAM_KINDS)
-    us = F.unix_micros("time")
-    in_reach = us.between(F.coalesce(reach_start(), us), F.col("end_us"))
-    of_samples, of_histograms = (
-        facts.join(targets.where(reads), "series_id").where(in_reach).select("query_id", "time")
-        for facts, reads in ((metrics.samples, ~reads_histograms), (metrics.histograms, reads_histograms))
-    )
-    rows = of_samples.unionByName(of_histograms).groupBy("query_id").agg(F.count("*").alias("rows_read"))
-    series = targets.groupBy("query_id").agg(F.count("*").alias("series"))
-    answered = checked.where(F.col("refusal").isNull()).select("query_id", "expr", "kind")
-    return answered.join(series, "query_id", "left").join(rows, "query_id", "left").fillna(0)
+    # The most that a join needs of a pair: its labels, three names from the expression, its bounds and its grid.
+    values = F.size(or_empty("explicit_bounds")) + len(_GRID_COLUMNS)
+    size = F.octet_length("attributes") + 3 * F.octet_length("expr") + values * BYTES_PER_VALUE
+    kept = checked.drop("expr", "matchers", "warnings").columns
+    return matching.select(*kept, "series_id", "labels", "explicit_bounds", size.alias("bytes"))

@@ -18,6 +18,7 @@ UNSUPPORTED_MEDIA = 415
 
 PROTOBUF_CONTENT_TYPE = "application/x-protobuf"
 CUMULATIVE = "AGGREGATION_TEMPORALITY_CUMULATIVE"
+DELTA = "AGGREGATION_TEMPORALITY_DELTA"
 
 # The fields in which a metric may carry points, and their types. The first that is present is used.
 KINDS = {"sum": COUNTER, "gauge": GAUGE, "histogram": HISTOGRAM}
@@ -56,12 +57,12 @@ def check_bodies(bodies: DataFrame) -> DataFrame:
 
     A body of another content type is not decoded, and is refused with the reason ``content_type``.
     """
-    supported = F.lower("content_type").contains(PROTOBUF_CONTENT_TYPE)
+    supported = _is_supported()
     requests = bodies.select(
         F.col("body_id").alias("request_id"),
         "received_at",
         "content_type",
-        decode_bodies(F.when(supported, F.col("body"))).alias("resource_metrics"),
+        decode_bodies(readable_body()).alias("resource_metrics"),
     )
     outcome = {
         "status": F.when(supported, F.col("status")).otherwise(UNSUPPORTED_MEDIA),
@@ -70,6 +71,11 @@ def check_bodies(bodies: DataFrame) -> DataFrame:
     return check_requests(requests).withColumns(outcome).drop("content_type")
 
 
+def readable_body() -> Column:
+    """A posted ``body``, or null if its content type says that it will not be decoded."""
+    return F.when(_is_supported(), F.col("body"))
+
+
 def points_received() -> Column:
     """The number of points that a checked request brings; 0 if it is refused."""
 
@@ -84,7 +90,7 @@ def flatten_points(checked: DataFrame, keep_empty: bool = False) -> DataFrame:
 
     ``point_no`` counts a request's points from 0 in the order they were sent. A resource's labels
     replace those of its points. With ``keep_empty``, a request without points gives a row whose
-    ``point_no`` is null.
+    ``point_no`` is null. ``is_delta`` marks the points of sums that are sent as deltas.
     """
     points = F.flatten(F.transform(_accepted_resources(), _resource_points))
     explode = F.posexplode_outer if keep_empty else F.posexplode
@@ -107,6 +113,7 @@ def flatten_points(checked: DataFrame, keep_empty: bool = False) -> DataFrame:
         parse_integer(histogram["count"]).alias("count"),
         F.transform(histogram["bucket_counts"], parse_integer).alias("bucket_counts"),
         F.when(histogram.isNotNull(), or_empty(histogram["explicit_bounds"])).alias("explicit_bounds"),
+        "point.is_delta",
     )
 
 
@@ -135,6 +142,10 @@ def kind_counts(checked: DataFrame) -> DataFrame:
     )
 
 
+def _is_supported() -> Column:
+    return F.lower("content_type").contains(PROTOBUF_CONTENT_TYPE)
+
+
 def _accepted_resources() -> Column:
     return F.when(F.col("status") == ACCEPTED, F.col("resource_metrics"))
 
@@ -153,6 +164,7 @@ def _resource_points(resource: Column) -> Column:
     def metric_points(metric: Column, resource_entries: Column) -> Column:
         shared = [metric[field].alias(field) for field in ("name", "description", "unit")]
         shared.append(resource_entries.alias("resource_entries"))
+        shared.append(metric["sum"]["aggregation_temporality"].eqNullSafe(DELTA).alias("is_delta"))
 
         def of_kind(field: str, kind: str) -> Column:
             def described(point: Column) -> Column:

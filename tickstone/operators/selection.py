@@ -11,16 +11,15 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import pairwise
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickstone.functions import labels
-from tickstone.functions.columns import any_of, or_empty, or_zero
+from tickstone.functions.columns import or_empty, or_zero
 from tickstone.functions.numbers import is_finite
-from tickstone.functions.times import HOUR, MICROS, Span, epoch_us, floor_div, utc_day
+from tickstone.functions.times import Span, epoch_us, utc_day
 from tickstone.schemas import COUNTER, GAUGE, HISTOGRAM
 from tickstone.sources.table import DAY_COLUMN
 
@@ -29,11 +28,7 @@ Matchers = Mapping[str, str] | None
 BROADCAST_BYTES_SETTING = "spark.tickstone.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 128 * 1024 * 1024
 # What an id, or a bound with its text, takes in a broadcast table.
-_BYTES_PER_VALUE = 32
-
-# `in_hours_of` lists at most this many hours, and describes them by at most this many ranges.
-_MAX_LISTED_HOURS = 10_000
-_MAX_TIME_RANGES = 8
+BYTES_PER_VALUE = 32
 
 
 class Metrics(Protocol):
@@ -54,7 +49,7 @@ class Selection:
     @property
     def rows(self) -> DataFrame:
         """The fact rows of the selected series."""
-        return self.facts.join(self._join_side(), "series_id", "left_semi")
+        return self._facts_between_ids.join(self._join_side(), "series_id", "left_semi")
 
     @property
     def other_rows(self) -> DataFrame:
@@ -69,25 +64,42 @@ class Selection:
         """Only the rows in a span."""
         return Selection(self.series, during(self.facts, span))
 
-    def describe(self, rows: DataFrame, *columns: Column | str) -> DataFrame:
-        """Add columns made from their series' name, labels or bounds to rows, dropping those of other series."""
-        return rows.join(self._join_side(*columns), "series_id")
+    def describe(self, rows: DataFrame, *columns: Column | str, keep_others: bool = False) -> DataFrame:
+        """Add columns made from their series' name, labels or bounds to rows.
+
+        Rows of other series are dropped or, with ``keep_others``, get nulls.
+        """
+        return rows.join(self._join_side(*columns), "series_id", "left" if keep_others else "inner")
 
     def rows_with(self, *columns: Column | str) -> DataFrame:
         """The fact rows of the selected series, together with columns of their series."""
-        return self.describe(self.facts, *columns)
+        return self.describe(self._facts_between_ids, *columns)
+
+    @property
+    def _facts_between_ids(self) -> DataFrame:
+        """A store's files are ordered by id within each hour, so these bounds let the scan skip some."""
+        return self.facts.where(F.col("series_id").between(self._measures.lowest, self._measures.highest))
 
     def _join_side(self, *columns: Column | str) -> DataFrame:
-        side = self.series.select("series_id", *columns)
-        id_bytes, description_bytes = self._measured_bytes
-        budget = int(side.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-        return F.broadcast(side) if id_bytes + (description_bytes if columns else 0) <= budget else side
+        size = self._measures.id_bytes + (self._measures.description_bytes if columns else 0)
+        return within_budget(self.series.select("series_id", *columns), size)
 
     @cached_property
-    def _measured_bytes(self) -> tuple[int, int]:
-        bounds_bytes = F.size(or_empty("explicit_bounds")) * _BYTES_PER_VALUE
-        described = F.octet_length("name") + F.octet_length("attributes") + bounds_bytes + _BYTES_PER_VALUE
-        return tuple(self.series.agg(F.count("*") * _BYTES_PER_VALUE, or_zero(F.sum(described))).first())
+    def _measures(self) -> Row:
+        bounds_bytes = F.size(or_empty("explicit_bounds")) * BYTES_PER_VALUE
+        described = F.octet_length("name") + F.octet_length("attributes") + bounds_bytes + BYTES_PER_VALUE
+        return self.series.agg(
+            (F.count("*") * BYTES_PER_VALUE).alias("id_bytes"),
+            or_zero(F.sum(described)).alias("description_bytes"),
+            or_zero(F.min("series_id")).alias("lowest"),
+            or_zero(F.max("series_id")).alias("highest"),
+        ).first()
+
+
+def within_budget(side: DataFrame, measured_bytes: int) -> DataFrame:
+    """A join's side, marked for broadcast if its measured size fits the budget, and otherwise left to a shuffle."""
+    budget = int(side.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    return F.broadcast(side) if measured_bytes <= budget else side
 
 
 def with_labels(series: DataFrame) -> DataFrame:
@@ -154,33 +166,11 @@ def during(facts: DataFrame, span: Span) -> DataFrame:
 
 def between(facts: DataFrame, start_us: Column | int | None, end_us: Column | int) -> DataFrame:
     """The rows whose ``time`` is from ``start_us`` (or the beginning) to ``end_us``, both included."""
-    return facts.where(_in_range(facts, "time", start_us, end_us))
-
-
-def in_hours_of(history: DataFrame, news: DataFrame, time: str, margin_seconds: int = 0) -> DataFrame:
-    """Narrow a scan of ``history`` towards the hours in which ``news`` has rows, plus a margin.
-
-    The result holds at least those hours and may hold more. An incremental job uses it to read what
-    a batch can touch, and not all the time between a stray old row and the present.
-    """
-    hour_us, margin_us = HOUR * MICROS, margin_seconds * MICROS
-    listed = news.select(floor_div(F.unix_micros(time), hour_us)).distinct().take(_MAX_LISTED_HOURS + 1)
-    if len(listed) > _MAX_LISTED_HOURS:
-        return history
-    hours = sorted(row[0] for row in listed)
-    gaps = [(before, after) for before, after in pairwise(hours) if after - before > 1]
-    widest = sorted(sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_TIME_RANGES - 1])
-    firsts = hours[:1] + [after for _, after in widest]
-    lasts = [before for before, _ in widest] + hours[-1:]
-    ranges = (
-        _in_range(history, time, first * hour_us - margin_us, (last + 1) * hour_us - 1 + margin_us)
-        for first, last in zip(firsts, lasts, strict=True)
-    )
-    return history.where(any_of(F.lit(False), *ranges))
+    return facts.where(in_range(facts, "time", start_us, end_us))
 
 
-def _in_range(rows: DataFrame, time: str, start_us: Column | int | None, end_us: Column | int) -> Column:
-    """A table laid out by day also gets a condition on its days, which Spark would not derive."""
+def in_range(rows: DataFrame, time: str, start_us: Column | int | None, end_us: Column | int) -> Column:
+    """The condition of :func:`between`. A table laid out by day also gets one on its days; Spark derives none."""
     by_day = DAY_COLUMN in rows.columns
     end = F.timestamp_micros(F.lit(end_us))
     wanted = F.col(time) <= end

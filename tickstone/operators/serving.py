@@ -1,8 +1,8 @@
 """Answering a whole table of dashboard queries with one Spark plan.
 
 Queries are data: they are joined to the series they select, and their ranges, steps and look-backs
-travel with the rows as columns. So a fact table is scanned once per kind of query, whether a refresh
-has one query or thousands, and a bad query is only a row with a ``refusal``.
+travel with the rows as columns. So each fact table is scanned once, whether a refresh has one query or
+thousands, and a bad query is only a row with a ``refusal``.
 """
 
 from __future__ import annotations
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstone.functions import buckets, labels
-from tickstone.functions.times import step_start, timestamp
+from tickstone.functions.times import Grid, step_start, timestamp
 from tickstone.operators import counters, downsample, histograms
 from tickstone.operators.aggregate import named_aggregate
 from tickstone.operators.ordering import explode_range
@@ -28,22 +28,22 @@ from tickstone.operators.panel_queries import (
     LATEST,
     RANGE_ENDPOINT,
     RANGE_QUANTILE,
+    SAMPLE_KINDS,
     STEPS,
+    Targets,
     check_queries,
-    matching_series,
     query_grid,
-    reach_start,
     runnable,
 )
-from tickstone.operators.selection import Metrics, between, finite, with_buckets
+from tickstone.operators.selection import Metrics, finite, with_buckets
 from tickstone.session import materialize
 
+_PAIR = ["query_id", "series_id"]
 _RESULT_COLUMNS = ("instant", "metric", "series_name", "result_name", "aggregation", "by_labels")
-_LABEL_COLUMNS = ("entries", "series_le")
 
 
 class QueryRefused(ValueError):
-    """A single query that cannot be answered. The message is its refusal."""
+    """A single query that cannot be answered. The message is its refusal, and any fault of its expression."""
 
 
 def range_query(metrics: Metrics, expr: str, start: datetime, end: datetime, step_seconds: int) -> DataFrame:
@@ -63,20 +63,20 @@ def answer_queries(metrics: Metrics, checked: DataFrame) -> DataFrame:
     ``checked`` is read several times, so it should be materialized.
     """
     queries = runnable(checked)
-    # One row per kind in use, with the times that its scan can be narrowed to.
-    reaches = queries.where(F.col("kind") != CONSTANT).groupBy("kind").agg(F.min(reach_start()), F.max("end_us"))
-    targets = materialize(_with_shown_labels(matching_series(checked, metrics.series)))
-    is_aggregated = F.col("aggregation").isNotNull()
-    to_combine, as_they_are = [], [_constant_points(queries)]
-    for kind, start_us, end_us in reaches.collect():
-        facts = with_buckets(metrics.histograms) if kind in HISTOGRAM_KINDS else finite(metrics.samples)
-        facts, of_kind = between(facts, start_us, end_us), targets.where(F.col("kind") == kind)
-        if kind == CLASSIC_SERIES:
+    grid = query_grid(longest=queries.agg(F.max(query_grid().last_tick_no + 1)).first()[0] or 0)
+    targets = Targets(checked, metrics.series)
+    to_combine, as_they_are = [], [_constant_points(queries, grid)]
+    if kinds := targets.in_use(SAMPLE_KINDS):
+        to_combine.append(_sample_points(finite(metrics.samples), targets, kinds, grid))
+    if kinds := targets.in_use(HISTOGRAM_KINDS):
+        rows = materialize(targets.rows_read(with_buckets(metrics.histograms), kinds))
+        if quantile_kinds := targets.in_use((INSTANT_QUANTILE, RANGE_QUANTILE)):
+            to_combine.append(_quantile_points(rows, targets, quantile_kinds, grid))
+        if CLASSIC_SERIES in kinds:
             # Only this kind can give a series several points at one tick, which must stay apart.
-            as_they_are.append(_classic_points(facts, of_kind.where(~is_aggregated)))
-            to_combine.append(_classic_points(facts, of_kind.where(is_aggregated)))
-        else:
-            to_combine.append(_series_points(kind, facts, of_kind))
+            points = _classic_points(rows, targets, grid)
+            as_they_are.append(points.where(F.col("aggregation").isNull()))
+            to_combine.append(points.where(F.col("aggregation").isNotNull()))
     combined = [_combine(reduce(DataFrame.unionByName, to_combine))] if to_combine else []
     return _name_points(reduce(DataFrame.unionByName, as_they_are + combined))
 
@@ -95,7 +95,7 @@ def _answer_one(
         F.lit(step_seconds).cast("int").alias("step_seconds"),
     )
     checked = materialize(check_queries(metrics, query))
-    refusal = checked.select("refusal").first()[0]
+    refusal = checked.select(F.concat_ws(": ", "refusal", "fault")).first()[0]
     if refusal:
         raise QueryRefused(refusal)
     return answer_queries(metrics, checked).drop("query_id")
@@ -105,16 +105,15 @@ def _is_shown(key: Column | str) -> Column:
     return F.col("aggregation").isNull() | F.array_contains("by_labels", key)
 
 
-def _with_shown_labels(targets: DataFrame) -> DataFrame:
-    """Reduce ``labels`` to those the answer shows. ``le`` is kept apart, as a bucket's bound replaces it."""
+def _shown_labels(all_labels: str = "labels") -> list[Column]:
+    """The ``entries`` that the answer shows. ``series_le`` is kept apart, as a bucket's bound replaces it."""
 
     def is_kept(key: Column, value: Column) -> Column:
         groups = (value != "") & (key != labels.NAME_LABEL)
         return _is_shown(key) & (F.col("aggregation").isNull() | groups)
 
-    shown = F.map_filter("labels", is_kept)
-    reduced = {"entries": labels.label_set(labels.without(shown, "le")), "series_le": shown["le"]}
-    return targets.withColumns(reduced).drop("labels", "matchers", "expr")
+    shown = F.map_filter(all_labels, is_kept)
+    return [labels.label_set(labels.without(shown, "le")).alias("entries"), shown["le"].alias("series_le")]
 
 
 def _as_points(rows: DataFrame, component: Column | None = None, le: Column | None = None) -> DataFrame:
@@ -122,7 +121,7 @@ def _as_points(rows: DataFrame, component: Column | None = None, le: Column | No
         "query_id",
         *(name for name in _RESULT_COLUMNS if name != "by_labels"),
         F.when(F.col("aggregation").isNull(), F.col("series_id")).alias("series_id"),
-        F.when(_is_shown(labels.NAME_LABEL), F.lit(component).cast("string")).alias("component"),
+        F.lit(component).cast("string").alias("component"),
         "entries",
         F.coalesce(F.when(_is_shown("le"), F.lit(le).cast("string")), "series_le").alias("le"),
         "tick",
@@ -130,11 +129,11 @@ def _as_points(rows: DataFrame, component: Column | None = None, le: Column | No
     )
 
 
-def _constant_points(queries: DataFrame) -> DataFrame:
+def _constant_points(queries: DataFrame, grid: Grid) -> DataFrame:
     """A scalar is its value, and ``up`` is 1 at every tick, labelled with its own matchers."""
-    grid = query_grid()
-    constants = _with_shown_labels(queries.where(F.col("kind") == CONSTANT).withColumn("labels", F.col("matchers")))
-    ticks = explode_range(constants, "tick_no", F.lit(0), grid.last_tick_no).withColumns(
+    columns = [*grid.columns, *_RESULT_COLUMNS, "scalar", *_shown_labels("matchers")]
+    constants = _of_kind(queries, CONSTANT).select(columns)
+    ticks = explode_range(constants, "tick_no", F.lit(0), grid.last_tick_no, grid.most_ticks).withColumns(
         {
             "series_id": F.lit(None).cast("bigint"),
             "tick": F.timestamp_micros(grid.tick_us(F.col("tick_no"))),
@@ -144,55 +143,54 @@ def _constant_points(queries: DataFrame) -> DataFrame:
     return _as_points(ticks)
 
 
-def _classic_points(facts: DataFrame, targets: DataFrame) -> DataFrame:
-    grid = query_grid()
-    wanting = targets.withColumnRenamed("component", "wanted").select("*", histograms.bound_texts())
-    rows = between(facts.join(wanting, "series_id"), grid.start - grid.lookback, grid.end)
-    tick = F.when(F.col("instant"), F.timestamp_micros(grid.end)).otherwise(step_start("time", grid.step))
-    points = histograms.classic_points(rows.withColumn("tick", tick), F.col("wanted"))
-    return _as_points(points, F.col("component"), F.col("le"))
-
-
-def _series_points(kind: str, facts: DataFrame, targets: DataFrame) -> DataFrame:
-    """The kinds that give each series at most one point per tick."""
-    grid, value = query_grid(), F.col("value")
-    evaluated_at = F.timestamp_micros(grid.end)
-    # Each kind is its input, the operator that reduces it, and what is then changed in the result.
-    read, reduce_to_points, changes = {
-        LATEST: (_rows, downsample.latest, {"tick": F.nvl2("aggregation", evaluated_at, "time")}),
-        STEPS: (_rows, downsample.last_per_step, {}),
-        COUNTER_FUNCTION: (
-            _rows,
-            counters.increase,
-            {"value": F.when(F.col("fn") == "rate", counters.per_second(value, grid)).otherwise(value)},
-        ),
-        INSTANT_QUANTILE: (_row_quantiles, downsample.latest, {"tick": evaluated_at}),
-        RANGE_QUANTILE: (_row_quantiles, downsample.nearest_per_tick, {}),
-    }[kind]
-    points = reduce_to_points(read(facts, targets), grid)
-    return _as_points(_describe(points, targets, "fn", *_RESULT_COLUMNS, *_LABEL_COLUMNS).withColumns(changes))
-
-
-def _rows(facts: DataFrame, targets: DataFrame) -> DataFrame:
-    return facts.join(targets.select(*query_grid().keys), "series_id")
-
-
-def _row_quantiles(facts: DataFrame, targets: DataFrame) -> DataFrame:
-    """Each histogram row's quantile as a ``value``: of its totals or, under a function, of their changes."""
-    grid = query_grid()
-    of_totals, of_changes = (
-        between(_rows(facts, targets.where(condition)), grid.start - grid.lookback, grid.end)
-        for condition in (F.col("fn").isNull(), F.col("fn").isNotNull())
+def _sample_points(samples: DataFrame, targets: Targets, kinds: list[str], grid: Grid) -> DataFrame:
+    """One aggregation leaves the latest sample, the last of each step, or a counter's distinct samples."""
+    kind, value = F.col("kind"), F.col("value")
+    slot = F.when(kind == STEPS, step_start("time", grid.step)).when(kind == COUNTER_FUNCTION, F.col("time"))
+    reduced = materialize(
+        targets.rows_read(samples, kinds)
+        .groupBy(*grid.keys, kind, slot.alias("slot"), F.when(kind == COUNTER_FUNCTION, value).alias("reading"))
+        .agg(downsample.latest_sample().alias("latest"), F.count("*").alias("copies"))
+        .select(*grid.keys, kind, "slot", "latest.*", "copies")
     )
-    readings = histograms.one_per_time(of_totals, grid.keys).unionByName(
-        histograms.changes(of_changes, grid.keys).drop("seconds")
+    points = _of_kind(reduced, LATEST, STEPS).select(*grid.keys, F.coalesce("slot", "time").alias("tick"), value)
+    if COUNTER_FUNCTION in kinds:
+        points = points.unionByName(counters.increase(_of_kind(reduced, COUNTER_FUNCTION), grid))
+    at_instant = F.col("instant") & F.col("aggregation").isNotNull()
+    final = {
+        "tick": F.when(at_instant, F.timestamp_micros(grid.end)).otherwise(F.col("tick")),
+        "value": F.when(F.col("fn") == "rate", value / F.col("lookback_seconds")).otherwise(value),
+    }
+    return _as_points(_describe(points, targets, kinds, "fn", "lookback_seconds").withColumns(final))
+
+
+def _classic_points(rows: DataFrame, targets: Targets, grid: Grid) -> DataFrame:
+    wanted = F.col("component").alias("wanted")
+    described = _describe(_of_kind(rows, CLASSIC_SERIES), targets, [CLASSIC_SERIES], wanted, histograms.bound_texts())
+    tick = F.when(F.col("instant"), F.timestamp_micros(grid.end)).otherwise(step_start("time", grid.step))
+    points = histograms.classic_points(described.withColumn("tick", tick), F.col("wanted"))
+    # Components that an aggregation mixes go by the name of the buckets.
+    component = F.coalesce(F.when(_is_shown(labels.NAME_LABEL), F.col("component")), "wanted", F.lit("bucket"))
+    return _as_points(points, component, F.col("le"))
+
+
+def _quantile_points(rows: DataFrame, targets: Targets, kinds: list[str], grid: Grid) -> DataFrame:
+    """Each row's quantile, of its totals or, under a function, of their changes, at the ticks that choose it."""
+    rows, of_changes = _of_kind(rows, *kinds), F.col("fn").isNotNull()
+    readings = histograms.one_per_time(rows.where(~of_changes), grid.keys).unionByName(
+        histograms.changes(rows.where(of_changes), grid.keys).drop("seconds")
     )
-    quantile = histograms.row_quantile(F.col("quantile"))
-    return _describe(readings, targets, "explicit_bounds", "quantile").withColumn("value", quantile)
+    values = readings.join(targets.join_side(kinds, "explicit_bounds", "quantile"), _PAIR)
+    points = downsample.nearest_per_tick(values.withColumn("value", histograms.row_quantile(F.col("quantile"))), grid)
+    return _as_points(_describe(points, targets, kinds))
+
+
+def _of_kind(rows: DataFrame, *kinds: str) -> DataFrame:
+    return rows.where(F.col("kind").isin(*kinds))
 
 
-def _describe(rows: DataFrame, targets: DataFrame, *columns: str) -> DataFrame:
-    return rows.join(targets.select("query_id", "series_id", *columns), ["query_id", "series_id"])
+def _describe(rows: DataFrame, targets: Targets, kinds: list[str], *columns: Column | str) -> DataFrame:
+    return rows.join(targets.join_side(kinds, *_RESULT_COLUMNS, *_shown_labels(), *columns), _PAIR)
 
 
 def _combine(points: DataFrame) -> DataFrame:

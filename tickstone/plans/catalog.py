@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstone.jobs import publishing
 from tickstone.operators import catalog
 from tickstone.plans.fleet import WEB_CALLS, WEB_LATENCY, listed_labels
+from tickstone.session import new_folder
 from tickstone.sources.snapshot import Snapshot
 
 # A dashboard's match list. Entries are exact stored names, so the last two find nothing.
@@ -33,6 +35,15 @@ def label_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return catalog.label_values(Snapshot(spark, data_dir).series)
 
 
+def catalog_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the responses of the three catalog endpoints, and read their elements back."""
+    series, folder = Snapshot(spark, data_dir).series, new_folder(spark, "catalog")
+    for endpoint in publishing.ENDPOINTS:
+        publishing.publish_catalog(series, f"{folder}/{endpoint}", endpoint)
+    publishing.publish_catalog(series, f"{folder}/match", publishing.SERIES_ENDPOINT, MATCHED_NAMES)
+    return publishing.read_catalog(spark, folder).withColumn("labels", listed_labels())
+
+
 def metric_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The types under which each metric is stored, which decide how a query for it is answered."""
     return catalog.metric_types(Snapshot(spark, data_dir).series)

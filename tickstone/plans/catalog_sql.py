@@ -27,6 +27,16 @@ FROM (SELECT label, value AS label_value FROM {_PAIRS} WHERE label <> '__name__'
       UNION SELECT '__name__', name FROM metric_series)
 """
 
+CATALOG_RESPONSES = f"""
+SELECT 'series' AS endpoint, request AS argument, 'success' AS status, NULL::BIGINT AS position, NULL AS entry,
+    if(list_filter(labels, lambda text: starts_with(text, '__name__=')) = [],
+       list_sort(list_append(labels, '__name__=' || name)), labels) AS labels
+FROM ({SERIES_LIST})
+UNION ALL SELECT 'labels', '', 'success', position, label, NULL FROM ({LABEL_NAMES})
+UNION ALL SELECT 'label_values', label, 'success', v.position, label_value, NULL
+FROM ({LABEL_NAMES}) LEFT JOIN ({LABEL_VALUES}) v USING (label)
+"""
+
 METRIC_TYPES = """
 SELECT name, list(DISTINCT type ORDER BY type) AS types, count(*) AS series, 'histogram' IN types AS is_histogram
 FROM metric_series GROUP BY name

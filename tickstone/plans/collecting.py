@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tickstone.jobs.collector import Collector
 from tickstone.operators import messages, requests
+from tickstone.operators.deltas import accumulate_deltas
 from tickstone.plans.fleet import listed_labels
 from tickstone.session import new_folder
 from tickstone.sources.snapshot import Snapshot
@@ -36,6 +37,12 @@ def request_kind_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return requests.kind_counts(_checked_requests(spark, data_dir))
 
 
+def delta_to_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The running totals of the sums that are sent as deltas, which rate and increase can then read."""
+    totals = accumulate_deltas(requests.flatten_points(_checked_requests(spark, data_dir)))
+    return totals.withColumn("labels", listed_labels())
+
+
 def collect_wire_bodies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collector on the posted bytes, and report each body's status and what it published."""
     collector = Collector(spark, new_folder(spark, "collector"))

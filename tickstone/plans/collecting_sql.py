@@ -97,6 +97,22 @@ FROM metrics JOIN verdicts USING (request_id) LEFT JOIN sent_points USING (reque
 WHERE reason IS NULL GROUP BY ALL
 """
 
+DELTA_TO_CUMULATIVE = f"""
+WITH {REQUEST_LEVELS},
+label_sets AS (
+    SELECT request_id, point_no, list({{'key': label, 'value': label_value}} ORDER BY label) AS entries
+    FROM point_labels GROUP BY ALL),
+deltas AS (
+    SELECT p.name, coalesce(entries, []) AS entries, timestamp_nano,
+        first(value ORDER BY p.request_id, point_no) AS delta, count(*) AS copies
+    FROM points p LEFT JOIN label_sets USING (request_id, point_no)
+    JOIN metrics x ON x.request_id = p.request_id AND [x.r_no, x.s_no, x.m_no] = p.place[1:3]
+    WHERE m.sum.aggregation_temporality = 'AGGREGATION_TEMPORALITY_DELTA' AND isfinite(value) GROUP BY 1, 2, 3)
+SELECT name, {listed("entries")} AS labels, timestamp_nano, delta, copies,
+    sum(delta) OVER (PARTITION BY name, entries ORDER BY timestamp_nano) AS total
+FROM deltas
+"""
+
 MESSAGE_DECODE = f"""
 SELECT msg_id, name, description, unit, type, timestamp_nano, {listed()} AS labels,
     value, sum, count, bucket_counts, explicit_bounds

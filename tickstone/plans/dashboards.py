@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tickstone.functions.labels import label, label_list
 from tickstone.functions.times import MINUTE, Grid, Span
-from tickstone.jobs.dashboard import Dashboard, ingest
+from tickstone.jobs.dashboard import Dashboard, ingest, read_panels
 from tickstone.operators import counters, panel_queries
 from tickstone.operators.downsample import last_per_step
 from tickstone.operators.expressions import parse_expressions
@@ -25,7 +25,7 @@ LIVE_PANEL = Span(datetime(2025, 6, 2, 3, 20, tzinfo=UTC), datetime(2025, 6, 2,
 def query_text_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each panel's expression broken into the pieces that the query endpoints act on."""
     parsed = parse_expressions(Snapshot(spark, data_dir).read("panel_queries").select("query_id", "expr"))
-    return parsed.withColumn("matchers", label_list("matchers")).drop("expr")
+    return parsed.withColumn("matchers", label_list("matchers")).drop("expr", "fault")
 
 
 def serve_range_queries(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -38,11 +38,24 @@ def serve_instant_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     return _serve(spark, data_dir, panel_queries.INSTANT_ENDPOINT).withColumnRenamed("tick", "time")
 
 
+def panel_responses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write every panel's whole response, as the dashboard receives it, and read its items back."""
+    snapshot, folder = Snapshot(spark, data_dir), new_folder(spark, "dashboard")
+    Dashboard(spark, folder, snapshot).respond(snapshot.read("panel_queries"), f"{folder}/responses")
+    shown = {
+        "labels": listed_labels(),
+        "time_micros": F.transform("samples.tick", F.unix_micros),
+        "point_values": F.col("samples.value"),
+    }
+    return read_panels(spark, f"{folder}/responses").withColumns(shown).drop("samples")
+
+
 def refused_queries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panels that the query endpoints refuse, each with the reason."""
+    """The panels that the query endpoints refuse, each with the reason and any fault of its expression."""
     snapshot = Snapshot(spark, data_dir)
     checked = panel_queries.check_queries(snapshot, snapshot.read("panel_queries"))
-    return checked.where(F.col("refusal").isNotNull()).select("query_id", "endpoint", "expr", "refusal")
+    refused = checked.where(F.col("refusal").isNotNull())
+    return refused.select("query_id", "endpoint", "expr", "refusal", "fault", "http_status")
 
 
 def panel_query_cost(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +79,7 @@ def matrix_export(spark: SparkSession, data_dir: str) -> DataFrame:
     gauges = select_gauges(Snapshot(spark, data_dir))
     per_series = last_per_step(gauges.rows, Grid.over(NIGHT, MINUTE)).groupBy("series_id").agg(exports.sample_list())
     folder = new_folder(spark, "matrix")
-    exports.write_matrix_of_series(gauges.describe(per_series, "name", "labels"), folder)
+    exports.write_matrix(gauges.describe(per_series, "name", "labels"), folder)
     return exports.read_matrix(spark, folder).select(
         "name",
         listed_labels(),

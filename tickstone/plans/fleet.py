@@ -6,7 +6,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column
 
-from tickstone.functions.labels import label_list
+from tickstone.functions.labels import label, label_list
 from tickstone.functions.times import Span
 
 WEB_CALLS = "web_calls_total"
@@ -28,9 +28,18 @@ ROUTE = "route"
 NIGHT = Span(datetime(2025, 6, 1, 21, tzinfo=UTC), datetime(2025, 6, 2, 3, tzinfo=UTC))
 INSTANT = datetime(2025, 6, 2, 1, 30, tzinfo=UTC)
 
+# What maintenance removes: a service that is gone, and the detail of the rows before a time.
+RETIRED_SERVICE = "basket"
+RETENTION_CUTOFF = datetime(2025, 5, 26, tzinfo=UTC)
+
 PERCENTILES = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 
 
 def listed_labels() -> Column:
     """``labels`` as reports show them: sorted ``key=value`` texts."""
     return label_list("labels").alias("labels")
+
+
+def is_retired() -> Column:
+    """Whether a series belongs to the retired service."""
+    return label(SERVICE) == RETIRED_SERVICE

@@ -20,7 +20,7 @@ def stream_collect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The collector's accepted and refused requests and its published points per minute."""
     job = CollectorStream(spark, new_folder(spark, "collector"))
     job.catch_up(Snapshot(spark, data_dir).stream("export_requests"))
-    return job.counts.current()
+    return job.counts.current().select(job.counts.columns)
 
 
 def stream_distinct_points(spark: SparkSession, data_dir: str) -> DataFrame:

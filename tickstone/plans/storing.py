@@ -2,19 +2,26 @@
 
 from __future__ import annotations
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstone.functions.columns import or_empty
+from tickstone.functions.numbers import finite_sum
+from tickstone.functions.times import timestamp
 from tickstone.jobs import maintenance, worker
 from tickstone.operators import messages
+from tickstone.operators.reconciliation import reconcile
 from tickstone.operators.selection import with_labels
-from tickstone.plans.fleet import listed_labels
+from tickstone.plans.fleet import RETENTION_CUTOFF, is_retired, listed_labels
 from tickstone.session import materialize, new_folder
 from tickstone.sources.snapshot import Snapshot
 from tickstone.sources.store import Store
 from tickstone.streaming.ingest import RecoveryDrill, StorageWorker
 
+MAINTENANCE_TIME = datetime(2025, 6, 2, 3, 10, tzinfo=UTC)
+
 _IDENTITY = ("name", "labels", "bounds")
 
 
@@ -59,6 +66,28 @@ def store_merge_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return contents.select("known_id", *_IDENTITY, "sample_rows", "histogram_rows", "added_rows", "last_time")
 
 
+def store_upkeep_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, then compact, delete and thin in place, then take the whole queue again; list the final series."""
+    snapshot, store = Snapshot(spark, data_dir), _new_store(spark)
+    queue = snapshot.read("queue_messages")
+    maintenance.load(snapshot, store)
+    worker.store_messages(store, queue.where(F.col("enqueued_at") < timestamp(MAINTENANCE_TIME)))
+    maintenance.compact(store, store)
+    maintenance.delete_series(store, store, is_retired())
+    maintenance.apply_retention(store, store, RETENTION_CUTOFF)
+    worker.store_messages(store, queue)
+    return _series_contents(store).select(
+        *_IDENTITY, "sample_rows", "histogram_rows", "first_time", "last_time", "value_total", "count_total"
+    )
+
+
+def queue_store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each storable message is stored already, contradicts a stored row, or is still missing."""
+    snapshot = Snapshot(spark, data_dir)
+    decoded = messages.decode_messages(messages.distinct_messages(snapshot.read("queue_messages")))
+    return reconcile(messages.storable(decoded).withColumn("series_key", messages.series_key()), snapshot)
+
+
 def _new_store(spark: SparkSession) -> Store:
     return Store(spark, new_folder(spark, "store"))
 
@@ -84,9 +113,11 @@ def _series_contents(store: Store) -> DataFrame:
             F.count("msg_id").alias("added_rows"),
             F.min("time").alias("first_time"),
             F.max("time").alias("last_time"),
+            finite_sum("value").alias("value_total"),
+            F.sum(F.col("count").cast("double")).alias("count_total"),
         )
     )
-    counts = ["sample_rows", "histogram_rows", "added_rows"]
+    counts = ["sample_rows", "histogram_rows", "added_rows", "value_total", "count_total"]
     return _catalog(store).join(contents, "series_id", "left").fillna(0, counts)
 
 

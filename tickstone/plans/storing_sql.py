@@ -1,6 +1,6 @@
 """The results of :mod:`tickstone.plans.storing` in DuckDB SQL."""
 
-from tickstone.plans.shared_sql import MESSAGES, REPORTS, SERIES, listed
+from tickstone.plans.shared_sql import MESSAGES, REPORTS, SERIES, bucket, listed
 
 STORE_QUEUE_STREAM = f"""
 SELECT name, {listed("entries")} AS labels, bounds,
@@ -31,6 +31,51 @@ SELECT max(series_id) AS known_id, name, {listed("entries")} AS labels, bounds,
 FROM everything GROUP BY name, entries, bounds
 """
 
+STORE_UPKEEP_CYCLE = f"""
+WITH everything AS (
+    SELECT name, list_sort(map_entries(label_map)) AS entries, bounds, label_map['service_name'] AS service,
+        true AS maintained, fact, time, value, count
+    FROM {SERIES} JOIN (
+        SELECT series_id, 'samples' AS fact, time, value FROM metric_samples
+        UNION ALL BY NAME SELECT series_id, 'histograms' AS fact, time, count FROM metric_histograms) USING (series_id)
+    UNION ALL
+    SELECT name, entries, bounds, label_map['service_name'], enqueued_at < TIMESTAMPTZ '2025-06-02 03:10:00+00',
+        CASE WHEN reason IS NULL THEN if(type = 'histogram', 'histograms', 'samples') END AS fact,
+        if(reason IS NULL, time, NULL), if(fact = 'samples', value, NULL), if(fact = 'histograms', count, NULL)
+    FROM {MESSAGES} WHERE fits),
+remaining AS (
+    FROM everything WHERE NOT maintained
+    UNION ALL
+    FROM everything WHERE maintained AND fact IS NOT NULL AND service IS DISTINCT FROM 'basket'
+    QUALIFY 1 = row_number() OVER (
+        PARTITION BY name, entries, bounds, fact,
+            if(time < TIMESTAMPTZ '2025-05-26 00:00:00+00', {bucket(86_400)}, time)
+        ORDER BY time DESC, value DESC, count DESC))
+SELECT name, {listed("entries")} AS labels, bounds, count(*) FILTER (fact = 'samples') AS sample_rows,
+    count(*) FILTER (fact = 'histograms') AS histogram_rows, min(time) AS first_time, max(time) AS last_time,
+    coalesce(sum(value) FILTER (isfinite(value)), 0) AS value_total, coalesce(sum(count::DOUBLE), 0) AS count_total
+FROM remaining GROUP BY name, entries, bounds
+"""
+
+QUEUE_STORE_RECONCILIATION = f"""
+WITH ids AS (
+    SELECT name, list_sort(map_entries(label_map)) AS entries, bounds, min(series_id) AS series_id
+    FROM {SERIES} GROUP BY ALL),
+points AS (
+    SELECT *, if(type = 'histogram', 'histograms', 'samples') AS fact
+    FROM {MESSAGES} LEFT JOIN ids USING (name, entries, bounds) WHERE reason IS NULL),
+stored AS (
+    SELECT *, 'samples' AS fact FROM metric_samples
+    UNION ALL BY NAME SELECT *, 'histograms' AS fact FROM metric_histograms)
+SELECT msg_id, p.fact, p.series_id, p.time, count(s.fact) AS stored_rows,
+    count(*) FILTER (s.value = p.value OR s.sum = p.sum AND s.count = p.count AND s.bucket_counts = p.bucket_counts)
+        AS equal_rows,
+    CASE WHEN p.series_id IS NULL THEN 'unknown_series' WHEN stored_rows = 0 THEN 'missing'
+         WHEN equal_rows > 0 THEN 'stored' ELSE 'conflict' END AS state
+FROM points p LEFT JOIN stored s ON s.fact = p.fact AND s.series_id = p.series_id AND s.time = p.time
+GROUP BY msg_id, p.fact, p.series_id, p.time
+"""
+
 # All of the merged catalog but the ids of its new series, which are the worker's choice.
 MERGED_CATALOG = f"""
 WITH mentions AS (

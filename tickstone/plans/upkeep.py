@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import UTC, datetime
 from functools import reduce
+from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstone.functions.columns import or_zero
@@ -17,13 +17,12 @@ from tickstone.jobs.maintenance import READING_COLUMNS, fact_tables
 from tickstone.jobs.recording import record_rates
 from tickstone.operators import messages
 from tickstone.operators.selection import report_times, select_counters, with_labels
-from tickstone.plans.fleet import INSTANCE, NIGHT, SERVICE, listed_labels
+from tickstone.plans.fleet import INSTANCE, NIGHT, RETENTION_CUTOFF, ZONE, is_retired, listed_labels
 from tickstone.session import new_folder
 from tickstone.sources.snapshot import Snapshot
 from tickstone.sources.store import Store, with_series_key
 
-RETIRED_SERVICE = "basket"
-RETENTION_CUTOFF = datetime(2025, 5, 26, tzinfo=UTC)
+RUNAWAY_LABEL = "visit_id"
 TIER_SECONDS = (5 * MINUTE, HOUR, DAY)
 
 _STATISTICS = ("samples", "min_value", "max_value", "sum_value")
@@ -51,7 +50,7 @@ def store_load_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
 def series_delete_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delete a retired service with all its rows, and count per metric what went and what is left."""
     snapshot, store = Snapshot(spark, data_dir), _new_store(spark)
-    maintenance.delete_series(snapshot, store, F.col("labels")[SERVICE] == RETIRED_SERVICE)
+    maintenance.delete_series(snapshot, store, is_retired())
     tables = ("series", "samples", "histograms")
     rows = _union(
         getattr(metrics, table).select("series_id", F.lit(table).alias("table"), F.lit(metrics is store).alias("left"))
@@ -125,6 +124,31 @@ def store_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tidy the zones' spellings and drop a runaway label; list the series, and where merged ones overlap."""
+    snapshot, store = Snapshot(spark, data_dir), _new_store(spark)
+    survivors = maintenance.relabel(snapshot, store, _tidy_labels())
+    sources = survivors.groupBy("survivor").agg(F.count("*").alias("source_series"))
+    merged = survivors.join(sources.where(F.col("source_series") > 1), "survivor", "left_semi")
+    clashes = (
+        report_times(snapshot)
+        .join(merged, "series_id")
+        .groupBy("survivor", "time")
+        .agg((F.min("series_id") < F.max("series_id")).alias("clash"))
+        .groupBy(F.col("survivor").alias("series_id"))
+        .agg(F.count_if("clash").alias("clashing_times"))
+    )
+    report = with_labels(store.series).select("series_id", "name", "type", listed_labels())
+    for counts in (
+        sources.withColumnRenamed("survivor", "series_id"),
+        store.samples.groupBy("series_id").agg(F.count("*").alias("sample_rows")),
+        store.histograms.groupBy("series_id").agg(F.count("*").alias("histogram_rows")),
+        clashes,
+    ):
+        report = report.join(counts, "series_id", "left")
+    return report.fillna(0)
+
+
 def rollup_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write five-minute, hourly and daily rollups of all samples, and read them back."""
     tiers = rollups.build_tiers(Snapshot(spark, data_dir).samples, new_folder(spark, "rollups"), TIER_SECONDS)
@@ -148,11 +172,18 @@ def recorded_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Record the five-minute rate of every counter without its per-instance labels, and read it back."""
     store = _new_store(spark)
     grid = Grid.over(NIGHT, step_seconds=5 * MINUTE, lookback_seconds=5 * MINUTE)
-    record_rates(select_counters(Snapshot(spark, data_dir)), store, grid, [INSTANCE, "visit_id"], ":rate5m")
+    record_rates(select_counters(Snapshot(spark, data_dir)), store, grid, [INSTANCE, RUNAWAY_LABEL], ":rate5m")
     series = with_labels(store.series).select("series_id", "name", listed_labels())
     return store.samples.join(series, "series_id").select("name", "labels", F.col("time").alias("tick"), "value")
 
 
+def _tidy_labels() -> Column:
+    def tidy(key: Column, value: Column) -> Column:
+        return F.when(key == ZONE, F.translate(F.trim(value), ascii_uppercase, ascii_lowercase)).otherwise(value)
+
+    return F.map_filter(F.transform_values("labels", tidy), lambda key, value: (key != RUNAWAY_LABEL) & (value != ""))
+
+
 def _new_store(spark: SparkSession) -> Store:
     return Store(spark, new_folder(spark, "store"))
 

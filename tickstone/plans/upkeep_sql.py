@@ -53,6 +53,28 @@ FROM metric_series LEFT JOIN judged USING (series_id)
 GROUP BY series_id HAVING series_removed OR rows_dropped > 0
 """
 
+STORE_RELABEL = f"""
+WITH tidied AS (
+    SELECT *, list_sort(list_filter(list_transform(map_entries(label_map), lambda e: {{
+        'key': e.key,
+        'value': if(e.key = 'site_zone',
+            translate(trim(e.value, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), e.value)
+    }}), lambda e: e.key <> 'visit_id' AND e.value <> '')) AS entries
+    FROM {SERIES}),
+merged AS (
+    SELECT *, min(series_id) OVER equals AS survivor, count(*) OVER equals AS source_series
+    FROM tidied WINDOW equals AS (PARTITION BY name, entries, bounds)),
+instants AS (
+    SELECT survivor, count(*) FILTER (fact = 'samples') AS samples, count(*) FILTER (fact = 'histograms') AS histograms,
+        count(DISTINCT series_id) AS reporting
+    FROM {REPORTS} JOIN merged USING (series_id) GROUP BY survivor, time)
+SELECT series_id, name, type, {listed("entries")} AS labels, source_series,
+    coalesce(sum(samples), 0)::BIGINT AS sample_rows, coalesce(sum(histograms), 0)::BIGINT AS histogram_rows,
+    count(*) FILTER (reporting > 1) AS clashing_times
+FROM merged LEFT JOIN instants USING (survivor) WHERE series_id = survivor
+GROUP BY series_id, name, type, entries, source_series
+"""
+
 ROLLUP_TIERS = f"""
 SELECT tier_seconds, series_id, {bucket("tier_seconds")} AS bucket_start, {_STATISTICS},
     max(time) AS last_time, last(value ORDER BY time, value) AS last_value

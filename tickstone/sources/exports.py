@@ -14,26 +14,31 @@ from tickstone.functions.times import MICROS
 _SECONDS_TYPE = "decimal(19,6)"
 
 
-def write_vector(points: DataFrame, folder: str) -> None:
-    """Write each point (``name``, ``labels``, ``tick``, ``value``) as a vector item to a new folder."""
-    points.select(_item("value", _sample_text(F.col("tick"), F.col("value")))).write.text(folder)
-
-
-def write_matrix(points: DataFrame, folder: str) -> None:
-    """Write one matrix item per ``name`` and ``labels`` of the points to a new folder."""
-    write_matrix_of_series(points.withColumn("samples", F.array(F.struct("tick", "value"))), folder)
+def vector_items(points: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` and the item ``text`` of each point, which has a ``name``, ``labels``, ``tick`` and ``value``."""
+    return points.select(*keys, _item("value", _sample_text(F.col("tick"), F.col("value"))))
 
 
-def write_matrix_of_series(series: DataFrame, folder: str) -> None:
-    """:func:`write_matrix` for points gathered per series by :func:`sample_list`, whose labels travel once.
+def matrix_items(series: DataFrame, *keys: str) -> DataFrame:
+    """``keys`` and one item ``text`` per ``name`` and ``labels``, from points or from their :func:`sample_list`.
 
     An item lists its samples by time, then value. Its length is bounded by the query's ticks.
     """
-    in_order = F.sort_array(F.flatten(F.collect_list("samples"))).alias("samples")
-    items = series.groupBy("name", labels.label_set("labels").alias("labels")).agg(in_order)
+    samples = F.flatten(F.collect_list("samples")) if "samples" in series.columns else sample_list()
+    items = series.groupBy(*keys, "name", labels.label_set("labels").alias("labels"))
+    items = items.agg(F.sort_array(samples).alias("samples")).withColumn("labels", F.map_from_entries("labels"))
     texts = F.transform("samples", lambda sample: _sample_text(sample["tick"], sample["value"]))
-    values = F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))
-    items.withColumn("labels", F.map_from_entries("labels")).select(_item("values", values)).write.text(folder)
+    return items.select(*keys, _item("values", F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))))
+
+
+def write_vector(points: DataFrame, folder: str) -> None:
+    """Write the :func:`vector_items` to a new folder."""
+    vector_items(points).write.text(folder)
+
+
+def write_matrix(series: DataFrame, folder: str) -> None:
+    """Write the :func:`matrix_items` to a new folder."""
+    matrix_items(series).write.text(folder)
 
 
 def sample_list() -> Column:
@@ -53,9 +58,17 @@ def read_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return items.select(*_identity(), F.transform("values", _sample).alias("samples"))
 
 
+def parse_items(rows: DataFrame, column: str) -> DataFrame:
+    """Add the ``name``, ``labels`` and ``samples`` of the vector or matrix items in a column of texts."""
+    item = F.from_json(column, "metric map<string, string>, value array<string>, values array<array<string>>")
+    pairs = F.when(F.col("value").isNotNull(), F.array("value")).otherwise(F.col("values"))
+    parsed = rows.withColumn("_item", item).select(*rows.columns, "_item.*")
+    return parsed.select(*rows.columns, *_identity(), F.transform(pairs, _sample).alias("samples"))
+
+
 def _item(member: str, json_text: Column) -> Column:
     metric = F.to_json(labels.with_name("labels", F.col("name")))
-    return F.concat(F.lit('{"metric":'), metric, F.lit(f',"{member}":'), json_text, F.lit("}"))
+    return F.concat(F.lit('{"metric":'), metric, F.lit(f',"{member}":'), json_text, F.lit("}")).alias("text")
 
 
 def _sample_text(tick: Column, value: Column) -> Column:

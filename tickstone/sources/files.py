@@ -9,7 +9,9 @@ class FileSystem:
     """The file system that holds ``path``. PySpark has no API of its own for this."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        jvm = spark.sparkContext._jvm
+        self._path, self._paths_of = jvm.org.apache.hadoop.fs.Path, jvm.org.apache.hadoop.fs.FileUtil.stat2Paths
+        self._as_text = jvm.org.apache.commons.lang3.ArrayUtils.toString
         self._hadoop = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
     def exists(self, path: str) -> bool:
@@ -18,9 +20,12 @@ class FileSystem:
 
     def names(self, folder: str, prefix: str) -> list[str]:
         """The sorted names in a folder that begin with a prefix; none if there is no such folder."""
-        if not self.exists(folder):
+        statuses = self._hadoop.listStatus(self._path(folder)) if self.exists(folder) else []
+        if not len(statuses):
             return []
-        names = (status.getPath().getName() for status in self._hadoop.listStatus(self._path(folder)))
+        # One text for all paths spares a call into the JVM for each of them.
+        paths = self._as_text(self._paths_of(statuses))
+        names = paths[1:-1].replace(f"{statuses[0].getPath().getParent().toString()}/", "").split(",")
         return sorted(name for name in names if name.startswith(prefix))
 
     def make_folder(self, folder: str) -> None:

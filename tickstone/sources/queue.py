@@ -14,10 +14,10 @@ _ROW_BITS = 33
 
 
 class Queue:
-    """The queue in ``folder``. It has one publisher; each consumer keeps its own position."""
+    """The queue in ``folder``. It has one publisher; each consumer keeps its position by the files it has read."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.messages = Table(spark, str(folder), schemas.QUEUE_MESSAGES)
+        self.messages = Table(spark, str(folder), schemas.QUEUE_MESSAGES, folds=False)
 
     def publish(self, texts: DataFrame, token: str | None = None) -> None:
         """Add the column ``data`` as messages, all or none, and at most once per ``token``.
@@ -43,8 +43,5 @@ class Queue:
         return parquet_stream(table.spark, table.folder, table.schema, files_per_batch)
 
     def _next_id(self) -> int:
-        for token in reversed(self.messages.batches()):
-            highest = self.messages.read(token).agg(F.max("msg_id")).first()[0]
-            if highest is not None:
-                return highest + 1
-        return 0
+        newest = self.messages.batches()[-1:]
+        return self.messages.read(newest[0].token).agg(F.max("msg_id")).first()[0] + 1 if newest else 0

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+import uuid
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstone import schemas
 from tickstone.functions import labels
-from tickstone.sources.table import Table
+from tickstone.sources.files import FileSystem
+from tickstone.sources.table import Days, Table
 
 FACT_SCHEMAS = {"samples": schemas.SAMPLES, "histograms": schemas.HISTOGRAMS}
 DEAD_LETTERS = "msg_id bigint, enqueued_at timestamp, reason string, data string"
+# A stored message is filed under its point's time, and a dead letter under the time it was enqueued.
+HANDLED = "msg_id bigint, time timestamp"
 
 
 class Store:
     """The store in ``folder``, which is empty until something is written.
 
     Beyond the common schemas, a series has its ``series_key``, so that the worker finds it without
-    parsing labels, and a fact row has the ``msg_id`` it came from, so that redelivery is recognised.
+    parsing labels, and a fact row has the ``msg_id`` it came from. ``handled`` lists every message that was
+    stored or found bad. Maintenance leaves it alone, so redelivery cannot bring a removed row back.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -25,10 +32,13 @@ class Store:
         self.folder = str(folder).rstrip("/")
         self.catalog = Table(spark, f"{self.folder}/series", f"{schemas.SERIES}, series_key binary")
         self.dead_letters = Table(spark, f"{self.folder}/dead_letters", DEAD_LETTERS)
+        self.handled = Table(spark, f"{self.folder}/handled", HANDLED, "time")
+        order = ["series_id", "time"]
         self.facts = {
-            fact: Table(spark, f"{self.folder}/{fact}", f"{schema}, msg_id bigint", "time", ["series_id", "time"])
+            fact: Table(spark, f"{self.folder}/{fact}", f"{schema}, msg_id bigint", "time", order, folds=False)
             for fact, schema in FACT_SCHEMAS.items()
         }
+        self._files = FileSystem(spark, self.folder)
 
     @property
     def series(self) -> DataFrame:
@@ -54,9 +64,32 @@ class Store:
         """Make ``series`` the whole catalog."""
         self.catalog.replace(with_series_key(series))
 
-    def replace_facts(self, fact: str, rows: DataFrame) -> None:
-        """Make ``rows`` the whole of ``samples`` or ``histograms``."""
-        self.facts[fact].replace(with_msg_id(rows))
+    def replace_facts(self, fact: str, rows: DataFrame, days: Days = None) -> None:
+        """Make ``rows`` the whole of ``samples`` or ``histograms``, or of some of their days."""
+        self.facts[fact].replace(with_msg_id(rows), days)
+
+    def open_batch(self) -> str:
+        """Announce that messages are about to be written, and return the token to write them under."""
+        token = uuid.uuid4().hex
+        self._files.make_folder(f"{self.folder}/_open/{token}")
+        return token
+
+    def in_open_batches(self) -> DataFrame:
+        """The messages that have been written under a token of :meth:`open_batch`, in the form of ``handled``."""
+        times = {self.dead_letters: "enqueued_at", **dict.fromkeys(self.facts.values(), "time")}
+        written = (table.read(token).select("msg_id", time) for token in self._open() for table, time in times.items())
+        return reduce(DataFrame.union, written, self.spark.createDataFrame([], HANDLED).limit(0))
+
+    def close_batches(self, written: DataFrame | None = None) -> None:
+        """Count the ``written`` messages as handled; after a stop, those that reached their tables."""
+        tokens = self._open()
+        if tokens:
+            self.handled.append(self.in_open_batches() if written is None else written)
+        for token in tokens:
+            self._files.publish(f"{self.folder}/_open/{token}", f"{self.folder}/_closed/{token}")
+
+    def _open(self) -> list[str]:
+        return self._files.names(f"{self.folder}/_open", "")
 
 
 def with_series_key(series: DataFrame) -> DataFrame:

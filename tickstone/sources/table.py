@@ -1,150 +1,233 @@
-"""Parquet tables whose writes are all-or-nothing and never destroy earlier data.
+"""Parquet tables that grow by whole folders and never destroy earlier data.
 
-A write goes to a hidden folder and is then renamed into place::
+A write goes to a hidden folder, and each day of it is then renamed into place::
 
-    <table>/v<version>/batch=<number>-<token>/[utc_day=<date>/]part-*.parquet
+    <table>/[utc_day=<date>/]batch=<number>-<first>-<token>/part-*.parquet
 
-Readers see the highest version, which is an ordinary partitioned Parquet folder. A table has one
-writer at a time and, like a streaming checkpoint, needs a file system that renames atomically.
+A batch takes the place of its day's batches from number ``first`` on, which readers then skip. So a day
+can be folded or rewritten while all others are left alone. A table has one writer at a time and, like a
+streaming checkpoint, needs a file system that renames atomically.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
+from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickstone.functions.times import utc_day
+from tickstone.functions.times import HOUR, utc_day, window_start
 from tickstone.session import configure
 from tickstone.sources.files import FileSystem
 
 DAY_COLUMN = "utc_day"
 
+# Days are numbered from 1970-01-01; None stands for all of them.
+Days = Container[int] | None
+
+
+@dataclass(frozen=True)
+class Batch:
+    """One folder of a table. ``parent`` is its day's folder, or the table's if that has no days."""
+
+    parent: str
+    number: int
+    first: int
+    token: str
+
+    @property
+    def folder(self) -> str:
+        return f"{self.parent}/batch={self.number:09d}-{self.first}-{self.token}"
+
 
 class Table:
-    """A table of the DDL ``schema`` at ``path``.
+    """A table of the DDL ``schema`` in ``folder``.
 
-    With ``time_column`` it is laid out by that column's UTC day, which readers get as ``utc_day``.
-    ``order`` sorts the rows inside each file, so that Parquet statistics can skip parts of it.
+    With ``time_column`` it is laid out by that column's UTC day, which readers get as ``utc_day``. With
+    ``order`` as well, a file holds a narrow range of hours and, within an hour, of these columns, so that
+    Parquet statistics can skip most of a day. Unless it ``folds``, appended files stay as they are.
     """
 
+    # So many batches of like size become one, so a reader opens logarithmically few, and a row is
+    # rewritten logarithmically often.
+    FOLD_AFTER_BATCHES = 12
+
     def __init__(
         self,
         spark: SparkSession,
-        path: str,
+        folder: str,
         schema: str,
         time_column: str | None = None,
         order: Sequence[str] = (),
+        folds: bool = True,
     ) -> None:
         self.spark = configure(spark)
-        self.path = path.rstrip("/")
+        self.folder = folder.rstrip("/")
         self.schema = schema
         self.time_column = time_column
         self.order = list(order)
-        self._files = FileSystem(spark, self.path)
+        self.folds = folds
+        self._files = FileSystem(spark, self.folder)
         self.columns = StructType.fromDDL(schema).fieldNames()
 
-    @property
-    def folder(self) -> str:
-        """The folder of the current version."""
-        return self._version_folder(self._version())
+    def days(self) -> dict[int | None, list[Batch]]:
+        """Each day's current batches, oldest first."""
+        return {day: self._current_batches(parent) for day, parent in self._parents().items()}
+
+    def batches(self, days: Days = None) -> list[Batch]:
+        """The current batches of some days, oldest first within each. No other day's folder is opened."""
+        return [batch for parent in self._parents(days).values() for batch in self._current_batches(parent)]
+
+    def read(self, token: str | None = None, days: Days = None) -> DataFrame:
+        """The table as it is now, only some ``days`` of it, or only what was appended under ``token``."""
+        if token is None:
+            return self._read(self.batches(days)).drop("batch")
+        written = (batch for parent in self._parents(days).values() for batch in self._all_batches(parent))
+        return self._read([batch for batch in written if batch.token == token]).drop("batch")
+
+    def append(self, rows: DataFrame, token: str | None = None) -> DataFrame:
+        """Add rows, at most once per ``token``, and return them as stored. No rows make no folder.
+
+        Each day appears whole or not at all. A repeated call adds the days that a stop has left out.
+        """
+        if token is not None and self.has(token):
+            return self.read(token)
+        name, added = token or uuid.uuid4().hex, []
+        for parent, staged in self._stage(rows).items():
+            earlier = [batch for batch in self._all_batches(parent) if batch.token == name]
+            added += earlier or [self._publish(staged, parent, name)]
+            if self.folds:
+                self._fold(parent)
+        if token is not None:
+            self.note(token)
+        return self._read(added).drop("batch")
+
+    def replace(self, rows: DataFrame, days: Days = None) -> None:
+        """Make ``rows`` the whole table, or the whole of the ``days`` that they lie in.
+
+        They may be computed from the present rows, whose files are kept.
+        """
+        self._supersede(self._stage(rows), days)
 
-    def batches(self) -> list[str]:
-        """The tokens of the current version's batches, oldest first."""
-        return [name.partition("-")[2] for name in self._files.names(self.folder, "batch=")]
+    def clear(self) -> None:
+        """Make the table empty."""
+        self._supersede({}, None)
 
-    def read(self, token: str | None = None) -> DataFrame:
-        """The table as it is now, or only the batch written under ``token``."""
-        return self._read_batches(token).drop("batch")
+    def has(self, token: str) -> bool:
+        """Whether the work that ``token`` names is complete."""
+        return self._files.exists(self._marker(token))
 
-    def append(self, rows: DataFrame, token: str | None = None) -> None:
-        """Add rows as one batch. Nothing happens if a batch was written under ``token`` before."""
-        if token is not None and not re.fullmatch(r"[\w.-]+", token):
-            raise ValueError(f"a token has only letters, digits, dots and dashes, unlike {token!r}")
-        written = self.batches()
-        if token in written:
-            return
-        staging = self._new_staging_folder()
-        self._write(rows, staging)
-        self._files.publish(staging, f"{self.folder}/{_batch_folder(len(written), token)}")
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the next version. They may be computed from the current one, which is kept."""
-        staging = self._new_staging_folder()
-        self._write(rows, f"{staging}/{_batch_folder(0)}")
-        self._files.publish(staging, self._version_folder(self._version() + 1))
+    def note(self, token: str) -> None:
+        """Remember that the work that ``token`` names is complete."""
+        self._files.make_folder(self._marker(token))
 
-    def clear(self) -> None:
-        """Begin an empty version, unless the current one has no batches."""
-        if self.batches():
-            self._files.make_folder(self._version_folder(self._version() + 1))
-
-    def _read_batches(self, token: str | None = None) -> DataFrame:
-        folder, written = self.folder, self.batches()
-        schema = f"{self.schema}, batch string" + (f", {DAY_COLUMN} date" if self.time_column else "")
-        if not written:
+    def _marker(self, token: str) -> str:
+        if not re.fullmatch(r"\w[\w.-]*", token):
+            raise ValueError(f"a token has only letters, digits, dots and dashes, unlike {token!r}")
+        return f"{self.folder}/_done/{token}"
+
+    def _parents(self, days: Days = None) -> dict[int | None, str]:
+        if not self.time_column:
+            return {None: self.folder}
+        found = {_day_number(name): f"{self.folder}/{name}" for name in self._files.names(self.folder, DAY_COLUMN)}
+        return {day: parent for day, parent in found.items() if days is None or day is not None and day in days}
+
+    def _all_batches(self, parent: str) -> list[Batch]:
+        fields = (name.removeprefix("batch=").split("-", 2) for name in self._files.names(parent, "batch="))
+        return [Batch(parent, int(number), int(first), token) for number, first, token in fields]
+
+    def _current_batches(self, parent: str) -> list[Batch]:
+        current = []
+        for batch in reversed(self._all_batches(parent)):
+            if not current or batch.number < current[-1].first:
+                current.append(batch)
+        return current[::-1]
+
+    def _read(self, batches: list[Batch]) -> DataFrame:
+        schema = self.schema + (f", {DAY_COLUMN} date" if self.time_column else "") + ", batch string"
+        if not batches:
             return self.spark.createDataFrame([], schema).limit(0)
-        part = folder if token is None else f"{folder}/{_batch_folder(written.index(token), token)}"
-        return self.spark.read.schema(schema).option("basePath", folder).parquet(part)
-
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        rows = rows.select(*self.columns)
-        partitions = [DAY_COLUMN] if self.time_column else []
-        if self.time_column:
-            # Rebalancing splits a heavy day over many files and gathers a light one into few.
-            rows = rows.withColumn(DAY_COLUMN, utc_day(self.time_column)).hint("rebalance", DAY_COLUMN)
+        return self.spark.read.schema(schema).option("basePath", self.folder).parquet(*(b.folder for b in batches))
+
+    def _merged(self, batches: list[Batch]) -> DataFrame:
+        return self._read(batches).drop("batch")
+
+    def _stage(self, rows: DataFrame) -> dict[str, str]:
+        """Write to a hidden folder, and return its parts that have rows by the folder that each belongs in."""
+        rows, staging = rows.select(*self.columns), self._new_staging_folder()
+        if not self.time_column:
+            rows.write.parquet(staging)
+            return {} if self.spark.read.schema(self.schema).parquet(staging).isEmpty() else {self.folder: staging}
+        rows = rows.withColumn(DAY_COLUMN, utc_day(self.time_column))
         if self.order:
-            rows = rows.sortWithinPartitions(*partitions, *self.order)
-        rows.write.partitionBy(*partitions).parquet(folder)
+            # The task that read a row comes last, so that countless copies of one row still spread.
+            place = [DAY_COLUMN, window_start(self.time_column, HOUR), *self.order]
+            ranged = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*place, "_task")
+            rows = ranged.drop("_task").sortWithinPartitions(*place)
+        else:
+            # Rebalancing splits a heavy day over many files and gathers a light one into few.
+            rows = rows.hint("rebalance", DAY_COLUMN)
+        rows.write.partitionBy(DAY_COLUMN).parquet(staging)
+        return {f"{self.folder}/{day}": f"{staging}/{day}" for day in self._files.names(staging, DAY_COLUMN)}
 
     def _new_staging_folder(self) -> str:
-        return f"{self.path}/_staging/{uuid.uuid4().hex}"
+        return f"{self.folder}/_staging/{uuid.uuid4().hex}"
 
-    def _version(self) -> int:
-        numbers = [name[1:] for name in self._files.names(self.path, "v")]
-        return max((int(number) for number in numbers if number.isdigit()), default=0)
+    def _publish(self, staged: str, parent: str, token: str | None = None, first: int | None = None) -> Batch:
+        number = max((batch.number + 1 for batch in self._all_batches(parent)), default=0)
+        batch = Batch(parent, number, number if first is None else first, token or uuid.uuid4().hex)
+        self._files.publish(staged, batch.folder)
+        return batch
 
-    def _version_folder(self, version: int) -> str:
-        return f"{self.path}/v{version:06d}"
+    def _supersede(self, staged: dict[str, str], days: Days) -> None:
+        for parent in self._parents(days).values():
+            if parent not in staged and self._all_batches(parent):
+                staged[parent] = self._new_staging_folder()
+                self._files.make_folder(staged[parent])
+        for parent, folder in staged.items():
+            self._publish(folder, parent, first=0)
+
+    def _fold(self, parent: str) -> None:
+        newest = self._current_batches(parent)[-self.FOLD_AFTER_BATCHES :]
+        if len(newest) == self.FOLD_AFTER_BATCHES and len({batch.number - batch.first for batch in newest}) == 1:
+            self._publish(self._stage(self._merged(newest))[parent], parent, first=newest[0].first)
+            self._fold(parent)
 
 
 class KeyedTable(Table):
     """A table with one current row per key. An upsert writes only the rows that it changes."""
 
-    # Reading gets slower with every upsert, so they are folded into a new version this often.
-    FOLD_AFTER_BATCHES = 256
-
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, keys: Sequence[str], time_column: str | None = None
+        self, spark: SparkSession, folder: str, schema: str, keys: Sequence[str], time_column: str | None = None
     ) -> None:
         if time_column is not None and time_column not in keys:
             raise ValueError(f"the time column {time_column} must be one of the keys")
-        super().__init__(spark, path, schema, time_column)
+        super().__init__(spark, folder, schema, time_column)
         self.keys = list(keys)
 
-    def current(self) -> DataFrame:
+    def current(self, days: Days = None) -> DataFrame:
         """The newest row of every key. Filters on keys and on the day reach the files."""
-        if len(self.batches()) <= 1:
-            return self.read()
-        rows = self._read_batches()
-        day = [DAY_COLUMN] if self.time_column else []
-        values = F.struct(*(column for column in self.columns if column not in self.keys))
-        newest = rows.groupBy(*self.keys, *day).agg(F.max_by(values, "batch").alias("newest"))
-        return newest.select(*self.keys, *day, "newest.*").select(*self.columns, *day)
+        return self._merged(self.batches(days))
 
     def upsert(self, rows: DataFrame, token: str | None = None) -> None:
         """Insert rows or replace those of equal key; at most once per ``token``."""
-        if token in self.batches():
-            return
-        # Folding comes first, so that the newest token is always in the current version.
-        if len(self.batches()) >= self.FOLD_AFTER_BATCHES:
-            self.replace(self.current())
         self.append(rows, token)
 
+    def _merged(self, batches: list[Batch]) -> DataFrame:
+        if len(batches) == len({batch.parent for batch in batches}):
+            return super()._merged(batches)
+        day = [DAY_COLUMN] if self.time_column else []
+        values = F.struct(*(column for column in self.columns if column not in self.keys))
+        newest = self._read(batches).groupBy(*self.keys, *day).agg(F.max_by(values, "batch").alias("newest"))
+        return newest.select(*self.keys, *day, "newest.*").select(*self.columns, *day)
+
 
-def _batch_folder(number: int, token: str | None = None) -> str:
-    return f"batch={number:09d}-{token or uuid.uuid4().hex}"
+def _day_number(folder_name: str) -> int | None:
+    """None for the folder of the rows without a time."""
+    date = folder_name.partition("=")[2]
+    return int(np.datetime64(date, "D").astype(np.int64)) if date[-1].isdigit() else None

@@ -11,8 +11,8 @@ from tickstone.functions.times import MINUTE, window_start
 from tickstone.jobs.collector import Collector
 from tickstone.jobs.worker import store_messages
 from tickstone.operators import messages
+from tickstone.operators.reach import Reach
 from tickstone.operators.requests import ACCEPTED
-from tickstone.operators.selection import in_hours_of
 from tickstone.schemas import METRIC_TYPES
 from tickstone.session import cached
 from tickstone.sources.store import Store
@@ -39,19 +39,19 @@ class CollectorStream(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.collector = Collector(spark, self.folder)
-        self.counts = KeyedTable(spark, f"{self.folder}/counts", TRAFFIC_COUNTS, ["minute_start"])
+        self.counts = KeyedTable(spark, f"{self.folder}/counts", TRAFFIC_COUNTS, ["minute_start"], "minute_start")
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
         collect = self.collector.collect_bodies if "body" in batch.columns else self.collector.collect_requests
-        collect(batch, token)
         is_accepted = F.col("status") == ACCEPTED
-        news = self.collector.receipts.read(token).select(
+        news = collect(batch, token).select(
             window_start("received_at", MINUTE).alias("minute_start"),
             is_accepted.cast("bigint").alias("accepted"),
             (~is_accepted).cast("bigint").alias("refused"),
             *(f"{kind}_points" for kind in METRIC_TYPES),
         )
-        so_far = self.counts.current().join(news.select("minute_start").distinct(), "minute_start")
+        same_days = self.counts.current(Reach.around(news, "minute_start")).select(news.columns)
+        so_far = same_days.join(news.select("minute_start").distinct(), "minute_start")
         totals = (F.sum(name).alias(name) for name in self.counts.columns[1:])
         self.counts.upsert(news.unionByName(so_far).groupBy("minute_start").agg(*totals), token)
 
@@ -92,7 +92,7 @@ class DistinctPoints(StreamJob):
     """Appends each storable point of the queue to ``points`` once, by series and timestamp.
 
     Copies may come any time later, so a state store could never forget a point. The output table
-    serves as the memory instead, and a batch looks only at the hours that its own points fall in.
+    serves as the memory instead, and a batch looks only at the times that its own points fall in.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -105,7 +105,8 @@ class DistinctPoints(StreamJob):
         points = storable.withColumns({"series_key": messages.series_key(), "bounds": messages.series_bounds()})
         first = F.min_by(F.struct(*self.points.columns[len(identity) :]), "msg_id")
         with cached(points.groupBy(*identity).agg(first.alias("first")).select(*identity, "first.*")) as news:
-            passed_on = in_hours_of(self.points.read(), news, "time").select(*identity)
+            reach = Reach.around(news, "time")
+            passed_on = reach.narrow(self.points.read(days=reach)).select(*identity)
             self.points.append(news.join(passed_on, identity, "left_anti"), token)
 
 

@@ -1,8 +1,8 @@
 """Dashboard panels that are kept up to date from streams of samples and histogram rows.
 
 No row may be dropped for being late, so there is no watermark, and a state store would have to hold
-every window for ever. These jobs keep their memory in Parquet instead, where it costs nothing until a
-batch touches it.
+every window for ever. These jobs keep their memory in Parquet instead, laid out by day, and a batch
+opens only the days that it touches.
 """
 
 from __future__ import annotations
@@ -14,13 +14,15 @@ from pyspark.sql import functions as F
 
 from tickstone.functions import buckets
 from tickstone.functions.labels import label
-from tickstone.functions.times import MICROS, Grid, window_start
+from tickstone.functions.times import MICROS, Grid, utc_day, window_start
 from tickstone.operators import counters, sessions
 from tickstone.operators.aggregate import aggregate_points
 from tickstone.operators.downsample import latest_sample
 from tickstone.operators.histograms import greatest_reading
 from tickstone.operators.ordering import explode_range
-from tickstone.operators.selection import Selection, finite, in_hours_of, with_buckets
+from tickstone.operators.reach import Reach
+from tickstone.operators.selection import Selection, finite, with_buckets
+from tickstone.session import materialize
 from tickstone.sources.table import DAY_COLUMN, KeyedTable, Table
 from tickstone.streaming.job import StreamJob
 
@@ -46,9 +48,9 @@ class _Panel(StreamJob):
         """The results that the partials ``news`` touch, from all partials around them."""
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
-        self.partials.append(self.summarise(batch), token)
-        news = self.partials.read(token)
-        history = in_hours_of(self.partials.read(), news, self.partials.time_column, self.reach_seconds)
+        news, time = self.partials.append(self.summarise(batch), token), self.partials.time_column
+        reach = Reach.around(news, time, self.reach_seconds)
+        history = reach.narrow(self.partials.read(days=reach), time)
         self.results.upsert(self.recompute(history, news), token)
 
     def read(self) -> DataFrame:
@@ -71,7 +73,7 @@ class GaugePanel(_Panel):
             "max_value double, count_value double"
         )
         self.partials = Table(spark, f"{self.folder}/partials", partials, "tick")
-        self.results = KeyedTable(spark, f"{self.folder}/panel", results, ["group", "tick"])
+        self.results = KeyedTable(spark, f"{self.folder}/panel", results, ["group", "tick"], "tick")
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         gauges = Selection(self.series, finite(batch))
@@ -101,7 +103,7 @@ class RatePanel(_Panel):
         partials = "group string, series_id bigint, time timestamp, value double, copies bigint"
         results = "group string, tick timestamp, value double, series bigint"
         self.partials = Table(spark, f"{self.folder}/partials", partials, "time")
-        self.results = KeyedTable(spark, f"{self.folder}/panel", results, ["group", "tick"])
+        self.results = KeyedTable(spark, f"{self.folder}/panel", results, ["group", "tick"], "tick")
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         selected = Selection(self.series, finite(batch))
@@ -132,7 +134,7 @@ class QuantilePanel(_Panel):
         partials = f"series_id bigint, window_start timestamp, earliest {_READING}, latest {_READING}"
         results = "series_id bigint, window_start timestamp, observations bigint, quantile double"
         self.partials = Table(spark, f"{self.folder}/partials", partials, "window_start")
-        self.results = KeyedTable(spark, f"{self.folder}/panel", results, ["series_id", "window_start"])
+        self.results = KeyedTable(spark, f"{self.folder}/panel", results, ["series_id", "window_start"], "window_start")
 
     def summarise(self, batch: DataFrame) -> DataFrame:
         # With its time negated, the earliest row is a maximum too, and ties go the same way.
@@ -161,20 +163,22 @@ class QuantilePanel(_Panel):
 class SessionTracker(StreamJob):
     """Per ``group`` (a non-empty value of the label ``by``): its sessions of uninterrupted reporting.
 
-    Sessions are their own memory. A late sample may lengthen one or join two; a session that is taken
-    into an earlier one is then overwritten with zero samples, which :meth:`read` leaves out.
+    Each day's sessions are their own memory, and :meth:`read` joins those that meet at midnight. A late
+    sample may lengthen a session or join two; the later one is then overwritten with zero samples.
     """
 
     def __init__(self, spark: SparkSession, folder: str, series: DataFrame, by: str, gap_seconds: int) -> None:
         super().__init__(spark, folder)
         self.series, self.by, self.gap_seconds = series.where(label(by) != ""), by, gap_seconds
         schema = "group string, session_start timestamp, session_end timestamp, samples bigint"
-        self.sessions = KeyedTable(spark, f"{self.folder}/sessions", schema, ["group", "session_start"])
+        keys = ["group", "session_start"]
+        self.sessions = KeyedTable(spark, f"{self.folder}/sessions", schema, keys, "session_start")
 
     def write_batch(self, batch: DataFrame, token: str) -> None:
         samples = Selection(self.series, batch).rows_with(label(self.by).alias("group"))
-        news = sessions.stretches(samples, ["group"], self.gap_seconds)
-        stored = self.read().toDF(*news.columns).join(news, "group", "left_semi")
+        keys = ["group", DAY_COLUMN]
+        news = materialize(sessions.stretches(samples.withColumn(DAY_COLUMN, utc_day("time")), keys, self.gap_seconds))
+        stored = self._stored(Reach.around(news, "start")).join(news, keys, "left_semi")
         parts = news.withColumn("is_new", F.lit(True)).unionByName(stored.withColumn("is_new", F.lit(False)))
 
         start, is_new = F.col("start"), F.col("is_new")
@@ -183,7 +187,7 @@ class SessionTracker(StreamJob):
         absorbed = ~is_new & (start != F.col("session_start"))
         effects = F.when(absorbed, F.array(contribution, erasure)).otherwise(F.array(contribution))
         updated = (
-            sessions.with_session_start(parts, ["group"], self.gap_seconds)
+            sessions.with_session_start(parts, keys, self.gap_seconds)
             .select("group", "end", F.inline(effects))
             .groupBy("group", "session_start")
             .agg(
@@ -196,4 +200,11 @@ class SessionTracker(StreamJob):
 
     def read(self) -> DataFrame:
         """``group``, ``session_start``, ``session_end`` and ``samples`` as of the last batch."""
-        return self.sessions.current().where(F.col("samples") > 0)
+        joined = sessions.with_session_start(self._stored(), ["group"], self.gap_seconds)
+        return joined.groupBy("group", "session_start").agg(
+            F.max("end").alias("session_end"), F.sum("samples").alias("samples")
+        )
+
+    def _stored(self, days: Reach | None = None) -> DataFrame:
+        alive = self.sessions.current(days).where(F.col("samples") > 0)
+        return alive.withColumnsRenamed({"session_start": "start", "session_end": "end"})
