@@ -1,3 +1,3 @@
 """Tickstone: collect, store and query application metrics with Apache Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
