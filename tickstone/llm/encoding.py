@@ -107,7 +107,10 @@ class Encoder:
             window = data[low : high + 1]
             safe = np.zeros(high - low + 1, bool)
             safe[: len(window) - 1] = arrays.is_blank(window[:-1]) & self._begins_word[window[1:]]
-            safe[text_bounds[(text_bounds >= low) & (text_bounds <= high)] - low] = True
+            text_ends = text_bounds[(text_bounds > low) & (text_bounds <= high)] - low
+            # The word after a text's last blank belongs to the next text.
+            safe[text_ends - 1] = False
+            safe[text_ends] = True
             ends = low + np.flatnonzero(safe)
             cuts = np.concatenate([[done], ends[ends > done]])
             if len(cuts) > 1:
