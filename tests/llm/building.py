@@ -73,7 +73,7 @@ def similar_pairs(texts, threshold=0.8, width=5):
         for shingle in shingles:
             holders[shingle].append(position)
     sharing = {pair for group in set(map(tuple, holders.values())) for pair in combinations(group, 2)}
-    return [(one, other) for one, other in sharing if len(sets[one] & sets[other]) / len(sets[one] | sets[other]) >= threshold]
+    return [(a, b) for a, b in sharing if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold]
 
 
 def classes(count, pairs):

@@ -24,7 +24,7 @@ def corpus_labels(corpus_dir):
 
 
 @pytest.fixture
-def scattered(spark):
+def scattered(use_settings):
     """Make a few rows behave like many: several partitions, tiny Arrow batches and no broadcast joins."""
     settings = {
         "spark.sql.shuffle.partitions": "7",
@@ -32,9 +32,4 @@ def scattered(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.execution.arrow.maxRecordsPerBatch": "5",
     }
-    before = {key: spark.conf.get(key) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
-    yield
-    for key, value in before.items():
-        spark.conf.set(key, value)
+    use_settings(settings)

@@ -23,7 +23,8 @@ def by_hand(rows):
 def test_the_query_equals_its_sql(spark, corpus_dir):
     with duckdb.connect() as database:
         database.execute(f"CREATE VIEW documents AS FROM '{corpus_dir}/documents.parquet'")
-        assert_same_rows(queries.exact_copies(spark, corpus_dir), database.sql(queries_sql.EXACT_COPIES).to_arrow_table())
+        expected = database.sql(queries_sql.EXACT_COPIES).to_arrow_table()
+    assert_same_rows(queries.exact_copies(spark, corpus_dir), expected)
 
 
 def test_groups_that_span_batches_and_ranges_or_share_a_long_opening(spark, scattered):

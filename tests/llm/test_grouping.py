@@ -37,6 +37,7 @@ def test_running_totals_cross_ranges_and_include_the_null_group(spark, scattered
 
 def test_components_of_a_shuffled_chain_a_hub_and_a_cycle(spark):
     chain = random.Random(1).sample(range(60), 60)
-    edges = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(60, 99)), (100, 101), (101, 102), (102, 100), (103, 103)]
+    edges = [*zip(chain, chain[1:]), *((99, leaf) for leaf in range(60, 99))]
+    edges += [(100, 101), (101, 102), (102, 100), (103, 103)]
     expected = [(node, min(members)) for node, members in enumerate(classes(104, edges)) if node != min(members)]
     assert unordered(connected_components(spark.createDataFrame(edges * 2)).collect()) == unordered(expected)

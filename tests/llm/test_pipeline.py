@@ -24,7 +24,8 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, cor
     agreeing = [(doc_id in ids("toxicity")) != row["toxic"] for doc_id, row in corpus_labels.items()]
     assert sum(agreeing) > 0.97 * len(agreeing)
     assert ids("exact_dedup") == sorted(row[0] for row in test_exact_dedup.by_hand(outputs["toxicity"]) if row[3])
-    assert ids("jaccard_join") == sorted(row[0] for row in test_near_duplicates.by_hand(outputs["exact_dedup"]) if row[4])
+    classes = test_near_duplicates.by_hand(outputs["exact_dedup"])
+    assert ids("jaccard_join") == sorted(row[0] for row in classes if row[4])
     assert len(ids("toxicity")) > len(ids("exact_dedup")) > len(ids("jaccard_join"))
     before, after = (sum(len(words(row.text)) for row in outputs[name]) for name in ("jaccard_join", "mixing"))
     assert set(ids("mixing")) <= set(ids("jaccard_join")) and after == pytest.approx(1.5 * before, abs=10)

@@ -9,7 +9,16 @@ from hypothesis import strategies as st
 
 from tests.llm.building import ODD_ROWS, documents, prose, unordered, words
 from tickstone.llm import queries, text_measures
-from tickstone.llm.quality import RULES, TOO_SHORT, Profile, Rule, check_quality, order_rules, profile_rules, run_cascade
+from tickstone.llm.quality import (
+    RULES,
+    TOO_SHORT,
+    Profile,
+    Rule,
+    check_quality,
+    order_rules,
+    profile_rules,
+    run_cascade,
+)
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 FRAGMENTS = ["a ", "a a a a ", "b c d e f g h ", "É ", "\n", "\n", " ", "\r", "\x0b", "\x1c", " ", "<#", "😀"]

@@ -44,7 +44,7 @@ def test_a_group_larger_than_a_shard_fills_one_and_spills_over(spark, scattered)
 
 def test_odd_rows_and_odd_links_are_placed_and_written(spark, tmp_path):
     docs = documents(spark, ODD_ROWS)
-    links = spark.createDataFrame([(1, 2), (2, 1), (1, 2), (3, 3), (4, 999), (None, 5), (-(2**63), 8)], "a long, b long")
+    links = spark.createDataFrame([(1, 2), (2, 1), (1, 2), (3, 3), (4, 999), (None, 5), (-(2**63), 8)])
     placement = assign_shards(docs, links, 3)
     assert_even(placement.collect(), 3)
     shard = {row.doc_id: row.shard for row in placement.collect()}

@@ -91,7 +91,7 @@ def test_odd_rows_are_clean_and_stay_whole(spark, model):
     )
 
 
-@pytest.mark.parametrize("labels", [[], [(4, 0)], [(4, 1)], [(1, 1), (3, 0)]], ids=["none", "clean", "toxic", "wordless"])
+@pytest.mark.parametrize("labels", [[], [(4, 0)], [(4, 1)], [(1, 1), (3, 0)]], ids=str)
 def test_labels_that_teach_nothing_give_a_model_that_finds_nothing(spark, labels):
     docs = documents(spark, ODD_ROWS[:6])
     learned = train_toxicity(docs, spark.createDataFrame(labels, LABELS))

@@ -28,7 +28,7 @@ class Banding:
 
     @classmethod
     def for_recall(cls, threshold: float, recall: float, max_hashes: int) -> Banding:
-        """The longest bands, which collide least by chance, that still find ``recall`` of the pairs at ``threshold``."""
+        """The longest, and so most selective, bands that still find ``recall`` of the pairs at ``threshold``."""
         if not (0 < threshold <= 1 and 0 < recall < 1):
             raise ValueError("the threshold must be in (0, 1] and the recall in (0, 1)")
         for rows in range(max_hashes, 0, -1):

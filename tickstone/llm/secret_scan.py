@@ -26,8 +26,10 @@ class Kind:
     min_length: int = 1
 
 
+_ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
+
 BASE_KINDS = (
-    Kind("assign", r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    Kind("assign", _ASSIGNMENT, value_group=2, min_length=8),
     Kind("access", r"AKIA[A-Z0-9]{12,}"),
     Kind("hex", r"[0-9a-f]{32,}"),
 )

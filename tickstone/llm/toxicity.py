@@ -79,7 +79,8 @@ def train_toxicity(
 
     # As is usual, only features that some tagged token has get a weight; the bias stands for the others.
     tagged_words = np.unique(tokens.numbers[tags])
-    features = sorted({name for column in tokens.features for name in column.take(tagged_words).drop_null().to_pylist()})
+    names = pa.concat_arrays([column.take(tagged_words) for column in tokens.features])
+    features = sorted(names.drop_null().unique().to_pylist())
     weights, bias, cohesion = crf.fit(tokens.feature_numbers(features), tokens.numbers, tags, tokens.bounds, 0.03, 40)
     model = ToxicityModel(tuple(features), tuple(weights.tolist()), bias, cohesion)
     return replace(model, curve=_fit_curve(_summary(tokens.marginals(model), tokens.bounds), is_toxic, model.curve))
