@@ -10,6 +10,8 @@ from tickstone.session import configure, materialize
 BLANK = r"[\x20\x09-\x0D]"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
 
+KEY = "struct<doc_id: long, content: long>"
+
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -25,7 +27,8 @@ def whole_text() -> Column:
 
 def row_key(*also: Column | str) -> Column:
     """What leads from a verdict back to its row, even where ids are null or name several texts."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text(), *also).alias("content"))
+    # With nullable fields, as a stored key has. A join would otherwise cast it, and shuffle the texts again.
+    return F.struct("doc_id", F.xxhash64(whole_text(), *also)).cast(KEY)
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

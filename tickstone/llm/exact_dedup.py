@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstone.llm import arrays
-from tickstone.llm.corpus import BLANK, chosen_rows, row_key, stored, whole_text
+from tickstone.llm.corpus import BLANK, KEY, chosen_rows, row_key, stored, whole_text
 from tickstone.llm.grouping import with_group_totals
 
 # Spark gathers its sample of splitters in one place, so a splitter holds only so many leading bytes.
@@ -20,10 +20,7 @@ SPLITTER_BYTES = 128
 
 # Runs of white space other than a lone space, which needs no replacing.
 _UNTIDY_BLANKS = rf"[\x09-\x0D]{BLANK}*|\x20{BLANK}+"
-_RUNS = (
-    "key struct<doc_id: long, content: long>, digest binary, leads boolean, keep_id long, group_size long, "
-    "open_run long, content binary"
-)
+_RUNS = f"key {KEY}, digest binary, leads boolean, keep_id long, group_size long, open_run long, content binary"
 
 
 def find_copies(docs: DataFrame) -> DataFrame:

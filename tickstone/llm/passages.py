@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickstone.llm import arrays
 from tickstone.llm.arrays import Words
-from tickstone.llm.corpus import keyed_texts, stored, texts_by_key
+from tickstone.llm.corpus import KEY, keyed_texts, stored, texts_by_key
 from tickstone.llm.grouping import with_group_totals
 from tickstone.llm.minhash import Similarity, chain, over_windows, word_hashes
 from tickstone.llm.similarity_join import UNITS, classify_units
@@ -24,7 +24,8 @@ from tickstone.llm.similarity_join import UNITS, classify_units
 # There are several paragraphs to a document, so they get fewer bands: 14 of 4 rows.
 NEAR_REPEAT = Similarity(threshold=0.8, shingle_words=5, recall=0.999, max_hashes=64)
 
-_KEY = "key struct<doc_id: long, content: long>"
+_SEEDS = f"key {KEY}, seeds array<long>"
+_WINDOWS = f"key {KEY}, window long, start long, end long"
 _LAST_ID = 2**63 - 1
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -104,11 +105,11 @@ def _repeated_windows(docs: DataFrame, removed: DataFrame, width: int) -> DataFr
         extremes = F.min("rank").alias("earliest"), F.max("rank").alias("latest")
         return with_group_totals(ranked, column, "rank", *extremes, having=F.col("earliest") < F.col("latest"))
 
-    seeds = stored(keyed_texts(docs).mapInArrow(list_seeds, f"{_KEY}, seeds array<long>"))
+    seeds = stored(keyed_texts(docs).mapInArrow(list_seeds, _SEEDS))
     shared = in_several_documents(seeds.select("key", F.explode("seeds").alias("seed")), "seed")
     suspects = shared.groupBy("key").agg(F.collect_list("seed").alias("seeds"))
     suspects = stored(suspects.join(_per_document(removed), "key", "left"))
-    windows = texts_by_key(docs).join(suspects, "key").mapInArrow(list_windows, f"{_KEY}, window long, start long, end long")
+    windows = texts_by_key(docs).join(suspects, "key").mapInArrow(list_windows, _WINDOWS)
     repeats = in_several_documents(stored(windows), "window")
     return repeats.where(F.col("rank") > F.col("earliest")).select("key", "start", "end")
 

@@ -25,12 +25,12 @@ from pyspark.sql import functions as F
 
 from tickstone.llm import arrays
 from tickstone.llm.components import connected_components
-from tickstone.llm.corpus import stored, texts_by_key
+from tickstone.llm.corpus import KEY, stored, texts_by_key
 from tickstone.llm.grouping import salted_join, with_group_totals
 from tickstone.llm.minhash import Similarity
 from tickstone.llm.tiles import LINKS, TILE, compare_tiles
 
-UNITS = "key struct<doc_id: long, content: long>, start long, end long, digest binary, bands array<long>"
+UNITS = f"key {KEY}, start long, end long, digest binary, bands array<long>"
 BLOCK_ROWS = 512
 
 # A longer text takes the place of several rows in a block, up to half of it.
