@@ -84,6 +84,13 @@ def test_spans_are_code_points_of_the_offending_words(spark, model):
     assert found == [["zorkwit"], ["Zorkhead, VEXNOB", "zorkwit"], ["vexnob"]]
 
 
+def test_a_word_that_only_begins_like_one_insult_is_clean(spark, training):
+    docs, labels = training
+    chance_uses = documents(spark, [(number, f"{insulting(number)} vexing") for number in (1000, 1001)])
+    learned = train_toxicity(docs.union(chance_uses), spark.createDataFrame([*labels, (1000, 1), (1001, 1)], LABELS))
+    assert score_toxicity(documents(spark, [(1, "vexing vexing vexing")]), learned).first().spans == []
+
+
 def test_odd_rows_are_clean_and_stay_whole(spark, model):
     clean = documents(spark, ODD_ROWS)
     assert unordered(drop_toxic(clean.union(documents(spark, [(9, insulting(9))])), model).collect()) == unordered(

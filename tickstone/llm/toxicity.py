@@ -60,8 +60,9 @@ def train_toxicity(
     """Fit a model to ``labels`` (``doc_id`` and ``toxic``, 0 or 1).
 
     It learns from a hash-random sample of at most ``max_documents`` documents and ``max_bytes`` of text
-    per class. ``cues`` are lower-case word beginnings of 3 to 8 characters, or whole words followed by
-    ``$``; by default they are found in the sample.
+    per class, none of which takes over a quarter of these bytes. Scores are weighted back to the classes'
+    shares among all labels. ``cues`` are lower-case word beginnings of 3 to 8 characters, or whole words
+    followed by ``$``; by default they are found in the sample.
 
     Null labels, and labels of null or unknown ids, are ignored. Of several labels for one id, toxic wins,
     and equal texts count once. Without examples of both classes, the model finds nothing toxic.
@@ -83,7 +84,9 @@ def train_toxicity(
     features = sorted(names.drop_null().unique().to_pylist())
     weights, bias, cohesion = crf.fit(tokens.feature_numbers(features), tokens.numbers, tags, tokens.bounds, 0.03, 40)
     model = ToxicityModel(tuple(features), tuple(weights.tolist()), bias, cohesion)
-    return replace(model, curve=_fit_curve(_summary(tokens.marginals(model), tokens.bounds), is_toxic, model.curve))
+    stands_for = table["in_class"].to_numpy() / np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
+    summary = _summary(tokens.marginals(model), tokens.bounds)
+    return replace(model, curve=_fit_curve(summary, is_toxic, stands_for / stands_for.min(), model.curve))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -168,19 +171,19 @@ def _logistic(values: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(values / 2)
 
 
-def _fit_curve(summary: np.ndarray, is_toxic: np.ndarray, prior: tuple[float, ...]) -> tuple[float, ...]:
-    """Logistic regression by damped Newton steps, drawn towards ``prior`` where examples are few."""
-    curve, pull = np.array(prior), 0.1
+def _fit_curve(summary: np.ndarray, is_toxic: np.ndarray, weights: np.ndarray, prior: tuple) -> tuple[float, ...]:
+    """Weighted logistic regression by damped Newton steps, drawn towards ``prior`` where examples are few."""
+    curve, pull, weighted = np.array(prior), 0.1, summary.T * weights
     for _ in range(60):
         scores = _logistic(summary @ curve)
-        curvature = summary.T * (scores * (1 - scores)) @ summary + pull * np.eye(len(curve))
-        step = np.linalg.solve(curvature, summary.T @ (is_toxic - scores) - pull * (curve - prior))
+        curvature = weighted * (scores * (1 - scores)) @ summary + pull * np.eye(len(curve))
+        step = np.linalg.solve(curvature, weighted @ (is_toxic - scores) - pull * (curve - prior))
         curve += step / max(1.0, np.abs(step).max())
     return tuple(curve.tolist())
 
 
 def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
-    """``text``, ``toxic`` and ``draw`` of the documents to learn from. Only their texts are shuffled."""
+    """The documents to learn from: ``text``, ``toxic``, ``draw`` and the labels ``in_class``. No other text moves."""
     known = labels.where(F.isnotnull("toxic")).join(docs.select("doc_id"), "doc_id", "left_semi")
     labelled = stored(known.groupBy("doc_id").agg(F.max(F.col("toxic").cast("boolean")).alias("toxic")))
     counts = dict(labelled.groupBy("toxic").count().collect())
@@ -196,7 +199,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max
         .agg(F.max("toxic").alias("toxic"), F.min("draw").alias("draw"))
         .withColumn("bytes", F.sum(F.octet_length("text")).over(by_draw))
         .where(F.col("bytes") <= max_bytes)
-        .drop("bytes")
+        .select("text", "toxic", "draw", in_class.alias("in_class"))
     )
 
 
@@ -212,8 +215,10 @@ def _find_cues(sample: DataFrame) -> list[str]:
 
     prefixes = (F.when(F.length(word) >= size, F.substring(word, 1, size)) for size in _PREFIX_LENGTHS)
     cue = F.explode(F.array_compact(F.array(F.concat(word, F.lit(_WORD_END)), *prefixes))).alias("cue")
-    hits, misses = F.sum("toxic_uses"), F.sum("uses") - F.sum("toxic_uses")
-    share = hits / (hits + misses)
+    # A beginning has to hold without its most toxic word, or every word that begins like an insult would be one.
+    top_word = F.when(~F.col("cue").endswith(_WORD_END), F.max(F.struct("toxic_uses", "uses")))
+    hits, tries = (F.sum(count) - F.coalesce(top_word[count], F.lit(0)) for count in ("toxic_uses", "uses"))
+    share, misses = F.try_divide(hits, tries), tries - hits
     evidence = hits * F.log(share / chance) + F.coalesce(misses * F.log((1 - share) / (1 - chance)), F.lit(0))
     precision = (share - chance) / (1 - chance)
     strong = (
