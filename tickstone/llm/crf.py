@@ -10,9 +10,13 @@ the loop over tokens.
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 import numpy as np
 
 _MAX_EMISSION = 30.0
+# Whole texts are scanned about so many tokens at a time, which keeps the working arrays small.
+_TOKENS_PER_SCAN = 1 << 16
 
 
 def forward_backward(emissions: np.ndarray, cohesion: float, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -20,16 +24,12 @@ def forward_backward(emissions: np.ndarray, cohesion: float, bounds: np.ndarray)
 
     The tokens of text ``i`` are ``bounds[i]`` up to ``bounds[i + 1]``.
     """
-    odds, bond = np.exp(np.clip(emissions, -_MAX_EMISSION, _MAX_EMISSION)), np.exp(cohesion)
-    joined = np.ones(len(odds) + 1)
-    joined[bounds] = 0
-    has_previous, has_next = joined[:-1], joined[1:]
-    forward = _scan(odds, odds * bond * has_previous, has_previous)
-    backward = _scan(odds[::-1], (odds * bond * has_next)[::-1], has_next[::-1])[::-1]
-    previous = np.roll(forward, 1) * has_previous
-    both = bond * previous * backward
-    total = 1 + previous + backward + both
-    return (backward + both) / total, both / total
+    single, double = np.empty(len(emissions)), np.empty(len(emissions))
+    cuts = np.append(np.searchsorted(bounds, np.arange(0, bounds[-1], _TOKENS_PER_SCAN)), len(bounds) - 1)
+    for first, last in pairwise(np.unique(cuts)):
+        part = slice(bounds[first], bounds[last])
+        single[part], double[part] = _marginals(emissions[part], cohesion, bounds[first : last + 1] - part.start)
+    return single, double
 
 
 def fit(
@@ -41,8 +41,7 @@ def fit(
     """
     present = features >= 0
     feature_of, word_of = features[present], np.nonzero(present)[0]
-    follows = np.isin(np.arange(len(tags)), bounds, invert=True)
-    tagged_pairs = np.sum(tags & np.roll(tags, 1) & follows)
+    tagged_pairs = np.isin(np.flatnonzero(tags & np.roll(tags, 1)), bounds, invert=True).sum()
     parameters = np.append(np.zeros(features.max(initial=-1) + 1), [-8.0, 0.0])
     step, last_gradient = np.full(len(parameters), 0.3), np.zeros(len(parameters))
     for _ in range(steps):
@@ -61,6 +60,19 @@ def fit(
     return parameters[:-2], float(parameters[-2]), float(parameters[-1])
 
 
+def _marginals(emissions: np.ndarray, cohesion: float, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    odds, bond = np.exp(np.clip(emissions, -_MAX_EMISSION, _MAX_EMISSION)), np.exp(cohesion)
+    joined = np.ones(len(odds) + 1)
+    joined[bounds] = 0
+    has_previous, has_next = joined[:-1], joined[1:]
+    forward = _scan(odds, odds * bond * has_previous, has_previous)
+    backward = _scan(odds[::-1], (odds * bond * has_next)[::-1], has_next[::-1])[::-1]
+    previous = np.roll(forward, 1) * has_previous
+    both = bond * previous * backward
+    total = 1 + previous + backward + both
+    return (backward + both) / total, both / total
+
+
 def _scan(a: np.ndarray, b: np.ndarray, c: np.ndarray) -> np.ndarray:
     """All values of r after r = (a + b r) / (1 + c r), applied element by element from r = 0."""
     if len(a) <= 1:

@@ -20,6 +20,7 @@ from tickstone.llm import arrays, crf
 from tickstone.llm.arrays import Words
 from tickstone.llm.corpus import stored, whole_text
 
+_IS_ASCII_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _PREFIX_LENGTHS = range(3, 9)
 _WORD_END = "$"
 _VERDICT = "score double, spans array<struct<start: long, end: long>>"
@@ -117,13 +118,14 @@ class _Tokens:
     """The runs of letters and digits in a batch of texts. Features are worked out once per distinct word."""
 
     def __init__(self, texts: pa.Array) -> None:
-        data, text_bounds = arrays.flatten(texts)
-        characters = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), "<U1")
-        characters_before = np.append(np.int32(0), np.cumsum(arrays.starts_character(data), dtype=np.int32))
-        words = Words.where(np.strings.isalnum(characters)[characters_before[1:] - 1], data, text_bounds)
-        self.bounds = words.bounds
-        self.starts, self.ends = characters_before[words.starts], characters_before[words.ends]
-        self.text_starts = characters_before[text_bounds].astype(np.int64)
+        data, self._text_bounds = arrays.flatten(texts)
+        # Only the bytes beyond ASCII have to be decoded to tell whether they belong to a letter.
+        inside, wide = _IS_ASCII_ALPHANUMERIC[data], np.flatnonzero(data >= 0x80)
+        leading = arrays.starts_character(data[wide])
+        characters = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<U1")
+        inside[wide] = np.strings.isalnum(characters)[np.cumsum(leading) - 1]
+        words = Words.where(inside, data, self._text_bounds)
+        self.bounds, self.starts, self.ends, self._trailing = words.bounds, words.starts, words.ends, wide[~leading]
         self.numbers, distinct = words.numbered()
         lowered = pc.utf8_lower(distinct.cast(pa.string()))
         lengths = pc.utf8_length(lowered).to_numpy()
@@ -132,6 +134,12 @@ class _Tokens:
             *(pc.if_else(lengths >= size, pc.utf8_slice_codeunits(lowered, 0, size), None) for size in _PREFIX_LENGTHS),
         ]
 
+    def code_points(self, offsets: np.ndarray, texts: np.ndarray) -> np.ndarray:
+        """Byte offsets into the batch, such as ``starts`` and ``ends``, as code points within their texts."""
+        text_starts = self._text_bounds[texts]
+        skipped = np.searchsorted(self._trailing, offsets) - np.searchsorted(self._trailing, text_starts)
+        return offsets - text_starts - skipped
+
     def feature_numbers(self, names: Sequence[str]) -> np.ndarray:
         """For each distinct word, the positions of its features in ``names``, or -1."""
         known = pa.array(names, pa.string())
@@ -149,11 +157,10 @@ def _verdicts(texts: pa.Array, model: ToxicityModel) -> pa.Array:
     tagged = np.flatnonzero(marginals > 0.5)
     owner = np.searchsorted(tokens.bounds, tagged, "right") - 1
     opens = (np.diff(tagged, prepend=-2) > 1) | (np.diff(owner, prepend=-1) > 0)
-    shift = tokens.text_starts[owner[opens]]
     spans = arrays.lists(
         np.searchsorted(tagged[opens], tokens.bounds),
-        start=tokens.starts[tagged[opens]] - shift,
-        end=tokens.ends[tagged[np.roll(opens, -1)]] - shift,
+        start=tokens.code_points(tokens.starts[tagged[opens]], owner[opens]),
+        end=tokens.code_points(tokens.ends[tagged[np.roll(opens, -1)]], owner[opens]),
     )
     scores = _logistic(_summary(marginals, tokens.bounds) @ model.curve)
     return pa.StructArray.from_arrays([scores, spans], ["score", "spans"])
