@@ -36,9 +36,13 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(row_key().alias("key"), whole_text().alias("text"))
 
 
-def texts_by_key(docs: DataFrame) -> DataFrame:
-    """The whole ``text`` of every distinct ``key``."""
-    return keyed_texts(docs).dropDuplicates(["key"])
+def with_excerpts(docs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """``ranges`` with the bytes from ``start`` to ``end`` of their ``key``'s row as ``text``. A text moves once."""
+    wanted = ranges.groupBy("key").agg(F.collect_list(F.struct(*ranges.drop("key").columns)).alias("ranges"))
+    fetched = keyed_texts(docs).dropDuplicates(["key"]).join(wanted, "key")
+    each_range = fetched.withColumn("text", F.col("text").cast("binary")).select("key", "text", F.inline("ranges"))
+    start, end = F.col("start").cast("int"), F.col("end").cast("int")
+    return each_range.withColumn("text", F.substring("text", start + 1, end - start))
 
 
 def chosen_rows(docs: DataFrame, choices: DataFrame, key: Column) -> DataFrame:

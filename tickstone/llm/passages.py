@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tickstone.llm import arrays
 from tickstone.llm.arrays import Words
-from tickstone.llm.corpus import KEY, keyed_texts, stored, texts_by_key
+from tickstone.llm.corpus import KEY, keyed_texts, stored, with_excerpts
 from tickstone.llm.grouping import with_group_totals
 from tickstone.llm.minhash import Similarity, chain, over_windows, word_hashes
 from tickstone.llm.similarity_join import UNITS, classify_units
@@ -24,8 +24,8 @@ from tickstone.llm.similarity_join import UNITS, classify_units
 # There are several paragraphs to a document, so they get fewer bands: 14 of 4 rows.
 NEAR_REPEAT = Similarity(threshold=0.8, shingle_words=5, recall=0.999, max_hashes=64)
 
-_SEEDS = f"key {KEY}, seeds array<long>"
-_WINDOWS = f"key {KEY}, window long, start long, end long"
+_RUNS = f"key {KEY}, start long, end long, seed long, run long"
+_WINDOWS = f"key {KEY}, start long, end long, window long"
 _LAST_ID = 2**63 - 1
 _SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
 
@@ -76,72 +76,82 @@ def _repeated_windows(docs: DataFrame, removed: DataFrame, width: int) -> DataFr
     """The byte ranges of the windows of ``width`` words that an earlier document has.
 
     Shuffling every window would cost several times the corpus. Equal windows have the same seed, and
-    about a third of ``width`` neighbours share one, so only windows with a shared seed are shuffled.
+    about a third of ``width`` neighbours, a *run*, share one. So seeds are compared first, then the whole runs
+    of shared seeds, and single windows only where the runs of a seed differ.
     """
 
-    def list_seeds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
             windows = _Windows(batch["text"], width)
-            firsts = np.flatnonzero(windows.starts_run)
-            seeds = pa.ListArray.from_arrays(np.searchsorted(firsts, windows.bounds), windows.seeds[firsts])
-            yield pa.record_batch({"key": batch["key"], "seeds": seeds})
-
-    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches):
-            windows = _Windows(batch["text"], width)
-            chosen = np.flatnonzero(windows.have_seed(batch["seeds"]) & ~windows.lie_within(batch["spans"]))
-            owner = windows.owner[chosen]
+            chosen = np.flatnonzero(~windows.lie_within(batch["spans"]))
+            seeds, owner = windows.seeds()[chosen], windows.owner[chosen]
+            opens = np.ones(len(chosen), bool)
+            opens[1:] = (np.diff(seeds) != 0) | (np.diff(owner) != 0) | (np.diff(chosen) > 1)
             yield pa.record_batch(
                 {
-                    "key": batch["key"].take(owner),
-                    "window": windows.hashes()[chosen],
-                    "start": windows.starts[chosen] - windows.text_starts[owner],
-                    "end": windows.ends[chosen] - windows.text_starts[owner],
+                    "key": batch["key"].take(owner[opens]),
+                    **windows.spans(chosen[opens], chosen[np.roll(opens, -1)]),
+                    "seed": seeds[opens],
+                    "run": np.add.reduceat(windows.hashes()[chosen], np.flatnonzero(opens)),
                 }
             )
 
-    def in_several_documents(rows: DataFrame, column: str) -> DataFrame:
-        ranked = rows.withColumn("rank", F.coalesce("key.doc_id", F.lit(_LAST_ID)))
-        extremes = F.min("rank").alias("earliest"), F.max("rank").alias("latest")
-        return with_group_totals(ranked, column, "rank", *extremes, having=F.col("earliest") < F.col("latest"))
+    def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.small_batches(batches):
+            windows = _Windows(batch["text"], width)
+            each, shift = np.arange(len(windows.owner)), batch["start"].to_numpy()[windows.owner]
+            spans = {end: offsets + shift for end, offsets in windows.spans(each, each).items()}
+            yield pa.record_batch({"key": batch["key"].take(windows.owner), **spans, "window": windows.hashes()})
+
+    span = ["key", "start", "end"]
+    runs = stored(keyed_texts(docs).join(_per_document(removed), "key", "left").mapInArrow(list_runs, _RUNS))
+    runs = stored(_with_is_repeat(stored(_with_is_repeat(runs, "seed")), "run", lone=True))
+    differing = _with_is_repeat(runs.where(~F.col("is_repeat")), "seed").select(span)
+    windows = _with_is_repeat(stored(with_excerpts(docs, differing).mapInArrow(list_windows, _WINDOWS)), "window")
+    return runs.where("is_repeat").select(span).union(windows.where("is_repeat").select(span))
 
-    seeds = stored(keyed_texts(docs).mapInArrow(list_seeds, _SEEDS))
-    shared = in_several_documents(seeds.select("key", F.explode("seeds").alias("seed")), "seed")
-    suspects = shared.groupBy("key").agg(F.collect_list("seed").alias("seeds"))
-    suspects = stored(suspects.join(_per_document(removed), "key", "left"))
-    windows = texts_by_key(docs).join(suspects, "key").mapInArrow(list_windows, _WINDOWS)
-    repeats = in_several_documents(stored(windows), "window")
-    return repeats.where(F.col("rank") > F.col("earliest")).select("key", "start", "end")
+
+def _with_is_repeat(rows: DataFrame, column: str, lone: bool = False) -> DataFrame:
+    """Add whether an earlier document has the same value. Values of a single document stay only with ``lone``."""
+    ranked = rows.withColumn("rank", F.coalesce("key.doc_id", F.lit(_LAST_ID)))
+    extremes = F.min("rank").alias("earliest"), F.max("rank").alias("latest")
+    shared = None if lone else F.col("earliest") < F.col("latest")
+    grouped = with_group_totals(ranked, column, "rank", *extremes, having=shared)
+    return grouped.withColumn("is_repeat", F.col("rank") > F.col("earliest")).drop("rank", "earliest", "latest")
 
 
 class _Windows:
-    """All windows of ``width`` words in a batch of texts. A window's seed is its smallest hash of a third of it."""
+    """All windows of ``width`` words in a batch of texts, each with the number of its text as ``owner``."""
 
     def __init__(self, texts: pa.Array, width: int) -> None:
-        data, self.text_starts = arrays.flatten(texts)
-        words = Words.where(~arrays.is_blank(data), data, self.text_starts)
+        data, self._text_starts = arrays.flatten(texts)
+        words = Words.where(~arrays.is_blank(data), data, self._text_starts)
         counts = np.maximum(np.diff(words.bounds) - width + 1, 0)
         self._width, self._word_hashes = width, word_hashes(words)
         self._first_words = arrays.ranges(words.bounds[:-1], counts)
-        self.bounds = arrays.bounds_of(counts)
-        self.owner = arrays.owners_of(self.bounds)
-        self.starts, self.ends = words.starts[self._first_words], words.ends[self._first_words + width - 1]
-        third = -(-width // 3)
-        smallest = over_windows(over_windows(self._word_hashes, third, chain), width - third + 1, np.minimum)
-        self.seeds = smallest[self._first_words].view(np.int64)
-        self.starts_run = (np.diff(self.seeds, prepend=0) != 0) | (np.diff(self.owner, prepend=-1) != 0)
+        self._starts, self._ends = words.starts[self._first_words], words.ends[self._first_words + width - 1]
+        self.owner = arrays.owners_of(arrays.bounds_of(counts))
 
     def hashes(self) -> np.ndarray:
+        """Each window's hash."""
         return over_windows(self._word_hashes, self._width, chain)[self._first_words].view(np.int64)
 
-    def have_seed(self, seeds: pa.Array) -> np.ndarray:
-        return np.isin(self.seeds[self.starts_run], seeds.flatten().to_numpy())[np.cumsum(self.starts_run) - 1]
+    def seeds(self) -> np.ndarray:
+        """The smallest hash of any third of each window."""
+        third = -(-self._width // 3)
+        smallest = over_windows(over_windows(self._word_hashes, third, chain), self._width - third + 1, np.minimum)
+        return smallest[self._first_words].view(np.int64)
+
+    def spans(self, firsts: np.ndarray, lasts: np.ndarray) -> dict[str, np.ndarray]:
+        """The byte ranges within their texts that reach from some windows to others."""
+        shift = self._text_starts[self.owner[firsts]]
+        return {"start": self._starts[firsts] - shift, "end": self._ends[lasts] - shift}
 
     def lie_within(self, spans: pa.Array) -> np.ndarray:
         """Which windows are wholly inside one of their text's sorted, disjoint ``spans``."""
-        shift = self.text_starts[spans.value_parent_indices().to_numpy()]
+        shift = self._text_starts[spans.value_parent_indices().to_numpy()]
         starts, ends = (field.to_numpy() + shift for field in spans.flatten().flatten())
-        return self.ends <= np.append(0, ends)[np.searchsorted(starts, self.starts, "right")]
+        return self._ends <= np.append(0, ends)[np.searchsorted(starts, self._starts, "right")]
 
 
 def _per_document(spans: DataFrame) -> DataFrame:

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from tickstone.llm import arrays
 from tickstone.llm.components import connected_components
-from tickstone.llm.corpus import KEY, stored, texts_by_key
+from tickstone.llm.corpus import KEY, stored, with_excerpts
 from tickstone.llm.grouping import salted_join, with_group_totals
 from tickstone.llm.minhash import Similarity
 from tickstone.llm.tiles import LINKS, TILE, compare_tiles
@@ -50,8 +50,9 @@ def classify_units(
     folded = with_group_totals(units, "digest", "unit", F.min("unit").alias("node"), F.count("*").alias("copies"))
     units = stored(folded.drop("digest"))
     load = F.least(F.greatest((F.col("end") - F.col("start")) / _BYTES_PER_ROW, F.lit(1)) / block_rows, F.lit(0.5))
-    colliding = _with_collisions(units.where(F.col("unit") == F.col("node"))).withColumn("load", load)
-    candidates = stored(_with_texts(docs, colliding))
+    colliding = _with_collisions(units.where(F.col("unit") == F.col("node")))
+    wanted = colliding.select("key", "start", "end", "node", "copies", "collisions", load.alias("load"))
+    candidates = stored(with_excerpts(docs, wanted).drop("key", "start", "end"))
     cores = stored(_cores(candidates, similarity, count_links))
     compared = _tiles(candidates, cores).mapInArrow(partial(compare_tiles, similarity=similarity), LINKS)
     links = stored(compared.union(_links_in_cores(cores)))
@@ -86,14 +87,6 @@ def _with_collisions(nodes: DataFrame) -> DataFrame:
     return nodes.join(collisions, "node")
 
 
-def _with_texts(docs: DataFrame, nodes: DataFrame) -> DataFrame:
-    facts = ["node", "copies", "collisions", "load"]
-    wanted = nodes.groupBy("key").agg(F.collect_list(F.struct(*facts, "start", "end")).alias("nodes"))
-    fetched = texts_by_key(docs).join(wanted, "key").select(F.col("text").cast("binary"), "nodes")
-    excerpt = F.substring("text", (F.col("start") + 1).cast("int"), (F.col("end") - F.col("start")).cast("int"))
-    return fetched.select("text", F.inline("nodes")).select(*facts, excerpt.alias("text"))
-
-
 def _cores(candidates: DataFrame, similarity: Similarity, mutual: bool) -> DataFrame:
     """The nodes that are close to their smallest anchor, if a crowd shares it; that anchor names their ``core``.
 
