@@ -33,7 +33,7 @@ ODD_ROWS = [
     (2, "", None),
     (3, " \t\n\x0b\x0c\r", "a"),
     (4, "one", "b"),
-    (5, "𝒳 😀 é no break \x1c\x00 文字\r\n", "b"),
+    (5, "𝒳 😀 e\u0301\u00a0no\u2003break \x1c\x00 文字\r\n", "b"),
     (6, prose("repeated row", 70), "a"),
     (6, prose("repeated row", 70), "a"),
     (7, prose("same id", 70), "b"),

@@ -37,7 +37,7 @@ def test_groups_that_span_batches_and_ranges_or_share_a_long_opening(spark, scat
         *((200 + number, f"{opening} {number % 20}") for number in range(60)),
         (300, "the hot text "),
         (301, "The hot text"),
-        (302, "the hot text"),
+        (302, "the\u00a0hot text"),
     ]
     assert unordered(find_copies(documents(spark, rows)).drop("key").collect()) == unordered(by_hand(rows))
 

@@ -21,7 +21,7 @@ from tickstone.llm.quality import (
 )
 
 BASE = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-FRAGMENTS = ["a ", "a a a a ", "b c d e f g h ", "É ", "\n", "\n", " ", "\r", "\x0b", "\x1c", " ", "<#", "😀"]
+FRAGMENTS = ["a ", "a a a a ", "b c d e f g h ", "É ", "\n", "\n", " ", "\r", "\x0b", "\x1c", "\u00a0", "<#", "😀"]
 
 
 def by_hand(text):

@@ -19,7 +19,7 @@ TRICKY = [
     f'😀 é token = "{HEX}" and 𝒳 {HEX}{HEX} but {HEX[1:]}',
     "token=secret: abcdefghij, then API_KEY': 'abcdefgh and passwd=1234567",
     "AKIA0123456789A AKIAAKIA01234567 xAKIA0123456789ABCDx",
-    "ſecret=abcdefghij toKen=abcdefghij password\t=abcdefghij",
+    "\u017fecret=abcdefghij to\u212aen=abcdefghij password\t=abcdefghij",
     f"{HEX}password:{HEX}",
     f"{ODD_ROWS[-1][1]} secret=at-the-very-end",
     f"{HEX} " * 3000,

@@ -14,7 +14,7 @@ from tickstone.llm.encoding import Encoder, vocabulary_file
 from tickstone.llm.token_counts import count_tokens
 
 FRAGMENTS = [
-    *" \n\t\r\x0b\x0c\x1c\x00\x85  ᠎  　﻿́",
+    *" \n\t\r\x0b\x0c\x1c\x00\x85\u00a0\u1680\u180e\u2003\u2028\u3000\ufeff\u0301",
     *["  ", "\n\n", "a", "It", "'s", "'", "12", ".", "<", "é", "ΑΣ", "İ", "文", "😀", "<|endoftext|>", "<|startoftext|>"],
 ]
 
