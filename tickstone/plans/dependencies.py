@@ -46,10 +46,11 @@ def incident_cause_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     gauges = select_gauges(snapshot)
     totals = select_counters(snapshot).where((F.col("name") != WEB_CALLS) | ~traffic.is_server_error())
     timings = Selection(select_series(snapshot.series, [HISTOGRAM]), snapshot.histograms)
+    observed = latency.observed_totals(timings.rows, window_start=window)
     signals = (
         signal(gauges, gauges.rows.groupBy("series_id", window).agg(F.avg("value").alias("mean")), F.col("mean"))
         .union(signal(totals, counters.gains(totals.rows, window_start=window), F.col("gain_per_sample")))
-        .union(signal(timings, latency.observed_totals(timings.rows, window_start=window), F.try_divide("sum", "count")))
+        .union(signal(timings, observed, F.try_divide("sum", "count")))
     )
     call_graph = _call_graph(snapshot)
     anomalies = incidents.anomalies(signals, bursts, call_graph, seconds)
