@@ -6,7 +6,7 @@ import pytest
 
 from tests.llm.building import ODD_ROWS, documents, unordered
 from tickstone.llm import queries
-from tickstone.llm.sharding import assign_shards, links_between_equals, write_shards
+from tickstone.llm.sharding import assign_shards, links_between_equals, shard_rows, write_shards
 
 
 def assert_even(placement, shards):
@@ -54,6 +54,16 @@ def test_odd_rows_and_odd_links_are_placed_and_written(spark, tmp_path):
     assert unordered(written) == unordered((*row[:2], shard[row[0]]) for row in ODD_ROWS if row[0] is not None)
 
 
+@pytest.mark.parametrize("rows", [[*ODD_ROWS, (None, None, None)], []], ids=["odd", "empty"])
+def test_repeated_rows_and_rows_without_an_id_each_get_a_slot(spark, rows):
+    docs = documents(spark, rows)
+    placed = shard_rows(docs, "text", 3).collect()
+    assert_even(placed, 3)
+    assert unordered(row[:-2] for row in placed) == unordered(docs.drop("shard", "slot").collect())
+    places = {(row.text, row.shard) for row in placed if row.text is not None}
+    assert len(places) == len({text for text, _ in places})
+
+
 @pytest.mark.parametrize("count", [0, 3])
 def test_fewer_documents_than_shards(spark, count):
     docs = documents(spark, [(number, None) for number in range(count)])

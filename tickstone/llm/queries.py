@@ -15,7 +15,7 @@ from tickstone.llm.packing import pack_documents
 from tickstone.llm.passages import remove_repeated_passages
 from tickstone.llm.quality import REPETITIVE, TOO_SHORT, check_quality
 from tickstone.llm.secret_scan import BASE_KINDS, scan_secrets
-from tickstone.llm.sharding import assign_shards, links_between_equals
+from tickstone.llm.sharding import shard_rows
 from tickstone.llm.token_counts import count_tokens
 from tickstone.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 
@@ -79,10 +79,10 @@ def balanced_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     text = whole_text()
     size, checksum = (F.octet_length(text).cast("long") + 1).alias("size"), F.crc32(text).alias("text_crc32")
     facts = stored(_documents(spark, data_dir).select("doc_id", size, checksum, F.sha2(text, 256).alias("digest")))
-    placement = assign_shards(facts, links_between_equals(facts, "digest"), SHARDS)
+    placed = shard_rows(facts, "digest", SHARDS)
     # Another shard would change the quotas of all, so there is no single shard that a row would grow into.
     law, grown_shard = F.lit("rows").alias("law"), F.lit(None).cast("int").alias("grown_shard")
-    return facts.join(placement, "doc_id").select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
+    return placed.select("doc_id", "size", "text_crc32", law, "shard", "slot", grown_shard)
 
 
 def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,6 +46,20 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_passes: in
     return with_position(placed.union(unlinked), ["shard"], _shuffled(), "slot")
 
 
+def shard_rows(rows: DataFrame, together_by: str, shards: int) -> DataFrame:
+    """Every one of ``rows`` with a ``shard`` and ``slot`` of its own, linked where ``together_by`` is equal.
+
+    Rows are numbered first, so repeated rows, rows that share an id and rows without one all count towards
+    the quotas. A null in ``together_by`` links nothing, and columns called ``shard`` or ``slot`` are
+    replaced. All columns are shuffled, so pass digests rather than texts.
+    """
+    wrapped = rows.drop("shard", "slot").select(F.struct("*").alias("row"))
+    value = F.col("row")[together_by]
+    numbered = stored(with_position(wrapped, [], ["row.doc_id", value], "doc_id"))
+    placement = assign_shards(numbered, links_between_equals(numbered, value), shards)
+    return numbered.join(placement, "doc_id").select("row.*", "shard", "slot")
+
+
 def links_between_equals(docs: DataFrame, value: Column | str) -> DataFrame:
     """A link from each document to the one with the smallest id and the same ``value``, unless that is null."""
     values = docs.select("doc_id", value).toDF("doc_id", "value")
