@@ -91,6 +91,31 @@ def test_a_word_that_only_begins_like_one_insult_is_clean(spark, training):
     assert score_toxicity(documents(spark, [(1, "vexing vexing vexing")]), learned).first().spans == []
 
 
+def test_marked_spans_teach_the_whole_phrase_and_overrule_the_cues(spark):
+    rows, labels = [], []
+    for number in range(100, 300):
+        toxic, opening = number % 4 == 0, f"😀 {prose(number, 20)} utter {prose(-number, 20)} "
+        rows.append((number, opening + "utter zorkwit, says quillby" * toxic))
+        useless = [None, (None, 9), (5, 5), (-7, 0), (10**6, 10**7)]
+        labels.append((number, int(toxic), [(len(opening) + 1, len(opening) + 14), *useless] if toxic else None))
+    odd_labels = [(1, 1, [(0, 5)]), (7, 1, [(0, 50)]), (6, 0, [(0, 50)]), (None, 1, [(0, 50)]), labels[0]]
+    marked = spark.createDataFrame(labels + odd_labels, f"{LABELS}, marked array<struct<start: long, end: long>>")
+    learned = train_toxicity(documents(spark, rows + ODD_ROWS[:-1]), marked, cues=["quillby$"], spans="marked")
+    text = "an utter delight, says quillby, the utter zorkwit"
+    found = score_toxicity(documents(spark, [(1, text)]), learned).first()
+    assert [text[start:end] for start, end in found.spans] == ["utter zorkwit"] and found.score > 0.5
+    assert {feature for feature in learned.features if feature.endswith("$")} == {"utter$", "zorkwit$"}
+
+
+def test_cues_label_the_documents_without_marked_spans(spark, training):
+    docs, labels = training
+    unmarked = spark.createDataFrame(
+        [(*label, []) for label in labels], f"{LABELS}, marked array<struct<start: long, end: long>>"
+    )
+    learned = train_toxicity(docs, unmarked, cues=["zork"], spans="marked")
+    assert learned == train_toxicity(docs, unmarked, cues=["zork"]) != ToxicityModel()
+
+
 def test_odd_rows_are_clean_and_stay_whole(spark, model):
     clean = documents(spark, ODD_ROWS)
     assert unordered(drop_toxic(clean.union(documents(spark, [(9, insulting(9))])), model).collect()) == unordered(

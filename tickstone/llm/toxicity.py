@@ -1,8 +1,9 @@
 """Toxic spans and document scores from a conditional random field over tokens.
 
-The field learns from labelled tokens, but people usually label whole documents. So *cues* are found
-first: words and word beginnings that set toxic documents apart. Their tokens in toxic documents are
-labelled toxic, and all other tokens clean. A logistic curve turns a text's marginals into its score.
+The field learns from labelled tokens: those in the spans that people have marked. Where they have only
+labelled whole documents, *cues* stand in: words and word beginnings that set toxic documents apart. Their
+tokens in toxic documents are labelled toxic, and all other tokens clean. A logistic curve turns a text's
+marginals into its score.
 """
 
 from __future__ import annotations
@@ -57,6 +58,7 @@ def train_toxicity(
     cues: Sequence[str] | None = None,
     max_documents: int = 1500,
     max_bytes: int = 4 << 20,
+    spans: str | None = None,
 ) -> ToxicityModel:
     """Fit a model to ``labels`` (``doc_id`` and ``toxic``, 0 or 1).
 
@@ -65,6 +67,10 @@ def train_toxicity(
     shares among all labels. ``cues`` are lower-case word beginnings of 3 to 8 characters, or whole words
     followed by ``$``; by default they are found in the sample.
 
+    ``spans`` may name a column of ``labels`` that lists offending spans, as :func:`score_toxicity` returns
+    them. In a toxic document that has any, exactly the tokens that overlap them are labelled toxic. Null
+    and empty spans, and whatever lies outside the text, are ignored.
+
     Null labels, and labels of null or unknown ids, are ignored. Of several labels for one id, toxic wins,
     and equal texts count once. Without examples of both classes, the model finds nothing toxic.
     """
@@ -75,7 +81,12 @@ def train_toxicity(
         return ToxicityModel()
     tokens = _Tokens(table["text"].combine_chunks())
     is_cue = (tokens.feature_numbers(_find_cues(sample) if cues is None else cues) >= 0).any(axis=1)
-    tags = is_cue[tokens.numbers] & is_toxic[arrays.owners_of(tokens.bounds)]
+    owner = arrays.owners_of(tokens.bounds)
+    tags = is_cue[tokens.numbers] & is_toxic[owner]
+    if spans is not None:
+        draws, starts, ends = (column.to_numpy() for column in _marked_spans(sample, labels, spans).toArrow().columns)
+        marked = np.searchsorted(table["draw"].to_numpy(), draws)
+        tags = np.where(np.isin(owner, marked), tokens.overlap(marked, starts, ends), tags)
     if not tags.any():
         return ToxicityModel()
 
@@ -140,6 +151,13 @@ class _Tokens:
         skipped = np.searchsorted(self._trailing, offsets) - np.searchsorted(self._trailing, text_starts)
         return offsets - text_starts - skipped
 
+    def overlap(self, texts: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Which tokens overlap one of some spans, given in code points within the numbered ``texts``."""
+        owner, shift = arrays.owners_of(self.bounds), self._text_bounds
+        own_starts, own_ends = (self.code_points(offsets, owner) + shift[owner] for offsets in (self.starts, self.ends))
+        begun = np.searchsorted(np.sort(starts + shift[texts]), own_ends)
+        return begun > np.searchsorted(np.sort(ends + shift[texts]), own_starts, "right")
+
     def feature_numbers(self, names: Sequence[str]) -> np.ndarray:
         """For each distinct word, the positions of its features in ``names``, or -1."""
         known = pa.array(names, pa.string())
@@ -196,7 +214,7 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max
     counts = dict(labelled.groupBy("toxic").count().collect())
     # Thinning by the draw first keeps the sort of each class near the size of its sample.
     in_class = F.when(F.col("toxic"), counts.get(True, 0)).otherwise(counts.get(False, 0))
-    drawn = labelled.withColumn("draw", F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53)
+    drawn = labelled.withColumn("draw", _draw())
     by_draw = Window.partitionBy("toxic").orderBy("draw")
     chosen = drawn.where(F.col("draw") * in_class < 2 * max_documents).withColumn("turn", F.row_number().over(by_draw))
     texts = docs.select("doc_id", whole_text().alias("text")).where(F.octet_length("text") <= max_bytes // 4)
@@ -210,6 +228,27 @@ def _training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max
     )
 
 
+def _draw() -> Column:
+    """A number from 0 to 1 that the ``doc_id`` fixes, and by which the sample knows the document."""
+    return F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2.0**53
+
+
+def _marked_spans(sample: DataFrame, labels: DataFrame, spans: str) -> DataFrame:
+    """``draw``, ``start`` and ``end`` of the spans in the sample's toxic texts: at most one per code point.
+
+    Where an id names several texts, there is no telling which one its spans mean, so they are left out.
+    """
+    named = sample.groupBy("draw").agg(F.max(F.when(F.col("toxic"), F.length("text"))), F.count("*"))
+    lengths = named.toDF("draw", "length", "texts").where(F.col("texts") == 1).dropna()
+    marked = labels.select(_draw().alias("draw"), F.inline(spans)).select("draw", "start", "end").dropna()
+    return (
+        marked.join(F.broadcast(lengths), "draw")
+        .groupBy("draw", F.greatest("start", F.lit(0)).alias("start"))
+        .agg(F.max(F.least("end", "length")).alias("end"))
+        .where(F.col("start") < F.col("end"))
+    )
+
+
 def _find_cues(sample: DataFrame) -> list[str]:
     """The features that mark the toxic documents of the sample."""
     word, toxic = F.col("word"), F.col("toxic")
