@@ -116,19 +116,19 @@ def bucket_gains(selection: Selection, *columns: Column | str, **periods: Column
 
 def merged_histograms(selection: Selection, by: Sequence[str], **periods: Column) -> DataFrame:
     """What the series gained, as one histogram per ``by`` labels, ``explicit_bounds`` and named period."""
-    # Grouping by a list of doubles is slow, so the bounds travel as their text.
-    layout = F.to_json(buckets.comparable_bounds("explicit_bounds")).alias("layout")
-    group = [*by, "layout", *periods]
+    # Bucket rows carry only a fingerprint of their bounds, which one member of each group supplies afterwards.
+    layout = F.xxhash64(buckets.comparable_bounds("explicit_bounds")).alias("layout")
+    group, member = [*by, "layout", *periods], F.min("series_id").alias("series_id")
     in_bucket_order = F.sort_array(F.collect_list(F.struct("bucket_no", "observations")))
-    return (
+    merged = (
         bucket_gains(selection, *map(label, by), layout, **periods)
         .groupBy(*group, "bucket_no")
-        .agg(F.sum("observations").alias("observations"))
+        .agg(F.sum("observations").alias("observations"), member)
         .groupBy(*group)
-        .agg(F.sum("observations").alias("count"), in_bucket_order["observations"].alias("bucket_counts"))
-        .withColumn("explicit_bounds", F.from_json("layout", "array<double>"))
-        .drop("layout")
+        .agg(F.sum("observations").alias("count"), in_bucket_order["observations"].alias("bucket_counts"), member)
     )
+    bounds = buckets.comparable_bounds("explicit_bounds").alias("explicit_bounds")
+    return selection.describe(merged, bounds).drop("series_id", "layout")
 
 
 def row_quantile(q: Column | float) -> Column:
