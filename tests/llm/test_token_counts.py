@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, models, pre_tokenizers
 
 from tests.llm.building import ODD_ROWS, documents, unordered
 from tickstone.llm import queries
@@ -15,6 +15,7 @@ from tickstone.llm.token_counts import count_tokens
 
 FRAGMENTS = [
     *" \n\t\r\x0b\x0c\x1c\x00\x85\u00a0\u1680\u180e\u2003\u2028\u3000\ufeff\u0301",
+    *',:;!?"()+/|_、。，〇！\u0338',
     *["  ", "\n\n", "a", "It", "'s", "'", "12", ".", "<", "é", "ΑΣ", "İ", "文", "😀", "<|endoftext|>", "<|startoftext|>"],
 ]
 
@@ -45,6 +46,28 @@ def test_cutting_and_remembering_never_change_the_ids(name):
     check()
 
 
+@pytest.mark.parametrize("unit", ['{"key%d":[1,2]},', "aGVsbG8%d+d29y/", "文字%d文。"], ids=["json", "base64", "chinese"])
+def test_a_long_text_without_white_space_reaches_the_library_in_small_pieces(monkeypatch, unit):
+    path, text = vocabulary_file("byte_bpe_50k.json"), "".join(unit % number for number in range(5000))
+    encoder = Encoder(path.read_bytes(), path.suffix)
+    call, sizes = encoder._call, []
+
+    def measured(pieces):
+        sizes.extend(map(len, pieces.to_pylist()))
+        return call(pieces)
+
+    monkeypatch.setattr(encoder, "_call", measured)
+    assert encoder.ids(pa.array([text]), 1000)[0].tolist() == library(path.name)(text)
+    assert max(sizes) < 20
+
+
+def test_a_vocabulary_that_joins_punctuation_to_words_is_not_cut_there():
+    tokenizer = Tokenizer(models.BPE({"q": 0, ",": 1, "q,": 2}, [("q", ",")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
+    ids, _ = Encoder(tokenizer.to_str().encode(), ".json").ids(pa.array(["q, q ,"]))
+    assert ids.tolist() == [2, 0, 1]
+
+
 def counted(doc_id, text):
     return doc_id, len((text or "").encode()), len(library("byte_bpe_50k.json")(text or ""))
 

@@ -13,6 +13,8 @@ import pyarrow.compute as pc
 # Working arrays take some tens of bytes per byte of text; this much text keeps them near the caches.
 SLICE_BYTES = 1 << 20
 
+_IS_ASCII_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
+
 
 def flatten(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all texts, back to back, and the ``len(texts) + 1`` offsets that bound them."""
@@ -106,6 +108,11 @@ def is_blank(data: np.ndarray) -> np.ndarray:
     return (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
 
 
+def is_ascii_alphanumeric(data: np.ndarray) -> np.ndarray:
+    """Which bytes are ASCII letters or digits."""
+    return _IS_ASCII_ALPHANUMERIC[data]
+
+
 def starts_character(data: np.ndarray) -> np.ndarray:
     """Which bytes of UTF-8 begin a code point."""
     return (data & 0xC0) != 0x80

@@ -1,7 +1,8 @@
 """Tokenising Arrow batches with a published vocabulary, in pieces of bounded size.
 
-Texts are cut before the last blank in front of each word. The usual pre-tokenisers end a token there
-anyway, so the pieces' ids, put together, are those of the whole text. That allows batches of equal
+Texts are cut before the last blank in front of each word, and between a word and the punctuation after
+it, which also divides minified code, Base64 and Chinese or Japanese. The usual pre-tokenisers end a token
+there anyway, so the pieces' ids, put together, are those of the whole text. That allows batches of equal
 bytes however long a text is, and each distinct piece has to be encoded only once.
 """
 
@@ -9,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -30,6 +32,11 @@ _BYTES_PER_CALL = 4096
 
 # First UTF-8 bytes of the white space beyond ASCII: U+0085 and U+00A0, U+1680, U+2000 to U+205F, U+3000.
 _WIDE_BLANK_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
+# First UTF-8 bytes of U+5000 to U+8FFF, which are ideographs in every version of Unicode.
+_IDEOGRAPH_BYTES = [0xE5, 0xE6, 0xE7, 0xE8]
+# The punctuation before which a text may be cut, where the vocabulary agrees.
+_ASCII_MARKS = ',.:;!?"()+/'
+_IDEOGRAPHIC_MARKS = "、。，"
 _PROBE = "It's  one of the\n\nlines, \t in 12 345 ÉTÉ e\u0301 !\r\n    if x:\n\t/y.\nΣ ΑΣ 文 \u00a0 end "
 _IDS = pa.large_list(pa.uint32())
 
@@ -64,22 +71,29 @@ class Encoder:
     def __init__(self, content: bytes, suffix: str) -> None:
         self._begins_word = np.arange(256) > 0x20
         self._begins_word[_WIDE_BLANK_BYTES] = False
+        self._marks: set[str] = set()
         if suffix == ".model":
             model = SentencePieceProcessor(model_proto=content)
-            self._call = lambda pieces: pa.array(model.encode(pieces, num_threads=1), _IDS)
+            self._call = lambda pieces: pa.array(model.encode(_strings(pieces), num_threads=1), _IDS)
         else:
             tokenizer = Tokenizer.from_buffer(content)
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            self._call = lambda pieces: _encode_apart(tokenizer, pieces)
+            # It would only trim the offsets by which tokens find their pieces.
+            tokenizer.post_processor = None
+            self._call = partial(self._call_tokenizer, tokenizer)
+            self._marks = {mark for mark in _ASCII_MARKS + _IDEOGRAPHIC_MARKS if _ends_words(tokenizer, mark)}
             for added in tokenizer.get_added_tokens_decoder().values():
+                self._marks -= set(added.content)
                 # The text before a special string ends there, so its last blanks stay together.
                 self._begins_word[added.content.encode()[0]] = False
                 if added.rstrip or added.content.split() != [added.content]:
                     self._begins_word[:] = False
         self._known, self._known_ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
-        if self.ids(pa.array([_PROBE]))[0].tolist() != self._call([_PROBE])[0].as_py():
+        probe = pa.array([_PROBE])
+        if self.ids(probe)[0].tolist() != self._call(probe)[0].as_py():
             self._begins_word[:] = False
+            self._marks.clear()
 
     def lengths(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
         """The number of tokens of each text. The texts' ids are never put together."""
@@ -104,19 +118,32 @@ class Encoder:
         data, text_bounds = arrays.flatten(texts)
         done = 0
         for low, high in pairwise(np.linspace(0, len(data), -(-len(data) // batch_bytes) + 1).astype(np.int64)):
-            window = data[low : high + 1]
-            safe = np.zeros(high - low + 1, bool)
-            safe[: len(window) - 1] = arrays.is_blank(window[:-1]) & self._begins_word[window[1:]]
+            safe = self._blanks_before_words(data[low : high + 1])
             text_ends = text_bounds[(text_bounds > low) & (text_bounds <= high)] - low
             # The word after a text's last blank belongs to the next text.
             safe[text_ends - 1] = False
             safe[text_ends] = True
+            safe[self._marks_after_words(data, low + 1, high + 1) - low] = True
             ends = low + np.flatnonzero(safe)
             cuts = np.concatenate([[done], ends[ends > done]])
             if len(cuts) > 1:
                 done = cuts[-1]
                 yield arrays.cut(data, cuts), np.searchsorted(cuts[:-1], text_bounds)
 
+    def _blanks_before_words(self, data: np.ndarray) -> np.ndarray:
+        """For each offset up to the end of ``data``, whether a blank stands there and a word follows it."""
+        return np.append(arrays.is_blank(data[:-1]) & self._begins_word[data[1:]], [False, False])
+
+    def _marks_after_words(self, data: np.ndarray, low: int, high: int) -> np.ndarray:
+        """Where an ASCII mark follows an ASCII letter or digit, or an ideographic mark an ideograph."""
+        first_bytes = np.isin(np.arange(256), [mark.encode()[0] for mark in self._marks])
+        places = low + np.flatnonzero(first_bytes[data[low:high]])
+        narrow, wide = places[data[places] < 0x80], places[(data[places] >= 0x80) & (places >= 3)]
+        characters = data[wide[:, None] + np.arange(3)].view("S3").ravel()
+        wide = wide[np.isin(characters, [mark.encode() for mark in self._marks])]
+        after_ideograph = np.isin(data[wide - 3], _IDEOGRAPH_BYTES)
+        return np.concatenate([narrow[arrays.is_ascii_alphanumeric(data[narrow - 1])], wide[after_ideograph]])
+
     def _encode(self, pieces: pa.Array) -> tuple[np.ndarray, pa.Array]:
         """Lists of ids, and for each piece the number of its list."""
         encoded = pieces.dictionary_encode()
@@ -126,8 +153,7 @@ class Encoder:
         old = found.drop_null().to_numpy()
         is_new[old] = False
         new = distinct.filter(is_new)
-        strings = new.cast(pa.large_string())
-        calls = [self._call(strings[part].to_pylist()) for part in arrays.even_slices(new, _BYTES_PER_CALL)]
+        calls = [self._call(new[part]) for part in arrays.even_slices(new, _BYTES_PER_CALL)]
         new_ids = pa.concat_arrays([pa.array([], _IDS), *calls])
         ids = pa.concat_arrays([self._known_ids.filter(found.is_valid()), new_ids])
         self._remember(new, new_ids)
@@ -135,6 +161,18 @@ class Encoder:
         places[np.concatenate([old, np.flatnonzero(is_new)])] = np.arange(len(distinct))
         return places[encoded.indices.to_numpy()], ids
 
+    def _call_tokenizer(self, tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
+        """Each piece's ids. An input costs as much as a word, so pieces are joined wherever a cut would be safe."""
+        data, bounds = arrays.flatten(pieces)
+        joins = self._blanks_before_words(data)[bounds[1:-1]] & (np.diff(bounds)[1:] > 1)
+        apart = np.concatenate([[True], ~joins, [True]])
+        inputs = _strings(arrays.cut(data, bounds[apart]))
+        encoding = tokenizer.encode(inputs, is_pretokenized=True, add_special_tokens=False)
+        code_points = arrays.bounds_of(arrays.starts_character(data))[bounds]
+        token_starts = code_points[apart][encoding.word_ids] + [start for start, _ in encoding.offsets]
+        counts = np.bincount(np.searchsorted(code_points[1:-1], token_starts, "right"), minlength=len(pieces))
+        return pa.LargeListArray.from_arrays(arrays.bounds_of(counts), np.array(encoding.ids, np.uint32))
+
     def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
         room = _REMEMBERED_PIECES - len(self._known)
         if room > 0:
@@ -143,7 +181,13 @@ class Encoder:
             self._known_ids = pa.concat_arrays([self._known_ids, ids.filter(short)[:room]])
 
 
-def _encode_apart(tokenizer: Tokenizer, pieces: list[str]) -> pa.Array:
-    encoding = tokenizer.encode(pieces, is_pretokenized=True, add_special_tokens=False)
-    counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(pieces))
-    return pa.LargeListArray.from_arrays(arrays.bounds_of(counts), np.array(encoding.ids, np.uint32))
+def _ends_words(tokenizer: Tokenizer, mark: str) -> bool:
+    """Whether the pre-tokeniser parts ``mark`` from the letter or digit before it, whatever follows."""
+    if tokenizer.pre_tokenizer is None:
+        return False
+    probes = (before + mark + after for before in "aZ1文" for after in "s1 ")
+    return all(tokenizer.pre_tokenizer.pre_tokenize_str(probe)[0][1] == (0, 1) for probe in probes)
+
+
+def _strings(pieces: pa.Array) -> list[str]:
+    return pieces.cast(pa.large_string()).to_pylist()

@@ -17,7 +17,7 @@ def count_tokens(docs: DataFrame, vocabulary: str | Path, batch_bytes: int = BAT
 
     An Arrow function encodes batches of about ``batch_bytes`` and returns lengths only; nothing is
     shuffled. A long text is split where no token can span, and may lie in several batches. A stretch
-    without white space is encoded in one piece.
+    with neither white space nor punctuation is encoded in one piece.
 
     A null or empty text has 0 bytes and 0 tokens. Repeated rows and rows without an id are counted
     like any other.

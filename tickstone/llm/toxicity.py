@@ -21,7 +21,6 @@ from tickstone.llm import arrays, crf
 from tickstone.llm.arrays import Words
 from tickstone.llm.corpus import stored, whole_text
 
-_IS_ASCII_ALPHANUMERIC = np.array([bytes([byte]).isalnum() for byte in range(256)])
 _PREFIX_LENGTHS = range(3, 9)
 _WORD_END = "$"
 _VERDICT = "score double, spans array<struct<start: long, end: long>>"
@@ -131,7 +130,7 @@ class _Tokens:
     def __init__(self, texts: pa.Array) -> None:
         data, self._text_bounds = arrays.flatten(texts)
         # Only the bytes beyond ASCII have to be decoded to tell whether they belong to a letter.
-        inside, wide = _IS_ASCII_ALPHANUMERIC[data], np.flatnonzero(data >= 0x80)
+        inside, wide = arrays.is_ascii_alphanumeric(data), np.flatnonzero(data >= 0x80)
         leading = arrays.starts_character(data[wide])
         characters = np.frombuffer(data[wide].tobytes().decode().encode("utf-32-le"), "<U1")
         inside[wide] = np.strings.isalnum(characters)[np.cumsum(leading) - 1]
