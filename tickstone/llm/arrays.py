@@ -58,7 +58,12 @@ def lists(bounds: np.ndarray, **fields: np.ndarray | pa.Array) -> pa.Array:
 
 def even_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
     """Consecutive slices with near-equal bytes, each within ``budget`` plus the length of one text."""
-    bounds = bounds_of(pc.binary_length(texts).to_numpy() + 1)
+    return slices_by_weight(pc.binary_length(texts).to_numpy() + 1, budget)
+
+
+def slices_by_weight(weights: np.ndarray, budget: int) -> Iterator[slice]:
+    """Consecutive slices with near-equal totals of positive ``weights``, each within ``budget`` plus one of them."""
+    bounds = bounds_of(weights)
     goals = np.linspace(0, bounds[-1], -(-bounds[-1] // budget) + 1)
     return (slice(low, high) for low, high in pairwise(np.unique(np.searchsorted(bounds, goals)).tolist()))
 
@@ -116,3 +121,8 @@ def is_ascii_alphanumeric(data: np.ndarray) -> np.ndarray:
 def starts_character(data: np.ndarray) -> np.ndarray:
     """Which bytes of UTF-8 begin a code point."""
     return (data & 0xC0) != 0x80
+
+
+def code_points(data: np.ndarray) -> np.ndarray:
+    """The code points that bytes of UTF-8 stand for."""
+    return np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)

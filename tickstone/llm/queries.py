@@ -9,11 +9,14 @@ from tickstone.llm import text_measures
 from tickstone.llm.corpus import read_table, stored, whole_text
 from tickstone.llm.encoding import vocabulary_file
 from tickstone.llm.exact_dedup import find_copies
+from tickstone.llm.filter_audit import audit_filters
 from tickstone.llm.mixing import plan_mix
 from tickstone.llm.near_duplicates import jaccard_join
 from tickstone.llm.packing import pack_documents
 from tickstone.llm.passages import remove_repeated_passages
+from tickstone.llm.piece_coding import decode_ids, encode_texts
 from tickstone.llm.quality import REPETITIVE, TOO_SHORT, check_quality
+from tickstone.llm.screening import document_facts, standard_filters, with_verdicts
 from tickstone.llm.secret_scan import BASE_KINDS, scan_secrets
 from tickstone.llm.sharding import shard_rows
 from tickstone.llm.token_counts import count_tokens
@@ -23,6 +26,8 @@ CONTEXT_LIMIT = 1024
 SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 2
 SHARDS = 16
+# How the audit abbreviates the standard filters, in their order.
+FILTER_LETTERS = "ABCDE"
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,6 +125,28 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
+def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of SentencePiece ids, its end included, with digests of them and of their decoding."""
+    model_file = vocabulary_file("piece_bpe_32k.model")
+    decoded = decode_ids(encode_texts(_documents(spark, data_dir), model_file, add_end=True), model_file)
+    return decoded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the five standard filters remove per language in each of their orders, and which labelled texts go."""
+    facts = document_facts(_documents(spark, data_dir), F.col("lang"))
+    filters = dict(zip(FILTER_LETTERS, standard_filters().values(), strict=True))
+    losses = {"good_lost": F.col("good"), "toxic_lost": F.col("toxic")}
+    audit = audit_filters(with_verdicts(facts, read_table(spark, data_dir, "labels")), filters, F.col("part"), losses)
+    order = F.array_join("filter_order", "").alias("filter_order")
+    return audit.select("part", order, "step", "kept", "removed", "redundant", "unique_fails", *losses, "shapley")
+
+
 def standard_toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """A model that has seen no label of the held-out fifth of the documents."""
     return train_toxicity(docs, labels.where(~_held_out()))

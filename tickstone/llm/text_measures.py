@@ -19,16 +19,35 @@ def n_words(texts: pa.Array) -> np.ndarray:
     return np.diff(Words.between_blanks(texts).bounds)
 
 
+def n_distinct_words(texts: pa.Array) -> np.ndarray:
+    """Words that differ in any way, case included."""
+    words = Words.between_blanks(texts)
+    ordered = np.sort(arrays.owners_of(words.bounds) << 32 | words.numbered()[0])
+    return _flagged(np.diff(ordered, prepend=-1) > 0, words.bounds)
+
+
+def n_capitals(texts: pa.Array) -> np.ndarray:
+    """The letters A to Z."""
+    data, bounds = arrays.flatten(texts)
+    return _flagged((data >= ord("A")) & (data <= ord("Z")), bounds)
+
+
+def n_code_points(texts: pa.Array) -> np.ndarray:
+    """All code points, white space included."""
+    data, bounds = arrays.flatten(texts)
+    return np.diff(bounds) - _flagged(~arrays.starts_character(data), bounds)
+
+
 def word_chars(texts: pa.Array) -> np.ndarray:
     """Code points in words."""
     data, bounds = arrays.flatten(texts)
     return np.diff(bounds) - _flagged(arrays.is_blank(data) | ~arrays.starts_character(data), bounds)
 
 
-def n_symbols(texts: pa.Array) -> np.ndarray:
-    """Characters that are among :data:`SYMBOLS`."""
+def n_symbols(texts: pa.Array, symbols: bytes = SYMBOLS) -> np.ndarray:
+    """Characters that are among the ASCII ``symbols``."""
     data, bounds = arrays.flatten(texts)
-    return _flagged(np.isin(np.arange(256), list(SYMBOLS))[data], bounds)
+    return _flagged(np.isin(np.arange(256), list(symbols))[data], bounds)
 
 
 def n_lines(texts: pa.Array) -> np.ndarray:
