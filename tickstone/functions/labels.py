@@ -64,6 +64,16 @@ def without(labels: Column | str, *keys: str) -> Column:
     return F.map_filter(labels, lambda key, _: ~key.isin(*keys))
 
 
+def only(labels: Column | str, *keys: str) -> Column:
+    """The labels among ``keys``."""
+    return F.map_filter(labels, lambda key, _: key.isin(*keys))
+
+
+def non_empty(labels: Column | str) -> Column:
+    """The labels that have a value."""
+    return F.map_filter(labels, lambda _, value: value != "")
+
+
 def with_name(labels: Column | str, name: Column) -> Column:
     """The labels together with the metric name as ``__name__``, which replaces a label of that key."""
     return F.map_concat(F.create_map(F.lit(NAME_LABEL), name), without(labels, NAME_LABEL))

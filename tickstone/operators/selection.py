@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from functools import cached_property
 from typing import Protocol
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickstone.functions import labels
@@ -21,7 +21,7 @@ from tickstone.functions.columns import or_empty, or_zero
 from tickstone.functions.numbers import is_finite
 from tickstone.functions.times import Span, epoch_us, utc_day
 from tickstone.schemas import COUNTER, GAUGE, HISTOGRAM
-from tickstone.sources.table import DAY_COLUMN
+from tickstone.sources.table import DAY_COLUMN, Days
 
 Matchers = Mapping[str, str] | None
 
@@ -38,6 +38,9 @@ class Metrics(Protocol):
     samples: DataFrame
     histograms: DataFrame
 
+    def facts_of(self, fact: str, days: Days) -> DataFrame:
+        """At least the given days of ``samples`` or ``histograms``."""
+
 
 @dataclass(frozen=True)
 class Selection:
@@ -98,8 +101,12 @@ class Selection:
 
 def within_budget(side: DataFrame, measured_bytes: int) -> DataFrame:
     """A join's side, marked for broadcast if its measured size fits the budget, and otherwise left to a shuffle."""
-    budget = int(side.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
-    return F.broadcast(side) if measured_bytes <= budget else side
+    return F.broadcast(side) if fits_budget(side.sparkSession, measured_bytes) else side
+
+
+def fits_budget(spark: SparkSession, measured_bytes: int) -> bool:
+    """Whether a table of this size may be broadcast."""
+    return measured_bytes <= int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
 
 
 def with_labels(series: DataFrame) -> DataFrame:

@@ -16,6 +16,8 @@ CPU_BUSY = "cpu_busy_ratio"
 HEAP_USED = "heap_used_bytes"
 HEAP_LIMIT = "heap_limit_bytes"
 VOLUME_USED = "volume_used_bytes"
+BACKLOG = "backlog_depth"
+WORKERS = "worker_count"
 
 SERVICE = "service_name"
 INSTANCE = "service_instance_id"
@@ -27,6 +29,8 @@ ROUTE = "route"
 # The range that graphs show, and the moment that instant queries ask about.
 NIGHT = Span(datetime(2025, 6, 1, 21, tzinfo=UTC), datetime(2025, 6, 2, 3, tzinfo=UTC))
 INSTANT = datetime(2025, 6, 2, 1, 30, tzinfo=UTC)
+# The two weeks up to the end of that night.
+FORTNIGHT = Span(datetime(2025, 5, 19, tzinfo=UTC), NIGHT.end)
 
 # What maintenance removes: a service that is gone, and the detail of the rows before a time.
 RETIRED_SERVICE = "basket"
