@@ -1,3 +1,10 @@
 """Tickstone: collect, store and query application metrics with Apache Spark."""
 
-__version__ = "0.2.0"
+import sys
+
+from pyspark import cloudpickle
+
+__version__ = "0.3.0"
+
+# Tasks carry the Python code that they run with them, so executors need no copy of the package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])

@@ -11,9 +11,14 @@ from tickstone.operators.selection import select_series, with_labels
 from tickstone.plans.fleet import HEAP_USED, INSTANCE, PEER, PEER_CALLS, SERVICE, WEB_LATENCY, listed_labels
 from tickstone.schemas import COUNTER, GAUGE, HISTOGRAM
 from tickstone.session import new_folder
+from tickstone.sources.replay import replay
 from tickstone.sources.snapshot import Snapshot
 from tickstone.streaming.ingest import CollectorStream, CurrentValues, DistinctPoints
 from tickstone.streaming.panels import GaugePanel, QuantilePanel, RatePanel, SessionTracker
+from tickstone.streaming.silence import SilenceAlerts
+from tickstone.streaming.windows import ClosedWindows
+
+REPLAY_BATCHES = 3
 
 
 def stream_collect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,3 +77,22 @@ def stream_instance_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     job = SessionTracker(spark, new_folder(spark, "sessions"), with_labels(snapshot.series), INSTANCE, 10 * MINUTE)
     job.catch_up(snapshot.stream("metric_samples"))
     return job.read().withColumnRenamed("group", INSTANCE)
+
+
+def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each service's gauges per minute, published once after two minutes' grace, and the points that missed it."""
+    folder = new_folder(spark, "closed-windows")
+    job = ClosedWindows(spark, folder, SERVICE, MINUTE, grace_seconds=2 * MINUTE, ahead_seconds=10 * MINUTE)
+    job.catch_up(_queue_in_order(spark, data_dir, ends=True))
+    return job.read().withColumnRenamed("group", SERVICE)
+
+
+def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A notice for every series that goes five minutes without a message, and another when it returns."""
+    job = SilenceAlerts(spark, new_folder(spark, "silence-alerts"), silence_seconds=5 * MINUTE)
+    job.catch_up(_queue_in_order(spark, data_dir, ends=False))
+    return job.read().withColumns({"labels": listed_labels(), "bounds": or_empty("bounds")})
+
+
+def _queue_in_order(spark: SparkSession, data_dir: str, ends: bool) -> DataFrame:
+    return replay(Snapshot(spark, data_dir).read("queue_messages"), new_folder(spark, "replay"), REPLAY_BATCHES, ends)

@@ -77,3 +77,25 @@ numbered AS (
 SELECT service_instance_id, min(time) AS session_start, max(time) AS session_end, sum(n)::BIGINT AS samples
 FROM numbered GROUP BY service_instance_id, session_no
 """
+
+STREAM_CLOSED_WINDOWS = f"""
+WITH judged AS (
+    SELECT name, {label("service_name")}, {bucket(60)} AS window_start,
+        enqueued_at >= window_start + to_seconds(180) AS late, time > enqueued_at + to_seconds(600) AS early,
+        if(late OR early, NULL, value) AS counted
+    FROM {MESSAGES} WHERE fits AND type = 'gauge' AND isfinite(value))
+SELECT name, service_name, window_start, count(counted) AS points, min(counted) AS min_value,
+    max(counted) AS max_value, avg(counted) AS avg_value, count(*) FILTER (late) AS late_points,
+    count(*) FILTER (early) AS early_points
+FROM judged GROUP BY ALL
+"""
+
+STREAM_SILENCE_ALERTS = f"""
+WITH silences AS (
+    SELECT name, {listed("entries")} AS labels, bounds, enqueued_at AS silent_since,
+        lead(enqueued_at) OVER (PARTITION BY name, entries, bounds ORDER BY enqueued_at) AS heard_again
+    FROM {MESSAGES} WHERE fits
+    QUALIFY coalesce(heard_again, (SELECT max(enqueued_at) FROM queue_messages)) > enqueued_at + to_seconds(300))
+SELECT name, labels, bounds, silent_since + to_seconds(300) AS changed_at, 'firing' AS state, silent_since FROM silences
+UNION ALL SELECT name, labels, bounds, heard_again, 'resolved', silent_since FROM silences WHERE heard_again IS NOT NULL
+"""

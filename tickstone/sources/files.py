@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import time
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -28,6 +31,25 @@ class FileSystem:
         names = paths[1:-1].replace(f"{statuses[0].getPath().getParent().toString()}/", "").split(",")
         return sorted(name for name in names if name.startswith(prefix))
 
+    def files(self, folder: str) -> Iterator[tuple[str, int]]:
+        """The path and size in bytes of every file below a folder, hidden ones included."""
+        for status in self._hadoop.listStatus(self._path(folder)):
+            path = f"{folder}/{status.getPath().getName()}"
+            yield from self.files(path) if status.isDirectory() else [(path, status.getLen())]
+
+    def modified_us(self, path: str) -> int:
+        """When a file or folder was last changed, in microseconds since 1970."""
+        return self._hadoop.getFileStatus(self._path(path)).getModificationTime() * 1000
+
+    def order_by_name(self, folder: str, prefix: str) -> int:
+        """Give the files that begin with a prefix rising times of modification, and return how many there are."""
+        names, now = self.names(folder, prefix), int(time.time())
+        for second, name in enumerate(names, now - len(names)):
+            self._hadoop.setTimes(self._path(f"{folder}/{name}"), second * 1000, -1)
+        if names and self.modified_us(f"{folder}/{names[0]}") != (now - len(names)) * 1_000_000:
+            raise OSError(f"the file system of {folder} cannot set times of modification")
+        return len(names)
+
     def make_folder(self, folder: str) -> None:
         """Make a folder and its parents."""
         self._hadoop.mkdirs(self._path(folder))

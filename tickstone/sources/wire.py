@@ -7,14 +7,12 @@ library parses each body, and the messages become Arrow columns one field at a t
 
 from __future__ import annotations
 
-import sys
 from collections.abc import Sequence
 from itertools import chain, compress
 from operator import attrgetter, methodcaller
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -85,9 +83,6 @@ _SCALARS = {
     "double": pa.float64(),
 }
 
-# Tasks carry this module's code with them, so executors need no copy of the package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 
 def decode_bodies(body: Column) -> Column:
     """The ``resource_metrics`` of a binary request; null if it has none or is malformed."""

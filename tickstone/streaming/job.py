@@ -7,7 +7,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from tickstone.session import configure
+from tickstone.session import cached, configure
 
 
 class StreamJob(ABC):
@@ -46,3 +46,17 @@ class StreamJob(ABC):
     def catch_up(self, stream: DataFrame) -> None:
         """Process everything that has arrived since the last run, and return when it is written."""
         self.start(stream).awaitTermination()
+
+
+class StatefulJob(StreamJob):
+    """A job whose :meth:`prepare` keeps state in Spark's state store, and whose results are final when they come."""
+
+    @abstractmethod
+    def publish(self, results: DataFrame, token: str) -> None:
+        """Append one micro-batch's results under its token."""
+
+    def write_batch(self, batch: DataFrame, token: str) -> None:
+        # Counting runs every task and so commits its state, also in a repeated batch whose writes are skipped.
+        with cached(batch) as results:
+            if results.count():
+                self.publish(results, token)
