@@ -97,6 +97,22 @@ def gains(samples: DataFrame, **periods: Column) -> DataFrame:
     )
 
 
+def piece_gains(samples: DataFrame, **cuts: Column) -> DataFrame:
+    """What each piece of a series added; no piece spans a change of one of the ``cuts``, expressions on ``time``.
+
+    Returns ``series_id``, ``first_time``, the ``inner_gain`` of the piece's later samples, and the ``entry_gain`` of
+    its first sample over the one at ``time_before``. These are null where there is no such sample.
+    """
+    before_us = F.lag("last_us").over(Window.partitionBy("series_id").orderBy("first_us"))
+    return _pieces(samples, ["series_id"], cuts).select(
+        "series_id",
+        F.timestamp_micros("first_us").alias("first_time"),
+        F.col("gain").alias("inner_gain"),
+        _gain(F.col("value_before"), F.col("first_value")).alias("entry_gain"),
+        F.timestamp_micros(before_us).alias("time_before"),
+    )
+
+
 def _gain(before: Column, value: Column) -> Column:
     return F.when(value < before, value).otherwise(value - before)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tickstone.functions import labels
 from tickstone.functions.numbers import is_finite
 from tickstone.functions.times import from_nanos
-from tickstone.operators.ordering import with_running_total
+from tickstone.operators.ordering import with_running_totals
 from tickstone.session import materialize
 
 
@@ -25,5 +25,5 @@ def accumulate_deltas(points: DataFrame) -> DataFrame:
         .agg(F.min_by("value", F.struct("request_id", "point_no")).alias("delta"), F.count("*").alias("copies"))
     )
     timed = deltas.withColumn("time", from_nanos(F.col("timestamp_nano")))
-    totals = with_running_total(timed, series, "delta", ["time", "timestamp_nano"])
+    totals = with_running_totals(timed, series, ["time", "timestamp_nano"], total=F.col("delta"))
     return totals.withColumn("labels", F.map_from_entries("labels")).select(*deltas.columns, "total")

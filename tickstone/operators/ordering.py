@@ -65,17 +65,18 @@ def fill_forward(rows: DataFrame, keys: Sequence[str], column: str, slice_second
     )
 
 
-def with_running_total(
-    rows: DataFrame, keys: Sequence[str], column: str, order: Sequence[str], slice_seconds: int = SLICE_SECONDS
+def with_running_totals(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], slice_seconds: int = SLICE_SECONDS, **amounts: Column
 ) -> DataFrame:
-    """Add ``total``, the sum of ``column`` over the key's rows up to this one. ``order`` begins with a timestamp."""
-    sliced = rows.withColumn("_slice", window_start(order[0], slice_seconds))
-    subtotals = sliced.groupBy(*keys, "_slice").agg(F.sum(column).alias(column))
+    """Add each named amount, summed over the key's rows up to this one. ``order`` begins with a timestamp."""
+    sliced = rows.withColumns({**amounts, "_slice": window_start(order[0], slice_seconds)})
+    subtotals = sliced.groupBy(*keys, "_slice").agg(*(F.sum(name).alias(name) for name in amounts))
     earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    openings = subtotals.withColumn(column, F.sum(column).over(earlier_slices))
+    openings = subtotals.withColumns({name: F.sum(name).over(earlier_slices) for name in amounts})
+    so_far = Window.partitionBy(*keys, "_slice").orderBy(*order)
     return (
         sliced.unionByName(openings, allowMissingColumns=True)
-        .withColumn("total", F.sum(column).over(Window.partitionBy(*keys, "_slice").orderBy(*order)))
+        .withColumns({name: F.sum(name).over(so_far) for name in amounts})
         .where(F.col(order[0]).isNotNull())
         .drop("_slice")
     )

@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstone.functions.columns import or_zero
-from tickstone.functions.labels import label
+from tickstone.functions.labels import label, only
 from tickstone.functions.times import MICROS, Grid
 from tickstone.operators import counters
 from tickstone.operators.ordering import explode_range, top_ranked, with_previous
 from tickstone.operators.selection import Selection
+from tickstone.operators.subtotals import Levels, subtotals
 
 
 def is_server_error() -> Column:
@@ -40,6 +41,23 @@ def call_totals(calls: Selection, by: Sequence[str], **periods: Column) -> DataF
     )
 
 
+def call_subtotals(calls: Selection, levels: Levels, sender: str, **periods: Column) -> DataFrame:
+    """``calls`` and ``errors`` per named period, at every level of :func:`subtotals`, from one scan.
+
+    ``senders`` counts the distinct non-empty values of the label ``sender`` among the series that add to a group.
+    """
+    needed = only("labels", sender, *{key for keys in levels.values() for key in keys}).alias("labels")
+    gains = counters.gains(calls.rows, **periods).where(F.col("gain").isNotNull())
+    return subtotals(
+        calls.describe(gains, needed, is_server_error().alias("failed")),
+        levels,
+        list(periods),
+        F.sum("gain").alias("calls"),
+        or_zero(F.sum(F.when(F.col("failed"), F.col("gain")))).alias("errors"),
+        F.count_distinct(F.nullif(label(sender), F.lit(""))).alias("senders"),
+    )
+
+
 def busiest(totals: DataFrame, period: str, by: Sequence[str], size: int) -> DataFrame:
     """Each period's ``size`` groups with the most calls, with their ``position`` and ``share`` of all."""
     busy = totals.where(F.col("calls") > 0)

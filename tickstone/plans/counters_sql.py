@@ -32,3 +32,17 @@ FLEET_INCREASE_TOTAL = f"""
 SELECT tick, {ALL_AGGREGATIONS}
 FROM (SELECT tick, increase AS value FROM {grid_increases(_CALLS, 900, 600)}) GROUP BY tick
 """
+
+LOCAL_DAY_INCREASE = f"""
+WITH dated AS (
+    SELECT DISTINCT time_zone, series_id, name, {label("service_name")}, time, value,
+        (time AT TIME ZONE time_zone)::DATE AS local_day
+    FROM {_COUNTERS}, (VALUES ('Europe/Berlin'), ('America/St_Johns'), ('Asia/Kathmandu')) zones(time_zone)
+    WHERE year(local_day) = 2025),
+paired AS (SELECT *, lag(value) OVER (PARTITION BY time_zone, series_id ORDER BY time, value) AS earlier FROM dated)
+SELECT time_zone, name, service_name, local_day, local_day::TIMESTAMP AT TIME ZONE time_zone AS day_start,
+    (epoch((local_day + 1)::TIMESTAMP AT TIME ZONE time_zone) - epoch(day_start))::INTEGER AS day_seconds,
+    count(DISTINCT series_id) AS series, sum(if(value < earlier, value, value - earlier)) AS increase,
+    increase / day_seconds AS rate
+FROM paired WHERE earlier IS NOT NULL GROUP BY time_zone, name, service_name, local_day
+"""

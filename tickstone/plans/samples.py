@@ -10,7 +10,9 @@ from tickstone.functions.times import MINUTE, Grid
 from tickstone.operators.aggregate import AGGREGATIONS, aggregate_points
 from tickstone.operators.downsample import last_per_step, latest
 from tickstone.operators.selection import Selection, select_counters, select_gauges, select_scalars, select_series
-from tickstone.plans.fleet import CPU_BUSY, INSTANT, NIGHT, SERVICE, WEB_CALLS, ZONE, listed_labels
+from tickstone.operators.steadiness import Steadiness
+from tickstone.operators.summaries import summarise_series
+from tickstone.plans.fleet import CPU_BUSY, FORTNIGHT, INSTANT, NIGHT, SERVICE, WEB_CALLS, ZONE, listed_labels
 from tickstone.schemas import COUNTER
 from tickstone.sources.snapshot import Snapshot
 
@@ -40,6 +42,13 @@ def range_counter_last(spark: SparkSession, data_dir: str) -> DataFrame:
     return _last_per_step(select_counters(Snapshot(spark, data_dir)), 5 * MINUTE)
 
 
+def series_custom_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each series' time-weighted mean, its changes and the longest time that it stood still, over two weeks."""
+    scalars = select_scalars(Snapshot(spark, data_dir)).during(FORTNIGHT)
+    summaries = summarise_series(scalars.rows, Steadiness())
+    return scalars.describe(summaries, "name").select("series_id", "name", *summaries.columns[1:])
+
+
 def gauge_aggregate_by(spark: SparkSession, data_dir: str) -> DataFrame:
     """All five aggregations of processor load by service and zone, in steps of five minutes."""
     load = select_gauges(Snapshot(spark, data_dir), CPU_BUSY)

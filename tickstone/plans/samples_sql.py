@@ -1,6 +1,16 @@
 """The results of :mod:`tickstone.plans.samples` in DuckDB SQL."""
 
-from tickstone.plans.shared_sql import ALL_AGGREGATIONS, AT_NIGHT, INSTANT, SERIES, label, last_per_step, samples
+from tickstone.plans.shared_sql import (
+    ALL_AGGREGATIONS,
+    AT_NIGHT,
+    IN_FORTNIGHT,
+    INSTANT,
+    SERIES,
+    elapsed,
+    label,
+    last_per_step,
+    samples,
+)
 
 SELECT_BY_LABELS = f"""
 SELECT series_id, label_map['service_name'] AS service_name, time, value
@@ -36,3 +46,20 @@ AGGREGATE_BY_NAME = f"""
 SELECT name, tick, count(*)::DOUBLE AS count_value, sum(value) AS sum_value, max(value) AS max_value
 FROM {last_per_step(f"type IN ('counter', 'gauge') AND {AT_NIGHT}", 660)} GROUP BY ALL
 """
+
+SERIES_CUSTOM_SUMMARY = f"""
+WITH kept AS (
+    SELECT series_id, name, time, max(value) AS value
+    FROM {samples(f"type IN ('counter', 'gauge') AND {IN_FORTNIGHT}")} GROUP BY ALL),
+held AS (
+    SELECT *, {elapsed("time", "lead(time) OVER w")} AS seconds, value IS DISTINCT FROM lag(value) OVER w AS opens_run
+    FROM kept WINDOW w AS (PARTITION BY series_id ORDER BY time)),
+runs AS (
+    SELECT *, max(if(opens_run, time, NULL)) OVER (PARTITION BY series_id ORDER BY time) AS since,
+        {elapsed("since", "time")} AS flat
+    FROM held)
+SELECT series_id, name, count(*) AS samples, coalesce(sum(value * seconds) / sum(seconds), max(value)) AS weighted_mean,
+    count(*) FILTER (opens_run) - 1 AS changes, max(flat) AS flat_seconds,
+    first(since ORDER BY flat DESC, since) AS flat_since
+FROM runs GROUP BY series_id, name
+"""

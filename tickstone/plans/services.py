@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstone.functions.labels import label
+from tickstone.functions.labels import label, label_list
 from tickstone.functions.times import HOUR, MINUTE, Grid, window_start
 from tickstone.operators import histograms, latency, traffic
 from tickstone.operators.downsample import last_per_step
 from tickstone.operators.selection import Selection, select_counters, select_gauges, select_histograms, select_series
-from tickstone.plans.fleet import NIGHT, PERCENTILES, ROUTE, SERVICE, VERSION, WEB_CALLS, WEB_LATENCY
+from tickstone.plans.fleet import INSTANCE, NIGHT, PERCENTILES, ROUTE, SERVICE, VERSION, WEB_CALLS, WEB_LATENCY, ZONE
 from tickstone.schemas import HISTOGRAM
 from tickstone.sources.snapshot import Snapshot
 
@@ -20,6 +20,13 @@ APDEX_TARGET_SECONDS = 0.25
 # month's budget in an hour.
 CALLS_PER_ALLOWED_ERROR = 1000
 MAX_BURN = 14.4
+DRILLDOWN = {
+    "fleet": [],
+    "zone": [ZONE],
+    "service": [SERVICE],
+    "zone_service": [ZONE, SERVICE],
+    "instance": [ZONE, SERVICE, INSTANCE],
+}
 
 
 def service_overview(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +97,13 @@ def gauge_error_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     return correlations.where(F.abs("correlation") >= 0.5)
 
 
+def fleet_drilldown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly calls, errors and instances, from the whole fleet down through zones and services to each instance."""
+    calls = _calls(Snapshot(spark, data_dir))
+    totals = traffic.call_subtotals(calls, DRILLDOWN, INSTANCE, hour_start=window_start("time", HOUR))
+    return totals.withColumn("labels", label_list("labels")).withColumnRenamed("senders", "instances")
+
+
 def _calls(snapshot: Snapshot) -> Selection:
     return select_counters(snapshot, WEB_CALLS).during(NIGHT)
 

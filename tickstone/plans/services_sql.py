@@ -104,3 +104,18 @@ JOIN failures USING (service_name, tick) WHERE service_name <> ''
 GROUP BY series_id, name, service_name
 HAVING windows >= 12 AND count(DISTINCT value) > 1 AND count(DISTINCT errors) > 1 AND abs(correlation) >= 0.5
 """
+
+FLEET_DRILLDOWN = f"""
+WITH gains AS (
+    SELECT gain, error_gain, {bucket(3600)} AS hour_start, {label("site_zone")}, {label("service_name")},
+        {label("service_instance_id")}, 'site_zone=' || site_zone AS zone, 'service_name=' || service_name AS service
+    FROM {CALL_GAINS} WHERE gain IS NOT NULL),
+levels AS (
+    SELECT *, unnest(['fleet', 'zone', 'service', 'zone_service', 'instance']) AS level,
+        unnest([[], [zone], [service], [service, zone],
+                ['service_instance_id=' || service_instance_id, service, zone]]) AS labels
+    FROM gains)
+SELECT level, labels, hour_start, sum(gain) AS calls, coalesce(sum(error_gain), 0) AS errors,
+    count(DISTINCT nullif(service_instance_id, '')) AS instances
+FROM levels GROUP BY level, labels, hour_start
+"""

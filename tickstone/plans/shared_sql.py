@@ -8,6 +8,7 @@ NIGHT_START = "TIMESTAMPTZ '2025-06-01 21:00:00+00'"
 NIGHT_END = "TIMESTAMPTZ '2025-06-02 03:00:00+00'"
 INSTANT = "TIMESTAMPTZ '2025-06-02 01:30:00+00'"
 AT_NIGHT = f"time BETWEEN {NIGHT_START} AND {NIGHT_END}"
+IN_FORTNIGHT = f"time BETWEEN TIMESTAMPTZ '2025-05-19 00:00:00+00' AND {NIGHT_END}"
 
 ALL_AGGREGATIONS = """sum(value) AS sum_value, avg(value) AS avg_value, min(value) AS min_value,
     max(value) AS max_value, count(*)::DOUBLE AS count_value"""
