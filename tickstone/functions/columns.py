@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# Up to so many keys are worth spelling out in a filter; see `equals_any`.
+MAX_POINT_LOOKUPS = 128
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` evaluated once, however often ``body`` mentions it."""
@@ -34,6 +37,13 @@ def all_of(*conditions: Column) -> Column:
     return reduce(operator.and_, conditions)
 
 
+def equals_any(column: str, values: Sequence) -> Column:
+    """Like ``isin``, but Parquet skips pages for each value, whereas of a long list it uses only the extremes."""
+    if len(values) > 1:
+        return equals_any(column, values[::2]) | equals_any(column, values[1::2])
+    return F.col(column) == values[0] if values else F.lit(False)
+
+
 def or_empty(items: Column | str) -> Column:
     """The array, with null read as empty."""
     return F.coalesce(items, F.array())

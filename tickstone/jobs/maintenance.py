@@ -1,4 +1,4 @@
-"""Jobs that rewrite a store: load, delete, compact, retain and relabel.
+"""Jobs that rewrite a store: load, copy, delete, compact, retain and relabel.
 
 Each reads a ``source`` and writes a ``target`` store. If the source is the target itself, only the days
 that change are rewritten, and running the job again completes a run that has stopped. Any other source
@@ -54,6 +54,12 @@ def load(source: Metrics, target: Store) -> None:
     side_by_side(target.spark, write, ["series", *facts])
 
 
+def copy(source: Metrics, target: Store) -> None:
+    """Replace the store's content with the source's as it is, rows of unknown series included."""
+    _rewrite_facts(source, target, lambda _, rows: rows, lambda _: set())
+    target.replace_series(source.series)
+
+
 def delete_series(source: Metrics, target: Store, condition: Column) -> None:
     """Drop the series that meet a condition on their columns or ``labels``, with all their rows."""
     series = with_labels(source.series)

@@ -7,26 +7,34 @@ batches are cut. A batch reads no facts, and only the handled ids of its own day
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstone.functions import labels
+from tickstone.functions.columns import MAX_POINT_LOOKUPS, equals_any
 from tickstone.functions.times import day_number
 from tickstone.operators import messages
+from tickstone.operators.joins import Groups
 from tickstone.operators.selection import BYTES_PER_VALUE, within_budget
 from tickstone.schemas import HISTOGRAM
 from tickstone.session import cached, materialize, side_by_side
 from tickstone.sources.store import Store
+from tickstone.sources.table import Table
 
 # New series are numbered in this many interleaved sequences, so that no task numbers them all.
 _ID_SEQUENCES = 4096
 _LARGEST_ID = 2**63 - 1
+_BYTES_PER_KEY = 3 * BYTES_PER_VALUE
 
 
-def store_messages(store: Store, deliveries: DataFrame) -> None:
-    """Register the series of queue deliveries, append their rows and keep the bad ones as dead letters."""
+def store_messages(store: Store, deliveries: DataFrame, announce: Callable[[DataFrame], None] | None = None) -> None:
+    """Register the series of queue deliveries, append their rows and keep the bad ones as dead letters.
+
+    Before anything is written, ``announce`` is shown the decoded messages that the store has not handled yet.
+    """
     decoded = messages.decode_messages(messages.distinct_messages(deliveries)).withColumns(
         {"series_key": messages.series_key(), "data": F.when(F.col("reason").isNotNull(), F.col("data"))}
     )
@@ -40,7 +48,9 @@ def store_messages(store: Store, deliveries: DataFrame) -> None:
             return
         seen = store.handled.read(days=set(days)).where(F.col("msg_id").between(lowest, highest))
         unseen = batch if seen.isEmpty() else materialize(batch.join(seen.select("msg_id"), "msg_id", "left_anti"))
-        points = messages.storable(unseen).join(register_series(store, messages.accepted(unseen)), "series_key")
+        if announce:
+            announce(unseen)
+        points = register_series(store, messages.accepted(unseen)).attach(messages.storable(unseen), "series_id")
         is_histogram = F.col("type") == HISTOGRAM
         news = {
             "samples": points.where(~is_histogram),
@@ -52,25 +62,43 @@ def store_messages(store: Store, deliveries: DataFrame) -> None:
         store.close_batches(unseen.select("msg_id", filed_under.alias("time")))
 
 
-def register_series(store: Store, points: DataFrame, first_by: str = "msg_id") -> DataFrame:
+def find_series(store: Store, points: DataFrame) -> DataFrame:
+    """Each ``series_key`` of ``points`` with the number of its ``points`` and its ``series_id``, null if it has none.
+
+    The catalog is ordered by key, so a few keys cost a page each, however large it is. For many, its keys and ids
+    are scanned once.
+    """
+    with cached(points.groupBy("series_key").agg(F.count("*").alias("points"))) as keys:
+        wanted, catalog = keys.count(), store.series
+        if wanted <= MAX_POINT_LOOKUPS:
+            stored = catalog.where(equals_any("series_key", [row.series_key for row in keys.collect()]))
+        else:
+            stored = catalog.join(within_budget(keys, _BYTES_PER_KEY * wanted), "series_key", "left_semi")
+        both = keys.unionByName(stored.select("series_key", "series_id"), allowMissingColumns=True)
+        return materialize(both.groupBy("series_key").agg(*(F.min(name).alias(name) for name in both.columns[1:])))
+
+
+def register_series(store: Store, points: DataFrame, first_by: str = "msg_id") -> Groups:
     """The ``series_id`` for each ``series_key`` of ``points``, after adding those that the catalog lacks.
 
     The catalog is searched once. Stored series are never changed. A new series takes its description,
     unit and type from its point with the lowest ``first_by``, and an unused id.
     """
-    with cached(points.select("series_key").distinct()) as keys:
-        wanted = keys.count()
-        size = 3 * BYTES_PER_VALUE * wanted
-        stored = store.series.join(within_budget(keys, size), "series_key", "left_semi")
-        ids = materialize(stored.groupBy("series_key").agg(F.min("series_id").alias("series_id")))
-    if ids.count() < wanted:
-        unknown = points.join(within_budget(ids, size), "series_key", "left_anti")
-        ids = ids.union(store.catalog.append(_new_series(store, unknown, first_by)).select(ids.columns))
-    return within_budget(ids, size)
+    ids, is_new = find_series(store, points), F.col("series_id").isNull()
+    wanted, new = ids.agg(F.count("*"), F.count_if(is_new)).first()
+
+    def by_key(table: DataFrame) -> Groups:
+        return Groups(table, ["series_key"], F.col("points"), _BYTES_PER_KEY * wanted)
+
+    if new:
+        added = store.catalog.append(_new_series(store, by_key(ids.where(is_new)).attach(points), first_by))
+        numbered = ids.drop("series_id").join(added.select("series_key", "series_id"), "series_key")
+        ids = ids.where(~is_new).unionByName(numbered)
+    return by_key(ids)
 
 
 def _new_series(store: Store, points: DataFrame, first_by: str) -> DataFrame:
-    first_free, last_free = _free_ids(store.series)
+    first_free, last_free = _free_ids(store.catalog)
     bounds = messages.series_bounds().alias("explicit_bounds")
     first_point = F.min_by(F.struct("name", "description", "unit", "type", "labels", bounds), first_by)
     sequence = F.pmod(F.xxhash64("series_key"), _ID_SEQUENCES)
@@ -86,12 +114,15 @@ def _new_series(store: Store, points: DataFrame, first_by: str) -> DataFrame:
     )
 
 
-def _free_ids(series: DataFrame) -> tuple[int, int]:
+def _free_ids(catalog: Table) -> tuple[int, int]:
     """The first and last id of a long unused run: the one above the highest id, if that leaves room.
 
     A loaded catalog may use the whole 64-bit range. Then the longest run between its 4,096 sections is taken.
     """
-    highest = series.agg(F.max("series_id")).first()[0] or 0
+    series, highest = catalog.read(), 0
+    # The newest batch usually has the highest id, and then Parquet statistics rule out all other batches.
+    for rows in (*(catalog.read(newest.token) for newest in catalog.batches()[1:][-1:]), series):
+        highest = rows.where(F.col("series_id") > highest).agg(F.max("series_id")).first()[0] or highest
     if highest < _LARGEST_ID // 2:
         return highest + 1, _LARGEST_ID
     sections = series.groupBy(F.shiftright("series_id", 52)).agg(F.min("series_id"), F.max("series_id")).collect()

@@ -16,14 +16,17 @@ AREAS = (
     "collecting",
     "storing",
     "upkeep",
+    "exporting",
     "catalog",
     "samples",
     "counters",
     "histograms",
+    "matching",
     "dashboards",
     "services",
     "resources",
     "health",
+    "blind_spots",
     "estimates",
     "dependencies",
     "live",

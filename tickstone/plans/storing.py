@@ -11,6 +11,7 @@ from tickstone.functions.columns import or_empty
 from tickstone.functions.numbers import finite_sum
 from tickstone.functions.times import timestamp
 from tickstone.jobs import maintenance, worker
+from tickstone.jobs.draining import drain_queue
 from tickstone.operators import messages
 from tickstone.operators.reconciliation import reconcile
 from tickstone.operators.selection import with_labels
@@ -21,6 +22,7 @@ from tickstone.sources.store import Store
 from tickstone.streaming.ingest import RecoveryDrill, StorageWorker
 
 MAINTENANCE_TIME = datetime(2025, 6, 2, 3, 10, tzinfo=UTC)
+DRAIN_BATCHES = 5
 
 _IDENTITY = ("name", "labels", "bounds")
 
@@ -66,6 +68,15 @@ def store_merge_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return contents.select("known_id", *_IDENTITY, "sample_rows", "histogram_rows", "added_rows", "last_time")
 
 
+def queue_drain_batches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Work off the queue into the store's history, a fifth of its messages at a time, and return the log."""
+    snapshot, store = Snapshot(spark, data_dir), _new_store(spark)
+    maintenance.copy(snapshot, store)
+    queue = snapshot.read("queue_messages")
+    waiting = queue.select("msg_id").distinct().count()
+    return drain_queue(store, queue, batch_messages=max(-(-waiting // DRAIN_BATCHES), 1))
+
+
 def store_upkeep_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, then compact, delete and thin in place, then take the whole queue again; list the final series."""
     snapshot, store = Snapshot(spark, data_dir), _new_store(spark)

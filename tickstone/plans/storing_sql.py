@@ -87,3 +87,21 @@ SELECT name, {listed("entries")} AS labels, bounds, series_id AS known_id, descr
     count(msg_id) OVER (PARTITION BY name, entries, bounds) AS messages
 FROM mentions QUALIFY row_number() OVER (PARTITION BY name, entries, bounds ORDER BY msg_id NULLS FIRST) = 1
 """
+
+QUEUE_DRAIN_BATCHES = f"""
+WITH numbered AS (
+    SELECT *, row_number() OVER (ORDER BY msg_id) AS place, count(*) OVER () AS total,
+        (place - 1) // ((total + 4) // 5) + 1 AS batch_no
+    FROM {MESSAGES}),
+mentions AS (
+    SELECT DISTINCT batch_no, name, entries, bounds FROM numbered WHERE fits
+    UNION ALL SELECT 0, name, list_sort(map_entries(label_map)), bounds FROM {SERIES}),
+series AS (
+    SELECT batch_no, count(*) FILTER (since < batch_no) AS known, count(*) FILTER (since = batch_no) AS new
+    FROM (SELECT *, min(batch_no) OVER (PARTITION BY name, entries, bounds) AS since FROM mentions) GROUP BY batch_no)
+SELECT batch_no, min(msg_id) AS first_msg_id, max(msg_id) AS last_msg_id, count(*) AS messages,
+    count(*) FILTER (reason IS NULL AND type <> 'histogram') AS sample_rows,
+    count(*) FILTER (reason IS NULL AND type = 'histogram') AS histogram_rows, count(reason) AS dead_letters,
+    coalesce(max(known), 0) AS known_series, coalesce(max(new), 0) AS new_series, min(total - place) AS backlog
+FROM numbered LEFT JOIN series USING (batch_no) GROUP BY batch_no
+"""

@@ -14,6 +14,7 @@ from tickstone.functions.numbers import finite_sum
 from tickstone.functions.times import DAY, HOUR, MINUTE, Grid, timestamp, utc_day
 from tickstone.jobs import maintenance, rollups
 from tickstone.jobs.maintenance import READING_COLUMNS, fact_tables
+from tickstone.jobs.reclaiming import reclaim
 from tickstone.jobs.recording import record_rates
 from tickstone.operators import messages
 from tickstone.operators.selection import report_times, select_counters, with_labels
@@ -124,6 +125,30 @@ def store_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def store_reclaim_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Delete and thin in place, list the files that this releases, and count per day what the others still hold."""
+    snapshot, store = Snapshot(spark, data_dir), _new_store(spark)
+    maintenance.copy(snapshot, store)
+    maintenance.delete_series(store, store, is_retired())
+    maintenance.apply_retention(store, store, RETENTION_CUTOFF)
+    reclaim(store, new_folder(spark, "released-files"))
+    day = utc_day("time").cast("string")
+    rows = _union(
+        getattr(metrics, table).select(
+            F.lit(table).alias("store_table"), period.alias("period"), "series_id", F.lit(on_disk).alias("on_disk")
+        )
+        for on_disk, metrics in ((False, snapshot), (True, store))
+        for table, period in {"series": F.lit("all"), "samples": day, "histograms": day}.items()
+    )
+    on_disk = F.col("on_disk")
+    counted = rows.groupBy("store_table", "period").agg(
+        F.count_if(~on_disk).alias("rows_before"),
+        F.count_if(on_disk).alias("rows_on_disk"),
+        F.count_distinct(F.when(on_disk, F.col("series_id"))).alias("series_on_disk"),
+    )
+    return counted.withColumn("rows_freed", F.col("rows_before") - F.col("rows_on_disk"))
+
+
 def store_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tidy the zones' spellings and drop a runaway label; list the series, and where merged ones overlap."""
     snapshot, store = Snapshot(spark, data_dir), _new_store(spark)

@@ -53,6 +53,20 @@ FROM metric_series LEFT JOIN judged USING (series_id)
 GROUP BY series_id HAVING series_removed OR rows_dropped > 0
 """
 
+STORE_RECLAIM_SPACE = f"""
+WITH retired AS (SELECT series_id FROM {SERIES} WHERE label_map['service_name'] = 'basket'),
+per_series AS (
+    SELECT fact AS store_table, {_UTC_DAY}::VARCHAR AS period, series_id, count(*) AS stored,
+        if(max(time) < TIMESTAMPTZ '2025-05-26 00:00:00+00', 1, stored) AS kept
+    FROM {REPORTS} GROUP BY store_table, period, series_id
+    UNION ALL
+    SELECT 'series', 'all', series_id, 1, (series_id IN (SELECT series_id FROM {REPORTS}))::INTEGER FROM metric_series),
+judged AS (SELECT *, if(series_id IN (FROM retired), 0, kept) AS on_disk FROM per_series)
+SELECT store_table, period, sum(stored)::BIGINT AS rows_before, sum(on_disk)::BIGINT AS rows_on_disk,
+    count(*) FILTER (on_disk > 0) AS series_on_disk, rows_before - rows_on_disk AS rows_freed
+FROM judged GROUP BY store_table, period
+"""
+
 STORE_RELABEL = f"""
 WITH tidied AS (
     SELECT *, list_sort(list_filter(list_transform(map_entries(label_map), lambda e: {{

@@ -45,6 +45,8 @@ LOCAL_SETTINGS = {
     ),
 }
 
+INTERMEDIATE = "intermediate"
+
 
 def configure(spark: SparkSession) -> SparkSession:
     """Apply :data:`RUNTIME_DEFAULTS` to a session without overriding its owner's choices."""
@@ -88,7 +90,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Unlike a checkpoint, the written table tells the planner its true size for later joins.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
+    folder = new_folder(spark, INTERMEDIATE)
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickstone import schemas
 from tickstone.session import configure
+from tickstone.sources.table import Days
 
 TABLE_SCHEMAS = {
     "export_bodies": schemas.EXPORT_BODIES,
@@ -54,6 +55,10 @@ class Snapshot:
         """Histogram readings."""
         return self.read("metric_histograms")
 
+    def facts_of(self, fact: str, days: Days) -> DataFrame:
+        """All ``samples`` or ``histograms``: a snapshot has no folders by day that could be skipped."""
+        return getattr(self, fact)
+
     def _path(self, table: str) -> str:
         return f"{self.folder}/{table}.parquet"
 

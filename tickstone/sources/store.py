@@ -17,22 +17,32 @@ FACT_SCHEMAS = {"samples": schemas.SAMPLES, "histograms": schemas.HISTOGRAMS}
 DEAD_LETTERS = "msg_id bigint, enqueued_at timestamp, reason string, data string"
 # A stored message is filed under its point's time, and a dead letter under the time it was enqueued.
 HANDLED = "msg_id bigint, time timestamp"
+DRAINED_BATCHES = (
+    "batch_no bigint, first_msg_id bigint, last_msg_id bigint, messages bigint, sample_rows bigint, "
+    "histogram_rows bigint, dead_letters bigint, known_series bigint, new_series bigint, backlog bigint"
+)
+
+# Looking up one series reads one such page of the catalog.
+_SERIES_PER_PAGE = 500
 
 
 class Store:
     """The store in ``folder``, which is empty until something is written.
 
-    Beyond the common schemas, a series has its ``series_key``, so that the worker finds it without
-    parsing labels, and a fact row has the ``msg_id`` it came from. ``handled`` lists every message that was
+    Beyond the common schemas, a series has its ``series_key``, by which the catalog is ordered and the worker
+    finds it, and a fact row has the ``msg_id`` it came from. ``handled`` lists every message that was
     stored or found bad. Maintenance leaves it alone, so redelivery cannot bring a removed row back.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
-        self.catalog = Table(spark, f"{self.folder}/series", f"{schemas.SERIES}, series_key binary")
+        keyed = f"{schemas.SERIES}, series_key binary"
+        self.catalog = Table(spark, f"{self.folder}/series", keyed, order=["series_key"], page_rows=_SERIES_PER_PAGE)
         self.dead_letters = Table(spark, f"{self.folder}/dead_letters", DEAD_LETTERS)
         self.handled = Table(spark, f"{self.folder}/handled", HANDLED, "time")
+        self.drain_plan = Table(spark, f"{self.folder}/drain_plan", DRAINED_BATCHES)
+        self.drain_log = Table(spark, f"{self.folder}/drain_log", DRAINED_BATCHES)
         order = ["series_id", "time"]
         self.facts = {
             fact: Table(spark, f"{self.folder}/{fact}", f"{schema}, msg_id bigint", "time", order, folds=False)
@@ -55,6 +65,17 @@ class Store:
         """Histogram readings as they are now."""
         return self.facts["histograms"].read()
 
+    @property
+    def tables(self) -> list[Table]:
+        """Every table of the store."""
+        quarantines = map(self.quarantine, ["series", *self.facts])
+        bookkeeping = [self.dead_letters, self.handled, self.drain_plan, self.drain_log]
+        return [self.catalog, *self.facts.values(), *bookkeeping, *quarantines]
+
+    def facts_of(self, fact: str, days: Days) -> DataFrame:
+        """The ``samples`` or ``histograms`` of some days. No other day's folder is opened."""
+        return self.facts[fact].read(days=days)
+
     def quarantine(self, table: str) -> Table:
         """Where a load puts the ``series``, ``samples`` or ``histograms`` that break a constraint."""
         schema = {"series": schemas.SERIES, **FACT_SCHEMAS}[table]

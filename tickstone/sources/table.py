@@ -49,8 +49,9 @@ class Table:
     """A table of the DDL ``schema`` in ``folder``.
 
     With ``time_column`` it is laid out by that column's UTC day, which readers get as ``utc_day``. With
-    ``order`` as well, a file holds a narrow range of hours and, within an hour, of these columns, so that
-    Parquet statistics can skip most of a day. Unless it ``folds``, appended files stay as they are.
+    ``order``, files are sorted by hour, if there is a time, and then by these columns, so that Parquet statistics
+    can skip most of them, in pages of ``page_rows``. An append sorts each file alone, and a rewrite also gives
+    each file a narrow range. Unless the table ``folds``, appended files stay as they are.
     """
 
     # So many batches of like size become one, so a reader opens logarithmically few, and a row is
@@ -65,6 +66,7 @@ class Table:
         time_column: str | None = None,
         order: Sequence[str] = (),
         folds: bool = True,
+        page_rows: int = 20_000,
     ) -> None:
         self.spark = configure(spark)
         self.folder = folder.rstrip("/")
@@ -72,6 +74,7 @@ class Table:
         self.time_column = time_column
         self.order = list(order)
         self.folds = folds
+        self.page_rows = page_rows
         self._files = FileSystem(spark, self.folder)
         self.columns = StructType.fromDDL(schema).fieldNames()
 
@@ -98,7 +101,7 @@ class Table:
         if token is not None and self.has(token):
             return self.read(token)
         name, added = token or uuid.uuid4().hex, []
-        for parent, staged in self._stage(rows).items():
+        for parent, staged in self._stage(rows, ranged=False).items():
             earlier = [batch for batch in self._all_batches(parent) if batch.token == name]
             added += earlier or [self._publish(staged, parent, name)]
             if self.folds:
@@ -118,6 +121,16 @@ class Table:
         """Make the table empty."""
         self._supersede({}, None)
 
+    def replaced_folders(self) -> list[str]:
+        """The batches that later ones have taken the place of."""
+        current = set(self.batches())
+        written = (batch for parent in self._parents().values() for batch in self._all_batches(parent))
+        return [batch.folder for batch in written if batch not in current]
+
+    def staging_folders(self) -> list[str]:
+        """The hidden folders of all writes so far. Only a write that is running or has stopped has data there."""
+        return [f"{self.folder}/_staging/{name}" for name in self._files.names(f"{self.folder}/_staging", "")]
+
     def has(self, token: str) -> bool:
         """Whether the work that ``token`` names is complete."""
         return self._files.exists(self._marker(token))
@@ -157,23 +170,28 @@ class Table:
     def _merged(self, batches: list[Batch]) -> DataFrame:
         return self._read(batches).drop("batch")
 
-    def _stage(self, rows: DataFrame) -> dict[str, str]:
+    def _stage(self, rows: DataFrame, ranged: bool = True) -> dict[str, str]:
         """Write to a hidden folder, and return its parts that have rows by the folder that each belongs in."""
-        rows, staging = rows.select(*self.columns), self._new_staging_folder()
+        staging = self._new_staging_folder()
+        writer = self._arranged(rows, ranged).write.option("parquet.page.row.count.limit", self.page_rows)
         if not self.time_column:
-            rows.write.parquet(staging)
+            writer.parquet(staging)
             return {} if self.spark.read.schema(self.schema).parquet(staging).isEmpty() else {self.folder: staging}
-        rows = rows.withColumn(DAY_COLUMN, utc_day(self.time_column))
-        if self.order:
-            # The task that read a row comes last, so that countless copies of one row still spread.
+        writer.partitionBy(DAY_COLUMN).parquet(staging)
+        return {f"{self.folder}/{day}": f"{staging}/{day}" for day in self._files.names(staging, DAY_COLUMN)}
+
+    def _arranged(self, rows: DataFrame, ranged: bool) -> DataFrame:
+        rows, place = rows.select(*self.columns), self.order
+        if self.time_column:
+            rows = rows.withColumn(DAY_COLUMN, utc_day(self.time_column))
             place = [DAY_COLUMN, window_start(self.time_column, HOUR), *self.order]
-            ranged = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*place, "_task")
-            rows = ranged.drop("_task").sortWithinPartitions(*place)
-        else:
+        if self.order and ranged:
+            # The task that read a row comes last, so that countless copies of one row still spread.
+            rows = rows.withColumn("_task", F.spark_partition_id()).repartitionByRange(*place, "_task").drop("_task")
+        elif self.time_column:
             # Rebalancing splits a heavy day over many files and gathers a light one into few.
             rows = rows.hint("rebalance", DAY_COLUMN)
-        rows.write.partitionBy(DAY_COLUMN).parquet(staging)
-        return {f"{self.folder}/{day}": f"{staging}/{day}" for day in self._files.names(staging, DAY_COLUMN)}
+        return rows.sortWithinPartitions(*place) if self.order else rows
 
     def _new_staging_folder(self) -> str:
         return f"{self.folder}/_staging/{uuid.uuid4().hex}"
