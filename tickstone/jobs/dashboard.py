@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstone.functions.labels import shown_name
+from tickstone.functions.labels import fingerprint, shown_name
 from tickstone.jobs.collector import Collector
 from tickstone.jobs.worker import store_messages
 from tickstone.operators.panel_queries import check_queries
@@ -40,14 +40,15 @@ class Dashboard:
         answers = answer_queries(self.metrics, checked)
         points = materialize(answers.join(checked.select("query_id", instant), "query_id"))
         vectors = exports.vector_items(points.where(instant).withColumn("name", shown_name()), "query_id")
-        items = vectors.unionByName(exports.matrix_items(points.where(~instant), "query_id"))
+        vectors = vectors.withColumns({"rank": fingerprint(F.col("text")), "part": F.lit(0)})
+        items = vectors.unionByName(exports.matrix_pieces(points.where(~instant), "query_id"))
 
         result_type = F.when(instant, "vector").otherwise("matrix")
         success = F.format_string('{"status":"success","data":{"resultType":"%s","result":[', result_type)
         opening = F.nvl2("refusal", F.to_json(F.struct(F.col("refusal").alias("detail"))), success).alias("opening")
         closing = F.nvl2("refusal", F.lit(""), F.lit("]}}")).alias("closing")
         envelopes = checked.select("query_id", "http_status", "warnings", "fault", opening, closing)
-        write_responses(envelopes, materialize(items.withColumn("rank", F.xxhash64("text"))), ["query_id"], folder)
+        write_responses(envelopes, materialize(items), ["query_id"], folder)
 
     def _check(self, queries: DataFrame) -> DataFrame:
         checked = materialize(check_queries(self.metrics, queries))

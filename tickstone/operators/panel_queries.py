@@ -4,12 +4,12 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstone.functions import buckets, labels
 from tickstone.functions.columns import or_empty, with_column_once
-from tickstone.functions.times import DEFAULT_LOOKBACK_SECONDS, MICROS, Grid
+from tickstone.functions.times import DEFAULT_LOOKBACK_SECONDS, HOUR, MICROS, Grid
 from tickstone.operators import histograms
 from tickstone.operators.catalog import resolve_names
 from tickstone.operators.expressions import parse_expressions
@@ -43,11 +43,18 @@ _ALL_HISTORY_SECONDS = 2**62 // MICROS
 # An instant is a grid of one tick with so long a step that its latest row is always near enough.
 _INSTANT_STEP_SECONDS = _ALL_HISTORY_SECONDS // 2
 
-_GRID_COLUMNS = ("query_id", "start_us", "end_us", "step_us", "lookback_us")
+# The scan that all queries share looks this far back for a latest value; older ones get a search of their own.
+RECENT_US = HOUR * MICROS
+
+_GRID_COLUMNS = ("read_id", "start_us", "end_us", "step_us", "lookback_us")
 
 
 def check_queries(metrics: Metrics, queries: DataFrame) -> DataFrame:
-    """Panel queries with their parsed pieces, grid, ``kind``, ``refusal`` or null, ``http_status`` and ``warnings``."""
+    """Panel queries with their parsed pieces, grid, ``kind``, ``refusal`` or null, ``http_status`` and ``warnings``.
+
+    ``same_as`` is the first query with the same answer. Queries that compute the same for a series, whichever
+    series they select and however they combine them, share a ``read_id``.
+    """
     instant = F.col("endpoint") == INSTANT_ENDPOINT
     is_scalar, is_quantile, has_fn = (F.col(piece).isNotNull() for piece in ("scalar", "quantile", "fn"))
     kind = (
@@ -88,7 +95,9 @@ def check_queries(metrics: Metrics, queries: DataFrame) -> DataFrame:
             "aggregation": F.when(F.col("kind") != CONSTANT, F.col("aggregation")),
         }
     )
-    return checked.withColumns(_outcome())
+    per_series = ["refusal", "kind", has_fn, "quantile", *_GRID_COLUMNS[1:]]
+    shared = {"read_id": _first_query(*per_series), "same_as": _first_query(*per_series, "endpoint", "expr")}
+    return checked.withColumns(_outcome() | shared)
 
 
 def runnable(checked: DataFrame) -> DataFrame:
@@ -96,6 +105,11 @@ def runnable(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("refusal").isNull() & (F.col("start_us") <= F.col("end_us")))
 
 
+def distinct_queries(checked: DataFrame) -> DataFrame:
+    """The first of each set of equal queries, whose answer holds for all that are the ``same_as`` it."""
+    return checked.where(F.col("query_id") == F.col("same_as"))
+
+
 def query_grid(longest: int = 0) -> Grid:
     """The grid of each row's own checked query; none has more than ``longest`` ticks."""
     return Grid(*map(F.col, _GRID_COLUMNS[1:]), columns=_GRID_COLUMNS, longest=longest)
@@ -104,9 +118,19 @@ def query_grid(longest: int = 0) -> Grid:
 class Targets:
     """The pairs of a query that will run and a series that it reads, stored and measured."""
 
-    def __init__(self, checked: DataFrame, series: DataFrame) -> None:
-        self.pairs = materialize(_matching_series(checked, series))
-        self._queries = runnable(checked)
+    def __init__(self, checked: DataFrame, metrics: Metrics) -> None:
+        # Latest values and steps are reduced as they are read. All other kinds share their series' raw rows.
+        pairs = _matching_series(checked, metrics.series)
+        pairs = pairs.withColumn("reducer", F.when(F.col("kind").isin(LATEST, STEPS), F.col("read_id")))
+        same_rows = Window.partitionBy("series_id", "reducer")
+        sharing = {
+            "scan_from_us": F.min(_scanned_from()).over(same_rows),
+            "scan_until_us": F.max("end_us").over(same_rows),
+            "leads_scan": F.col("query_id") == _first_query("series_id", "reducer"),
+            "leads_read": F.col("query_id") == _first_query("series_id", "read_id"),
+        }
+        self.pairs = materialize(pairs.repartition("series_id").withColumns(sharing))
+        self.metrics, self._queries = metrics, runnable(checked)
         measures = self.pairs.groupBy("kind").agg(
             F.sum("bytes").alias("bytes"), F.min("series_id").alias("lowest"), F.max("series_id").alias("highest")
         )
@@ -116,37 +140,67 @@ class Targets:
         """Those of ``kinds`` that have a pair."""
         return [kind for kind in kinds if kind in self._measures]
 
-    def join_side(self, kinds: list[str], *columns: Column | str) -> DataFrame:
-        """``query_id``, ``series_id`` and more columns of the pairs of some kinds, broadcast if they are few."""
-        side = self.pairs.where(F.col("kind").isin(kinds)).select("query_id", "series_id", *columns)
-        return within_budget(side, sum(self._measures[kind].bytes for kind in kinds))
+    def join_side(self, kinds: list[str], *columns: Column | str, only: str | None = None) -> DataFrame:
+        """``series_id`` and more columns of the pairs of some kinds, or ``only`` of those with a flag.
+
+        They are broadcast if they are few.
+        """
+        chosen = self.pairs.where(F.col("kind").isin(kinds) & (F.col(only) if only else F.lit(True)))
+        return within_budget(chosen.select("series_id", *columns), sum(self._measures[kind].bytes for kind in kinds))
 
-    def rows_read(self, facts: DataFrame, kinds: list[str]) -> DataFrame:
-        """Each fact row once for every query that reads it, with the query's ``kind``, ``fn`` and grid.
+    def scan(self, fact: str, kinds: list[str]) -> DataFrame:
+        """The rows of a fact table that the queries of some kinds need, with the ``kind`` and ``step_us`` of one.
 
-        This is one scan, narrowed to the union of the queries' ranges and to the bounds of their series' ids.
+        A row comes once for every ``reducer``, the read of a latest value or of steps, and once without a reducer for
+        all other queries together. Of a latest value's history, only the last :data:`RECENT_US` are read.
         """
-        first_us, last_us = F.col("start_us") - F.col("lookback_us"), F.col("end_us")
-        reach = Reach.of_spans(self._queries.where(F.col("kind").isin(kinds)), first_us, last_us)
+        span = ["scan_from_us", "scan_until_us"]
+        scans = self.join_side(kinds, "reducer", "kind", "step_us", *span, only="leads_scan")
+        rows = self._narrowed(fact, kinds, _scanned_from()).join(scans, "series_id")
+        return rows.where(F.unix_micros("time").between(*map(F.col, span))).drop(*span)
+
+    def per_read(self, rows: DataFrame, kinds: list[str]) -> DataFrame:
+        """Each of some shared rows once for every read that covers it, with that read's ``fn`` and grid."""
+        return _in_grid(rows.join(self.join_side(kinds, "fn", *_GRID_COLUMNS, only="leads_read"), "series_id"))
+
+    def rows_in_range(self, fact: str, kinds: list[str]) -> DataFrame:
+        """Each fact row with every ``query_id`` whose answer may depend on it."""
+        rows = self._narrowed(fact, kinds, F.col("start_us") - F.col("lookback_us"))
+        return _in_grid(rows.join(self.join_side(kinds, "query_id", *_GRID_COLUMNS), "series_id"))
+
+    def _narrowed(self, fact: str, kinds: list[str], first_us: Column) -> DataFrame:
+        """One scan, narrowed to the union of the queries' ranges and to the bounds of their series' ids."""
+        reach = Reach.of_spans(self._queries.where(F.col("kind").isin(kinds)), first_us, F.col("end_us"))
         measures = [self._measures[kind] for kind in kinds]
         ids = F.col("series_id").between(min(row.lowest for row in measures), max(row.highest for row in measures))
-        rows = reach.narrow(facts).where(ids).join(self.join_side(kinds, "kind", "fn", *_GRID_COLUMNS[1:]), "series_id")
-        return rows.where(F.unix_micros("time").between(first_us, last_us))
+        return reach.narrow(self.metrics.facts_of(fact, reach)).where(ids)
 
 
 def query_costs(metrics: Metrics, checked: DataFrame) -> DataFrame:
     """For each checked query that is not refused: its ``kind``, the ``series`` it selects and their ``rows_read``."""
-    targets = Targets(checked, metrics.series)
+    targets = Targets(checked, metrics)
     counted = [targets.pairs.select("query_id", F.lit(True).alias("is_series"))]
-    for facts, kinds in ((metrics.samples, SAMPLE_KINDS), (metrics.histograms, HISTOGRAM_KINDS)):
+    for fact, kinds in (("samples", SAMPLE_KINDS), ("histograms", HISTOGRAM_KINDS)):
         if used := targets.in_use(kinds):
-            counted.append(targets.rows_read(facts, used).select("query_id", F.lit(False)))
+            counted.append(targets.rows_in_range(fact, used).select("query_id", F.lit(False)))
     costs = reduce(DataFrame.union, counted).groupBy("query_id")
     costs = costs.agg(F.count_if("is_series").alias("series"), F.count_if(~F.col("is_series")).alias("rows_read"))
     answered = checked.where(F.col("refusal").isNull()).select("query_id", "expr", "kind")
     return answered.join(costs, "query_id", "left").fillna(0)
 
 
+def _scanned_from() -> Column:
+    return F.col("start_us") - F.when(F.col("kind") == LATEST, RECENT_US).otherwise(F.col("lookback_us"))
+
+
+def _in_grid(rows: DataFrame) -> DataFrame:
+    return rows.where(F.unix_micros("time").between(F.col("start_us") - F.col("lookback_us"), F.col("end_us")))
+
+
+def _first_query(*alike: Column | str) -> Column:
+    return F.min("query_id").over(Window.partitionBy(*alike))
+
+
 def _outcome() -> dict[str, Column]:
     refusal, metric = F.col("refusal"), F.col("metric")
     status = F.when(refusal.isNull(), ANSWERED).when(refusal == "step_not_positive", UNPROCESSABLE)

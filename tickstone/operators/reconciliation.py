@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstone.functions.columns import or_zero
+from tickstone.operators.joins import Groups
 from tickstone.operators.reach import Reach
-from tickstone.operators.selection import Metrics
+from tickstone.operators.selection import BYTES_PER_VALUE, Metrics, fits_budget
 from tickstone.schemas import HISTOGRAM
 from tickstone.session import materialize
 from tickstone.sources.store import with_series_key
@@ -35,15 +36,27 @@ def reconcile(points: DataFrame, metrics: Metrics) -> DataFrame:
 
 
 def _compare(points: DataFrame, rows: DataFrame, reading: list[str]) -> DataFrame:
-    """Stored rows are counted before the joins, so repeats on both sides never multiply."""
-    equal = rows.groupBy(*_INSTANT, *reading).agg(F.count("*").alias("equal_rows"))
-    stored = equal.groupBy(*_INSTANT).agg(F.sum("equal_rows").alias("stored_rows"))
+    """One scan of the stored rows. Both sides are counted before they meet, so repeats never multiply."""
+    keys, known, is_stored = [*_INSTANT, "reading"], points.where(F.col("series_id").isNotNull()), F.col("is_stored")
+    if fits_budget(points.sparkSession, known.count() * len(_INSTANT) * BYTES_PER_VALUE):
+        rows = rows.join(F.broadcast(known.select(*_INSTANT)), _INSTANT, "left_semi")
+    numbers = F.struct(*reading).alias("reading")
+    both = rows.select(*_INSTANT, numbers, F.lit(True).alias("is_stored")).union(
+        known.select(*_INSTANT, numbers, F.lit(False))
+    )
+    readings = materialize(
+        both.groupBy(*keys)
+        .agg(F.count_if(is_stored).alias("equal_rows"), F.count_if(~is_stored).alias("points"))
+        .withColumn("stored_rows", F.sum("equal_rows").over(Window.partitionBy(*_INSTANT)))
+        .where(F.col("points") > 0)
+    )
+    counts = ["stored_rows", "equal_rows"]
+    compared = Groups(readings, keys, F.col("points")).attach(points.select("*", numbers), *counts, how="left")
     state = (
         F.when(F.isnull("series_id"), "unknown_series")
-        .when(F.isnull("stored_rows"), "missing")
-        .when(F.isnull("equal_rows"), "conflict")
+        .when(F.col("stored_rows") == 0, "missing")
+        .when(F.col("equal_rows") == 0, "conflict")
         .otherwise("stored")
     )
-    counts = (or_zero(name).alias(name) for name in ("stored_rows", "equal_rows"))
-    compared = points.join(stored, _INSTANT, "left").join(equal, [*_INSTANT, *reading], "left")
-    return compared.select("msg_id", "fact", *_INSTANT, *counts, state.alias("state"))
+    counted = (or_zero(name).alias(name) for name in counts)
+    return compared.select("msg_id", "fact", *_INSTANT, *counted, state.alias("state"))

@@ -1,8 +1,11 @@
 """Answering a whole table of dashboard queries with one Spark plan.
 
 Queries are data: they are joined to the series they select, and their ranges, steps and look-backs
-travel with the rows as columns. So each fact table is scanned once, whether a refresh has one query or
-thousands, and a bad query is only a row with a ``refusal``.
+travel with the rows as columns. So all queries share one scan of each fact table, whether a refresh has one
+or thousands, and a bad query is only a row with a ``refusal``.
+
+Work is shared at three levels: a raw row is stored once, a series is evaluated once per grid, and equal queries
+are answered once. Only a latest value that is not recent is searched for apart, so it widens no other query's scan.
 """
 
 from __future__ import annotations
@@ -17,6 +20,7 @@ from tickstone.functions import buckets, labels
 from tickstone.functions.times import Grid, step_start, timestamp
 from tickstone.operators import counters, downsample, histograms
 from tickstone.operators.aggregate import named_aggregate
+from tickstone.operators.latest import search_backwards
 from tickstone.operators.ordering import explode_range
 from tickstone.operators.panel_queries import (
     CLASSIC_SERIES,
@@ -28,17 +32,20 @@ from tickstone.operators.panel_queries import (
     LATEST,
     RANGE_ENDPOINT,
     RANGE_QUANTILE,
+    RECENT_US,
     SAMPLE_KINDS,
     STEPS,
     Targets,
     check_queries,
+    distinct_queries,
     query_grid,
     runnable,
 )
 from tickstone.operators.selection import Metrics, finite, with_buckets
 from tickstone.session import materialize
 
-_PAIR = ["query_id", "series_id"]
+_READ = ["read_id", "series_id"]
+_HISTOGRAM_ROW = ("series_id", "time", "sum", "count", "bucket_counts")
 _RESULT_COLUMNS = ("instant", "metric", "series_name", "result_name", "aggregation", "by_labels")
 
 
@@ -62,14 +69,14 @@ def answer_queries(metrics: Metrics, checked: DataFrame) -> DataFrame:
 
     ``checked`` is read several times, so it should be materialized.
     """
-    queries = runnable(checked)
+    queries = runnable(distinct_queries(checked))
     grid = query_grid(longest=queries.agg(F.max(query_grid().last_tick_no + 1)).first()[0] or 0)
-    targets = Targets(checked, metrics.series)
+    targets = Targets(queries, metrics)
     to_combine, as_they_are = [], [_constant_points(queries, grid)]
     if kinds := targets.in_use(SAMPLE_KINDS):
-        to_combine.append(_sample_points(finite(metrics.samples), targets, kinds, grid))
+        to_combine.append(_sample_points(targets, kinds, grid))
     if kinds := targets.in_use(HISTOGRAM_KINDS):
-        rows = materialize(targets.rows_read(with_buckets(metrics.histograms), kinds))
+        rows = materialize(with_buckets(targets.scan("histograms", kinds)).select(*_HISTOGRAM_ROW))
         if quantile_kinds := targets.in_use((INSTANT_QUANTILE, RANGE_QUANTILE)):
             to_combine.append(_quantile_points(rows, targets, quantile_kinds, grid))
         if CLASSIC_SERIES in kinds:
@@ -78,7 +85,9 @@ def answer_queries(metrics: Metrics, checked: DataFrame) -> DataFrame:
             as_they_are.append(points.where(F.col("aggregation").isNull()))
             to_combine.append(points.where(F.col("aggregation").isNotNull()))
     combined = [_combine(reduce(DataFrame.unionByName, to_combine))] if to_combine else []
-    return _name_points(reduce(DataFrame.unionByName, as_they_are + combined))
+    points = _name_points(reduce(DataFrame.unionByName, as_they_are + combined))
+    askers = checked.select("query_id", "same_as")
+    return points.withColumnRenamed("query_id", "same_as").join(askers, "same_as").select(points.columns)
 
 
 def _answer_one(
@@ -131,8 +140,8 @@ def _as_points(rows: DataFrame, component: Column | None = None, le: Column | No
 
 def _constant_points(queries: DataFrame, grid: Grid) -> DataFrame:
     """A scalar is its value, and ``up`` is 1 at every tick, labelled with its own matchers."""
-    columns = [*grid.columns, *_RESULT_COLUMNS, "scalar", *_shown_labels("matchers")]
-    constants = _of_kind(queries, CONSTANT).select(columns)
+    columns = ["query_id", *grid.columns, *_RESULT_COLUMNS, "scalar", *_shown_labels("matchers")]
+    constants = queries.where(F.col("kind") == CONSTANT).select(columns)
     ticks = explode_range(constants, "tick_no", F.lit(0), grid.last_tick_no, grid.most_ticks).withColumns(
         {
             "series_id": F.lit(None).cast("bigint"),
@@ -143,30 +152,37 @@ def _constant_points(queries: DataFrame, grid: Grid) -> DataFrame:
     return _as_points(ticks)
 
 
-def _sample_points(samples: DataFrame, targets: Targets, kinds: list[str], grid: Grid) -> DataFrame:
+def _sample_points(targets: Targets, kinds: list[str], grid: Grid) -> DataFrame:
     """One aggregation leaves the latest sample, the last of each step, or a counter's distinct samples."""
-    kind, value = F.col("kind"), F.col("value")
-    slot = F.when(kind == STEPS, step_start("time", grid.step)).when(kind == COUNTER_FUNCTION, F.col("time"))
+    kind, value, is_raw = F.col("kind"), F.col("value"), F.col("reducer").isNull()
+    slot = F.when(kind == STEPS, step_start("time", grid.step)).when(is_raw, F.col("time"))
     reduced = materialize(
-        targets.rows_read(samples, kinds)
-        .groupBy(*grid.keys, kind, slot.alias("slot"), F.when(kind == COUNTER_FUNCTION, value).alias("reading"))
+        finite(targets.scan("samples", kinds))
+        .groupBy("series_id", "reducer", slot.alias("slot"), F.when(is_raw, value).alias("reading"))
         .agg(downsample.latest_sample().alias("latest"), F.count("*").alias("copies"))
-        .select(*grid.keys, kind, "slot", "latest.*", "copies")
+        .select("series_id", "reducer", "slot", "latest.*", "copies")
     )
-    points = _of_kind(reduced, LATEST, STEPS).select(*grid.keys, F.coalesce("slot", "time").alias("tick"), value)
+    points = reduced.where(~is_raw).withColumnRenamed("reducer", "read_id")
+    points = points.select(*_READ, F.coalesce("slot", "time").alias("tick"), value)
+    if LATEST in kinds:
+        until_us = (grid.end - RECENT_US - 1).alias("until_us")
+        unseen = targets.pairs.where((kind == LATEST) & F.col("leads_read")).join(points, _READ, "left_anti")
+        older = search_backwards(targets.metrics, unseen.select(*_READ, until_us))
+        points = points.union(older.select(*_READ, "time", value))
     if COUNTER_FUNCTION in kinds:
-        points = points.unionByName(counters.increase(_of_kind(reduced, COUNTER_FUNCTION), grid))
+        increases = counters.increase(targets.per_read(reduced.where(is_raw), [COUNTER_FUNCTION]), grid)
+        points = points.union(increases.select(points.columns))
     at_instant = F.col("instant") & F.col("aggregation").isNotNull()
     final = {
         "tick": F.when(at_instant, F.timestamp_micros(grid.end)).otherwise(F.col("tick")),
         "value": F.when(F.col("fn") == "rate", value / F.col("lookback_seconds")).otherwise(value),
     }
-    return _as_points(_describe(points, targets, kinds, "fn", "lookback_seconds").withColumns(final))
+    return _as_points(_describe(points, targets, kinds, "fn", "lookback_seconds", grid.end).withColumns(final))
 
 
 def _classic_points(rows: DataFrame, targets: Targets, grid: Grid) -> DataFrame:
-    wanted = F.col("component").alias("wanted")
-    described = _describe(_of_kind(rows, CLASSIC_SERIES), targets, [CLASSIC_SERIES], wanted, histograms.bound_texts())
+    wanted, kinds = F.col("component").alias("wanted"), [CLASSIC_SERIES]
+    described = _describe(targets.per_read(rows, kinds), targets, kinds, wanted, histograms.bound_texts())
     tick = F.when(F.col("instant"), F.timestamp_micros(grid.end)).otherwise(step_start("time", grid.step))
     points = histograms.classic_points(described.withColumn("tick", tick), F.col("wanted"))
     # Components that an aggregation mixes go by the name of the buckets.
@@ -176,21 +192,19 @@ def _classic_points(rows: DataFrame, targets: Targets, grid: Grid) -> DataFrame:
 
 def _quantile_points(rows: DataFrame, targets: Targets, kinds: list[str], grid: Grid) -> DataFrame:
     """Each row's quantile, of its totals or, under a function, of their changes, at the ticks that choose it."""
-    rows, of_changes = _of_kind(rows, *kinds), F.col("fn").isNotNull()
+    rows, of_changes = targets.per_read(rows, kinds), F.col("fn").isNotNull()
     readings = histograms.one_per_time(rows.where(~of_changes), grid.keys).unionByName(
         histograms.changes(rows.where(of_changes), grid.keys).drop("seconds")
     )
-    values = readings.join(targets.join_side(kinds, "explicit_bounds", "quantile"), _PAIR)
+    values = readings.join(targets.join_side(kinds, "read_id", "explicit_bounds", "quantile", only="leads_read"), _READ)
     points = downsample.nearest_per_tick(values.withColumn("value", histograms.row_quantile(F.col("quantile"))), grid)
     return _as_points(_describe(points, targets, kinds))
 
 
-def _of_kind(rows: DataFrame, *kinds: str) -> DataFrame:
-    return rows.where(F.col("kind").isin(*kinds))
-
-
 def _describe(rows: DataFrame, targets: Targets, kinds: list[str], *columns: Column | str) -> DataFrame:
-    return rows.join(targets.join_side(kinds, *_RESULT_COLUMNS, *_shown_labels(), *columns), _PAIR)
+    """The rows of a series' read, once for each query that selects the series."""
+    described = ["read_id", "query_id", *_RESULT_COLUMNS, *_shown_labels(), *columns]
+    return rows.join(targets.join_side(kinds, *described), _READ)
 
 
 def _combine(points: DataFrame) -> DataFrame:

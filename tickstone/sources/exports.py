@@ -5,11 +5,14 @@ A sample is a pair of seconds since 1970, as a number, and the value, as a text.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickstone.functions import labels
-from tickstone.functions.times import MICROS
+from tickstone.functions.times import MICROS, floor_div
+from tickstone.operators.ordering import with_position
+
+SAMPLES_PER_PIECE = 4096
 
 _SECONDS_TYPE = "decimal(19,6)"
 
@@ -27,8 +30,28 @@ def matrix_items(series: DataFrame, *keys: str) -> DataFrame:
     samples = F.flatten(F.collect_list("samples")) if "samples" in series.columns else sample_list()
     items = series.groupBy(*keys, "name", labels.label_set("labels").alias("labels"))
     items = items.agg(F.sort_array(samples).alias("samples")).withColumn("labels", F.map_from_entries("labels"))
-    texts = F.transform("samples", lambda sample: _sample_text(sample["tick"], sample["value"]))
-    return items.select(*keys, _item("values", F.concat(F.lit("["), F.array_join(texts, ","), F.lit("]"))))
+    return items.select(*keys, _item("values", F.concat(F.lit("["), _sample_texts(), F.lit("]"))))
+
+
+def matrix_pieces(points: DataFrame, *keys: str, piece_samples: int = SAMPLES_PER_PIECE) -> DataFrame:
+    """The :func:`matrix_items` of some points, in pieces of at most ``piece_samples``; no task holds a whole item.
+
+    Returns ``keys``, a ``rank`` that tells the items apart, the ``part`` from 0 and its ``text``. An item's texts,
+    joined by commas in the order of their parts, make its JSON.
+    """
+    item, part = [*keys, "name", "labels"], F.col("part")
+    keyed = points.select(*keys, "name", labels.label_set("labels").alias("labels"), "tick", "value")
+    pieces = (
+        with_position(keyed, item, ["tick", "value"])
+        .groupBy(*item, floor_div(F.col("position") - 1, piece_samples).alias("part"))
+        .agg(F.sort_array(sample_list()).alias("samples"))
+        .withColumn("is_last", part == F.max(part).over(Window.partitionBy(*item)))
+        .withColumn("rank", labels.fingerprint(F.col("name"), F.col("labels")))
+        .withColumn("labels", F.map_from_entries("labels"))
+    )
+    opening = F.when(part == 0, F.concat(_item_opening("values"), F.lit("[")))
+    text = F.concat_ws("", opening, _sample_texts(), F.when(F.col("is_last"), "]}"))
+    return pieces.select(*keys, "rank", part, text.alias("text"))
 
 
 def write_vector(points: DataFrame, folder: str) -> None:
@@ -67,8 +90,15 @@ def parse_items(rows: DataFrame, column: str) -> DataFrame:
 
 
 def _item(member: str, json_text: Column) -> Column:
-    metric = F.to_json(labels.with_name("labels", F.col("name")))
-    return F.concat(F.lit('{"metric":'), metric, F.lit(f',"{member}":'), json_text, F.lit("}")).alias("text")
+    return F.concat(_item_opening(member), json_text, F.lit("}")).alias("text")
+
+
+def _item_opening(member: str) -> Column:
+    return F.concat(F.lit('{"metric":'), F.to_json(labels.with_name("labels", F.col("name"))), F.lit(f',"{member}":'))
+
+
+def _sample_texts() -> Column:
+    return F.array_join(F.transform("samples", lambda sample: _sample_text(sample["tick"], sample["value"])), ",")
 
 
 def _sample_text(tick: Column, value: Column) -> Column:

@@ -1,7 +1,8 @@
 """Whole JSON responses of the Prometheus HTTP API, stored in ordered pieces.
 
 A response may have millions of elements, so it is never gathered. Its ``text`` pieces, in the order of
-their ``position``, make the document: the opening at 0, one piece per element from 1, and the closing last.
+their ``position``, make the document: the opening at 0, the elements from 1, and the closing last. A long element
+has several pieces, which its ``part`` counts from 0.
 """
 
 from __future__ import annotations
@@ -20,12 +21,14 @@ def write_responses(envelopes: DataFrame, elements: DataFrame, keys: Sequence[st
     """Write one response per ``keys`` to a new folder.
 
     An envelope has the texts ``opening`` and ``closing``; its other columns are stored beside the response.
-    An element has its JSON ``text`` and a ``rank`` by which it is ordered.
+    An element has its JSON ``text`` and a ``rank`` by which it is ordered. It may come as several rows that share
+    a rank of their own and are numbered by ``part``, if its text was cut at commas.
     """
     ends = F.stack(F.lit(2), F.lit(_OPENING).cast("bigint"), "opening", F.lit(_CLOSING), "closing")
     around = envelopes.select("*", ends.alias("position", "text")).drop("opening", "closing")
     separated = F.concat(F.when(F.col("position") > 1, ",").otherwise(""), "text").alias("text")
-    inside = with_position(elements, keys, ["rank"]).select(*keys, "position", separated)
+    parts = elements if "part" in elements.columns else elements.withColumn("part", F.lit(0).cast("bigint"))
+    inside = with_position(parts, keys, ["rank", "part"]).select(*keys, "position", "part", separated)
     around.unionByName(inside, allowMissingColumns=True).write.parquet(folder)
 
 
@@ -38,8 +41,10 @@ def read_responses(spark: SparkSession, folder: str, keys: Sequence[str]) -> Dat
     pieces = spark.read.option("recursiveFileLookup", True).parquet(folder)
     is_end = F.col("position").isin(_OPENING, _CLOSING)
     envelope = F.concat(F.min_by("text", "position"), F.max_by("text", "position")).alias("envelope")
-    envelopes = pieces.where(is_end).groupBy(*pieces.drop("position", "text").columns).agg(envelope)
-    elements = pieces.where(~is_end).select(*keys, "position", F.ltrim("text", F.lit(",")).alias("element"))
+    envelopes = pieces.where(is_end).groupBy(*pieces.drop("position", "part", "text").columns).agg(envelope)
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("part", "text")))["text"], "")
+    elements = pieces.where(~is_end).groupBy(*keys, (F.col("position") - F.col("part")).alias("position"))
+    elements = elements.agg(F.ltrim(whole, F.lit(",")).alias("element"))
     return elements.join(envelopes, list(keys)).unionByName(
         envelopes.join(elements.where(F.col("position") == 1), list(keys), "left_anti"), allowMissingColumns=True
     )
