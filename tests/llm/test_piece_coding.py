@@ -13,7 +13,7 @@ from tests.llm.building import ODD_ROWS, documents, unordered
 from tickstone.llm import piece_model, queries
 from tickstone.llm.encoding import vocabulary_file
 from tickstone.llm.merge_rounds import MergeRules
-from tickstone.llm.piece_coding import decode_ids, encode_texts
+from tickstone.llm.piece_coding import decode_ids, encode_texts, round_trip
 from tickstone.llm.piece_model import PieceModel
 
 MODEL_FILE = vocabulary_file("piece_bpe_32k.model")
@@ -110,6 +110,8 @@ def test_odd_rows_make_an_exact_round_trip(spark, scattered):
     encoded = encode_texts(documents(spark, ODD_ROWS), MODEL_FILE, add_begin=True, add_end=True)
     expected = [(row[0], LIBRARY.encode(row[1] or "", add_bos=True, add_eos=True), row[1] or "") for row in ODD_ROWS]
     assert unordered(decode_ids(encoded, MODEL_FILE).collect()) == unordered(expected)
+    in_one_pass = round_trip(documents(spark, ODD_ROWS), MODEL_FILE, add_begin=True, add_end=True)
+    assert unordered(in_one_pass.collect()) == unordered(expected)
 
 
 def test_no_ids_spell_an_empty_text_and_unknown_ids_are_an_error(spark):

@@ -2,7 +2,7 @@
 
 The ids and texts are those of the ``sentencepiece`` library, but come from merge rounds on flat arrays
 (see :mod:`tickstone.llm.merge_rounds`). Nothing is shuffled, and a lost task only reads its own rows again.
-Executors need no copy of the model file; what is broadcast is bounded by the vocabulary.
+Executors need no copy of the model file: tasks carry its arrays, which are bounded by the vocabulary.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from tickstone.llm import arrays
 from tickstone.llm.corpus import whole_text
 from tickstone.llm.piece_model import PieceModel
 
-BATCH_BYTES = 2_000_000
+BATCH_BYTES = 1_000_000
 BATCH_IDS = 500_000
 
 
@@ -31,18 +31,15 @@ def encode_texts(docs: DataFrame, model_file: str | Path, add_begin: bool = Fals
     word of any length is merged whole. Of equally good merges the leftmost goes first. Repeated rows and
     rows without an id are encoded like any other.
     """
-    model = PieceModel(Path(model_file).read_bytes())
-    if add_begin and model.begin_id < 0 or add_end and model.end_id < 0:
-        raise ValueError("the model has no id for the begin or end that was asked for")
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return _encoded(docs, model_file, add_begin, add_end, and_decoded=False)
 
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in arrays.small_batches(batches, BATCH_BYTES):
-            ids = shared.value.encode(batch["text"], add_begin, add_end)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": ids})
 
-    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    return texts.mapInArrow(encode, "doc_id long, ids array<int>")
+def round_trip(docs: DataFrame, model_file: str | Path, add_begin: bool = False, add_end: bool = False) -> DataFrame:
+    """:func:`encode_texts` and then :func:`decode_ids`: each row's ``ids`` and the ``text`` that a model would see.
+
+    Both steps share one pass, so a task needs one Python worker rather than two.
+    """
+    return _encoded(docs, model_file, add_begin, add_end, and_decoded=True)
 
 
 def decode_ids(rows: DataFrame, model_file: str | Path) -> DataFrame:
@@ -51,10 +48,24 @@ def decode_ids(rows: DataFrame, model_file: str | Path) -> DataFrame:
     A null or empty list gives an empty text. Begin and end ids give nothing, and byte pieces that make
     no character give U+FFFD each. An id that is null or outside the vocabulary is an error.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(PieceModel(Path(model_file).read_bytes()))
+    model = PieceModel(Path(model_file).read_bytes())
 
     def decode(lists: pa.Array) -> pa.Array:
         parts = arrays.slices_by_weight(pc.list_value_length(lists).to_numpy() + 1, BATCH_IDS)
-        return pa.concat_arrays([pa.array([], pa.string()), *(shared.value.decode(lists[part]) for part in parts)])
+        return pa.concat_arrays([pa.array([], pa.string()), *(model.decode(lists[part]) for part in parts)])
 
     return rows.withColumn("text", F.arrow_udf(decode, "string")(F.coalesce("ids", F.array()).cast("array<int>")))
+
+
+def _encoded(docs: DataFrame, model_file: str | Path, add_begin: bool, add_end: bool, and_decoded: bool) -> DataFrame:
+    model = PieceModel(Path(model_file).read_bytes())
+    if add_begin and model.begin_id < 0 or add_end and model.end_id < 0:
+        raise ValueError("the model has no id for the begin or end that was asked for")
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.small_batches(batches, BATCH_BYTES):
+            columns = {"doc_id": batch["doc_id"], "ids": model.encode(batch["text"], add_begin, add_end)}
+            yield pa.record_batch(columns | ({"text": model.decode(columns["ids"])} if and_decoded else {}))
+
+    texts = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
+    return texts.mapInArrow(encode, "doc_id long, ids array<int>" + (", text string" if and_decoded else ""))

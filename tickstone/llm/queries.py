@@ -14,7 +14,7 @@ from tickstone.llm.mixing import plan_mix
 from tickstone.llm.near_duplicates import jaccard_join
 from tickstone.llm.packing import pack_documents
 from tickstone.llm.passages import remove_repeated_passages
-from tickstone.llm.piece_coding import decode_ids, encode_texts
+from tickstone.llm.piece_coding import round_trip
 from tickstone.llm.quality import REPETITIVE, TOO_SHORT, check_quality
 from tickstone.llm.screening import document_facts, standard_filters, with_verdicts
 from tickstone.llm.secret_scan import BASE_KINDS, scan_secrets
@@ -127,8 +127,7 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of SentencePiece ids, its end included, with digests of them and of their decoding."""
-    model_file = vocabulary_file("piece_bpe_32k.model")
-    decoded = decode_ids(encode_texts(_documents(spark, data_dir), model_file, add_end=True), model_file)
+    decoded = round_trip(_documents(spark, data_dir), vocabulary_file("piece_bpe_32k.model"), add_end=True)
     return decoded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
