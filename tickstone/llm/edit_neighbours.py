@@ -46,14 +46,14 @@ def one_edit_pairs(words: DataFrame, cell_words: int = CELL_WORDS, sample_words:
     ``words`` has distinct non-empty ``word`` values with a count ``n``, and is read several times.
 
     The upper storeys are fitted on a sample of at most about ``sample_words`` count vectors, which also
-    bounds what is broadcast. The sample only decides which task finds a pair, never whether it is found. A
+    bounds what tasks carry. The sample only decides which task finds a pair, never whether it is found. A
     cell far over ``cell_words``, such as a crowd of anagrams, is split into blocks that each get its visitors.
     """
     if cell_words < 1 or sample_words < 1:
         raise ValueError("a cell and the sample must hold at least one word")
     words = words.select("word", F.col("n").cast("long"))
-    trees = words.sparkSession.sparkContext.broadcast(_upper_storeys(words, cell_words, sample_words))
-    routed = stored(words.mapInArrow(lambda batches: _route(batches, trees.value), _ROUTED))
+    trees = _upper_storeys(words, cell_words, sample_words)
+    routed = stored(words.mapInArrow(lambda batches: _route(batches, trees), _ROUTED))
 
     in_cells = routed.withColumn("cell", F.struct("length", "leaf"))
     blocks = F.ceil(F.count_if("resident") / (2 * cell_words)).alias("blocks")
