@@ -1,3 +1,4 @@
+import random
 from functools import cache
 
 import numpy as np
@@ -6,10 +7,10 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
-from tokenizers import Tokenizer, models, pre_tokenizers
+from tokenizers import Regex, Tokenizer, models, pre_tokenizers
 
 from tests.llm.building import ODD_ROWS, documents, unordered
-from tickstone.llm import queries
+from tickstone.llm import encoding, queries
 from tickstone.llm.encoding import Encoder, vocabulary_file
 from tickstone.llm.token_counts import count_tokens
 
@@ -30,8 +31,12 @@ def library(name):
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
+@pytest.mark.parametrize("cut_everywhere", [False, True])
 @pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json", "piece_bpe_32k.model"])
-def test_cutting_and_remembering_never_change_the_ids(name):
+def test_cutting_and_remembering_never_change_the_ids(name, cut_everywhere, monkeypatch):
+    if cut_everywhere:
+        monkeypatch.setattr(encoding, "_BYTES_PER_CALL", 1)
+        monkeypatch.setattr(encoding, "_BYTES_PER_FINE_CUT", 1)
     path = vocabulary_file(name)
     encoder = Encoder(path.read_bytes(), path.suffix)
 
@@ -48,7 +53,20 @@ def test_cutting_and_remembering_never_change_the_ids(name):
 
 @pytest.mark.parametrize("unit", ['{"key%d":[1,2]},', "aGVsbG8%d+d29y/", "文字%d文。"], ids=["json", "base64", "chinese"])
 def test_a_long_text_without_white_space_reaches_the_library_in_small_pieces(monkeypatch, unit):
-    path, text = vocabulary_file("byte_bpe_50k.json"), "".join(unit % number for number in range(5000))
+    text = "".join(unit % number for number in range(5000))
+    assert longest_piece("byte_bpe_50k.json", text, 1000, monkeypatch) < 20
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+@pytest.mark.parametrize("letters", ["0123456789abcdef", "ab_-="], ids=["hex", "names"])
+def test_a_long_text_without_blanks_or_common_marks_is_cut_too(monkeypatch, name, letters):
+    text = "".join(random.Random(1).choices(letters, k=100_000))
+    assert longest_piece(name, text, 30_000, monkeypatch) < 1024
+
+
+def longest_piece(name, text, batch_bytes, monkeypatch):
+    """Encode a text, which must give the library's ids, and return the most bytes that were encoded whole."""
+    path = vocabulary_file(name)
     encoder = Encoder(path.read_bytes(), path.suffix)
     call, sizes = encoder._call, []
 
@@ -57,8 +75,15 @@ def test_a_long_text_without_white_space_reaches_the_library_in_small_pieces(mon
         return call(pieces)
 
     monkeypatch.setattr(encoder, "_call", measured)
-    assert encoder.ids(pa.array([text]), 1000)[0].tolist() == library(path.name)(text)
-    assert max(sizes) < 20
+    assert encoder.ids(pa.array([text]), batch_bytes)[0].tolist() == library(name)(text)
+    return max(sizes)
+
+
+def test_a_vocabulary_that_takes_digits_in_threes_is_not_cut_between_them():
+    tokenizer = Tokenizer(models.BPE({"7": 0, "77": 1, "777": 2}, [("7", "7"), ("77", "7")]))
+    tokenizer.pre_tokenizer = pre_tokenizers.Split(Regex(r"\d{1,3}"), "isolated")
+    ids, _ = Encoder(tokenizer.to_str().encode(), ".json").ids(pa.array(["7" * 9000]))
+    assert ids.tolist() == [2] * 3000
 
 
 def test_a_vocabulary_that_joins_punctuation_to_words_is_not_cut_there():

@@ -4,6 +4,9 @@ Texts are cut before the last blank in front of each word, and between a word an
 it, which also divides minified code, Base64 and Chinese or Japanese. The usual pre-tokenisers end a token
 there anyway, so the pieces' ids, put together, are those of the whole text. That allows batches of equal
 bytes however long a text is, and each distinct piece has to be encoded only once.
+
+What is still long then, such as a hex dump, is also cut after a letter or digit wherever the pre-tokeniser is seen
+to end a word. Only a single word of the pre-tokeniser, such as a genome, has to be encoded whole.
 """
 
 from __future__ import annotations
@@ -11,8 +14,9 @@ from __future__ import annotations
 import os
 from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import pairwise
+from itertools import pairwise, product
 from pathlib import Path
+from string import ascii_letters, digits, punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +33,7 @@ BATCH_BYTES = 4 << 20
 _REMEMBERED_PIECES = 1_000_000
 _REMEMBERED_BYTES = 32
 _BYTES_PER_CALL = 4096
+_BYTES_PER_FINE_CUT = 512
 
 # First UTF-8 bytes of the white space beyond ASCII: U+0085 and U+00A0, U+1680, U+2000 to U+205F, U+3000.
 _WIDE_BLANK_BYTES = [0xC2, 0xE1, 0xE2, 0xE3]
@@ -72,6 +77,7 @@ class Encoder:
         self._begins_word = np.arange(256) > 0x20
         self._begins_word[_WIDE_BLANK_BYTES] = False
         self._marks: set[str] = set()
+        self._parts = np.zeros((256, 256), bool)
         if suffix == ".model":
             model = SentencePieceProcessor(model_proto=content)
             self._call = lambda pieces: pa.array(model.encode(_strings(pieces), num_threads=1), _IDS)
@@ -83,7 +89,11 @@ class Encoder:
             tokenizer.post_processor = None
             self._call = partial(self._call_tokenizer, tokenizer)
             self._marks = {mark for mark in _ASCII_MARKS + _IDEOGRAPHIC_MARKS if _ends_words(tokenizer, mark)}
+            self._parts = _parted_bytes(tokenizer)
             for added in tokenizer.get_added_tokens_decoder().values():
+                for pair in pairwise(added.content.encode()):
+                    self._parts[pair] = False
+                self._parts &= not added.single_word
                 self._marks -= set(added.content)
                 # The text before a special string ends there, so its last blanks stay together.
                 self._begins_word[added.content.encode()[0]] = False
@@ -94,6 +104,7 @@ class Encoder:
         if self.ids(probe)[0].tolist() != self._call(probe)[0].as_py():
             self._begins_word[:] = False
             self._marks.clear()
+            self._parts[:] = False
 
     def lengths(self, texts: pa.Array, batch_bytes: int = BATCH_BYTES) -> np.ndarray:
         """The number of tokens of each text. The texts' ids are never put together."""
@@ -125,6 +136,8 @@ class Encoder:
             safe[text_ends] = True
             safe[self._marks_after_words(data, low + 1, high + 1) - low] = True
             ends = low + np.flatnonzero(safe)
+            if np.diff(ends, prepend=done, append=high).max() > _BYTES_PER_CALL:
+                ends = np.union1d(ends, low + self._fine_cuts(data[low : high + 1]))
             cuts = np.concatenate([[done], ends[ends > done]])
             if len(cuts) > 1:
                 done = cuts[-1]
@@ -134,6 +147,13 @@ class Encoder:
         """For each offset up to the end of ``data``, whether a blank stands there and a word follows it."""
         return np.append(arrays.is_blank(data[:-1]) & self._begins_word[data[1:]], [False, False])
 
+    def _fine_cuts(self, data: np.ndarray) -> np.ndarray:
+        """In every few hundred bytes, the first offset between two bytes that no token spans."""
+        is_safe = self._parts[data[:-1], data[1:]]
+        stretches = np.pad(is_safe, (0, -len(is_safe) % _BYTES_PER_FINE_CUT)).reshape(-1, _BYTES_PER_FINE_CUT)
+        firsts = np.arange(len(stretches)) * _BYTES_PER_FINE_CUT + stretches.argmax(axis=1)
+        return firsts[stretches.any(axis=1)] + 1
+
     def _marks_after_words(self, data: np.ndarray, low: int, high: int) -> np.ndarray:
         """Where an ASCII mark follows an ASCII letter or digit, or an ideographic mark an ideograph."""
         first_bytes = np.isin(np.arange(256), [mark.encode()[0] for mark in self._marks])
@@ -189,5 +209,23 @@ def _ends_words(tokenizer: Tokenizer, mark: str) -> bool:
     return all(tokenizer.pre_tokenizer.pre_tokenize_str(probe)[0][1] == (0, 1) for probe in probes)
 
 
+def _parted_bytes(tokenizer: Tokenizer) -> np.ndarray:
+    """For every two bytes, whether the first is a letter or digit after which the pre-tokeniser ends a word.
+
+    Runs of several lengths are tried, because some pre-tokenisers take digits in threes.
+    """
+    parts, normalise = np.zeros((256, 256), bool), tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
+
+    def words(text: str) -> list[str]:
+        return [word for word, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normalise(text))]
+
+    for firsts, seconds in product([ascii_letters, digits], [ascii_letters, digits, *punctuation]):
+        heads = [before + firsts[at] * run for before in ("", "'", " -") for at in (0, -1) for run in (1, 2, 3)]
+        tails = [seconds[at] + after for at in (0, -1) for after in ("", "s", "11", " ")]
+        if tokenizer.pre_tokenizer and all(words(a + b) == words(a) + words(b) for a, b in product(heads, tails)):
+            parts[np.ix_(list(firsts.encode()), list(seconds.encode()))] = True
+    return parts
+
+
 def _strings(pieces: pa.Array) -> list[str]:
     return pieces.cast(pa.large_string()).to_pylist()
