@@ -6,7 +6,7 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from tests.llm.building import ODD_ROWS, documents, unordered
+from tests.llm.building import ODD_ROWS, documents, prose, unordered
 from tests.llm.test_token_counts import library
 from tickstone.llm import queries
 from tickstone.llm.encoding import vocabulary_file
@@ -26,6 +26,11 @@ def assert_round_trip(pieces, rows):
     assert packed == Counter((doc_id, len(ids), *placed) for doc_id, ids in tokenised for placed in enumerate(ids))
 
 
+def assert_epochs_apart(pieces):
+    places = {(piece.sequence_id, piece.doc_id, piece.row_id) for piece in pieces}
+    assert len(places) == len({place[:2] for place in places})
+
+
 def fills(pieces):
     """The length of each sequence, whose pieces must follow each other without a gap."""
     sequences = defaultdict(list)
@@ -76,6 +81,22 @@ def test_odd_rows_in_small_pools_round_trip_and_assemble(spark):
         assert np.frombuffer(row.ids, "<u4")[sum(row.lengths) :].tolist() == [7] * (256 - sum(row.lengths))
 
 
+def test_epochs_never_share_a_sequence_and_each_can_be_put_together_again(spark):
+    rows = [(number, prose(number, 5 + number * 7 % 90)) for number in range(40) for _ in range(1 + number % 3)]
+    pieces = pack_documents(documents(spark, rows), vocabulary_file(VOCABULARY), 2, 256, 3).collect()
+    assert_epochs_apart(pieces)
+    copies = defaultdict(list)
+    for piece in sorted(pieces, key=lambda piece: piece.start):
+        copies[piece.doc_id, piece.row_id] += np.frombuffer(piece.ids, "<u4").tolist()
+    expected = [(doc_id, [*library(VOCABULARY)(text), 2]) for doc_id, text in rows]
+    assert unordered((doc_id, ids) for (doc_id, _), ids in copies.items()) == unordered(expected)
+
+
+def test_countless_copies_of_a_row_do_not_each_get_a_sequence(spark):
+    pieces = queries.standard_packing(documents(spark, [(1, "again")] * 500).coalesce(1)).collect()
+    assert len(pieces) == 500 and len(fills(pieces)) == 8
+
+
 def test_the_order_of_a_partition_does_not_matter(spark, corpus):
     rows = list(corpus.items())[:60]
     forwards, backwards = (queries.standard_packing(documents(spark, part).coalesce(1)) for part in (rows, rows[::-1]))

@@ -1,7 +1,7 @@
 """Packing tokenised documents into training sequences by minimum bin slack.
 
 Each task tokenises a bounded pool of documents and packs it on the spot, so token ids, which are
-larger than the text, are never shuffled. A pool fills hundreds of sequences and leaves one open.
+larger than the text, are never shuffled. A pool fills hundreds of sequences and leaves one per epoch open.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,9 +23,11 @@ from tickstone.llm.encoding import shared_encoder
 
 POOL_BYTES = 8 << 20
 
-_PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+_PIECES = (
+    "doc_id long, row_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
+)
 _ID_TYPE = np.dtype("<u4")
-_SEQUENCES_PER_TASK = 1 << 32
+_NUMBERS_PER_TASK = 1 << 32
 
 
 def pack_documents(
@@ -34,6 +37,7 @@ def pack_documents(
     capacity: int = 4096,
     max_slack: int = 32,
     pool_bytes: int = POOL_BYTES,
+    epochs_apart: int = 8,
 ) -> DataFrame:
     """One row per piece of a document, with its place in a sequence of at most ``capacity`` tokens.
 
@@ -45,16 +49,18 @@ def pack_documents(
     leave more than ``max_slack`` tokens of a sequence unused. One more piece is then cut to fit.
 
     A null or empty text is the end id alone. Each repeated row, and each row without an id, is packed
-    as a document of its own. A partition is packed in a fixed pseudo-random order, which also settles
-    ties, so a task that runs again gives the same sequences.
+    as a document of its own, whose pieces share a unique ``row_id``. Rows with the same id, such as the epochs
+    of a mix, never share a sequence unless there are more than ``epochs_apart``; a sequence of its own for
+    each of countless copies would be nearly all padding. A partition is packed in a fixed pseudo-random order,
+    which also settles ties, so a task that runs again gives the same sequences.
     """
-    if capacity < 1 or max_slack < 0:
-        raise ValueError("the capacity must be positive and the slack must not be negative")
+    if min(capacity, epochs_apart) < 1 or max_slack < 0:
+        raise ValueError("the capacity and the epochs must be positive, and the slack must not be negative")
     encoder = shared_encoder(docs.sparkSession, vocabulary)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        next_sequence = TaskContext.get().partitionId() * _SEQUENCES_PER_TASK
-        for pool in arrays.small_batches(batches, pool_bytes):
+        next_sequence = first_row = TaskContext.get().partitionId() * _NUMBERS_PER_TASK
+        for pool in _by_epoch(arrays.small_batches(batches, pool_bytes), first_row, epochs_apart):
             ids, counts = encoder().ids(pool["text"])
             ids = np.insert(ids, np.cumsum(counts), end_id).astype(_ID_TYPE, copy=False)
             bounds = arrays.bounds_of(counts + 1)
@@ -63,6 +69,7 @@ def pack_documents(
             yield pa.record_batch(
                 {
                     "doc_id": pool["doc_id"].take(owner),
+                    "row_id": pool["row_id"].take(owner),
                     "start": position - bounds[owner],
                     "length": length,
                     "doc_tokens": counts[owner] + 1,
@@ -137,6 +144,17 @@ def fullest_choice(counts: Iterable[tuple[int, int]], room: int) -> list[int]:
     return choice
 
 
+def _by_epoch(pools: Iterator[pa.RecordBatch], next_row: int, epochs: int) -> Iterator[pa.RecordBatch]:
+    """Number the rows of pools in which equal ids are neighbours, and part each into first copies, second and so on."""
+    for pool in pools:
+        rows, ids = np.arange(len(pool)), pool["doc_id"]
+        repeats = np.append(False, pc.equal(ids[1:], ids[:-1]).fill_null(False).to_numpy(zero_copy_only=False))
+        epoch = (rows - np.maximum.accumulate(np.where(repeats, 0, rows))) % epochs
+        numbered = pool.append_column("row_id", pa.array(next_row + rows))
+        yield from (numbered.filter(epoch == number) for number in np.unique(epoch))
+        next_row += len(pool)
+
+
 class _Waiting:
     """The positions of the pieces that are in no sequence yet, by length."""
 
