@@ -1,11 +1,15 @@
 import random
 import zlib
 from collections import Counter, defaultdict
+from itertools import combinations, product
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.building import ODD_ROWS, documents, unordered
 from tickstone.llm import queries
+from tickstone.llm.group_placement import place_groups
 from tickstone.llm.sharding import assign_shards, links_between_equals, shard_rows, write_shards
 
 
@@ -39,7 +43,44 @@ def test_a_group_larger_than_a_shard_fills_one_and_spills_over(spark, scattered)
     docs = documents(spark, [(number, "hot" if number % 3 == 0 else str(number)) for number in range(240)])
     placement = assign_shards(docs, links_between_equals(docs, "text"), 8).collect()
     assert_even(placement, 8)
-    assert max(Counter(row.shard for row in placement if row.doc_id % 3 == 0).values()) == 30
+    assert sorted(Counter(row.shard for row in placement if row.doc_id % 3 == 0).values()) == [20, 30, 30]
+
+
+@pytest.mark.parametrize("sizes", [[50] * 32, [60] * 16 + [1] * 640], ids=["no room to spare", "one group per shard"])
+def test_no_group_is_split_when_quotas_bind(spark, sizes):
+    texts = [str(group) for group, size in enumerate(sizes) for _ in range(size)]
+    placed = shard_rows(documents(spark, list(enumerate(texts))), "text", 16).collect()
+    assert_even(placed, 16)
+    assert len({(row.text, row.shard) for row in placed}) == len(sizes)
+
+
+@pytest.mark.parametrize("groups", ["aaabbbccddeeff", "aaaaaaabbc"])
+def test_small_graphs_are_cut_no_more_than_they_must_be(spark, groups):
+    links = [(one, other) for one, other in combinations(range(len(groups)), 2) if groups[one] == groups[other]]
+
+    def cut(shard):
+        return sum(shard[one] != shard[other] for one, other in links)
+
+    placement = assign_shards(spark.range(len(groups)).toDF("doc_id"), spark.createDataFrame(links), 2).collect()
+    even = (shard for shard in product([0, 1], repeat=len(groups)) if 2 * sum(shard) == len(groups))
+    assert cut({row.doc_id: row.shard for row in placement}) == min(map(cut, even))
+
+
+@settings(deadline=None, derandomize=True, database=None)
+@given(st.dictionaries(st.integers(1, 9) | st.integers(1, 9000), st.integers(1, 3000), max_size=6), st.integers(1, 9))
+def test_groups_of_any_sizes_fit_their_quotas_and_few_are_split(counts, shards):
+    each, extra = divmod(sum(size * groups for size, groups in counts.items()), shards)
+    quotas, placed, filled, splits = [each + (shard < extra) for shard in range(shards)], Counter(), [0] * shards, 0
+    for size, docs, shard in place_groups(counts, quotas):
+        placed[size] += docs
+        filled[shard] += docs
+        splits += placed[size] % size > 0
+    assert placed == {size: size * groups for size, groups in counts.items()} and filled == quotas and splits < shards
+
+
+def test_a_null_text_has_the_size_and_checksum_of_an_empty_one(spark, tmp_path):
+    documents(spark, [(1, None)]).write.parquet(f"{tmp_path}/documents.parquet")
+    assert queries.balanced_shards(spark, str(tmp_path)).first()[:3] == (1, 1, 0)
 
 
 def test_odd_rows_and_odd_links_are_placed_and_written(spark, tmp_path):

@@ -1,33 +1,45 @@
 """Sharding by balanced label propagation: linked documents together, and equally many in every shard.
 
 After Ugander and Backstrom, "Balanced Label Propagation for Partitioning Massive Graphs" (WSDM 2013).
-Documents and links stay in DataFrames; only one count per pair of shards is collected in each pass.
+Documents and links stay in DataFrames. Only counts are collected: one per pair of shards in each pass, and one
+per distinct size of a group, of which n documents have fewer than the square root of 2n.
 """
 
 from __future__ import annotations
 
-import math
-from itertools import accumulate
+from collections import defaultdict
+from itertools import accumulate, count, islice
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tickstone.llm.components import connected_components
 from tickstone.llm.corpus import stored
+from tickstone.llm.group_placement import place_groups
 from tickstone.llm.grouping import salted_join, with_group_totals, with_position
 
 
-def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_passes: int = 12) -> DataFrame:
+class _Placement(NamedTuple):
+    docs: DataFrame
+    room: list[int]
+    cut: int
+
+
+def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_passes: int | None = None) -> DataFrame:
     """``doc_id``, ``shard`` and gapless ``slot`` of every document. Shards differ by at most one document.
 
     ``links`` has two columns of ids. Linked documents are dealt out evenly and then move, pass by pass,
     to the shard with most of their neighbours, as far as its quota allows. That goes on until two passes
-    cut no fewer links, and the best placement wins. Documents without links then fill the shards up, so
-    a group that is larger than a shard is split rather than allowed to unbalance them.
+    cut no fewer links, or for ``max_passes``. If links are still cut then, full shards may be blocking single
+    moves. So connected groups move as wholes to where they fit, the passes start again, and the better placement
+    wins. Documents without links fill the shards up, and a group that is larger than a shard is split rather than
+    allowed to unbalance them.
 
     Rows with the same id are one document, and rows without an id are not placed. Repeated links count
     once; loops and links to unknown documents do not count. Ties go by id, so reruns agree.
     """
-    if shards < 1 or max_passes < 1:
+    if shards < 1 or max_passes is not None and max_passes < 1:
         raise ValueError("there must be at least one shard and one pass")
     one, other = links.columns
     both_ways = links.select(F.stack(F.lit(2), one, other, other, one).alias("doc_id", "neighbour"))
@@ -39,11 +51,14 @@ def assign_shards(docs: DataFrame, links: DataFrame, shards: int, max_passes: in
     each, extra = divmod(nodes.count(), shards)
     quotas = [each + (shard < extra) for shard in range(shards)]
     dealt = nodes.where("linked").select("doc_id", (F.col("position") % shards).cast("int").alias("shard"))
-    placed, room = _propagate(dealt, edges, quotas, max_passes)
+    best = _propagate(dealt, edges, quotas, max_passes)
+    if best.cut:
+        regrouped = _propagate(stored(_move_groups(best.docs, edges, quotas)), edges, quotas, max_passes)
+        best = regrouped if regrouped.cut <= best.cut else best
 
-    filled_up = F.size(F.filter(F.lit(list(accumulate(room))), lambda bound: bound <= F.col("position")))
+    filled_up = F.size(F.filter(F.lit(list(accumulate(best.room))), lambda bound: bound <= F.col("position")))
     unlinked = nodes.where(F.isnull("linked")).select("doc_id", filled_up.alias("shard"))
-    return with_position(placed.union(unlinked), ["shard"], _shuffled(), "slot")
+    return with_position(best.docs.union(unlinked), ["shard"], _shuffled(), "slot")
 
 
 def shard_rows(rows: DataFrame, together_by: str, shards: int) -> DataFrame:
@@ -70,7 +85,8 @@ def links_between_equals(docs: DataFrame, value: Column | str) -> DataFrame:
 def write_shards(docs: DataFrame, placement: DataFrame, folder: str) -> None:
     """Write ``docs`` to the new ``folder``, one subfolder per shard, in files whose names follow the slots.
 
-    Columns of ``docs`` that are called ``shard`` or ``slot`` are replaced.
+    Columns of ``docs`` that are called ``shard`` or ``slot`` are replaced. Rows that ``placement`` does not name,
+    such as those without an id, are not written.
     """
     placed = docs.drop("shard", "slot").join(placement, "doc_id")
     in_order = placed.repartitionByRange("shard", "slot").sortWithinPartitions("shard", "slot")
@@ -81,24 +97,45 @@ def _shuffled() -> list[Column | str]:
     return [F.xxhash64("doc_id"), "doc_id"]
 
 
-def _propagate(placed: DataFrame, edges: DataFrame, quotas: list[int], max_passes: int) -> tuple[DataFrame, list[int]]:
-    """The placement with the fewest cut links, and the room that it leaves in each shard."""
-    fewest_cut, best_pass = math.inf, 0
-    for number in range(max_passes):
+def _propagate(placed: DataFrame, edges: DataFrame, quotas: list[int], max_passes: int | None) -> _Placement:
+    """The placement with the fewest cut links that moves of single documents reach."""
+    best, best_pass, idle_passes = None, 0, 0
+    for number in islice(count(), max_passes):
         wishes = stored(_wishes(placed, edges, follow_smaller=number % 2 == 0))
         flows = wishes.groupBy("shard", "target").agg(F.count("*").alias("docs"), F.sum("cut").alias("cut")).collect()
         room = list(quotas)
         for flow in flows:
             room[flow.shard] -= flow.docs
         cut = sum(flow.cut for flow in flows)
-        if cut < fewest_cut:
-            fewest_cut, best_pass, best = cut, number, (wishes.select("doc_id", "shard"), room)
-        if cut == 0 or number == min(best_pass + 2, max_passes - 1):
+        if best is None or cut < best.cut:
+            best, best_pass = _Placement(wishes.select("doc_id", "shard"), room, cut), number
+        allowances = _allowances(flows, room)
+        idle_passes = 0 if any(allowed for *_, allowed in allowances) else idle_passes + 1
+        if cut == 0 or idle_passes == 2 or number == best_pass + 2 or number + 1 == max_passes:
             break
-        placed = stored(_moved(wishes, _allowances(flows, room)))
+        if not idle_passes:
+            placed = stored(_moved(wishes, allowances))
     return best
 
 
+def _move_groups(placed: DataFrame, edges: DataFrame, quotas: list[int]) -> DataFrame:
+    """A placement in which each connected group counts as one weighted node."""
+    components = connected_components(edges).toDF("doc_id", "group")
+    grouped = placed.join(components, "doc_id", "left").withColumn("group", F.coalesce("group", "doc_id"))
+    sized = stored(with_group_totals(grouped, "group", "doc_id", F.count("*").alias("size")))
+    counts = {size: docs // size for size, docs in sized.groupBy("size").count().collect()}
+    lengths, targets = defaultdict(list), defaultdict(list)
+    for size, docs, shard in place_groups(counts, quotas):
+        lengths[size].append(docs)
+        targets[size].append(shard)
+    runs = [(size, list(accumulate(lengths[size])), targets[size]) for size in counts]
+    plan = placed.sparkSession.createDataFrame(runs, "size long, ends array<long>, targets array<int>")
+    # Where a group is split, its first document stays with the largest part, and shard mates stay together.
+    lined_up = with_position(sized, ["size"], ["group", F.col("doc_id") != F.col("group"), "shard", "doc_id"], "turn")
+    run = F.size(F.filter("ends", lambda end: end <= F.col("turn")))
+    return lined_up.join(F.broadcast(plan), "size").select("doc_id", F.col("targets")[run].alias("shard"))
+
+
 def _wishes(placed: DataFrame, edges: DataFrame, follow_smaller: bool) -> DataFrame:
     """Each document's ``cut`` links and, if it would ``gain`` by a move, its ``target`` shard.
 
