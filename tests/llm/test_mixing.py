@@ -3,6 +3,7 @@ from fractions import Fraction
 from itertools import cycle
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.building import ODD_ROWS, documents, prose, unordered, words
 from tickstone.llm import queries
@@ -51,6 +52,18 @@ def test_the_corpus_meets_its_targets_to_the_word(spark, corpus_dir, corpus):
     assert_meets_targets(plan)
 
 
+def test_the_cut_equals_a_sort_by_the_draw_and_a_running_sum(spark, scattered):
+    docs = documents(spark, ROWS)
+    draws = dict(docs.select("doc_id", F.xxhash64(F.lit(0), "doc_id", F.xxhash64("text", "source"))).collect())
+    sizes = per_source((source, len(words(text))) for _, text, source in ROWS)
+    left, taken = {source: int(target + Fraction(1, 2)) for source, target in targets_by_hand(sizes).items()}, Counter()
+    for doc_id, text, source in 2 * sorted(ROWS, key=lambda row: draws[row[0]]):
+        amount = min(len(words(text)), left[source])
+        taken[doc_id] += amount
+        left[source] -= amount
+    assert {row.doc_id: row.taken for row in queries.standard_mix(docs).collect()} == dict(taken)
+
+
 def test_a_hot_source_over_many_ranges_whatever_the_partitioning(spark, scattered):
     rows = [*ROWS, (999, "", "wordless")]
     plan = queries.standard_mix(documents(spark, rows)).collect()

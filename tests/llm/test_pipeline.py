@@ -2,8 +2,9 @@ import pytest
 
 import corpus_pipeline
 from tests.llm import test_exact_dedup, test_near_duplicates
-from tests.llm.building import ODD_ROWS, documents, edited, words
-from tests.llm.test_packing import assert_round_trip, fills
+from tests.llm.building import ODD_ROWS, documents, edited, prose, unordered, words
+from tests.llm.test_packing import assert_epochs_apart, assert_round_trip, fills
+from tests.llm.test_toxicity import LABELS, insulting
 from tickstone.llm.corpus import read_table, stored
 
 
@@ -30,6 +31,7 @@ def test_every_stage_acts_on_all_that_the_one_before_kept(spark, corpus_dir, cor
     before, after = (sum(len(words(row.text)) for row in outputs[name]) for name in ("jaccard_join", "mixing"))
     assert set(ids("mixing")) <= set(ids("jaccard_join")) and after == pytest.approx(1.5 * before, abs=10)
     assert_round_trip(outputs["packing"], outputs["mixing"])
+    assert_epochs_apart(outputs["packing"])
 
 
 @pytest.mark.parametrize(
@@ -40,3 +42,12 @@ def test_a_whole_run_on_odd_rows(spark, tmp_path, rows, packed_ids):
     spark.createDataFrame([(4, 0), (5, None)], "doc_id long, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {piece.doc_id for piece in pieces} == packed_ids and max(fills(pieces), default=0) <= 4096
+
+
+def test_a_trained_toxicity_stage_keeps_the_odd_rows(spark, tmp_path):
+    labels = [(number, int(number % 5 == 0)) for number in range(100, 400)]
+    spark.createDataFrame(labels, LABELS).write.parquet(f"{tmp_path}/labels.parquet")
+    clean = documents(spark, [*ODD_ROWS, *((number, prose(number, 60)) for number, toxic in labels if not toxic)])
+    insults = documents(spark, [(number, insulting(number)) for number, toxic in labels if toxic])
+    kept = corpus_pipeline.remove_toxic(spark, clean.union(insults), str(tmp_path))
+    assert unordered(kept.collect()) == unordered(clean.collect())

@@ -1,6 +1,8 @@
 """The insults in this file are made up for the tests."""
 
-from itertools import pairwise, product
+import math
+import re
+from itertools import groupby, pairwise, product
 from pathlib import Path
 from zlib import crc32
 
@@ -116,6 +118,65 @@ def test_cues_label_the_documents_without_marked_spans(spark, training):
     assert learned == train_toxicity(docs, unmarked, cues=["zork"]) != ToxicityModel()
 
 
+def phrase_text(number):
+    """Both words of the insult are in every text, but only in every fourth do they follow each other."""
+    middle = "Soak, head!" if number % 4 == 0 else "head soak"
+    return f"{prose(number, 20)} soak {prose(-number, 9)} {middle} {prose(number + 0.5, 9)} head"
+
+
+@pytest.fixture(scope="module")
+def phrase_model(spark):
+    rows = [(number, insulting(number) if number % 40 == 0 else phrase_text(number)) for number in range(1000)]
+    labels = spark.createDataFrame([(number, int(number % 4 == 0)) for number, _ in rows], LABELS)
+    return queries.standard_toxicity_model(documents(spark, rows), labels)
+
+
+def test_a_phrase_of_harmless_words_is_learned_from_document_labels(spark, phrase_model):
+    unseen = [(number, phrase_text(number)) for number in range(1000, 1100)]
+    at_text_ends = [(1101, "let it soak"), (1102, "head first")]
+    scored = score_toxicity(documents(spark, unseen + at_text_ends).coalesce(1), phrase_model).collect()
+    assert all((row.score >= 0.5) == (row.doc_id % 4 == 0) for row in scored)
+    assert {phrase_text(row.doc_id)[start:end] for row in scored for start, end in row.spans} == {"Soak, head"}
+
+
+def verdict_by_hand(text, model):
+    """The textbook forward-backward recursion, one token at a time."""
+    found, weights = list(re.finditer(r"[^\W_]+", text)), dict(zip(model.features, model.weights, strict=True))
+    words, odds = ["", *(token[0].lower() for token in found), ""], []
+    for before, word, after in zip(words, words[1:], words[2:], strict=False):
+        beginnings = [word[:size] for size in range(3, min(len(word), 8) + 1)]
+        features = [f"{word}$", f"{before} {word}", f"{word} {after}", *beginnings]
+        odds.append(math.exp(min(model.bias + sum(weights.get(feature, 0) for feature in features), 30)))
+
+    def messages(in_order):
+        received = [1.0]
+        for own in in_order[:-1]:
+            received.append((1 + math.exp(model.cohesion) * own * received[-1]) / (1 + own * received[-1]))
+        return np.array(received[: len(in_order)])
+
+    beliefs = messages(odds) * odds * messages(odds[::-1])[::-1]
+    marginals = beliefs / (1 + beliefs)
+    runs = [list(run) for tagged, run in groupby(range(len(found)), lambda at: marginals[at] > 0.5) if tagged]
+    expected = marginals[marginals >= 0.1].sum()
+    summary = 1, math.log1p(expected), math.log1p(100 * expected / max(len(found), 100))
+    spans = [(found[run[0]].start(), found[run[-1]].end()) for run in runs]
+    return 1 / (1 + math.exp(-np.dot(summary, model.curve))), spans
+
+
+def test_scores_and_spans_equal_a_naive_scorer(spark, phrase_model):
+    texts = [*map(phrase_text, range(8)), *map(insulting, range(4)), *(row[1] or "" for row in ODD_ROWS[:6])]
+    texts.append("😀 soak head soak head zorkwit, soak")
+    for row in score_toxicity(documents(spark, list(enumerate(texts))), phrase_model).collect():
+        score, spans = verdict_by_hand(texts[row.doc_id], phrase_model)
+        assert (row.score, list(map(tuple, row.spans))) == (pytest.approx(score), spans)
+
+
+def test_many_labels_that_teach_nothing_are_an_error(spark):
+    docs = documents(spark, [(number, f"alike but for {number:03b}") for number in range(300)])
+    with pytest.raises(ValueError, match="150 toxic examples"):
+        train_toxicity(docs, spark.createDataFrame([(number, number % 2) for number in range(300)], LABELS))
+
+
 def test_odd_rows_are_clean_and_stay_whole(spark, model):
     clean = documents(spark, ODD_ROWS)
     assert unordered(drop_toxic(clean.union(documents(spark, [(9, insulting(9))])), model).collect()) == unordered(

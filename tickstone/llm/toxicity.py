@@ -1,13 +1,16 @@
 """Toxic spans and document scores from a conditional random field over tokens.
 
 The field learns from labelled tokens: those in the spans that people have marked. Where they have only
-labelled whole documents, *cues* stand in: words and word beginnings that set toxic documents apart. Their
-tokens in toxic documents are labelled toxic, and all other tokens clean. A logistic curve turns a text's
-marginals into its score.
+labelled whole documents, *cues* stand in: words, word beginnings and pairs of words that set toxic documents
+apart. Their tokens in toxic documents are labelled toxic, and all other tokens clean.
+
+A token's features are its word, its beginnings, and the pairs that it forms with its two neighbours, so words that
+are harmless alone can offend together. A logistic curve turns a text's marginals into its score.
 """
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -21,6 +24,8 @@ from tickstone.llm import arrays, crf
 from tickstone.llm.arrays import Words
 from tickstone.llm.corpus import stored, whole_text
 
+logger = logging.getLogger(__name__)
+
 _PREFIX_LENGTHS = range(3, 9)
 _WORD_END = "$"
 _VERDICT = "score double, spans array<struct<start: long, end: long>>"
@@ -33,6 +38,10 @@ _CUE_EVIDENCE = 7.0
 _SURE_EVIDENCE = 16.0
 _SHARE_OF_BEST = 1 / 3
 _MIN_VOTES = 2
+# Pairs of words are far more numerous, so one must be the best cue of this many documents.
+_MIN_PAIR_VOTES = 5
+# From so many examples of each class on, it is an error to learn nothing.
+_ENOUGH_EXAMPLES = 100
 # Smaller marginals do not count towards a score, or any text would be toxic if it were long enough.
 _NOISE_MARGINAL = 0.1
 
@@ -64,14 +73,15 @@ def train_toxicity(
     It learns from a hash-random sample of at most ``max_documents`` documents and ``max_bytes`` of text
     per class, none of which takes over a quarter of these bytes. Scores are weighted back to the classes'
     shares among all labels. ``cues`` are lower-case word beginnings of 3 to 8 characters, or whole words
-    followed by ``$``; by default they are found in the sample.
+    followed by ``$``, or two words with a space between them; by default they are found in the sample.
 
     ``spans`` may name a column of ``labels`` that lists offending spans, as :func:`score_toxicity` returns
     them. In a toxic document that has any, exactly the tokens that overlap them are labelled toxic. Null
     and empty spans, and whatever lies outside the text, are ignored.
 
     Null labels, and labels of null or unknown ids, are ignored. Of several labels for one id, toxic wins,
-    and equal texts count once. Without examples of both classes, the model finds nothing toxic.
+    and equal texts count once. Without examples of both classes, the model finds nothing toxic. If nothing
+    tells the classes apart, that is a ``ValueError`` from 100 examples of each on, and below that a warning.
     """
     sample = _training_sample(docs, labels, max_documents, max_bytes)
     table = sample.toArrow().sort_by([("draw", "ascending"), ("text", "ascending")])
@@ -79,21 +89,29 @@ def train_toxicity(
     if is_toxic.all() or not is_toxic.any():
         return ToxicityModel()
     tokens = _Tokens(table["text"].combine_chunks())
-    is_cue = (tokens.feature_numbers(_find_cues(sample) if cues is None else cues) >= 0).any(axis=1)
     owner = arrays.owners_of(tokens.bounds)
-    tags = is_cue[tokens.numbers] & is_toxic[owner]
+    word_cues = _find_cues(sample) if cues is None else [cue for cue in cues if " " not in cue]
+    offends_alone = tokens.have_any(word_cues)
+    pair_cues = _find_pair_cues(tokens, is_toxic, offends_alone) if cues is None else cues
+    tags = (offends_alone | tokens.have_any(pair_cues)) & is_toxic[owner]
     if spans is not None:
         draws, starts, ends = (column.to_numpy() for column in _marked_spans(sample, labels, spans).toArrow().columns)
         marked = np.searchsorted(table["draw"].to_numpy(), draws)
         tags = np.where(np.isin(owner, marked), tokens.overlap(marked, starts, ends), tags)
     if not tags.any():
+        failure = f"no word or pair of words sets the {is_toxic.sum()} toxic examples apart"
+        if min(is_toxic.sum(), (~is_toxic).sum()) >= _ENOUGH_EXAMPLES:
+            raise ValueError(f"{failure}; check the labels, or give cues or spans")
+        logger.warning("%s, so the model will find nothing toxic", failure)
         return ToxicityModel()
 
     # As is usual, only features that some tagged token has get a weight; the bias stands for the others.
     tagged_words = np.unique(tokens.numbers[tags])
     names = pa.concat_arrays([column.take(tagged_words) for column in tokens.features])
-    features = sorted(names.drop_null().unique().to_pylist())
-    weights, bias, cohesion = crf.fit(tokens.feature_numbers(features), tokens.numbers, tags, tokens.bounds, 0.03, 40)
+    firsts = tokens.pairs_among(tags)
+    pairs = tokens.pair_names(firsts[~(offends_alone[firsts] & offends_alone[firsts + 1])])
+    features = sorted(pa.concat_arrays([names, pairs]).drop_null().unique().to_pylist())
+    weights, bias, cohesion = crf.fit(*tokens.feature_numbers(features), tags, tokens.bounds, 0.03, 40)
     model = ToxicityModel(tuple(features), tuple(weights.tolist()), bias, cohesion)
     stands_for = table["in_class"].to_numpy() / np.where(is_toxic, is_toxic.sum(), (~is_toxic).sum())
     summary = _summary(tokens.marginals(model), tokens.bounds)
@@ -137,7 +155,7 @@ class _Tokens:
         words = Words.where(inside, data, self._text_bounds)
         self.bounds, self.starts, self.ends, self._trailing = words.bounds, words.starts, words.ends, wide[~leading]
         self.numbers, distinct = words.numbered()
-        lowered = pc.utf8_lower(distinct.cast(pa.string()))
+        self.lowered = lowered = pc.utf8_lower(distinct.cast(pa.string()))
         lengths = pc.utf8_length(lowered).to_numpy()
         self.features = [
             pc.binary_join_element_wise(lowered, _WORD_END, ""),
@@ -157,15 +175,44 @@ class _Tokens:
         begun = np.searchsorted(np.sort(starts + shift[texts]), own_ends)
         return begun > np.searchsorted(np.sort(ends + shift[texts]), own_starts, "right")
 
-    def feature_numbers(self, names: Sequence[str]) -> np.ndarray:
-        """For each distinct word, the positions of its features in ``names``, or -1."""
-        known = pa.array(names, pa.string())
-        return np.column_stack([pc.index_in(column, known).fill_null(-1).to_numpy() for column in self.features])
+    def pairs_among(self, flagged: np.ndarray) -> np.ndarray:
+        """The flagged tokens that another flagged one follows in the same text."""
+        follows = np.append(flagged, False)
+        follows[self.bounds] = False
+        return np.flatnonzero(flagged & follows[1:])
+
+    def pair_names(self, firsts: np.ndarray) -> pa.Array:
+        """The feature that each of some tokens shares with the next."""
+        return pc.binary_join_element_wise(*(self.lowered.take(self.numbers[firsts + at]) for at in (0, 1)), " ")
+
+    def feature_numbers(self, names: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Rows with the positions of features in ``names``, or -1, and the number of each token's row.
+
+        The tokens of one word share a row, except for the few that are part of a named pair.
+        """
+
+        def positions(features: pa.Array) -> np.ndarray:
+            return pc.index_in(features, pa.array(names, pa.string())).fill_null(-1).to_numpy()
+
+        paired_words = pa.array([word for name in names if " " in name for word in name.split(" ")], pa.string())
+        firsts = self.pairs_among(pc.is_in(self.lowered, paired_words).to_numpy(False)[self.numbers])
+        pairs, in_pairs = positions(self.pair_names(firsts)), np.union1d(firsts, firsts + 1)
+        of_words = np.column_stack([*map(positions, self.features), np.full((len(self.lowered), 2), -1)])
+        rows, row_of = np.concatenate([of_words, of_words[self.numbers[in_pairs]]]), self.numbers.copy()
+        row_of[in_pairs] = len(of_words) + np.arange(len(in_pairs))
+        rows[row_of[firsts], -2], rows[row_of[firsts + 1], -1] = pairs, pairs
+        return rows, row_of
+
+    def have_any(self, names: Sequence[str]) -> np.ndarray:
+        """Which tokens have one of these features."""
+        rows, row_of = self.feature_numbers(names)
+        return (rows >= 0).any(axis=1)[row_of]
 
     def marginals(self, model: ToxicityModel) -> np.ndarray:
         """Each token's probability of being toxic, given its whole text."""
-        emissions = model.bias + np.append(model.weights, 0.0)[self.feature_numbers(model.features)].sum(axis=1)
-        return crf.forward_backward(emissions[self.numbers], model.cohesion, self.bounds)[0]
+        rows, row_of = self.feature_numbers(model.features)
+        emissions = model.bias + np.append(model.weights, 0.0)[rows].sum(axis=1)
+        return crf.forward_backward(emissions[row_of], model.cohesion, self.bounds)[0]
 
 
 def _verdicts(texts: pa.Array, model: ToxicityModel) -> pa.Array:
@@ -285,3 +332,21 @@ def _find_cues(sample: DataFrame) -> list[str]:
         .where(F.col("evidence") >= F.least(F.col("best") * _SHARE_OF_BEST, F.lit(_SURE_EVIDENCE)))
     )
     return sorted(row.cue for row in votes.groupBy("cue").count().where(F.col("count") >= _MIN_VOTES).collect())
+
+
+def _find_pair_cues(tokens: _Tokens, is_toxic: np.ndarray, offends_alone: np.ndarray) -> list[str]:
+    """The pairs of words that mark those toxic documents of the sample in which no single word is a cue."""
+    owner = arrays.owners_of(tokens.bounds)
+    firsts = tokens.pairs_among(arrays.sums(offends_alone, tokens.bounds)[owner] == 0)
+    encoded = tokens.pair_names(firsts).dictionary_encode()
+    doc, pair = np.divmod(np.unique(owner[firsts] << 32 | encoded.indices.to_numpy()), 1 << 32)
+    if is_toxic[doc].all() or not is_toxic[doc].any():
+        return []
+    hits, tries, chance = np.bincount(pair, is_toxic[doc]), np.bincount(pair), is_toxic[doc].mean()
+    outcomes = (hits, chance), (tries - hits, 1 - chance)
+    evidence = sum(count * np.log(np.maximum(count, 1) / (tries * expected)) for count, expected in outcomes)
+    is_strong = ((hits / tries - chance) / (1 - chance) >= _CUE_PRECISION) & (evidence >= _SURE_EVIDENCE)
+    uses = np.flatnonzero(is_toxic[doc] & is_strong[pair])
+    uses = uses[np.argsort(-evidence[pair[uses]], kind="stable")]
+    votes = np.bincount(pair[uses[np.unique(doc[uses], return_index=True)[1]]])
+    return encoded.dictionary.take(np.flatnonzero(votes >= _MIN_PAIR_VOTES)).to_pylist()
