@@ -73,9 +73,7 @@ def test_a_drain_adds_nothing_that_the_worker_has_stored(spark, tmp_path, use_se
 def test_a_small_batch_reads_about_as_much_of_a_catalog_that_is_100_times_as_large(spark, tmp_path, use_settings):
     # Hadoop does not count the bytes of vectored reads.
     use_settings({"parquet.hadoop.vectored.io.enabled": "false"})
-    names = ["metric 7"]
-    batch = queue(spark, [delivery(number, name=name) for number, name in enumerate([*names, "new"])])
-    cost = {}
+    batch, cost = queue(spark, [delivery(1, name="metric 7"), delivery(2, name="new")]), {}
     for size in (10_000, 1_000_000):
         store = Store(spark, f"{tmp_path}/{size}")
         described = "id", "'metric ' || id", "''", "''", "'gauge'", "'{}'", "cast(null AS array<double>)", "now()"
@@ -84,9 +82,8 @@ def test_a_small_batch_reads_about_as_much_of_a_catalog_that_is_100_times_as_lar
         before = bytes_read(spark)
         worker.store_messages(store, batch)
         cost[size] = bytes_read(spark) - before
-        assert store.samples.where(F.col("series_id") < size).count() == len(names)
+        assert rows(store.samples.where(F.col("series_id") < size).select("series_id")) == [(7,)]
         assert rows(store.series.agg(F.count("*"), F.count_distinct("series_id"))) == [(size + 2, size + 2)]
-    print(cost)
     assert cost[1_000_000] < 2 * cost[10_000]
 
 

@@ -28,6 +28,7 @@ VALID = {
     r'm{a="x,y=z", b="\"\\\n", c="/{id}"}': PLAIN | {"matchers": {"a": "x,y=z", "b": '"\\n', "c": "/{id}"}},
     'm{a=200, b=~"GET|POST"}': PLAIN | {"matchers": {"a": "200", "b": '~"GET|POST"'}},
     'm{a="' + "long " * 5_000 + '"}': PLAIN | {"matchers": {"a": "long " * 5_000}},
+    'm{a="1}': PLAIN | {"matchers": {"a": '"1'}},
     'm{a=b"c}': PLAIN | {"matchers": {"a": 'b"c'}},
     r'm{a=~"x\"y", b=~"{1,2}"}': PLAIN | {"matchers": {"a": r'~"x\"y"', "b": '~"{1,2}"'}},
     'm{__name__="m"}': PLAIN,
@@ -60,7 +61,7 @@ UNSUPPORTED = [
     "histogram_quantile(0.5, m",
     "histogram_quantile(0.5, m) by (le)",
 ]
-BAD_MATCHERS = ['m{a!="1"}', 'm{1a="1"}', 'm{a="1" b="2"}', 'm{a="1}', "m{a}", 'm{a="1"} / n{a="1"}', "m{}}"]
+BAD_MATCHERS = ['m{a!="1"}', 'm{1a="1"}', 'm{a="1" b="2"}', "m{a}", 'm{a="1"} / n{a="1"}', "m{}}"]
 FAULTS = {
     **dict.fromkeys([None, "", " "], "empty"),
     **dict.fromkeys(UNSUPPORTED, "unsupported"),

@@ -13,17 +13,24 @@ from pyspark.sql import functions as F
 
 from tickstone import __version__, schemas
 from tickstone.functions import labels
-from tickstone.jobs import maintenance, publishing
+from tickstone.functions.times import Span
+from tickstone.jobs import exporting, maintenance, publishing
 from tickstone.jobs.dashboard import Dashboard
-from tickstone.operators import catalog, serving
+from tickstone.jobs.draining import drain_queue
+from tickstone.jobs.reclaiming import reclaim
+from tickstone.operators import catalog, serving, vectors
+from tickstone.operators.label_index import LabelIndex, Matcher
 from tickstone.plans import all_queries
-from tickstone.session import configure, local_session
+from tickstone.session import INTERMEDIATE, configure, local_session, materialize, new_folder
 from tickstone.sources import exports
 from tickstone.sources.files import FileSystem
 from tickstone.sources.queue import Queue
 from tickstone.sources.snapshot import Snapshot, parquet_stream
 from tickstone.sources.store import Store
 from tickstone.streaming.ingest import CollectorStream, StorageWorker
+from tickstone.streaming.job import StreamJob
+from tickstone.streaming.silence import SilenceAlerts
+from tickstone.streaming.windows import ClosedWindows
 
 _SHOWN_ROWS = 50
 
@@ -52,9 +59,24 @@ def _collect(args: argparse.Namespace) -> None:
 
 def _work(args: argparse.Namespace) -> None:
     """consume a queue into a store"""
+    _consume(args, StorageWorker(Store(_session(), args.store)))
+
+
+def _summarise(args: argparse.Namespace) -> None:
+    """publish each window's summary of a queue's gauges once, when its grace period is over"""
+    _consume(args, ClosedWindows(_session(), args.output, args.by, args.window, args.grace, args.ahead))
+
+
+def _watch(args: argparse.Namespace) -> None:
+    """write a notice when a series of a queue falls silent, and when it returns"""
+    _consume(args, SilenceAlerts(_session(), args.output, args.silence))
+
+
+def _drain(args: argparse.Namespace) -> None:
+    """work a queue's backlog off into a store, a fixed number of messages at a time"""
     spark = _session()
-    stream = Queue(spark, _existing(args.queue)).stream()
-    StorageWorker(Store(spark, args.store)).start(stream, args.every).awaitTermination()
+    log = drain_queue(Store(spark, args.store), Queue(spark, _existing(args.queue)).read(), args.messages)
+    _deliver(log.orderBy(F.desc("batch_no")), None)
 
 
 def _load(args: argparse.Namespace) -> None:
@@ -87,6 +109,23 @@ def _drop_labels(args: argparse.Namespace) -> None:
     maintenance.relabel(store, store, labels.without("labels", *args.labels))
 
 
+def _reclaim(args: argparse.Namespace) -> None:
+    """list the files that a store no longer needs in a new folder, and show their sizes"""
+    released = reclaim(_store(args), args.output, args.intermediates_before)
+    _deliver(released.groupBy("reason").agg(F.count("*").alias("files"), F.sum("bytes").alias("bytes")), None)
+
+
+def _export(args: argparse.Namespace) -> None:
+    """write a range of history as export requests"""
+    exporting.export_history(_store(args), args.output, Span(args.start, args.end), args.points)
+
+
+def _widen(args: argparse.Namespace) -> None:
+    """write gauges side by side, one row per label value and tick"""
+    span = Span(args.start, args.end)
+    exporting.write_wide_table(_store(args), args.output, args.gauges, args.by, span, args.step, args.max_gap)
+
+
 def _query(args: argparse.Namespace) -> None:
     """evaluate an expression at one instant"""
     _deliver(serving.instant_query(_store(args), args.expr, args.time), args.output, exports.write_vector)
@@ -98,6 +137,14 @@ def _query_range(args: argparse.Namespace) -> None:
     _deliver(points, args.output, exports.write_matrix)
 
 
+def _combine(args: argparse.Namespace) -> None:
+    """evaluate two expressions over a range, and set them against each other"""
+    store, grid = _store(args), (args.start, args.end, args.step)
+    left, right = (materialize(serving.range_query(store, expr, *grid)) for expr in (args.left, args.right))
+    combined = vectors.combine(left, right, args.operation, args.on, args.matching, args.ignoring, args.include)
+    _deliver(combined, args.output)
+
+
 def _respond(args: argparse.Namespace) -> None:
     """write the JSON response of every panel in a Parquet table of queries"""
     store = _store(args)
@@ -115,6 +162,14 @@ def _series(args: argparse.Namespace) -> None:
     _deliver(catalog.list_series(_store(args).series, args.names), args.output)
 
 
+def _find(args: argparse.Namespace) -> None:
+    """list the series that meet negated matchers and patterns"""
+    store = _store(args)
+    index = LabelIndex.build(store.series, new_folder(store.spark, INTERMEDIATE))
+    found = index.select(store.series, [Matcher(*parts) for parts in args.where])
+    _deliver(found.select("series_id", "name", "type", "labels"), args.output)
+
+
 def _labels(args: argparse.Namespace) -> None:
     """list the label names, or the values of one label"""
     series = _store(args).series
@@ -144,6 +199,10 @@ def _store(args: argparse.Namespace) -> Store:
     return Store(_session(), _existing(args.store))
 
 
+def _consume(args: argparse.Namespace, job: StreamJob) -> None:
+    job.start(Queue(job.spark, _existing(args.queue)).stream(), args.every).awaitTermination()
+
+
 def _existing(path: str) -> str:
     """Streams and stores read a missing folder as empty, which would hide a mistyped path."""
     if not FileSystem(_session(), path).exists(path):
@@ -179,20 +238,47 @@ def _parser() -> argparse.ArgumentParser:
     source = collect.add_mutually_exclusive_group(required=True)
     source.add_argument("--requests", help="Parquet file or folder of decoded requests")
     source.add_argument("--bodies", help="Parquet file or folder of posted bodies")
-    for continuous in (collect, command("work", _work, "queue", "store")):
+    summarise = command("summarise", _summarise, "queue", "output")
+    summarise.add_argument("--by", default="service_name", help="the label to group by")
+    summarise.add_argument("--window", type=int, default=60, help="seconds per window")
+    summarise.add_argument("--grace", type=int, default=120, help="seconds to wait for points after a window's end")
+    summarise.add_argument("--ahead", type=int, default=600, help="seconds by which a sender's clock may be ahead")
+    watch = command("watch", _watch, "queue", "output")
+    watch.add_argument("--silence", type=int, default=300, help="seconds without a message that raise no alert yet")
+    for continuous in (collect, command("work", _work, "queue", "store"), summarise, watch):
         continuous.add_argument("--every", help='keep running, with a batch at this interval, such as "10 seconds"')
+    command("drain", _drain, "queue", "store").add_argument("--messages", required=True, type=int, help="per batch")
 
     command("load", _load, "snapshot", "store")
     command("compact", _compact, "store")
     command("retain", _retain, "store").add_argument("--before", required=True, **moment)
     command("delete", _delete, "store", "label", "value")
     command("drop-labels", _drop_labels, "store").add_argument("labels", nargs="+")
+    command("reclaim", _reclaim, "store", "output").add_argument("--intermediates-before", **moment)
+    export = command("export", _export, "store", "output")
+    export.add_argument("--points", type=int, default=exporting.POINTS_PER_REQUEST, help="the most per request")
+    widen = command("widen", _widen, "store", "output")
+    widen.add_argument("gauges", nargs="+")
+    widen.add_argument("--by", default="service_instance_id", help="the label that makes the rows")
+    widen.add_argument("--max-gap", type=int, default=600, help="the longest gap to interpolate, in seconds")
 
     command("query", _query, "store", "expr", output="JSON items").add_argument("--time", **moment)
     query_range = command("query-range", _query_range, "store", "expr", output="JSON items")
-    query_range.add_argument("--start", required=True, **moment)
-    query_range.add_argument("--end", required=True, **moment)
-    query_range.add_argument("--step", required=True, type=int, help="seconds between ticks")
+    combine = command("combine", _combine, "store", "left", output="Parquet")
+    combine.add_argument("operation", choices=[*vectors.OPERATIONS, *vectors.SET_OPERATIONS], metavar="operation")
+    combine.add_argument("right")
+    combine.add_argument("--matching", choices=vectors.MATCHINGS, default=vectors.ONE_TO_ONE)
+    combine.add_argument("--include", nargs="+", default=[], help="labels to take over from the partner")
+    match = combine.add_mutually_exclusive_group()
+    match.add_argument("--on", nargs="*", help="the labels to match on")
+    match.add_argument("--ignoring", nargs="+", default=[], help="the labels not to match on")
+    for ranged in (export, widen, query_range, combine):
+        ranged.add_argument("--start", required=True, **moment)
+        ranged.add_argument("--end", required=True, **moment)
+        if ranged is not export:
+            ranged.add_argument("--step", required=True, type=int, help="seconds between ticks")
+    find = command("find", _find, "store", output="Parquet")
+    find.add_argument("--where", nargs=3, action="append", required=True, metavar=("LABEL", "{=,!=,=~,!~}", "TEXT"))
     command("series", _series, "store", output="Parquet").add_argument("names", nargs="*")
     command("labels", _labels, "store", output="Parquet").add_argument("label", nargs="?")
     command("respond", _respond, "store", "panels", "output")

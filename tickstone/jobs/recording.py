@@ -23,7 +23,7 @@ def record_rates(selection: Selection, target: Store, grid: Grid, without: Seque
     be run again, or on overlapping ranges, without doubling a series or a sample.
     """
     name = F.concat("name", F.lit(suffix))
-    kept = F.map_filter(labels.without("labels", *without), lambda _, value: value != "")
+    kept = labels.non_empty(labels.without("labels", *without))
     no_bounds = F.lit(None).cast("array<double>")
     series_key = labels.series_key(name, kept, no_bounds).alias("series_key")
     gauges = selection.series.select(
@@ -42,5 +42,5 @@ def record_rates(selection: Selection, target: Store, grid: Grid, without: Seque
         first_samples = between(samples, grid.start, grid.start)
         ids = register_series(target, gauges.join(first_samples, "series_key", "left_semi"), first_by="series_id")
         recorded = between(target.samples, grid.start, grid.end).select("series_id", "time")
-        unrecorded = samples.join(ids, "series_key").join(recorded, ["series_id", "time"], "left_anti")
+        unrecorded = ids.attach(samples, "series_id").join(recorded, ["series_id", "time"], "left_anti")
         target.facts["samples"].append(with_msg_id(unrecorded))

@@ -30,7 +30,7 @@ _QUANTILE_CALL = r"(?is)\Ahistogram_quantile\s*\(\s*(\d+\.?\d*|\.\d+)\s*,\s*(.*?
 _KEY = r"[A-Za-z_]\w*+"
 _QUOTED = r'"(?:[^"\\]++|\\.)*+"'
 # A bare value has no blanks. Commas and braces may stand in its quoted parts, and a lone quote is just a character.
-_BARE = r'(?!")(?:[^\s,"}]++|"(?:[^\s"\\]++|\\\S)*+"|")++'
+_BARE = rf"(?!{_QUOTED})" + r'(?:[^\s,"}]++|"(?:[^\s"\\]++|\\\S)*+"|")++'
 _MATCHER = rf"(?s)({_KEY})\s*+=\s*+(?:({_QUOTED})|({_BARE}))\s*+(?:,|\z)"
 
 # The pieces of an expression in their order, each with one capturing group.

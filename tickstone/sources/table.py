@@ -27,6 +27,9 @@ from tickstone.sources.files import FileSystem
 
 DAY_COLUMN = "utc_day"
 
+# A reader that wants one page of a row group has to load the index of all its pages.
+_PAGES_PER_ROW_GROUP = 100
+
 # Days are numbered from 1970-01-01; None stands for all of them.
 Days = Container[int] | None
 
@@ -174,6 +177,7 @@ class Table:
         """Write to a hidden folder, and return its parts that have rows by the folder that each belongs in."""
         staging = self._new_staging_folder()
         writer = self._arranged(rows, ranged).write.option("parquet.page.row.count.limit", self.page_rows)
+        writer = writer.option("parquet.block.row.count.limit", self.page_rows * _PAGES_PER_ROW_GROUP)
         if not self.time_column:
             writer.parquet(staging)
             return {} if self.spark.read.schema(self.schema).parquet(staging).isEmpty() else {self.folder: staging}

@@ -2,14 +2,15 @@
 
 Spark's ``from_protobuf`` needs a jar that a plain installation lacks, and it cannot tell an absent
 list from an empty one, which validation must. So this one step runs on Arrow batches: the protobuf
-library parses each body, and the messages become Arrow columns one field at a time.
+library parses each body, and the messages become Arrow columns one field at a time. Attributes, which are most
+of the messages and nearly all repeats, stay bytes until Arrow has found the distinct ones.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import chain, compress
-from operator import attrgetter, methodcaller
+from operator import attrgetter, itemgetter, methodcaller
 
 import numpy as np
 import pyarrow as pa
@@ -90,54 +91,73 @@ def decode_bodies(body: Column) -> Column:
     arrow_type = to_arrow_type(result_type)
 
     def decode_batch(bodies: pa.Array) -> pa.Array:
-        return _column(_parse(bodies.fill_null(b"").to_pylist()), *LAYOUT["Request"][1], arrow_type)
+        return _Decoder().requests(bodies, arrow_type)
 
     return F.arrow_udf(decode_batch, result_type)(body)
 
 
-def _parse(bodies: list[bytes]) -> list:
-    """Each body as a request message, which is empty if the body is malformed."""
-    # Imported here, so that only those who decode bodies need the package.
-    from google.protobuf import descriptor_pb2, message, message_factory
+class _Decoder:
+    def __init__(self) -> None:
+        # Imported here, so that only those who decode bodies need the package.
+        from google.protobuf.message import DecodeError
+
+        self._malformed = DecodeError
+        self._full, self._shallow = _message_classes({}), _message_classes({"KeyValue": "bytes"})
+
+    def requests(self, bodies: pa.Array, arrow_type: pa.DataType) -> pa.Array:
+        parsed = list(map(self._parse, bodies.fill_null(b"").to_pylist()))
+        return self._column(parsed, *LAYOUT["Request"][1], arrow_type)
+
+    def _parse(self, body: bytes):
+        """A request whose attributes are bytes. It is empty if anything in the body, even in these, is malformed."""
+        try:
+            self._full["Request"].FromString(body)
+        except self._malformed:
+            body = b""
+        return self._shallow["Request"].FromString(body)
+
+    def _column(self, messages: Sequence, name: str, declared: str, arrow_type: pa.DataType) -> pa.Array:
+        """One field of many messages; null where it is absent or an empty list."""
+        if declared.endswith("*"):
+            lists = list(map(itemgetter(slice(None)), map(attrgetter(name), messages)))
+            lengths = np.fromiter(map(len, lists), np.int32, len(lists))
+            items = self._values(list(chain.from_iterable(lists)), declared.rstrip("*"), arrow_type.value_type)
+            offsets = np.append(0, lengths.cumsum())
+            return pa.ListArray.from_arrays(offsets, items, arrow_type, mask=pa.array(lengths == 0))
+        present = list(map(methodcaller("HasField", name), messages))
+        values = self._values(list(map(attrgetter(name), compress(messages, present))), declared, arrow_type)
+        flags = np.array(present, bool)
+        return values.take(pa.array(flags.cumsum() - 1, mask=~flags))
+
+    def _values(self, values: list, kind: str, arrow_type: pa.DataType) -> pa.Array:
+        if kind == "KeyValue":
+            encoded = pa.array(values, pa.large_binary()).dictionary_encode()
+            distinct = list(map(self._full[kind].FromString, encoded.dictionary.to_pylist()))
+            return self._structs(distinct, kind, arrow_type).take(encoded.indices)
+        if kind in LAYOUT:
+            return self._structs(values, kind, arrow_type)
+        if kind == "temporality":
+            return pa.array(map(TEMPORALITIES.get, values, map(str, values)), arrow_type)
+        return pa.array(values, _SCALARS[kind]).cast(arrow_type)
+
+    def _structs(self, messages: list, kind: str, arrow_type: pa.DataType) -> pa.Array:
+        declared = dict(LAYOUT[kind].values())
+        columns = [self._column(messages, field.name, declared[field.name], field.type) for field in arrow_type]
+        return pa.StructArray.from_arrays(columns, fields=list(arrow_type))
+
+
+def _message_classes(read_as: Mapping[str, str]) -> dict[str, type]:
+    """The classes of :data:`LAYOUT`, in which the fields of some types are ``read_as`` others."""
+    from google.protobuf import descriptor_pb2, message_factory
 
     # This edition tells absent fields from zero ones and checks that strings are UTF-8.
     file = descriptor_pb2.FileDescriptorProto(name="metrics.proto", syntax="editions", edition="EDITION_2023")
+    read_as = {"temporality": "int32", **read_as}
     for kind, fields in LAYOUT.items():
         described = file.message_type.add(name=kind)
         for number, (name, declared) in fields.items():
-            item = declared.rstrip("*").replace("temporality", "int32")
+            item = read_as.get(declared.rstrip("*"), declared.rstrip("*"))
             typed = {"type": "TYPE_MESSAGE", "type_name": item} if item in LAYOUT else {"type": f"TYPE_{item.upper()}"}
             label = "LABEL_REPEATED" if declared.endswith("*") else "LABEL_OPTIONAL"
             described.field.add(name=name, number=number, label=label, **typed)
-    request = message_factory.GetMessages([file])["Request"]
-
-    def parsed(body: bytes) -> message.Message:
-        try:
-            return request.FromString(body)
-        except message.DecodeError:
-            return request()
-
-    return list(map(parsed, bodies))
-
-
-def _column(messages: Sequence, name: str, declared: str, arrow_type: pa.DataType) -> pa.Array:
-    """One field of many messages; null where it is absent or an empty list."""
-    if declared.endswith("*"):
-        lists = list(map(attrgetter(name), messages))
-        lengths = np.fromiter(map(len, lists), np.int32, len(lists))
-        items = _values(list(chain.from_iterable(lists)), declared.rstrip("*"), arrow_type.value_type)
-        return pa.ListArray.from_arrays(np.append(0, lengths.cumsum()), items, arrow_type, mask=pa.array(lengths == 0))
-    present = list(map(methodcaller("HasField", name), messages))
-    values = _values(list(map(attrgetter(name), compress(messages, present))), declared, arrow_type)
-    flags = np.array(present, bool)
-    return values.take(pa.array(flags.cumsum() - 1, mask=~flags))
-
-
-def _values(values: list, kind: str, arrow_type: pa.DataType) -> pa.Array:
-    if kind in LAYOUT:
-        declared = dict(LAYOUT[kind].values())
-        columns = [_column(values, field.name, declared[field.name], field.type) for field in arrow_type]
-        return pa.StructArray.from_arrays(columns, fields=list(arrow_type))
-    if kind == "temporality":
-        return pa.array(map(TEMPORALITIES.get, values, map(str, values)), arrow_type)
-    return pa.array(values, _SCALARS[kind]).cast(arrow_type)
+    return message_factory.GetMessages([file])
