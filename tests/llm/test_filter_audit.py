@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.llm.building import ODD_ROWS, documents, nulls_last, prose, unordered, words
 from tickstone.llm import queries, queries_sql
-from tickstone.llm.filter_audit import audit_filters
+from tickstone.llm.filter_audit import audit_filters, cheapest_orders
 from tickstone.llm.screening import document_facts, standard_filters, with_verdicts
 
 
@@ -97,3 +97,10 @@ def test_empty_table_and_wrong_arguments(spark):
         audit_filters(facts, {})
     with pytest.raises(ValueError, match="kept"):
         audit_filters(facts, standard_filters(), losses={"kept": F.lit(1)})
+
+
+def test_the_cheapest_order_puts_a_costly_filter_behind_those_that_spare_it_rows(spark):
+    number = F.col("id")
+    fails = {"costly": number < 90, "cheap": number < 50, "free": number >= 95}
+    cheapest = cheapest_orders(audit_filters(spark.range(100), fails), {"costly": 10, "cheap": 1})
+    assert cheapest.collect() == [("", ["free", "cheap", "costly"], 545, 1010)]

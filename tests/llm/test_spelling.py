@@ -11,7 +11,7 @@ import pytest
 from tests.llm.building import ODD_ROWS, documents, unordered
 from tickstone.llm.edit_neighbours import one_edit_pairs
 from tickstone.llm.kd_tree import KdTree
-from tickstone.llm.spelling import group_variants, word_occurrences
+from tickstone.llm.spelling import group_variants, respell, word_occurrences
 
 
 def runs_of_letters(text):
@@ -99,6 +99,16 @@ def test_odd_rows(spark):
     assert unordered(result.collect()) == unordered(expected)
 
 
+@pytest.mark.parametrize(("to", "furthest"), [("form", "gardon"), ("root", "garden")])
+def test_texts_are_rewritten_with_their_capitals_and_nothing_else_changes(spark, to, furthest):
+    groups = [("garden", None, "garden"), ("gardon", "garden", "garden"), ("gärdon", "gardon", "garden")]
+    variants = spark.createDataFrame(groups, "word string, form string, root string")
+    typed = "😀 Gardon, GARDON;gardon2 gardons GARDEN gärdon"
+    mended = f"😀 Garden, GARDEN;garden2 gardons GARDEN {furthest}"
+    before, after = (documents(spark, [*ODD_ROWS, (7, text), (7, text), (None, text)]) for text in (typed, mended))
+    assert unordered(respell(before, variants, to).collect()) == unordered(after.collect())
+
+
 def test_empty_table_and_wrong_arguments(spark):
     nothing = word_occurrences(documents(spark, []))
     assert group_variants(nothing).collect() == []

@@ -60,6 +60,21 @@ def audit_filters(
     return masks.groupBy("part").applyInArrow(audit, ", ".join(f"`{name}` {kind}" for name, kind in columns.items()))
 
 
+def cheapest_orders(audit: DataFrame, costs: Mapping[str, float]) -> DataFrame:
+    """For each ``part`` of an audit, the ``filter_order`` with the least ``cost``, and the ``worst_cost`` of any order.
+
+    ``costs`` says what each filter takes per row that reaches it; one that it does not name is free. Of equally
+    cheap orders, the first by the filters' names wins.
+    """
+    per_row = F.coalesce(*(F.when(F.col("filter") == name, float(cost)) for name, cost in costs.items()), F.lit(0.0))
+    # Adding in the order of the amounts gives orders with the same steps exactly the same cost.
+    steps = F.sort_array(F.collect_list((F.col("kept") + F.col("removed")) * per_row))
+    orders = audit.groupBy("part", "filter_order").agg(F.aggregate(steps, F.lit(0.0), lambda a, b: a + b).alias("cost"))
+    best = F.min(F.struct("cost", "filter_order")).alias("best")
+    ranked = orders.groupBy("part").agg(best, F.max("cost").alias("worst_cost"))
+    return ranked.select("part", "best.filter_order", "best.cost", "worst_cost")
+
+
 def removal_steps(failed: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """For each mask and order, the step from 0 that removes it; the number of filters if none does.
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from string import ascii_lowercase, ascii_uppercase
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickstone.llm.corpus import stored, whole_text
+from tickstone.llm.corpus import row_key, stored, whole_text
 from tickstone.llm.edit_neighbours import CELL_WORDS, one_edit_pairs
 from tickstone.llm.grouping import salted_join
 
@@ -66,6 +68,44 @@ def group_variants(
     return rooted.select("word", "form", "root", "n", "n_near", "form_n")
 
 
+def respell(docs: DataFrame, variants: DataFrame, to: str = "form") -> DataFrame:
+    """``docs`` with each word that has a form in the stored ``variants`` replaced by that form, or ``to`` its root.
+
+    A word in capitals, or with one at its start, keeps them. All other text and columns stay as they are, and a null
+    text stays null. Repeated rows and rows without an id are rewritten like any other. Each text is sent only the
+    replacements that it needs, so the vocabulary may be of any size.
+    """
+    keyed = docs.select(row_key().alias("doc_id"), "text")
+    used = stored(word_occurrences(keyed, min_length=1).distinct().toDF("key", "word"))
+    changes = variants.where(F.col("form").isNotNull()).select("word", F.col(to).alias("replacement"))
+    needed = salted_join(used, changes, "word", "key").groupBy("key")
+    needed = needed.agg(F.map_from_entries(F.collect_list(F.struct("word", "replacement"))).alias("changes"))
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"), whole_text().alias("text"))
+    rewritten = F.arrow_udf(_replace_words, "string")(F.when(F.isnotnull("changes"), F.col("text")), "changes")
+    row = F.col("row").withField("text", F.coalesce(rewritten, "row.text"))
+    return rows.join(needed, "key", "left").select(row.alias("row")).select("row.*")
+
+
+def _replace_words(texts: pa.Array, changes: pa.Array) -> pa.Array:
+    lower_ascii = str.maketrans(ascii_uppercase, ascii_lowercase)
+
+    def rewritten(text: str, replacements: dict[str, str]) -> str:
+        def replaced(run: re.Match) -> str:
+            new = replacements.get(run[0].translate(lower_ascii))
+            return run[0] if new is None else _with_capitals_of(run[0], new)
+
+        return re.sub(f"{LETTER}+", replaced, text)
+
+    pairs = zip(texts.to_pylist(), changes.to_pylist(), strict=True)
+    return pa.array([text and rewritten(text, dict(entries)) for text, entries in pairs], pa.string())
+
+
+def _with_capitals_of(old: str, new: str) -> str:
+    if old.isupper():
+        return new.upper()
+    return new[0].upper() + new[1:] if old[0].isupper() else new
+
+
 def _roots(formed: DataFrame) -> DataFrame:
     """The ``root`` of each ``word`` that has a form, by pointer doubling.
 
