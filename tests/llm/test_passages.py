@@ -1,34 +1,50 @@
 import re
+import textwrap
 from itertools import groupby
 
 from tests.llm.building import ODD_ROWS, classes, documents, edited, nulls_last, prose, similar_pairs, unordered, words
 from tickstone.llm import queries
-from tickstone.llm.passages import remove_repeated_passages
+from tickstone.llm.passages import PASSES, remove_repeated_passages
 
 WORD = r"[^\x20\x09-\x0D]+"
 
 
+def paragraph_spans(text, width):
+    joined, goes_on = [], False
+    for line in re.finditer(r"^.*$", text, re.MULTILINE):
+        found = [(line.start() + word.start(), line.start() + word.end()) for word in re.finditer(WORD, line[0])]
+        is_short = 0 < len(found) < width
+        joined.append((joined.pop() if goes_on and is_short else []) + found)
+        goes_on = is_short
+    return [(found[0][0], found[-1][1]) for found in joined if len(found) >= width]
+
+
 def by_hand(rows, width=50):
     texts = sorted({(row[0], row[1] or "") for row in rows}, key=lambda row: nulls_last(row[0]))
-    lines = [(doc, line) for doc in texts for line in re.finditer(rf"{WORD}(?:[^\n]*{WORD})?", doc[1])]
-    paragraphs = [(doc, line) for doc, line in lines if len(words(line[0])) >= width]
-    spans = {doc: [] for doc in texts}
-    for position, members in enumerate(classes(len(paragraphs), similar_pairs([line[0] for _, line in paragraphs]))):
+    paragraphs = [(doc, span) for doc in texts for span in paragraph_spans(doc[1], width)]
+    links, spans = similar_pairs([doc[1][slice(*span)] for doc, span in paragraphs]), {doc: [] for doc in texts}
+    for position, members in enumerate(classes(len(paragraphs), links)):
         if position != min(members):
-            spans[paragraphs[position][0]].append(paragraphs[position][1].span())
+            spans[paragraphs[position][0]].append(paragraphs[position][1])
 
     first_holder, results = {}, {}
     for doc_id, text in texts:
-        gone = {at for start, end in spans[doc_id, text] for at in range(start, end)}
-        found, strings = list(re.finditer(WORD, text)), words(text)
+        gone = {name: set() for name in PASSES}
+        gone["paragraphs"].update(*(range(start, end) for start, end in spans[doc_id, text]))
+        found, strings, first_place = list(re.finditer(WORD, text)), words(text), {}
         for at in range(len(found) - width + 1):
-            start, end = found[at].start(), found[at + width - 1].end()
+            start, end, window = found[at].start(), found[at + width - 1].end(), hash(tuple(strings[at : at + width]))
             if not any(low <= start and end <= high for low, high in spans[doc_id, text]):
-                if first_holder.setdefault(hash(tuple(strings[at : at + width])), doc_id) != doc_id:
-                    gone.update(range(start, end))
-        runs = [list(run) for is_gone, run in groupby(range(len(text)), gone.__contains__) if is_gone]
-        left = "".join(character for at, character in enumerate(text) if at not in gone)
-        results[doc_id, text] = doc_id, left, [(run[0], run[-1] + 1) for run in runs]
+                if first_holder.setdefault(window, doc_id) != doc_id:
+                    gone["windows"].update(range(start, end))
+                if first_place.setdefault(window, at) + width <= at:
+                    gone["own_windows"].update(range(start, end))
+        either = set().union(*gone.values())
+        runs = [list(run) for is_gone, run in groupby(range(len(text)), either.__contains__) if is_gone]
+        passes = ([name for name, places in gone.items() if places.intersection(run)] for run in runs)
+        removed = [(run[0], run[-1] + 1, names) for run, names in zip(runs, passes)]
+        left = "".join(character for at, character in enumerate(text) if at not in either)
+        results[doc_id, text] = doc_id, left, removed
     return [results[row[0], row[1] or ""] for row in rows]
 
 
@@ -45,11 +61,15 @@ def test_planted_passages_and_odd_rows(spark, scattered):
     rows = [
         (100, f"{prose(100, 60)}\n{paragraph}\n{passage} {too_short}"),
         (101, f"😀 first\n  {edited(paragraph, 1, 2)} \nlast"),
-        (102, f"{prose(102, 200)} {passage} {prose(-102, 200)}"),
+        (102, f"{prose(102, 200)} {passage} {prose(1020, 200)}"),
         (103, passage.replace(" ", "\n")),
         (104, f"{prose(104, 30)} {too_short}"),
         (105, f"{prose(105, 55)}\n{prose(105, 55)}"),
         (106, f"quoted: {ODD_ROWS[-1][1][-600:]}"),
+        (110, textwrap.fill(prose("wrapped", 300))),
+        (111, textwrap.fill(edited(prose("wrapped", 300), 1, 5), 50)),
+        (112, f"{prose(112, 120)} and again {prose(112, 120)}"),
+        (113, "la " * 400),
         (None, f"{prose(107, 80)} {passage}"),
         *((200 + number, f"{prose(number, 20)}\n{paragraph}") for number in range(30)),
         *ODD_ROWS,
@@ -60,11 +80,12 @@ def test_planted_passages_and_odd_rows(spark, scattered):
     assert [left[doc_id] for doc_id in range(100, 106)] == [
         rows[0][1],
         "😀 first\n   \nlast",
-        f"{prose(102, 200)}  {prose(-102, 200)}",
+        f"{prose(102, 200)}  {prose(1020, 200)}",
         "",
         rows[4][1],
         f"{prose(105, 55)}\n",
     ]
+    assert [left[doc_id] for doc_id in (111, 112, 113)] == ["", f"{prose(112, 120)} and again ", "la " * 50 + " "]
 
 
 def test_an_empty_table(spark):

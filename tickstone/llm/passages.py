@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,19 +25,23 @@ from tickstone.llm.similarity_join import UNITS, classify_units
 # There are several paragraphs to a document, so they get fewer bands: 14 of 4 rows.
 NEAR_REPEAT = Similarity(threshold=0.8, shingle_words=5, recall=0.999, max_hashes=64)
 
+# What can find a span: MinHash on paragraphs, windows that another document has, and windows of the same text.
+PARAGRAPHS, WINDOWS, OWN_WINDOWS = PASSES = ("paragraphs", "windows", "own_windows")
+
 _RUNS = f"key {KEY}, start long, end long, seed long, run long"
-_WINDOWS = f"key {KEY}, start long, end long, window long"
+_HASHED_WINDOWS = f"key {KEY}, start long, end long, window long"
 _LAST_ID = 2**63 - 1
-_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
+_SPANS = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64(), "found_by": pa.list_(pa.string())}))
 
 
 def remove_repeated_passages(docs: DataFrame, min_words: int = 50, similarity: Similarity = NEAR_REPEAT) -> DataFrame:
     """``doc_id``, the remaining ``text`` and the ``removed`` spans (code points, end exclusive) of every row.
 
-    A paragraph is a line of at least ``min_words`` words. Of each class of similar paragraphs, the first
-    by id and position stays. After that, any ``min_words`` words in a row go if a document with a smaller
-    id has them too, outside its removed paragraphs. Shorter repeats, such as headers, stay, and so does
-    the white space around a removed span.
+    A paragraph has at least ``min_words`` words: in one line or, as in wrapped text, in shorter lines that
+    follow each other without a blank one. Of each class of similar paragraphs, the first by id and position
+    stays. After that, any ``min_words`` words in a row go if a document with a smaller id, or the same text
+    before them, has them too, outside its removed paragraphs. Shorter repeats, such as headers, stay, and so
+    does the white space around a removed span. Each span lists the :data:`PASSES` that it was ``found_by``.
 
     A null text comes back empty. Repeated rows are one document: they get the same result and remove
     nothing from each other. A null id counts as larger than any other.
@@ -44,9 +49,10 @@ def remove_repeated_passages(docs: DataFrame, min_words: int = 50, similarity: S
     if min_words < 1:
         raise ValueError(f"a passage needs at least one word, not {min_words}")
     paragraphs = stored(_repeated_paragraphs(docs, min_words, similarity))
-    spans = stored(_per_document(paragraphs.union(_repeated_windows(docs, paragraphs, min_words))))
+    found = _found_by(PARAGRAPHS, paragraphs).union(_repeated_windows(docs, paragraphs, min_words))
+    spans = stored(_per_document(found))
     rows = keyed_texts(docs).join(spans, "key", "left")
-    cut = F.arrow_udf(_cut_spans, "text string, removed array<struct<start: long, end: long>>")
+    cut = F.arrow_udf(_cut_spans, "text string, removed array<struct<start: long, end: long, found_by: array<string>>>")
     return rows.withColumn("cut", cut(F.when(F.isnotnull("spans"), F.col("text")), "spans")).select(
         "key.doc_id", F.coalesce("cut.text", "text").alias("text"), "cut.removed"
     )
@@ -60,9 +66,11 @@ def _repeated_paragraphs(docs: DataFrame, min_words: int, similarity: Similarity
             data, text_bounds = arrays.flatten(batch["text"])
             words = Words.where(~arrays.is_blank(data), data, text_bounds)
             lines = np.searchsorted(words.starts, np.sort(np.append(np.flatnonzero(data == ord("\n")), text_bounds)))
-            long = np.flatnonzero(np.diff(lines) >= min_words)
+            is_short = np.pad((np.diff(lines) > 0) & (np.diff(lines) < min_words), 1)
+            breaks = np.union1d(lines[~(is_short[:-1] & is_short[1:])], words.bounds)
+            long = np.flatnonzero(np.diff(breaks) >= min_words)
             if len(long):
-                starts, ends = words.starts[lines[long]], words.ends[lines[long + 1] - 1]
+                starts, ends = words.starts[breaks[long]], words.ends[breaks[long + 1] - 1]
                 owner = np.searchsorted(text_bounds, starts, "right") - 1
                 texts = arrays.cut(data, np.column_stack([starts, ends]).ravel())[::2]
                 spans = {"start": starts - text_bounds[owner], "end": ends - text_bounds[owner]}
@@ -73,18 +81,19 @@ def _repeated_paragraphs(docs: DataFrame, min_words: int, similarity: Similarity
 
 
 def _repeated_windows(docs: DataFrame, removed: DataFrame, width: int) -> DataFrame:
-    """The byte ranges of the windows of ``width`` words that an earlier document has.
+    """The byte ranges of the windows of ``width`` words that an earlier document has, or their own text before them.
 
     Shuffling every window would cost several times the corpus. Equal windows have the same seed, and
     about a third of ``width`` neighbours, a *run*, share one. So seeds are compared first, then the whole runs
-    of shared seeds, and single windows only where the runs of a seed differ.
+    of shared seeds, and single windows only where the runs of a seed differ. Repeats within one text are found
+    where it is read, and come as runs without a seed.
     """
 
     def list_runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
             windows = _Windows(batch["text"], width)
             chosen = np.flatnonzero(~windows.lie_within(batch["spans"]))
-            seeds, owner = windows.seeds()[chosen], windows.owner[chosen]
+            hashes, seeds, owner = windows.hashes()[chosen], windows.seeds()[chosen], windows.owner[chosen]
             opens = np.ones(len(chosen), bool)
             opens[1:] = (np.diff(seeds) != 0) | (np.diff(owner) != 0) | (np.diff(chosen) > 1)
             yield pa.record_batch(
@@ -92,9 +101,13 @@ def _repeated_windows(docs: DataFrame, removed: DataFrame, width: int) -> DataFr
                     "key": batch["key"].take(owner[opens]),
                     **windows.spans(chosen[opens], chosen[np.roll(opens, -1)]),
                     "seed": seeds[opens],
-                    "run": np.add.reduceat(windows.hashes()[chosen], np.flatnonzero(opens)),
+                    "run": np.add.reduceat(hashes, np.flatnonzero(opens)),
                 }
             )
+            firsts, lasts = windows.repeated_in_own_text(chosen, hashes)
+            unseeded = dict.fromkeys(["seed", "run"], pa.nulls(len(firsts), pa.int64()))
+            key = batch["key"].take(windows.owner[firsts])
+            yield pa.record_batch({"key": key, **windows.spans(firsts, lasts), **unseeded})
 
     def list_windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.small_batches(batches):
@@ -105,10 +118,16 @@ def _repeated_windows(docs: DataFrame, removed: DataFrame, width: int) -> DataFr
 
     span = ["key", "start", "end"]
     runs = stored(keyed_texts(docs).join(_per_document(removed), "key", "left").mapInArrow(list_runs, _RUNS))
-    runs = stored(_with_is_repeat(stored(_with_is_repeat(runs, "seed")), "run", lone=True))
-    differing = _with_is_repeat(runs.where(~F.col("is_repeat")), "seed").select(span)
-    windows = _with_is_repeat(stored(with_excerpts(docs, differing).mapInArrow(list_windows, _WINDOWS)), "window")
-    return runs.where("is_repeat").select(span).union(windows.where("is_repeat").select(span))
+    within_texts, seeded = runs.where(F.isnull("seed")), runs.where(F.isnotnull("seed"))
+    runs = stored(_with_is_repeat(stored(_with_is_repeat(seeded, "seed")), "run", lone=True))
+    differing = stored(_with_is_repeat(runs.where(~F.col("is_repeat")), "seed").select(span))
+    windows = stored(with_excerpts(docs, differing).mapInArrow(list_windows, _HASHED_WINDOWS))
+    of_runs, of_windows = (rows.where("is_repeat").select(span) for rows in (runs, _with_is_repeat(windows, "window")))
+    return _found_by(WINDOWS, of_runs.union(of_windows)).union(_found_by(OWN_WINDOWS, within_texts))
+
+
+def _found_by(name: str, spans: DataFrame) -> DataFrame:
+    return spans.select("key", "start", "end", F.lit(1 << PASSES.index(name)).alias("found_by"))
 
 
 def _with_is_repeat(rows: DataFrame, column: str, lone: bool = False) -> DataFrame:
@@ -147,6 +166,17 @@ class _Windows:
         shift = self._text_starts[self.owner[firsts]]
         return {"start": self._starts[firsts] - shift, "end": self._ends[lasts] - shift}
 
+    def repeated_in_own_text(self, chosen: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last window of each stretch of ``chosen`` ones that begin after an equal one has ended."""
+        marks = chain(hashes.view(np.uint64), self.owner[chosen].astype(np.uint64))
+        in_order = np.sort(marks)
+        recurs = pc.is_in(marks, pa.array(in_order[1:][in_order[1:] == in_order[:-1]])).to_numpy(False)
+        _, earliest, kind = np.unique(marks[recurs], return_index=True, return_inverse=True)
+        recurring = chosen[recurs]
+        repeats = recurring[recurring - recurring[earliest][kind] >= self._width]
+        opens = np.diff(repeats, prepend=-2) > 1
+        return repeats[opens], repeats[np.roll(opens, -1)]
+
     def lie_within(self, spans: pa.Array) -> np.ndarray:
         """Which windows are wholly inside one of their text's sorted, disjoint ``spans``."""
         shift = self._text_starts[spans.value_parent_indices().to_numpy()]
@@ -155,18 +185,20 @@ class _Windows:
 
 
 def _per_document(spans: DataFrame) -> DataFrame:
-    return spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct("start", "end"))).alias("spans"))
+    return spans.groupBy("key").agg(F.sort_array(F.collect_set(F.struct(*spans.drop("key").columns))).alias("spans"))
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
     """Each text without its sorted byte spans, and those spans merged and in code points."""
     remaining, removed = [None] * len(texts), [[] for _ in range(len(texts))]
     for row in np.flatnonzero(spans.is_valid()):
-        starts, ends = (field.to_numpy() for field in spans[row].values.flatten())
+        starts, ends, passes = (field.to_numpy() for field in spans[row].values.flatten())
         reach = np.maximum.accumulate(ends)
         apart = starts[1:] > reach[:-1]
         cuts = np.column_stack([starts[np.append(True, apart)], reach[np.append(apart, True)]]).ravel()
         parts = [part.tobytes().decode() for part in np.split(np.frombuffer(texts[row].as_buffer(), np.uint8), cuts)]
         offsets = np.cumsum([len(part) for part in parts]).tolist()
-        remaining[row], removed[row] = "".join(parts[::2]), list(zip(offsets[::2], offsets[1::2]))
+        merged = np.bitwise_or.reduceat(passes, np.flatnonzero(np.append(True, apart))).tolist()
+        found_by = [[name for bit, name in enumerate(PASSES) if bits >> bit & 1] for bits in merged]
+        remaining[row], removed[row] = "".join(parts[::2]), list(zip(offsets[::2], offsets[1::2], found_by))
     return pa.StructArray.from_arrays([pa.array(remaining, "str"), pa.array(removed, _SPANS)], ["text", "removed"])

@@ -13,7 +13,7 @@ from tickstone.llm.filter_audit import audit_filters
 from tickstone.llm.mixing import plan_mix
 from tickstone.llm.near_duplicates import jaccard_join
 from tickstone.llm.packing import pack_documents
-from tickstone.llm.passages import remove_repeated_passages
+from tickstone.llm.passages import OWN_WINDOWS, remove_repeated_passages
 from tickstone.llm.piece_coding import round_trip
 from tickstone.llm.quality import REPETITIVE, TOO_SHORT, check_quality
 from tickstone.llm.screening import document_facts, standard_filters, with_verdicts
@@ -112,10 +112,20 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the passages of 50 words or more that came earlier, and what was removed."""
+    """Each document without the passages of 50 words or more that came earlier, and what was removed.
+
+    It ``has_repeats`` if it lost a paragraph or another document's passage, and ``loops`` if it runs through its
+    own words again, as spam does.
+    """
     removed_chars = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span.end - span.start)
+    passes = F.flatten("removed.found_by")
     return remove_repeated_passages(_documents(spark, data_dir)).select(
-        "doc_id", (F.size("removed") > 0).alias("has_repeats"), removed_chars.alias("removed_chars"), "removed", "text"
+        "doc_id",
+        F.exists(passes, lambda name: name != OWN_WINDOWS).alias("has_repeats"),
+        removed_chars.alias("removed_chars"),
+        "removed",
+        "text",
+        F.array_contains(passes, OWN_WINDOWS).alias("loops"),
     )
 
 
