@@ -9,6 +9,12 @@ NO_BROADCAST = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "100k",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "100k",
 }
+# Hadoop does not count the bytes of vectored reads, and would round every other read up to 64 KB.
+COUNTED_READS = {
+    "parquet.hadoop.vectored.io.enabled": "false",
+    "fs.file.impl.disable.cache": "true",
+    "io.file.buffer.size": "1024",
+}
 
 
 def final_plan(result, capsys):

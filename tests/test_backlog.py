@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tests.building import at, delivery, frame
 from tests.comparing import assert_same_rows, rows
-from tests.inspecting import NO_BROADCAST, bytes_read
+from tests.inspecting import COUNTED_READS, NO_BROADCAST, bytes_read
 from tickstone import schemas
 from tickstone.jobs import maintenance, worker
 from tickstone.jobs.draining import drain_queue
@@ -70,9 +70,8 @@ def test_a_drain_adds_nothing_that_the_worker_has_stored(spark, tmp_path, use_se
     assert stored_messages(store) == [[1, 6, 21], [7, 20], [4, 5]]
 
 
-def test_a_small_batch_reads_about_as_much_of_a_catalog_that_is_100_times_as_large(spark, tmp_path, use_settings):
-    # Hadoop does not count the bytes of vectored reads.
-    use_settings({"parquet.hadoop.vectored.io.enabled": "false"})
+def test_a_small_batch_reads_only_footers_and_a_few_pages_of_a_growing_catalog(spark, tmp_path, use_settings):
+    use_settings(COUNTED_READS)
     batch, cost = queue(spark, [delivery(1, name="metric 7"), delivery(2, name="new")]), {}
     for size in (10_000, 1_000_000):
         store = Store(spark, f"{tmp_path}/{size}")
@@ -84,7 +83,8 @@ def test_a_small_batch_reads_about_as_much_of_a_catalog_that_is_100_times_as_lar
         cost[size] = bytes_read(spark) - before
         assert rows(store.samples.where(F.col("series_id") < size).select("series_id")) == [(7,)]
         assert rows(store.series.agg(F.count("*"), F.count_distinct("series_id"))) == [(size + 2, size + 2)]
-    assert cost[1_000_000] < 2 * cost[10_000]
+    on_disk = sum(file.stat().st_size for file in Path(store.catalog.folder).rglob("*.parquet"))
+    assert cost[1_000_000] < min(3 * cost[10_000], on_disk / 100)
 
 
 def test_a_store_reads_the_same_without_its_released_files_and_hides_no_row(spark, awkward_dir, tmp_path):

@@ -97,6 +97,13 @@ def test_a_long_item_is_written_in_bounded_pieces_that_make_its_json(store, tmp_
     assert rows(sizes) == [(1, 20_001), *[(2, len(MINUTES))] * 4]
 
 
+def test_a_long_item_is_exported_as_one_line(store, tmp_path):
+    points = [serving.range_query(store, f'up{{job="{job}"}}', at(0), at(9_000), 1) for job in "ab"]
+    exports.write_matrix(points[0].union(points[1]), f"{tmp_path}/items")
+    ticks = exports.read_matrix(store.spark, f"{tmp_path}/items").select("samples.tick")
+    assert_same_rows(ticks, [([at(second) for second in range(9_001)],)] * 2)
+
+
 def test_a_reconciliation_scans_each_fact_table_once(spark, fleet_dir, use_settings, monkeypatch, capsys):
     use_settings({"spark.sql.maxMetadataStringLength": "9999"})
     materialize, plans = reconciliation.materialize, []

@@ -20,6 +20,7 @@ QUANTILE_ACCURACY = 2_000
 # the items to hash unevenly over several sketches.
 _FREQUENT_ITEMS_ERROR = 2 * 3.5
 _COUNTERS_PER_SKETCH = 2**16
+_FILES_PER_MERGE = 256
 
 
 def series_sketches(activity: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -48,7 +49,7 @@ def heavy_labels(rows: DataFrame, share: float, tolerance: float) -> DataFrame:
 
     A count is off by at most ``tolerance`` of the rows, and pairs that fall short by less than that
     may be listed too. The number of counters follows from the measured pairs per row. Where one sketch
-    cannot hold that many, the pairs are hashed over several.
+    cannot hold that many, or one task would have to merge those of very many files, the pairs are hashed over several.
     """
     if not 0 < tolerance < share:
         raise ValueError(f"the tolerance must lie between 0 and the share, not at {tolerance}")
@@ -57,6 +58,7 @@ def heavy_labels(rows: DataFrame, share: float, tolerance: float) -> DataFrame:
     labels_per_row = max(labels_per_row or 0, 1)
     needed = math.ceil(_FREQUENT_ITEMS_ERROR * labels_per_row / tolerance)
     counters = min(needed, _COUNTERS_PER_SKETCH)
+    sketches = max(math.ceil(needed / counters), len(stored.inputFiles()) // _FILES_PER_MERGE)
     most_that_can_qualify = min(math.ceil(labels_per_row / (share - tolerance)), counters)
 
     # The key's length keeps pairs apart whatever characters they contain.
@@ -64,7 +66,7 @@ def heavy_labels(rows: DataFrame, share: float, tolerance: float) -> DataFrame:
     key_length, text = (F.split("item", ":", 2)[part] for part in (0, 1))
     return (
         stored.select(F.explode("labels").alias("label", "label_value"))
-        .groupBy(F.pmod(F.xxhash64(pair_text), math.ceil(needed / counters)))
+        .groupBy(F.pmod(F.xxhash64(pair_text), sketches))
         .agg(F.call_function("approx_top_k", pair_text, F.lit(most_that_can_qualify), F.lit(counters)).alias("top"))
         .select(F.inline("top"))
         # A sketch never counts too few, so no pair at the share is lost here.

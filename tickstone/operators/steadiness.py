@@ -35,6 +35,7 @@ class Steadiness(Summary):
         goes_on = earlier["last_value"] == later["first_value"]
         since_us, until_us = earlier["tail_since_us"], later["head_until_us"]
         runs_us = np.stack([earlier["flat_us"], np.where(goes_on, until_us - since_us, -1), later["flat_us"]])
+        run_starts_us = [earlier["flat_since_us"], since_us, later["flat_since_us"]]
         between = earlier["last_value"] * ((later["first_us"] - earlier["last_us"]) / MICROS)
         return {
             "first_value": earlier["first_value"],
@@ -44,7 +45,7 @@ class Steadiness(Summary):
             "head_until_us": np.where(goes_on & (earlier["changes"] == 0), until_us, earlier["head_until_us"]),
             "tail_since_us": np.where(goes_on & (later["changes"] == 0), since_us, later["tail_since_us"]),
             "flat_us": runs_us.max(axis=0),
-            "flat_since_us": runs_us.argmax(axis=0).choose([earlier["flat_since_us"], since_us, later["flat_since_us"]]),
+            "flat_since_us": runs_us.argmax(axis=0).choose(run_starts_us),
         }
 
     def results(self) -> list[Column | str]:

@@ -23,11 +23,11 @@ def vector_items(points: DataFrame, *keys: str) -> DataFrame:
 
 
 def matrix_items(series: DataFrame, *keys: str) -> DataFrame:
-    """``keys`` and one item ``text`` per ``name`` and ``labels``, from points or from their :func:`sample_list`.
+    """``keys`` and one item ``text`` per ``name`` and ``labels``, from each series' :func:`sample_list`.
 
     An item lists its samples by time, then value. Its length is bounded by the query's ticks.
     """
-    samples = F.flatten(F.collect_list("samples")) if "samples" in series.columns else sample_list()
+    samples = F.flatten(F.collect_list("samples"))
     items = series.groupBy(*keys, "name", labels.label_set("labels").alias("labels"))
     items = items.agg(F.sort_array(samples).alias("samples")).withColumn("labels", F.map_from_entries("labels"))
     return items.select(*keys, _item("values", F.concat(F.lit("["), _sample_texts(), F.lit("]"))))
@@ -60,8 +60,16 @@ def write_vector(points: DataFrame, folder: str) -> None:
 
 
 def write_matrix(series: DataFrame, folder: str) -> None:
-    """Write the :func:`matrix_items` to a new folder."""
-    matrix_items(series).write.text(folder)
+    """Write one line per matrix item to a new folder, from each series' :func:`sample_list` or from points.
+
+    Points may make items of any length, because their pieces are streamed into the line one by one.
+    """
+    if "samples" in series.columns:
+        matrix_items(series).write.text(folder)
+        return
+    in_order = matrix_pieces(series).repartition("rank").sortWithinPartitions("rank", "part")
+    ending = F.when(F.col("text").endswith("}"), "\n").otherwise(",")
+    in_order.select(F.concat("text", ending)).write.text(folder, lineSep=" ")
 
 
 def sample_list() -> Column:
