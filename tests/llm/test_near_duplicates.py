@@ -6,6 +6,7 @@ from tests.llm.building import ODD_ROWS, classes, documents, edited, nulls_last,
 from tickstone.llm import queries, similarity_join
 from tickstone.llm.minhash import Banding, Similarity
 from tickstone.llm.near_duplicates import drop_near_copies, jaccard_join
+from tickstone.operators.selection import BROADCAST_BYTES_SETTING
 
 
 def by_hand(rows):
@@ -49,7 +50,9 @@ def test_links_are_counted_once_across_bands_blocks_and_cores(spark, scattered):
     assert unordered(jaccard_join(documents(spark, rows), block_rows=16).collect()) == unordered(by_hand(rows))
 
 
-def test_dropping_keeps_one_whole_row_of_each_class(spark):
+@pytest.mark.parametrize("settings", [{}, {BROADCAST_BYTES_SETTING: "0"}], ids=["filtered in place", "shuffled"])
+def test_dropping_keeps_one_whole_row_of_each_class(spark, use_settings, settings):
+    use_settings(settings)
     rows = crowded_rows()
     docs = documents(spark, rows)
     kept = drop_near_copies(docs, block_rows=16).collect()
@@ -57,19 +60,41 @@ def test_dropping_keeps_one_whole_row_of_each_class(spark):
     assert unordered(row[:1] for row in kept) == unordered(row[:1] for row in by_hand(rows) if row[-1])
 
 
-def test_a_crowd_of_close_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
-    make_tiles, rows_in_tiles = similarity_join._tiles, []
+@pytest.fixture
+def rows_in_tiles(monkeypatch):
+    """How many texts each join of the test has sent to be compared."""
+    make_tiles, counts = similarity_join._tiles, []
 
     def counting(*tables):
-        rows_in_tiles.append(make_tiles(*tables).count())
-        return make_tiles(*tables)
+        tiles = make_tiles(*tables)
+        counts.append(tiles.count())
+        return tiles
 
     monkeypatch.setattr(similarity_join, "_tiles", counting)
+    return counts
+
+
+def test_a_crowd_of_close_copies_is_not_compared_pair_by_pair(spark, rows_in_tiles):
     template = prose("template", 200)
     docs = documents(spark, [(number, f"{template} page {number}") for number in range(600)])
     assert {row[1:4] for row in jaccard_join(docs, block_rows=10).collect()} == {(0, 600, 599)}
     assert rows_in_tiles == [0]
 
 
+def test_the_work_on_pages_that_share_only_a_template_does_not_grow_with_the_square(spark, rows_in_tiles):
+    template = prose("template", 150)
+    for pages in (1_000, 8_000):
+        docs = documents(spark, [(number, f"{template} {prose(number, 25 + number % 20)}") for number in range(pages)])
+        assert jaccard_join(docs, block_rows=128).where("n_links = 0").count() == pages
+    assert rows_in_tiles[1] <= 8 * rows_in_tiles[0] < 40_000
+
+
+def test_templated_pages_lose_no_link_to_each_other_or_to_the_bare_template(spark):
+    template = prose("template", 150)
+    pages = [f"{template} {prose(number, number % 45)}" for number in range(135)]
+    rows = list(enumerate([*pages[::-1], edited(pages[44], 1, 1), edited(pages[30], 2, 2)]))
+    assert unordered(jaccard_join(documents(spark, rows), block_rows=16).collect()) == unordered(by_hand(rows))
+
+
 def test_an_empty_table(spark):
     assert jaccard_join(documents(spark, [])).isEmpty()

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickstone.operators.selection import BYTES_PER_VALUE, fits_budget
 from tickstone.session import configure, materialize
 
 BLANK = r"[\x20\x09-\x0D]"
@@ -37,7 +38,14 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
 
 
 def with_excerpts(docs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """``ranges`` with the bytes from ``start`` to ``end`` of their ``key``'s row as ``text``. A text moves once."""
+    """The stored ``ranges`` with the bytes from ``start`` to ``end`` of their ``key``'s row as ``text``.
+
+    A text moves at most once. If the wanted ids fit the broadcast budget, no other text moves at all.
+    """
+    ids = stored(ranges.select(F.xxhash64("key.doc_id").alias("id_hash")).distinct())
+    if fits_budget(docs.sparkSession, ids.count() * BYTES_PER_VALUE):
+        hashed = docs.select("doc_id", "text", F.xxhash64(F.col("doc_id").cast("long")).alias("id_hash"))
+        docs = hashed.join(F.broadcast(ids), "id_hash", "left_semi")
     wanted = ranges.groupBy("key").agg(F.collect_list(F.struct(*ranges.drop("key").columns)).alias("ranges"))
     fetched = keyed_texts(docs).dropDuplicates(["key"]).join(wanted, "key")
     each_range = fetched.withColumn("text", F.col("text").cast("binary")).select("key", "text", F.inline("ranges"))
@@ -54,6 +62,24 @@ def chosen_rows(docs: DataFrame, choices: DataFrame, key: Column) -> DataFrame:
     return rows.join(choices, "key")
 
 
+def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that are ``kept``. ``verdicts`` have every row's ``key``, and keep a key at most once.
+
+    If the keys that lose a row fit the broadcast budget, they are filtered out where the texts are read. Only a
+    repeated row, of which one copy stays, is shuffled then.
+    """
+    verdicts = stored(verdicts.select("key", "kept"))
+    staying, going = verdicts.where("kept").select("key"), verdicts.where(~F.col("kept")).select("key")
+    if not fits_budget(docs.sparkSession, going.count() * 2 * BYTES_PER_VALUE):
+        return chosen_rows(docs, staying, row_key()).select("row.*")
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
+    kept = rows.join(F.broadcast(going), "key", "left_anti")
+    repeated = stored(staying.join(F.broadcast(going), "key", "left_semi"))
+    if not repeated.isEmpty():
+        kept = kept.union(rows.join(F.broadcast(repeated), "key", "left_semi").dropDuplicates(["key"]))
+    return kept.select("row.*")
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and have Spark release the shuffle files that led to them.
 

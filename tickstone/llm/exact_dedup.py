@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstone.llm import arrays
-from tickstone.llm.corpus import BLANK, KEY, chosen_rows, row_key, stored, whole_text
+from tickstone.llm.corpus import BLANK, KEY, kept_rows, row_key, stored, whole_text
 from tickstone.llm.grouping import with_group_totals
 
 # Spark gathers its sample of splitters in one place, so a splitter holds only so many leading bytes.
@@ -54,7 +54,7 @@ def find_copies(docs: DataFrame) -> DataFrame:
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that :func:`find_copies` keeps, unchanged and with all their columns."""
-    return chosen_rows(docs, find_copies(docs).where("kept").select("key"), row_key()).select("row.*")
+    return kept_rows(docs, find_copies(docs))
 
 
 def _compare_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickstone.llm import arrays
-from tickstone.llm.corpus import chosen_rows, keyed_texts, row_key, stored
+from tickstone.llm.corpus import kept_rows, keyed_texts
 from tickstone.llm.minhash import Similarity
 from tickstone.llm.similarity_join import BLOCK_ROWS, UNITS, classify_units
 
@@ -38,7 +38,7 @@ def jaccard_join(docs: DataFrame, similarity: Similarity = NEAR_COPY, block_rows
 def drop_near_copies(docs: DataFrame, similarity: Similarity = NEAR_COPY, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The rows of ``docs`` that :func:`jaccard_join` keeps, unchanged and with all their columns."""
     classes = classify_units(docs, _sketches(docs, similarity), similarity, count_links=False, block_rows=block_rows)
-    return chosen_rows(docs, stored(classes.where("is_first").select("key")), row_key()).select("row.*")
+    return kept_rows(docs, classes.withColumnRenamed("is_first", "kept"))
 
 
 def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:

@@ -5,12 +5,14 @@
    anchor form a neighbourhood, so a text travels about once and not once per band.
 3. In a crowded neighbourhood, texts are first compared with the anchor alone. Those close enough to
    it form a *core*, whose members need no comparing with each other.
-4. A neighbourhood is dealt into blocks of bounded size. Every two blocks, unless both lie in one
-   core, meet in a *tile*, which verifies its colliding pairs on their full shingle sets.
-5. Connected components join the tiles' findings into classes.
-
-No bucket is capped. The work for a huge group of copies or close near copies grows in line with its
-size. For a looser group it grows with the square, as its links do, but spreads over all executors.
+4. The shingles of crowds are counted. A text with many that no other has, such as a page that shares only
+   a template, is *aloof*: no two such texts can be linked. With still more, it cannot be linked at all.
+5. A neighbourhood is dealt into blocks of bounded size. Every two blocks, unless both lie in one core or
+   both are aloof, meet in a *tile*, which verifies its colliding pairs on their full shingle sets.
+6. Connected components join the tiles' findings into classes.
+
+No bucket is capped. The work for a huge group of copies, close near copies or templated pages grows in line with
+its size. For other groups it grows with the square, but spreads over all executors.
 """
 
 from __future__ import annotations
@@ -35,6 +37,7 @@ BLOCK_ROWS = 512
 
 # A longer text takes the place of several rows in a block, up to half of it.
 _BYTES_PER_ROW = 4096
+_SMALLEST_BLOCK_ROWS = 64
 
 
 def classify_units(
@@ -49,12 +52,13 @@ def classify_units(
     units = stored(units.withColumn("unit", F.monotonically_increasing_id()))
     folded = with_group_totals(units, "digest", "unit", F.min("unit").alias("node"), F.count("*").alias("copies"))
     units = stored(folded.drop("digest"))
-    load = F.least(F.greatest((F.col("end") - F.col("start")) / _BYTES_PER_ROW, F.lit(1)) / block_rows, F.lit(0.5))
     colliding = _with_collisions(units.where(F.col("unit") == F.col("node")))
-    wanted = colliding.select("key", "start", "end", "node", "copies", "collisions", load.alias("load"))
+    wanted = stored(colliding.select("key", "start", "end", "node", "copies", "collisions"))
+    wanted = wanted.withColumn("load", _load(wanted, block_rows))
     candidates = stored(with_excerpts(docs, wanted).drop("key", "start", "end"))
-    cores = stored(_cores(candidates, similarity, count_links))
-    compared = _tiles(candidates, cores).mapInArrow(partial(compare_tiles, similarity=similarity), LINKS)
+    crowded = stored(_in_crowds(candidates))
+    cores, aloof = stored(_cores(crowded, similarity, count_links)), stored(_aloof(crowded, similarity))
+    compared = _tiles(candidates, cores, aloof).mapInArrow(partial(compare_tiles, similarity=similarity), LINKS)
     links = stored(compared.union(_links_in_cores(cores)))
 
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
@@ -87,6 +91,47 @@ def _with_collisions(nodes: DataFrame) -> DataFrame:
     return nodes.join(collisions, "node")
 
 
+def _load(candidates: DataFrame, block_rows: int) -> Column:
+    """The share of a block that a node takes. Blocks shrink where one would exceed a task's fair share of the nodes."""
+    tasks = int(candidates.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_block = min(block_rows, max(candidates.count() // tasks, _SMALLEST_BLOCK_ROWS))
+    rows = F.greatest((F.col("end") - F.col("start")) / _BYTES_PER_ROW, F.lit(1))
+    # Sums of binary fractions are exact, so every step agrees on which neighbourhoods are crowded.
+    return F.ceil(F.least(rows / rows_per_block, F.lit(0.5)) * 2**20) / 2**20
+
+
+def _in_crowds(candidates: DataFrame) -> DataFrame:
+    """The candidates that lie in a neighbourhood of more than one block."""
+    members = candidates.select("node", "load", F.explode(F.array_distinct("collisions.anchor")).alias("anchor"))
+    crowded = with_group_totals(members, "anchor", "node", F.sum("load").alias("blocks"), having=F.col("blocks") > 1)
+    return candidates.join(crowded, "node", "left_semi")
+
+
+def _aloof(crowded: DataFrame, similarity: Similarity) -> DataFrame:
+    """The nodes that can be linked to no other of these, and whether they are ``isolated`` from all of ``crowded``.
+
+    Two texts have at most the smaller number s of their shared shingles in common, and their union also holds the
+    u and v that each has alone. So their similarity is at most s / (s + u + v).
+    """
+
+    def list_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in arrays.small_batches(batches):
+            sets = _shingle_sets(batch["text"], similarity)
+            sizes = np.array([len(shingles) for shingles in sets])
+            shingles, firsts, holders = np.unique(np.concatenate(sets), return_index=True, return_counts=True)
+            owner = arrays.owners_of(arrays.bounds_of(sizes))[firsts]
+            described = {"node": batch["node"].take(owner), "size": sizes[owner]}
+            yield pa.record_batch({"shingle": shingles.view(np.int64), "holders": holders, **described})
+
+    texts = crowded.select("node", "text")
+    listed = texts.mapInArrow(list_shingles, "shingle long, holders long, node long, size long")
+    counted = listed.groupBy("shingle").agg(F.sum("holders"), F.min("node"), F.min("size")).toDF(*listed.columns)
+    own = counted.where(F.col("holders") == 1).groupBy("node", "size").agg(F.count("*").alias("own"))
+    shared = F.col("size") - F.col("own")
+    aloof = own.where(shared / (shared + 2 * F.col("own")) < similarity.threshold)
+    return aloof.select("node", (shared / F.col("size") < similarity.threshold).alias("isolated"))
+
+
 def _cores(candidates: DataFrame, similarity: Similarity, mutual: bool) -> DataFrame:
     """The nodes that are close to their smallest anchor, if a crowd shares it; that anchor names their ``core``.
 
@@ -124,35 +169,54 @@ def _links_in_cores(cores: DataFrame) -> DataFrame:
     return members.select("node", F.col("core").alias("root"), (F.col("all_copies") - F.col("copies")).alias("links"))
 
 
-def _tiles(candidates: DataFrame, cores: DataFrame) -> DataFrame:
+def _tiles(candidates: DataFrame, cores: DataFrame, aloof: DataFrame) -> DataFrame:
     """Each node once for each tile that it is in, sorted by tile.
 
-    A neighbourhood's blocks below ``loose`` hold the nodes outside its largest core, and the blocks from
-    there up to ``blocks`` hold that core. A node in no core counts as a core of its own.
+    A neighbourhood's blocks form three ranges: its loose nodes, from ``core_from`` its largest core, and from
+    ``aloof_from`` up to ``blocks`` its aloof nodes. A node in no core counts as a core of its own.
     """
     members = (
-        candidates.join(cores.select("node", "core"), "node", "left")
+        candidates.join(cores.select("node", "core").join(aloof, "node", "full"), "node", "left")
         .withColumn("anchor", F.explode(F.array_distinct("collisions.anchor")))
+        .withColumn("isolated", F.when(F.isnull("core"), F.col("isolated")))
         .withColumn("core", F.coalesce("core", -1 - F.col("node")))
     )
-    shares = members.groupBy("anchor", F.greatest("core", F.lit(-1)).alias("core")).agg(F.sum("load").alias("load"))
-    largest = F.max(F.when(F.col("core") >= 0, F.struct("load", "core")))
-    settled_load = F.coalesce(largest["load"], F.lit(0))
-    loose = F.ceil(F.sum("load") - settled_load)
-    layouts = shares.groupBy("anchor").agg(
-        largest["core"].alias("largest_core"), loose.alias("loose"), (loose + F.ceil(settled_load)).alias("blocks")
-    )
-
-    def dealt_into(count: Column) -> Column:
-        return F.pmod(F.xxhash64("node", "anchor"), count)
-
-    settled, loose, blocks = F.col("core") == F.col("largest_core"), F.col("loose"), F.col("blocks")
+    core_from, aloof_from, blocks, other = map(F.col, ("core_from", "aloof_from", "blocks", "other"))
+    is_settled, is_aloof = F.col("core").eqNullSafe(F.col("largest_core")), F.col("crowded") & F.isnotnull("isolated")
+    low = F.when(is_settled, core_from).when(is_aloof, aloof_from).otherwise(0)
+    high = F.when(is_settled, aloof_from).when(is_aloof, blocks).otherwise(core_from)
+    # The blocks of a node's own range are left out, unless that is the loose one.
+    skipped = F.when(is_settled | is_aloof, high - low).otherwise(0)
     return (
-        salted_join(members, layouts.where(loose > 0), "anchor", "node")
-        .withColumn("block", F.when(settled, loose + dealt_into(blocks - loose)).otherwise(dealt_into(loose)))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.when(settled, loose).otherwise(blocks) - 1)))
+        salted_join(members, stored(_layouts(members)), "anchor", "node")
+        .where(~(is_aloof & F.col("isolated")) & (blocks > skipped))
+        .withColumn("block", low + F.pmod(F.xxhash64("node", "anchor"), high - low))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - skipped - 1)))
+        .withColumn("other", F.when(other >= low, other + skipped).otherwise(other))
         .withColumns({"first_block": F.least("block", "other"), "second_block": F.greatest("block", "other")})
         .select(*TILE, "block", "node", "copies", "core", "collisions", "text")
         .repartition(*TILE)
         .sortWithinPartitions(*TILE, "node")
     )
+
+
+def _layouts(members: DataFrame) -> DataFrame:
+    """Each anchor's ranges of blocks. Shingles were counted only in crowds, so elsewhere no node is aloof."""
+    load, isolated = F.col("load"), F.col("isolated")
+    shares = members.groupBy("anchor", F.greatest("core", F.lit(-1)).alias("core"), isolated)
+    crowded = F.sum(load) > 1
+
+    def load_of(condition: Column) -> Column:
+        return F.when(crowded, F.sum(F.when(condition, load).otherwise(0))).otherwise(0)
+
+    largest = F.max(F.when(F.col("core") >= 0, F.struct(load, "core")))
+    settled_load = F.coalesce(largest["load"], F.lit(0))
+    core_from = F.ceil(F.sum(load) - settled_load - load_of(isolated.isNotNull()))
+    aloof_from = core_from + F.ceil(settled_load)
+    return shares.agg(F.sum(load).alias("load")).groupBy("anchor").agg(
+        crowded.alias("crowded"),
+        largest["core"].alias("largest_core"),
+        core_from.alias("core_from"),
+        aloof_from.alias("aloof_from"),
+        (aloof_from + F.ceil(load_of(~isolated))).alias("blocks"),
+    )
