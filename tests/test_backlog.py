@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import UTC, datetime, timedelta
+from itertools import groupby
 from pathlib import Path
 
 import pytest
@@ -70,6 +71,14 @@ def test_a_drain_adds_nothing_that_the_worker_has_stored(spark, tmp_path, use_se
     assert stored_messages(store) == [[1, 6, 21], [7, 20], [4, 5]]
 
 
+def test_the_new_series_of_a_metric_get_neighbouring_ids(spark, tmp_path):
+    store = Store(spark, str(tmp_path))
+    sent = [delivery(number, name="abc"[number % 3], attributes={"host": str(number)}) for number in range(150)]
+    worker.store_messages(store, queue(spark, sent))
+    names_by_id = dict(store.series.select("series_id", "name").orderBy("series_id").collect())
+    assert [len(list(run)) for _, run in groupby(names_by_id.values())] == [50] * 3
+
+
 def test_a_small_batch_reads_only_footers_and_a_few_pages_of_a_growing_catalog(spark, tmp_path, use_settings):
     use_settings(COUNTED_READS)
     batch, cost = queue(spark, [delivery(1, name="metric 7"), delivery(2, name="new")]), {}

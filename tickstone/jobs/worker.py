@@ -24,8 +24,10 @@ from tickstone.session import cached, materialize, side_by_side
 from tickstone.sources.store import Store
 from tickstone.sources.table import Table
 
-# New series are numbered in this many interleaved sequences, so that no task numbers them all.
-_ID_SEQUENCES = 4096
+# A batch's new series are numbered in many sequences, so that no task numbers them all. The sequences of one
+# metric lie next to each other, which lets a query skip the rows of other metrics by their ids.
+_NAME_GROUPS = 64
+_SEQUENCES_PER_NAME = 256
 _LARGEST_ID = 2**63 - 1
 _BYTES_PER_KEY = 3 * BYTES_PER_VALUE
 
@@ -91,19 +93,20 @@ def register_series(store: Store, points: DataFrame, first_by: str = "msg_id") -
         return Groups(table, ["series_key"], F.col("points"), _BYTES_PER_KEY * wanted)
 
     if new:
-        added = store.catalog.append(_new_series(store, by_key(ids.where(is_new)).attach(points), first_by))
+        added = store.catalog.append(_new_series(store, by_key(ids.where(is_new)).attach(points), new, first_by))
         numbered = ids.drop("series_id").join(added.select("series_key", "series_id"), "series_key")
         ids = ids.where(~is_new).unionByName(numbered)
     return by_key(ids)
 
 
-def _new_series(store: Store, points: DataFrame, first_by: str) -> DataFrame:
+def _new_series(store: Store, points: DataFrame, count: int, first_by: str) -> DataFrame:
     first_free, last_free = _free_ids(store.catalog)
     bounds = messages.series_bounds().alias("explicit_bounds")
     first_point = F.min_by(F.struct("name", "description", "unit", "type", "labels", bounds), first_by)
-    sequence = F.pmod(F.xxhash64("series_key"), _ID_SEQUENCES)
+    name_group = F.pmod(F.xxhash64("first.name"), _NAME_GROUPS)
+    sequence = name_group * _SEQUENCES_PER_NAME + F.pmod(F.xxhash64("series_key"), _SEQUENCES_PER_NAME)
     place_in_sequence = F.row_number().over(Window.partitionBy(sequence).orderBy("series_key")).cast("bigint")
-    new_id = first_free + sequence + (place_in_sequence - 1) * _ID_SEQUENCES
+    new_id = first_free + sequence * count + (place_in_sequence - 1)
     firsts = points.groupBy("series_key").agg(first_point.alias("first"))
     return firsts.select(
         F.when(new_id <= last_free, new_id).otherwise(F.raise_error("out of series ids")).alias("series_id"),
@@ -119,13 +122,17 @@ def _free_ids(catalog: Table) -> tuple[int, int]:
 
     A loaded catalog may use the whole 64-bit range. Then the longest run between its 4,096 sections is taken.
     """
-    series, highest = catalog.read(), 0
+    series, batches = catalog.read(), catalog.batches()
     # The newest batch usually has the highest id, and then Parquet statistics rule out all other batches.
-    for rows in (*(catalog.read(newest.token) for newest in catalog.batches()[1:][-1:]), series):
-        highest = rows.where(F.col("series_id") > highest).agg(F.max("series_id")).first()[0] or highest
+    at_least = _highest_id(catalog.read(batches[-1].token), 0) if len(batches) > 1 else 0
+    highest = _highest_id(series, at_least) if batches else 0
     if highest < _LARGEST_ID // 2:
         return highest + 1, _LARGEST_ID
     sections = series.groupBy(F.shiftright("series_id", 52)).agg(F.min("series_id"), F.max("series_id")).collect()
     used = [(0, 0), *sorted((low, high) for _, low, high in sections if low >= 0)]
     runs = ((before[1] + 1, after[0] - 1) for before, after in pairwise(used))
     return max(runs, key=lambda run: run[1] - run[0])
+
+
+def _highest_id(series: DataFrame, at_least: int) -> int:
+    return series.where(F.col("series_id") > at_least).agg(F.max("series_id")).first()[0] or at_least

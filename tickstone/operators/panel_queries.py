@@ -95,9 +95,9 @@ def check_queries(metrics: Metrics, queries: DataFrame) -> DataFrame:
             "aggregation": F.when(F.col("kind") != CONSTANT, F.col("aggregation")),
         }
     )
-    per_series = ["refusal", "kind", has_fn, "quantile", *_GRID_COLUMNS[1:]]
-    shared = {"read_id": _first_query(*per_series), "same_as": _first_query(*per_series, "endpoint", "expr")}
-    return checked.withColumns(_outcome() | shared)
+    per_series = ["refusal", "kind", "has_fn", "quantile", *_GRID_COLUMNS[1:]]
+    with_reads = checked.withColumns(_outcome() | {"has_fn": has_fn}).withColumn("read_id", _first_query(*per_series))
+    return with_reads.withColumn("same_as", _first_query(*per_series, "endpoint", "expr")).drop("has_fn")
 
 
 def runnable(checked: DataFrame) -> DataFrame:
