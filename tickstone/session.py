@@ -19,6 +19,8 @@ RUNTIME_DEFAULTS = {
     # Facts are joined to their series and then grouped by series and time. Spark would reuse the
     # join's partitioning for that and leave a hot series in one task; this makes it split the series.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A batch is held in the JVM's direct memory and, more than once, in the Python worker.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "7m",
     # The legacy INT96 encoding has no statistics, so time filters could not skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
