@@ -1,4 +1,5 @@
 import random
+import weakref
 from functools import cache
 
 import numpy as np
@@ -93,6 +94,12 @@ def test_a_vocabulary_that_joins_punctuation_to_words_is_not_cut_there():
     assert ids.tolist() == [2, 0, 1]
 
 
+def test_an_encoder_is_freed_as_soon_as_its_worker_drops_it():
+    path = vocabulary_file("word_bpe_49k.json")
+    dropped = weakref.ref(Encoder(path.read_bytes(), path.suffix))
+    assert dropped() is None
+
+
 def counted(doc_id, text):
     return doc_id, len((text or "").encode()), len(library("byte_bpe_50k.json")(text or ""))
 

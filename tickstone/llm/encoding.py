@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterator
-from functools import partial
 from itertools import pairwise, product
 from pathlib import Path
 from string import ascii_letters, digits, punctuation
@@ -27,7 +26,7 @@ from tokenizers import Tokenizer
 
 from tickstone.llm import arrays
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 
 # A worker remembers the ids of up to so many pieces of up to so many bytes.
 _REMEMBERED_PIECES = 1_000_000
@@ -79,15 +78,13 @@ class Encoder:
         self._marks: set[str] = set()
         self._parts = np.zeros((256, 256), bool)
         if suffix == ".model":
-            model = SentencePieceProcessor(model_proto=content)
-            self._call = lambda pieces: pa.array(model.encode(_strings(pieces), num_threads=1), _IDS)
+            self._library = SentencePieceProcessor(model_proto=content)
         else:
-            tokenizer = Tokenizer.from_buffer(content)
+            self._library = tokenizer = Tokenizer.from_buffer(content)
             tokenizer.no_truncation()
             tokenizer.no_padding()
             # It would only trim the offsets by which tokens find their pieces.
             tokenizer.post_processor = None
-            self._call = partial(self._call_tokenizer, tokenizer)
             self._marks = {mark for mark in _ASCII_MARKS + _IDEOGRAPHIC_MARKS if _ends_words(tokenizer, mark)}
             self._parts = _parted_bytes(tokenizer)
             for added in tokenizer.get_added_tokens_decoder().values():
@@ -99,7 +96,8 @@ class Encoder:
                 self._begins_word[added.content.encode()[0]] = False
                 if added.rstrip or added.content.split() != [added.content]:
                     self._begins_word[:] = False
-        self._known, self._known_ids = pa.array([], pa.large_binary()), pa.array([], _IDS)
+        # In chunks, so that remembering more never copies what is known.
+        self._known, self._known_ids = pa.chunked_array([], pa.large_binary()), pa.chunked_array([], _IDS)
         probe = pa.array([_PROBE])
         if self.ids(probe)[0].tolist() != self._call(probe)[0].as_py():
             self._begins_word[:] = False
@@ -142,6 +140,8 @@ class Encoder:
             if len(cuts) > 1:
                 done = cuts[-1]
                 yield arrays.cut(data, cuts), np.searchsorted(cuts[:-1], text_bounds)
+                # Arrow would keep a batch's working memory for the worker's whole life.
+                pa.default_memory_pool().release_unused()
 
     def _blanks_before_words(self, data: np.ndarray) -> np.ndarray:
         """For each offset up to the end of ``data``, whether a blank stands there and a word follows it."""
@@ -175,19 +175,21 @@ class Encoder:
         new = distinct.filter(is_new)
         calls = [self._call(new[part]) for part in arrays.even_slices(new, _BYTES_PER_CALL)]
         new_ids = pa.concat_arrays([pa.array([], _IDS), *calls])
-        ids = pa.concat_arrays([self._known_ids.filter(found.is_valid()), new_ids])
+        ids = pa.concat_arrays([*self._known_ids.filter(found.is_valid()).chunks, new_ids])
         self._remember(new, new_ids)
         places = np.empty(len(distinct), np.int32)
         places[np.concatenate([old, np.flatnonzero(is_new)])] = np.arange(len(distinct))
         return places[encoded.indices.to_numpy()], ids
 
-    def _call_tokenizer(self, tokenizer: Tokenizer, pieces: pa.Array) -> pa.Array:
+    def _call(self, pieces: pa.Array) -> pa.Array:
         """Each piece's ids. An input costs as much as a word, so pieces are joined wherever a cut would be safe."""
+        if isinstance(self._library, SentencePieceProcessor):
+            return pa.array(self._library.encode(_strings(pieces), num_threads=1), _IDS)
         data, bounds = arrays.flatten(pieces)
         joins = self._blanks_before_words(data)[bounds[1:-1]] & (np.diff(bounds)[1:] > 1)
         apart = np.concatenate([[True], ~joins, [True]])
         inputs = _strings(arrays.cut(data, bounds[apart]))
-        encoding = tokenizer.encode(inputs, is_pretokenized=True, add_special_tokens=False)
+        encoding = self._library.encode(inputs, is_pretokenized=True, add_special_tokens=False)
         code_points = arrays.bounds_of(arrays.starts_character(data))[bounds]
         token_starts = code_points[apart][encoding.word_ids] + [start for start, _ in encoding.offsets]
         counts = np.bincount(np.searchsorted(code_points[1:-1], token_starts, "right"), minlength=len(pieces))
@@ -195,10 +197,10 @@ class Encoder:
 
     def _remember(self, pieces: pa.Array, ids: pa.Array) -> None:
         room = _REMEMBERED_PIECES - len(self._known)
-        if room > 0:
+        if room > 0 and len(pieces):
             short = pc.less_equal(pc.binary_length(pieces), _REMEMBERED_BYTES)
-            self._known = pa.concat_arrays([self._known, pieces.filter(short)[:room]])
-            self._known_ids = pa.concat_arrays([self._known_ids, ids.filter(short)[:room]])
+            self._known = pa.chunked_array([*self._known.chunks, pieces.filter(short)[:room]])
+            self._known_ids = pa.chunked_array([*self._known_ids.chunks, ids.filter(short)[:room]])
 
 
 def _ends_words(tokenizer: Tokenizer, mark: str) -> bool:
