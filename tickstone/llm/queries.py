@@ -170,7 +170,7 @@ def standard_packing(docs: DataFrame) -> DataFrame:
     """The pieces of sequences of :data:`SEQUENCE_TOKENS` word-BPE tokens, with their ids and checksums."""
     pieces = pack_documents(docs, vocabulary_file("word_bpe_49k.json"), END_OF_DOCUMENT, SEQUENCE_TOKENS)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "row_id", "ids")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
