@@ -7,7 +7,7 @@ from dataclasses import asdict, dataclass, fields
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tickstone.jobs.worker import find_series, store_messages
+from tickstone.jobs.worker import store_messages
 from tickstone.operators import messages
 from tickstone.operators.ordering import with_position
 from tickstone.schemas import HISTOGRAM
@@ -56,25 +56,21 @@ def drain_queue(store: Store, deliveries: DataFrame, batch_messages: int) -> Dat
 def _store_batch(store: Store, deliveries: DataFrame, cut: _Cut) -> None:
     token = f"batch{cut.batch_no}"
 
-    def plan(unseen: DataFrame) -> None:
+    def plan(unseen: DataFrame, series: DataFrame) -> None:
         described = {name: F.lit(value).cast("bigint") for name, value in asdict(cut).items()}
-        store.drain_plan.append(_additions(store, unseen).withColumns(described), token)
+        store.drain_plan.append(_additions(unseen, series).withColumns(described), token)
 
     store_messages(store, deliveries.where(F.col("msg_id").between(cut.first_msg_id, cut.last_msg_id)), plan)
     store.drain_log.append(store.drain_plan.read().where(F.col("batch_no") == cut.batch_no), token)
 
 
-def _additions(store: Store, unseen: DataFrame) -> DataFrame:
+def _additions(unseen: DataFrame, series: DataFrame) -> DataFrame:
     """One row that counts what storing the messages will add."""
-    is_stored, is_histogram = F.col("reason").isNull(), F.col("type") == HISTOGRAM
-    series, known = find_series(store, messages.accepted(unseen)).agg(F.count("*"), F.count("series_id")).first()
-    return unseen.agg(
-        F.count_if(is_stored & ~is_histogram).alias("sample_rows"),
-        F.count_if(is_stored & is_histogram).alias("histogram_rows"),
-        F.count_if(~is_stored).alias("dead_letters"),
-        F.lit(known).cast("bigint").alias("known_series"),
-        F.lit(series - known).cast("bigint").alias("new_series"),
-    )
+    table = F.when(F.col("reason").isNotNull(), "dead_letters").when(F.col("type") == HISTOGRAM, "histogram_rows")
+    standing = F.when(F.col("series_id").isNull(), "new_series").otherwise("known_series")
+    counted = unseen.select(table.otherwise("sample_rows").alias("counts_as")).union(series.select(standing))
+    names = ("sample_rows", "histogram_rows", "dead_letters", "known_series", "new_series")
+    return counted.agg(*(F.count_if(F.col("counts_as") == name).alias(name) for name in names))
 
 
 def _last_row(batches: Table) -> Row | None:

@@ -32,10 +32,13 @@ _LARGEST_ID = 2**63 - 1
 _BYTES_PER_KEY = 3 * BYTES_PER_VALUE
 
 
-def store_messages(store: Store, deliveries: DataFrame, announce: Callable[[DataFrame], None] | None = None) -> None:
+def store_messages(
+    store: Store, deliveries: DataFrame, announce: Callable[[DataFrame, DataFrame], None] | None = None
+) -> None:
     """Register the series of queue deliveries, append their rows and keep the bad ones as dead letters.
 
-    Before anything is written, ``announce`` is shown the decoded messages that the store has not handled yet.
+    Before anything is written, ``announce`` is shown the decoded messages that the store has not handled yet, and
+    their series as :func:`find_series` gives them.
     """
     decoded = messages.decode_messages(messages.distinct_messages(deliveries)).withColumns(
         {"series_key": messages.series_key(), "data": F.when(F.col("reason").isNotNull(), F.col("data"))}
@@ -50,9 +53,11 @@ def store_messages(store: Store, deliveries: DataFrame, announce: Callable[[Data
             return
         seen = store.handled.read(days=set(days)).where(F.col("msg_id").between(lowest, highest))
         unseen = batch if seen.isEmpty() else materialize(batch.join(seen.select("msg_id"), "msg_id", "left_anti"))
+        found = find_series(store, messages.accepted(unseen))
         if announce:
-            announce(unseen)
-        points = register_series(store, messages.accepted(unseen)).attach(messages.storable(unseen), "series_id")
+            announce(unseen, found)
+        ids = _complete_series(store, messages.accepted(unseen), found, "msg_id")
+        points = ids.attach(messages.storable(unseen), "series_id")
         is_histogram = F.col("type") == HISTOGRAM
         news = {
             "samples": points.where(~is_histogram),
@@ -86,7 +91,11 @@ def register_series(store: Store, points: DataFrame, first_by: str = "msg_id") -
     The catalog is searched once. Stored series are never changed. A new series takes its description,
     unit and type from its point with the lowest ``first_by``, and an unused id.
     """
-    ids, is_new = find_series(store, points), F.col("series_id").isNull()
+    return _complete_series(store, points, find_series(store, points), first_by)
+
+
+def _complete_series(store: Store, points: DataFrame, ids: DataFrame, first_by: str) -> Groups:
+    is_new = F.col("series_id").isNull()
     wanted, new = ids.agg(F.count("*"), F.count_if(is_new)).first()
 
     def by_key(table: DataFrame) -> Groups:
