@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -70,7 +72,17 @@ def slices_by_weight(weights: np.ndarray, budget: int) -> Iterator[slice]:
 
 def small_batches(batches: Iterator[pa.RecordBatch], budget: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Spark's batches, which hold a number of rows, cut to a number of bytes of ``text``."""
-    return (batch[part] for batch in batches for part in even_slices(batch["text"], budget))
+    for batch in batches:
+        release_memory()
+        yield from (batch[part] for part in even_slices(batch["text"], budget))
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back. A worker outlives its tasks, and its allocators would keep the peak of each."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(c_library := ctypes.CDLL(None), "malloc_trim"):
+        c_library.malloc_trim(0)
 
 
 @dataclass(frozen=True)

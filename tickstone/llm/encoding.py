@@ -140,8 +140,7 @@ class Encoder:
             if len(cuts) > 1:
                 done = cuts[-1]
                 yield arrays.cut(data, cuts), np.searchsorted(cuts[:-1], text_bounds)
-                # Arrow would keep a batch's working memory for the worker's whole life.
-                pa.default_memory_pool().release_unused()
+                arrays.release_memory()
 
     def _blanks_before_words(self, data: np.ndarray) -> np.ndarray:
         """For each offset up to the end of ``data``, whether a blank stands there and a word follows it."""
