@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstone.operators.selection import BYTES_PER_VALUE, fits_budget
+from tickstone.operators.selection import fits_budget
 from tickstone.session import configure, materialize
 
 BLANK = r"[\x20\x09-\x0D]"
@@ -14,6 +14,8 @@ NOT_BLANK = r"[^\x20\x09-\x0D]"
 KEY = "struct<doc_id: long, content: long>"
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# What a key takes while its broadcast table is being built.
+_BYTES_PER_KEY = 128
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,7 +45,7 @@ def with_excerpts(docs: DataFrame, ranges: DataFrame) -> DataFrame:
     A text moves at most once. If the wanted ids fit the broadcast budget, no other text moves at all.
     """
     ids = stored(ranges.select(F.xxhash64("key.doc_id").alias("id_hash")).distinct())
-    if fits_budget(docs.sparkSession, ids.count() * BYTES_PER_VALUE):
+    if fits_budget(docs.sparkSession, ids.count() * _BYTES_PER_KEY):
         hashed = docs.select("doc_id", "text", F.xxhash64(F.col("doc_id").cast("long")).alias("id_hash"))
         docs = hashed.join(F.broadcast(ids), "id_hash", "left_semi")
     wanted = ranges.groupBy("key").agg(F.collect_list(F.struct(*ranges.drop("key").columns)).alias("ranges"))
@@ -70,7 +72,7 @@ def kept_rows(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """
     verdicts = stored(verdicts.select("key", "kept"))
     staying, going = verdicts.where("kept").select("key"), verdicts.where(~F.col("kept")).select("key")
-    if not fits_budget(docs.sparkSession, going.count() * 2 * BYTES_PER_VALUE):
+    if not fits_budget(docs.sparkSession, going.count() * _BYTES_PER_KEY):
         return chosen_rows(docs, staying, row_key()).select("row.*")
     rows = docs.select(row_key().alias("key"), F.struct("*").alias("row"))
     kept = rows.join(F.broadcast(going), "key", "left_anti")
