@@ -67,6 +67,34 @@ def test_every_matching_and_set_operation_equals_a_nested_loop(spark, how):
         assert_same_rows(match.keep(operation).drop("labels"), [(one[0], *one[2:]) for one in elements])
 
 
+@pytest.mark.parametrize("matching", vectors.MATCHINGS)
+def test_a_comparison_can_filter_and_leaves_the_values_alone(spark, matching):
+    match = vectors.VectorMatch(frame(spark, LEFT, VECTOR), frame(spark, RIGHT, VECTOR))
+    values, sign = {one[0]: one[3] for one in LEFT + RIGHT}, -1 if matching == vectors.ONE_TO_MANY else 1
+    greater = [(number, excess) for number, *_, excess in subtracted_by_hand(matching) if (excess or 0) > 0]
+    expected = [(number, values[number], values[number] - sign * excess) for number, excess in greater]
+    assert_same_rows(match.where(">", matching).select("id", "value", "partner_value"), expected)
+    assert expected
+
+
+def test_a_vector_meets_constants_and_its_own_past(spark):
+    vector = frame(spark, [(n, {"job": "x"}, at(60 * n), float(n * n)) for n in range(3)], VECTOR)
+    assert rows(vectors.with_number(vector, "-", 1).select("value")) == [(-1.0,), (0.0,), (3.0,)]
+    inverse = vectors.with_number(vector, "/", 8, number_first=True)
+    assert rows(inverse.select("id", "value")) == [(0, math.inf), (1, 8.0), (2, 2.0)]
+    growth = vectors.combine(vector, vectors.offset(vector, 60), "-")
+    assert rows(growth.select("id", "value")) == [(0, None), (1, 1.0), (2, 3.0)]
+
+
+def test_a_label_is_derived_only_from_a_source_that_matches_whole(spark):
+    addresses = [{"address": "a:80"}, {"address": "b:80\n", "host": "kept"}, {"address": ":1", "host": "gone"}, {}]
+    vector = frame(spark, [(n, labels, at(0), 1.0) for n, labels in enumerate(addresses)], VECTOR)
+    derived = vectors.replace_label(vector, "host", "address", r"(.*):\d+")
+    assert rows(derived.select("id", F.col("labels")["host"])) == [(0, "a"), (1, "kept"), (2, None), (3, None)]
+    defaulted = vectors.replace_label(vector, "host", "host", "", "none")
+    assert rows(defaulted.select(F.col("labels")["host"])) == [("gone",), ("kept",), ("none",), ("none",)]
+
+
 def test_zero_divisors_and_nan_follow_floating_point_rules(spark):
     pairs = [(1.0, 0.0), (-1.0, 0.0), (0.0, 0.0), (7.0, 2.0), (math.nan, 1.0)]
     left, right = (

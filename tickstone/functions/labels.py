@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -17,6 +19,16 @@ def label(key: str) -> Column:
     return F.coalesce(F.col("labels")[key], F.lit("")).alias(key)
 
 
+def values_of(keys: Sequence[str]) -> Column:
+    """Several labels as one list, to group or join by."""
+    return F.array(*map(label, keys)).cast("array<string>")
+
+
+def from_values(keys: Sequence[str], values: Column | str) -> Column:
+    """The labels that a list of :func:`values_of` distinct ``keys`` stands for, without the empty ones."""
+    return non_empty(F.map_from_arrays(F.lit(list(keys)).cast("array<string>"), values))
+
+
 def entry(key: Column | str, value: Column) -> Column:
     """A key and value in the form that ``map_entries`` returns."""
     return F.struct(F.lit(key).alias("key"), value.alias("value"))

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstone.functions import labels
+from tickstone.functions.times import MICROS
 from tickstone.operators.aggregate import aggregate_points
 from tickstone.operators.joins import Groups
 from tickstone.session import materialize
@@ -52,7 +53,16 @@ def _comparison(holds: Operation) -> Operation:
     return compare
 
 
-# Dividing by zero gives an infinity or NaN, not an error. A comparison gives 1 or 0.
+# A comparison gives 1 or 0.
+COMPARISONS: dict[str, Operation] = {
+    "==": _comparison(operator.eq),
+    "!=": _comparison(operator.ne),
+    "<": _comparison(operator.lt),
+    "<=": _comparison(operator.le),
+    ">": _comparison(operator.gt),
+    ">=": _comparison(operator.ge),
+}
+# Dividing by zero gives an infinity or NaN, not an error.
 OPERATIONS: dict[str, Operation] = {
     "+": operator.add,
     "-": operator.sub,
@@ -60,12 +70,7 @@ OPERATIONS: dict[str, Operation] = {
     "/": _divide,
     "%": _remainder,
     "^": F.pow,
-    "==": _comparison(operator.eq),
-    "!=": _comparison(operator.ne),
-    "<": _comparison(operator.lt),
-    "<=": _comparison(operator.le),
-    ">": _comparison(operator.gt),
-    ">=": _comparison(operator.ge),
+    **COMPARISONS,
 }
 
 
@@ -87,7 +92,7 @@ class VectorMatch:
     ) -> None:
         if on is not None and ignoring:
             raise ValueError("match either on some labels or ignoring some, not both")
-        key = labels.label_set(_other_labels(ignoring)) if on is None else _values_of(on)
+        key = labels.label_set(_other_labels(ignoring)) if on is None else labels.values_of(on)
         self._sides = {"left": left.withColumn("_match", key), "right": right.withColumn("_match", key)}
         self._include = list(include)
         self._groups = Groups(materialize(self._count()), ["tick", "_match"], F.greatest(*map(_elements, self._sides)))
@@ -100,21 +105,14 @@ class VectorMatch:
         Only matched elements have a value, and a group that fails affects no other.
         """
         _check_choice("operation", operation, OPERATIONS)
-        _check_choice("matching", matching, MATCHINGS)
-        own, other = ("right", "left") if matching == ONE_TO_MANY else ("left", "right")
-        rivals = F.greatest(_elements(own), _elements(other)) if matching == ONE_TO_ONE else _elements(other)
-        outcome = F.when(_elements(other) == 0, UNMATCHED).when(rivals > 1, AMBIGUOUS).otherwise(MATCHED)
-        values = {own: F.col("value").cast("double"), other: F.col(f"_{other}_value")}
-        results = {"value": F.when(outcome == MATCHED, OPERATIONS[operation](values["left"], values["right"]))}
-        partner = [f"_{other}_value"]
-        if self._include:
-            partner.append(f"_{other}_entries")
-            extended = F.map_concat(labels.without("labels", *self._include), F.map_from_entries(partner[-1]))
-            results["labels"] = F.when(outcome == MATCHED, extended).otherwise(F.col("labels"))
-        counts = ["left_elements", "right_elements"]
-        elements = self._sides[own].drop(*counts, "outcome")
-        calculated = self._groups.attach(elements, *counts, *partner).withColumns(results)
-        return calculated.select(*elements.drop("_match").columns, *counts, outcome.alias("outcome"))
+        result = F.when(F.col("outcome") == MATCHED, OPERATIONS[operation](*_operands(matching)))
+        return self._paired(matching).withColumn("value", result).drop("partner_value")
+
+    def where(self, comparison: str, matching: str = ONE_TO_ONE) -> DataFrame:
+        """The matched elements for which left and right compare so, with their own value and the ``partner_value``."""
+        _check_choice("comparison", comparison, COMPARISONS)
+        paired = matched(self._paired(matching))
+        return paired.where(COMPARISONS[comparison](*_operands(matching)) == 1)
 
     def keep(self, operation: str) -> DataFrame:
         """The elements that a set operation keeps, unchanged and each as often as it came.
@@ -128,6 +126,21 @@ class VectorMatch:
             return self._sides["left"].drop("_match").unionByName(additions, allowMissingColumns=True)
         return self._having("left", "right", matches=operation == "and")
 
+    def _paired(self, matching: str) -> DataFrame:
+        _check_choice("matching", matching, MATCHINGS)
+        own, other = ("right", "left") if matching == ONE_TO_MANY else ("left", "right")
+        rivals = F.greatest(_elements(own), _elements(other)) if matching == ONE_TO_ONE else _elements(other)
+        outcome = F.when(_elements(other) == 0, UNMATCHED).when(rivals > 1, AMBIGUOUS).otherwise(MATCHED)
+        partner, results = [F.col(f"_{other}_value").alias("partner_value")], {"outcome": outcome}
+        if self._include:
+            partner.append(F.col(f"_{other}_entries"))
+            extended = F.map_concat(labels.without("labels", *self._include), F.map_from_entries(partner[-1]))
+            results["labels"] = F.when(outcome == MATCHED, extended).otherwise(F.col("labels"))
+        counts = ["left_elements", "right_elements"]
+        elements = self._sides[own].drop(*counts, "outcome", "partner_value")
+        paired = self._groups.attach(elements, *counts, *partner).withColumns(results)
+        return paired.select(*elements.drop("_match").columns, *counts, "outcome", "partner_value")
+
     def _having(self, own: str, other: str, matches: bool) -> DataFrame:
         elements = self._sides[own]
         marked = self._groups.attach(elements, (_elements(other) > 0).alias("_matches"))
@@ -173,17 +186,44 @@ def matched(calculated: DataFrame) -> DataFrame:
 def aggregate_vector(vector: DataFrame, aggregation: str, by: Sequence[str] = ()) -> DataFrame:
     """The vector with one element per tick and values of the ``by`` labels, which shows those that are not empty."""
     keys = list(dict.fromkeys(by))
-    combined = aggregate_points(vector.withColumn("_group", _values_of(keys)), ["_group"], [aggregation])
-    shown = labels.non_empty(F.map_from_arrays(F.lit(keys).cast("array<string>"), "_group"))
+    combined = aggregate_points(vector.withColumn("_group", labels.values_of(keys)), ["_group"], [aggregation])
+    shown = labels.from_values(keys, "_group")
     return combined.select(shown.alias("labels"), "tick", F.col(f"{aggregation}_value").alias("value"))
 
 
-def _elements(side: str) -> Column:
-    return F.col(f"{side}_elements")
+def with_number(vector: DataFrame, operation: str, number: float, number_first: bool = False) -> DataFrame:
+    """The vector with one of :data:`OPERATIONS` between each value and a constant."""
+    _check_choice("operation", operation, OPERATIONS)
+    operands = F.col("value").cast("double"), F.lit(float(number))
+    return vector.withColumn("value", OPERATIONS[operation](*(operands[::-1] if number_first else operands)))
 
 
-def _values_of(keys: Sequence[str]) -> Column:
-    return F.array(*map(labels.label, keys)).cast("array<string>")
+def offset(vector: DataFrame, seconds: int) -> DataFrame:
+    """The vector as it was so many ``seconds`` before each tick, to match it with its own present."""
+    return vector.withColumn("tick", F.timestamp_micros(F.unix_micros("tick") + seconds * MICROS))
+
+
+def replace_label(
+    vector: DataFrame, target: str, source: str, pattern: str = "(.*)", replacement: str = "$1"
+) -> DataFrame:
+    """Derive the label ``target`` from ``source``, so that vectors which name one thing differently can be matched.
+
+    An element changes only if the Java regular expression matches its whole source label, where missing means empty.
+    ``replacement`` may use the pattern's groups as ``$1`` and so on. An empty result removes the target.
+    """
+    whole, value = rf"(?s)\A(?:{pattern})\z", labels.label(source)
+    derived = labels.non_empty(F.create_map(F.lit(target), F.regexp_replace(value, whole, replacement)))
+    replaced = F.map_concat(labels.without("labels", target), derived)
+    return vector.withColumn("labels", F.when(value.rlike(whole), replaced).otherwise(F.col("labels")))
+
+
+def _operands(matching: str) -> tuple[Column, Column]:
+    own, partner = F.col("value").cast("double"), F.col("partner_value")
+    return (partner, own) if matching == ONE_TO_MANY else (own, partner)
+
+
+def _elements(side: str) -> Column:
+    return F.col(f"{side}_elements")
 
 
 def _other_labels(ignoring: Sequence[str]) -> Column:

@@ -7,14 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickstone.functions.labels import NAME_LABEL, only
-from tickstone.functions.times import MINUTE, Grid
-from tickstone.operators import counters, vectors
+from tickstone.functions.labels import NAME_LABEL, label, only
+from tickstone.functions.times import HOUR, MINUTE, Grid
+from tickstone.operators import counters, ranking, vectors
 from tickstone.operators.downsample import last_per_step
 from tickstone.operators.label_index import LabelIndex, Matcher
 from tickstone.operators.selection import Selection, report_times, select_counters, select_gauges
 from tickstone.operators.traffic import is_server_error
-from tickstone.plans.fleet import BACKLOG, CPU_BUSY, NIGHT, ROUTE, SERVICE, WEB_CALLS, ZONE
+from tickstone.plans.fleet import BACKLOG, CPU_BUSY, NIGHT, PEER, PEER_CALLS, ROUTE, SERVICE, WEB_CALLS, ZONE
 from tickstone.session import materialize, new_folder
 from tickstone.sources.snapshot import Snapshot
 
@@ -67,6 +67,41 @@ def vector_set_operations(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stacked("operation", kept, "series_id", "name", "tick", "value")
 
 
+def peer_load_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Processors that are over one and a half times as busy as the median of their service, if it has three or more."""
+    gauges = select_gauges(Snapshot(spark, data_dir), CPU_BUSY)
+    points = last_per_step(gauges.rows, Grid.over(NIGHT, 5 * MINUTE))
+    loads = materialize(gauges.describe(points, only("labels", SERVICE).alias("labels")))
+    medians = ranking.quantile_vector(loads, 0.5, [SERVICE]).where(F.col("elements") >= 3)
+    match = vectors.VectorMatch(loads, vectors.with_number(medians, "*", 1.5), on=[SERVICE])
+    outliers = match.where(">", vectors.MANY_TO_ONE)
+    return outliers.select("series_id", label(SERVICE), "tick", "value", F.col("partner_value").alias("threshold"))
+
+
+def traffic_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """At each quarter hour, the five services that have kept the smallest share of their calls of an hour before."""
+    calls = materialize(_call_rates(Snapshot(spark, data_dir), WEB_CALLS, SERVICE))
+    before = vectors.offset(calls.where(F.col("value") > 0), HOUR)
+    # Rounding lets equal shares tie, in whatever order their rates were added up.
+    shares = vectors.matched(vectors.combine(calls, before, "/")).withColumn("value", F.round("value", 9))
+    worst = ranking.top_elements(shares.where(F.col("value") < 1), 5, lowest=True)
+    return worst.select("tick", "rank", label(SERVICE), F.col("value").alias("kept_share"))
+
+
+def peer_call_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The calls that others say they make to each service, over those it says it serves; unmatched if it is silent."""
+    snapshot = Snapshot(spark, data_dir)
+    made = materialize(vectors.replace_label(_call_rates(snapshot, PEER_CALLS, PEER), SERVICE, source=PEER))
+    served = _call_rates(snapshot, WEB_CALLS, SERVICE).where(F.col("value") > 0)
+    return vectors.combine(made, served, "/", on=[SERVICE]).select(label(SERVICE), "tick", "outcome", "value")
+
+
+def _call_rates(snapshot: Snapshot, name: str, by: str) -> DataFrame:
+    calls = select_counters(snapshot, name)
+    rates = counters.rate(calls.rows, Grid.over(NIGHT, 15 * MINUTE, lookback_seconds=15 * MINUTE))
+    return vectors.aggregate_vector(calls.describe(rates, only("labels", by).alias("labels")), "sum", [by])
+
+
 def _stacked(heading: str, results: dict[str, DataFrame], *columns: str) -> DataFrame:
     parts = (rows.select(F.lit(name).alias(heading), *columns) for name, rows in results.items())
     return reduce(DataFrame.union, parts)

@@ -55,3 +55,38 @@ SELECT operation, series_id, name, tick, value FROM (
     UNION ALL SELECT 'or', * FROM busy
     UNION ALL SELECT 'or', * FROM behind ANTI JOIN busy USING (tick, service_name, site_zone))
 """
+
+PEER_LOAD_OUTLIERS = f"""
+SELECT series_id, {label("service_name")}, tick, value, 1.5 * quantile_cont(value, 0.5) OVER peers AS threshold
+FROM {last_per_step(f"type = 'gauge' AND name = 'cpu_busy_ratio' AND {AT_NIGHT}", 300)}
+WINDOW peers AS (PARTITION BY tick, service_name)
+QUALIFY count(*) OVER peers >= 3 AND value > threshold
+"""
+
+
+def _call_rates(name: str, by: str) -> str:
+    return f"""(
+        SELECT {label(by)}, tick, sum(increase / 900) AS rate
+        FROM {grid_increases(samples(f"type = 'counter' AND name = '{name}'"), 900, 900)}
+        JOIN {SERIES} USING (series_id) GROUP BY ALL)"""
+
+
+TRAFFIC_DROPS = f"""
+WITH calls AS {_call_rates("web_calls_total", "service_name")},
+shares AS (
+    SELECT now.tick, now.service_name, round(now.rate / earlier.rate, 9) AS kept_share
+    FROM calls now JOIN calls earlier
+        ON now.service_name = earlier.service_name AND now.tick = earlier.tick + to_seconds(3600)
+    WHERE earlier.rate > 0)
+SELECT tick, row_number() OVER (PARTITION BY tick ORDER BY kept_share, service_name)::INTEGER AS rank,
+    service_name, kept_share
+FROM shares WHERE kept_share < 1 QUALIFY rank <= 5
+"""
+
+PEER_CALL_BALANCE = f"""
+SELECT peer_service AS service_name, made.tick, if(served.rate IS NULL, 'unmatched', 'matched') AS outcome,
+    made.rate / served.rate AS value
+FROM {_call_rates("peer_calls_total", "peer_service")} made
+LEFT JOIN {_call_rates("web_calls_total", "service_name")} served
+    ON served.service_name = peer_service AND served.tick = made.tick AND served.rate > 0
+"""
