@@ -1,12 +1,13 @@
 """The jobs that keep time by the queue: what they publish when, what they remember, and what a stop does."""
 
 import random
+from itertools import pairwise
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import building
-from tests.building import at, message_text, nanos
+from tests.building import YEAR, at, garbled, sent
 from tests.comparing import assert_same_rows, rows, run_sql
 from tickstone.plans import live, live_sql
 from tickstone.sources.replay import replay
@@ -15,30 +16,6 @@ from tickstone.streaming.job import StreamJob
 from tickstone.streaming.silence import SilenceAlerts
 from tickstone.streaming.windows import ClosedWindows
 
-YEAR = 365 * 86_400
-
-
-def sent(msg_id, enqueued, dated=None, **members):
-    return msg_id, at(enqueued), message_text(timestamp_nano=nanos(enqueued if dated is None else dated), **members)
-
-
-def garbled(msg_id, enqueued):
-    return msg_id, at(enqueued), "{made-up junk"
-
-
-@pytest.fixture
-def deliver(spark, tmp_path, use_settings):
-    """Let messages arrive, start a job anew on them, and return its last progress."""
-    use_settings({"spark.sql.shuffle.partitions": "2"})
-
-    def run(job, *messages):
-        building.add_file(tmp_path / "input", "queue_messages", messages)
-        query = job.start(Snapshot(spark, tmp_path / "input").stream("queue_messages"))
-        query.awaitTermination()
-        return query.lastProgress
-
-    return run
-
 
 @pytest.fixture(scope="module")
 def queue_dir(spark, tmp_path_factory):
@@ -103,6 +80,25 @@ def test_an_alert_fires_without_a_message_of_its_series_and_survives_restarts(sp
     assert_same_rows(notices(), [firing, ("resolved", at(2_001), at(10.0002))])
 
 
+@pytest.mark.parametrize("cuts", [[], [1, 3, 4]], ids=["one batch", "timers"])
+def test_a_long_silence_expires_and_the_series_returns_as_a_new_one(spark, tmp_path, deliver, cuts):
+    job = SilenceAlerts(spark, tmp_path / "job", silence_seconds=300, forget_seconds=1_000)
+    messages = [sent(1, 0), garbled(2, 301), garbled(3, 1_000), sent(4, 1_000), sent(5, 2_000.000001)]
+    for low, high in pairwise([0, *cuts, len(messages)]):
+        deliver(job, *messages[low:high])
+    expected = [("firing", at(300)), ("resolved", at(1_000)), ("firing", at(1_300)), ("expired", at(2_000))]
+    assert_same_rows(job.read().select("state", "changed_at"), expected)
+
+
+def test_series_that_are_gone_leave_no_state_even_if_their_messages_come_again(spark, tmp_path, deliver):
+    job = SilenceAlerts(spark, tmp_path / "job", silence_seconds=300, forget_seconds=1_000)
+    visits = [sent(number, 100 * number, attributes={"visit": str(number)}) for number in range(50)]
+    assert deliver(job, *visits)["stateOperators"][0]["numRowsTotal"] == 11
+    deliver(job, garbled(50, 9_000))
+    assert deliver(job, *visits, garbled(51, 9_001))["stateOperators"][0]["numRowsTotal"] == 0
+    assert rows(job.read().groupBy("state").count()) == [("expired", 50), ("firing", 50)]
+
+
 @pytest.mark.parametrize("name", ["stream_closed_windows", "stream_silence_alerts"])
 def test_a_stop_before_the_acknowledgement_loses_and_doubles_nothing(spark, queue_dir, monkeypatch, name):
     catch_up, tokens = StreamJob.catch_up, []
@@ -128,6 +124,16 @@ def test_a_stop_before_the_acknowledgement_loses_and_doubles_nothing(spark, queu
     assert expected.num_rows > 50 and tokens[1] == tokens[2] and len(set(tokens)) >= 4
 
 
+def test_the_cost_of_a_grace_period_is_what_the_stream_sets_aside(spark, queue_dir):
+    costs = live.grace_period_costs(spark, queue_dir)
+    assert_same_rows(costs, run_sql(live_sql.GRACE_PERIOD_COSTS, queue_dir))
+    streamed = f"""
+        SELECT service_name, sum(late_points)::BIGINT AS late_points, count(*) FILTER (points = 0) AS lost_windows
+        FROM ({live_sql.STREAM_CLOSED_WINDOWS}) WHERE points + late_points > 0 GROUP BY ALL"""
+    chosen = costs.where("grace_seconds = 120").select("service_name", "late_points", "lost_windows")
+    assert_same_rows(chosen, run_sql(streamed, queue_dir))
+
+
 def test_a_replay_delivers_every_row_in_the_order_of_the_queue(spark, queue_dir, tmp_path):
     batches, queue = [], Snapshot(spark, queue_dir).read("queue_messages")
 

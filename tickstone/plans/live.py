@@ -7,18 +7,36 @@ from pyspark.sql import functions as F
 
 from tickstone.functions.columns import or_empty
 from tickstone.functions.times import MINUTE
+from tickstone.operators.label_index import Matcher
 from tickstone.operators.selection import select_series, with_labels
-from tickstone.plans.fleet import HEAP_USED, INSTANCE, PEER, PEER_CALLS, SERVICE, WEB_LATENCY, listed_labels
+from tickstone.plans.fleet import (
+    BACKLOG,
+    CPU_BUSY,
+    HEAP_USED,
+    INSTANCE,
+    PEER,
+    PEER_CALLS,
+    SERVICE,
+    WEB_LATENCY,
+    listed_labels,
+)
 from tickstone.schemas import COUNTER, GAUGE, HISTOGRAM
 from tickstone.session import new_folder
 from tickstone.sources.replay import replay
 from tickstone.sources.snapshot import Snapshot
+from tickstone.streaming.deadlines import Deadlines
 from tickstone.streaming.ingest import CollectorStream, CurrentValues, DistinctPoints
 from tickstone.streaming.panels import GaugePanel, QuantilePanel, RatePanel, SessionTracker
 from tickstone.streaming.silence import SilenceAlerts
-from tickstone.streaming.windows import ClosedWindows
+from tickstone.streaming.thresholds import AlertRule, ThresholdAlerts
+from tickstone.streaming.windows import ClosedWindows, grace_costs
 
 REPLAY_BATCHES = 3
+GRACE_PERIODS = (0, 30, 2 * MINUTE, 10 * MINUTE, 60 * MINUTE)
+ALERT_RULES = {
+    "overloaded": AlertRule(CPU_BUSY, ">", 0.8, for_seconds=2 * MINUTE),
+    "behind": AlertRule(BACKLOG, ">", 20, matchers=[Matcher(SERVICE, "!=", "")]),
+}
 
 
 def stream_collect_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,5 +112,21 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.read().withColumns({"labels": listed_labels(), "bounds": or_empty("bounds")})
 
 
+def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A notice when a processor stays overloaded or a service's backlog is long, and another when that ends."""
+    deadlines = Deadlines(MINUTE, grace_seconds=2 * MINUTE, ahead_seconds=10 * MINUTE)
+    folder = new_folder(spark, "threshold-alerts")
+    job = ThresholdAlerts(spark, folder, ALERT_RULES, deadlines, stale_seconds=5 * MINUTE)
+    job.catch_up(_queue_in_order(spark, data_dir, ends=False))
+    return job.read().withColumn("labels", listed_labels())
+
+
+def grace_period_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The points and minutes that each service would lose under five grace periods, to choose how long to wait."""
+    queue = Snapshot(spark, data_dir).read("queue_messages")
+    costs = grace_costs(queue, SERVICE, MINUTE, GRACE_PERIODS, ahead_seconds=10 * MINUTE)
+    return costs.withColumnRenamed("group", SERVICE)
+
+
 def _queue_in_order(spark: SparkSession, data_dir: str, ends: bool) -> DataFrame:
     return replay(Snapshot(spark, data_dir).read("queue_messages"), new_folder(spark, "replay"), REPLAY_BATCHES, ends)

@@ -99,3 +99,43 @@ WITH silences AS (
 SELECT name, labels, bounds, silent_since + to_seconds(300) AS changed_at, 'firing' AS state, silent_since FROM silences
 UNION ALL SELECT name, labels, bounds, heard_again, 'resolved', silent_since FROM silences WHERE heard_again IS NOT NULL
 """
+
+STREAM_THRESHOLD_ALERTS = f"""
+WITH closed AS (SELECT max(enqueued_at) - to_seconds(180) FROM queue_messages),
+rules(rule, name, threshold, held) AS (
+    VALUES ('overloaded', 'cpu_busy_ratio', 0.8::DOUBLE, 120), ('behind', 'backlog_depth', 20, 0)),
+levels AS (
+    SELECT rule, name, entries, held, {bucket(60)} AS tick, value, value > threshold AS breached
+    FROM {MESSAGES} JOIN rules USING (name)
+    WHERE fits AND type = 'gauge' AND isfinite(value) AND (rule <> 'behind' OR label_map['service_name'] <> '')
+        AND enqueued_at < tick + to_seconds(180) AND time <= enqueued_at + to_seconds(600) AND tick <= (FROM closed)
+    QUALIFY row_number() OVER (PARTITION BY rule, entries, tick ORDER BY time DESC, value DESC) = 1),
+breaches AS (
+    SELECT *, lag(breached) OVER alert AND tick <= lag(tick) OVER alert + to_seconds(300) AS goes_on,
+        lead(tick) OVER alert AS next_tick, lead(value) OVER alert AS next_value
+    FROM levels WINDOW alert AS (PARTITION BY rule, entries ORDER BY tick) QUALIFY breached),
+firing AS (
+    SELECT *, max(if(goes_on, NULL, tick)) OVER (PARTITION BY rule, entries ORDER BY tick) AS active_since
+    FROM breaches QUALIFY tick >= active_since + to_seconds(held)),
+episodes AS (
+    SELECT rule, name, {listed("entries")} AS labels, active_since, min(tick) AS first_tick,
+        first(value ORDER BY tick) AS first_value, max(tick) + to_seconds(300) AS stale_tick,
+        last(next_tick ORDER BY tick) AS end_tick, last(next_value ORDER BY tick) AS end_value
+    FROM firing GROUP BY rule, name, entries, active_since)
+SELECT rule, name, labels, first_tick AS tick, 'firing' AS state, active_since, first_value AS value FROM episodes
+UNION ALL SELECT rule, name, labels, end_tick, 'resolved', active_since, end_value FROM episodes
+WHERE end_tick <= stale_tick
+UNION ALL SELECT rule, name, labels, stale_tick, 'expired', active_since, NULL FROM episodes
+WHERE coalesce(end_tick > stale_tick, true) AND stale_tick <= (FROM closed)
+"""
+
+GRACE_PERIOD_COSTS = f"""
+WITH windows AS (
+    SELECT name, {label("service_name")}, {bucket(60)} AS window_start, grace_seconds, count(*) AS n,
+        count(*) FILTER (enqueued_at >= {bucket(60)} + to_seconds(60 + grace_seconds)) AS late
+    FROM {MESSAGES}, unnest([0, 30, 120, 600, 3600]) graces(grace_seconds)
+    WHERE fits AND type = 'gauge' AND isfinite(value) AND time <= enqueued_at + to_seconds(600) GROUP BY ALL)
+SELECT service_name, grace_seconds, sum(n)::BIGINT AS points, sum(late)::BIGINT AS late_points, count(*) AS windows,
+    count(*) FILTER (late BETWEEN 1 AND n - 1) AS incomplete_windows, count(*) FILTER (late = n) AS lost_windows
+FROM windows GROUP BY ALL
+"""

@@ -23,6 +23,7 @@ from tickstone.streaming.job import StatefulJob
 
 FIRING = "firing"
 RESOLVED = "resolved"
+EXPIRED = "expired"
 
 _SERIES = "name string, labels map<string, string>, bounds array<double>"
 _NOTICES = f"{_SERIES}, changed_at timestamp, state string, silent_since timestamp"
@@ -35,11 +36,17 @@ class SilenceAlerts(StatefulJob):
     series has one small state and one event-time timer, which the queue's time sets off, so an alert needs no
     further message of its series. Both survive a restart, and a message that is delivered again changes nothing.
 
+    Where series come and go, set ``forget_seconds``: after a longer silence the alert has ``expired`` and its state is
+    dropped, so the state store follows the living series only. A series that returns after that is a new one.
+
     First deliveries must come in the order of ``enqueued_at``; see :mod:`tickstone.sources.replay`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, silence_seconds: int) -> None:
+    def __init__(self, spark: SparkSession, folder: str, silence_seconds: int, forget_seconds: int = 0) -> None:
+        if forget_seconds and forget_seconds <= silence_seconds:
+            raise ValueError("a series can be forgotten only after its alert has fired")
         super().__init__(spark, folder)
+        self.forget_us = forget_seconds * MICROS
         self.silence_us = positive("silence", silence_seconds) * MICROS
         self.notices = Table(spark, f"{self.folder}/notices", _NOTICES, "changed_at")
 
@@ -57,7 +64,7 @@ class SilenceAlerts(StatefulJob):
         timed = stretches.withColumn("clock", F.timestamp_millis("last_us")).withWatermark("clock", "0 seconds")
         notices = "series string, state string, changed_us bigint, silent_since_us bigint"
         per_series = timed.drop("clock").groupBy("series")
-        return per_series.transformWithState(_Watchdog(self.silence_us), notices, "append", "eventTime")
+        return per_series.transformWithState(_Watchdog(self.silence_us, self.forget_us), notices, "append", "eventTime")
 
     def publish(self, results: DataFrame, token: str) -> None:
         notices = results.withColumn("series", F.from_json("series", _SERIES)).select(
@@ -69,7 +76,7 @@ class SilenceAlerts(StatefulJob):
         self.notices.append(notices, token)
 
     def read(self) -> DataFrame:
-        """All notices so far. Those of one series alternate, beginning with ``firing``."""
+        """All notices so far. For one series, ``firing`` alternates with the other two states."""
         return self.notices.read().drop(DAY_COLUMN)
 
 
@@ -82,33 +89,38 @@ def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Watchdog(StatefulProcessor):
-    """Remembers when a series was last heard and whether its alert fires. A timer is set unless it does."""
+    """Remembers when a series was last heard and whether its alert fires, with a timer for its next change."""
 
-    def __init__(self, silence_us: int) -> None:
-        self._silence_us = silence_us
+    def __init__(self, silence_us: int, forget_us: int) -> None:
+        self._silence_us, self._forget_us = silence_us, forget_us
 
     def init(self, handle: StatefulProcessorHandle) -> None:
         self._timers = handle
         self._state = handle.getValueState("alert", "heard_us bigint, firing boolean")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: TimerValues) -> Iterator[Row]:
-        stretches = self._in_order(rows)
-        if key[0] is None:
+        # A message that is delivered again must not bring a forgotten series back.
+        now_us = timerValues.getCurrentWatermarkInMs()
+        stretches = [stretch for stretch in self._in_order(rows) if not self._is_forgotten(stretch[1], now_us)]
+        if key[0] is None or not stretches:
             # Bad messages belong to no series; they only move the watermark.
             return
         before_us, firing = self._state.get() or (None, False)
         if before_us is not None and stretches[-1][1] <= before_us:
             return
-        if before_us is not None and not firing:
-            self._timers.deleteTimer(self._overdue(before_us))
+        if before_us is not None and (self._forget_us or not firing):
+            self._timers.deleteTimer(self._overdue(before_us, firing))
         heard_us = stretches[0][0] if before_us is None else before_us
         for first_us, last_us in stretches:
             if first_us >= self._overdue(heard_us) and not firing:
                 firing = True
-                yield self._firing(key, heard_us)
+                yield self._notice(key, FIRING, heard_us, self._silence_us)
+            if self._is_forgotten(heard_us, first_us):
+                firing = False
+                yield self._notice(key, EXPIRED, heard_us, self._forget_us)
             if firing and last_us > heard_us:
                 firing = False
-                yield Row(series=key[0], state=RESOLVED, changed_us=first_us, silent_since_us=heard_us)
+                yield self._notice(key, RESOLVED, heard_us, first_us - heard_us)
             heard_us = max(heard_us, last_us)
         self._state.update((heard_us, False))
         self._timers.registerTimer(self._overdue(heard_us))
@@ -116,15 +128,26 @@ class _Watchdog(StatefulProcessor):
     def handleExpiredTimer(
         self, key: tuple, timerValues: TimerValues, expiredTimerInfo: ExpiredTimerInfo
     ) -> Iterator[Row]:
-        heard_us, _ = self._state.get()
+        heard_us, firing = self._state.get()
+        if not firing:
+            yield self._notice(key, FIRING, heard_us, self._silence_us)
+        if self._is_forgotten(heard_us, timerValues.getCurrentWatermarkInMs()):
+            self._state.clear()
+            yield self._notice(key, EXPIRED, heard_us, self._forget_us)
+            return
         self._state.update((heard_us, True))
-        yield self._firing(key, heard_us)
+        if self._forget_us:
+            self._timers.registerTimer(self._overdue(heard_us, firing=True))
 
-    def _overdue(self, heard_us: int) -> int:
-        return heard_us + self._silence_us + 1
+    def _overdue(self, heard_us: int, firing: bool = False) -> int:
+        return heard_us + (self._forget_us if firing else self._silence_us) + 1
 
-    def _firing(self, key: tuple, heard_us: int) -> Row:
-        return Row(series=key[0], state=FIRING, changed_us=heard_us + self._silence_us, silent_since_us=heard_us)
+    def _is_forgotten(self, heard_us: int, now_us: int) -> bool:
+        return 0 < self._forget_us < now_us - heard_us
+
+    @staticmethod
+    def _notice(key: tuple, state: str, heard_us: int, after_us: int) -> Row:
+        return Row(series=key[0], state=state, changed_us=heard_us + after_us, silent_since_us=heard_us)
 
     @staticmethod
     def _in_order(rows: Iterator[Row]) -> list[tuple[int, int]]:

@@ -2,21 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickstone.functions.columns import or_zero
 from tickstone.functions.labels import label
-from tickstone.functions.numbers import is_finite
-from tickstone.functions.times import MICROS, positive, window_start
-from tickstone.operators.messages import decode_messages
-from tickstone.schemas import GAUGE
+from tickstone.functions.times import window_start
+from tickstone.operators.messages import decode_messages, distinct_messages
 from tickstone.sources.table import Table
+from tickstone.streaming.deadlines import EARLY, LATE, Deadlines, is_gauge_point
 from tickstone.streaming.job import StatefulJob
 
-LATE = "late"
-EARLY = "early"
-
 _WINDOW = ("name", "group", "window_start")
 _POINT = ("reason", "msg_id", "enqueued_at", "time", "value")
 _SUMMARIES = (
@@ -32,31 +30,25 @@ _SET_ASIDE = (
 class ClosedWindows(StatefulJob):
     """Summarises the queue's finite gauge points per ``name``, ``group`` (the value of the label ``by``) and window.
 
-    A window is appended to ``summaries`` when the queue's time, the greatest ``enqueued_at`` so far, reaches its
-    end plus the grace period. Its state is dropped then, so the state store holds only the open windows and their
-    message ids. A point enqueued from then on is ``late``, and one dated more than ``ahead_seconds`` after its
-    arrival is ``early``; both go to ``set_aside``. A message that is delivered again counts once.
-
-    The watermark follows the queue's clock and not the senders', so a clock that is a year ahead makes no other
-    point late. First deliveries must come in the order of ``enqueued_at``; see :mod:`tickstone.sources.replay`.
+    A window is appended to ``summaries`` when it closes; see :class:`Deadlines`. Its state is dropped then, so the
+    state store holds only the open windows and their message ids. Late and early points go to ``set_aside``. A
+    message that is delivered again counts once.
     """
 
     def __init__(
         self, spark: SparkSession, folder: str, by: str, window_seconds: int, grace_seconds: int, ahead_seconds: int
     ) -> None:
-        if min(grace_seconds, ahead_seconds) < 0:
-            raise ValueError("neither the grace period nor the lead of a clock can be negative")
         super().__init__(spark, folder)
-        self.by, self.window_seconds = by, positive("window", window_seconds)
-        self.grace_seconds, self.ahead_seconds = grace_seconds, ahead_seconds
+        self.by, self.deadlines = by, Deadlines(window_seconds, grace_seconds, ahead_seconds)
         self.summaries = Table(spark, f"{self.folder}/summaries", _SUMMARIES, "window_start")
         self.set_aside = Table(spark, f"{self.folder}/set_aside", _SET_ASIDE, "enqueued_at")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         # A point that is set aside forms a group of its own, so one query with one checkpoint feeds both tables.
         alone = F.when(F.col("reason").isNotNull(), F.struct(*_POINT)).alias("point")
+        columns = "name", label(self.by).alias("group"), "window_start", *_POINT
         return (
-            self._with_watermark(self._judged(stream))
+            self.deadlines.gauge_points(stream, F.lit(True), *columns)
             .dropDuplicates(["msg_id", "due"])
             .groupBy("due", *_WINDOW, alone)
             .agg(
@@ -81,27 +73,31 @@ class ClosedWindows(StatefulJob):
             *(F.count_if(F.col("reason") == reason).alias(f"{reason}_points") for reason in (LATE, EARLY)),
         )
 
-    def _judged(self, stream: DataFrame) -> DataFrame:
-        """Every message. A usable point has the queue's time at which it is ``due`` for output."""
-        enqueued_at, start = F.col("enqueued_at"), window_start("time", self.window_seconds)
-        deadline = _later(start, self.window_seconds + self.grace_seconds)
-        is_early = F.col("time") > _later(enqueued_at, self.ahead_seconds)
-        reason = F.when(enqueued_at >= deadline, LATE).when(is_early, EARLY)
-        due = F.when((F.col("type") == GAUGE) & is_finite("value"), F.nvl2(reason, _later(enqueued_at, 1), deadline))
-        columns = {"group": label(self.by), "window_start": start, "reason": reason, "due": due}
-        return decode_messages(stream).withColumns(columns).select(*_WINDOW, *_POINT, "due")
 
-    def _with_watermark(self, judged: DataFrame) -> DataFrame:
-        """The usable points, with the queue's time as the watermark on ``due``.
+def grace_costs(
+    deliveries: DataFrame, by: str, window_seconds: int, graces: Sequence[int], ahead_seconds: int
+) -> DataFrame:
+    """What :class:`ClosedWindows` would lose of a stored queue, per ``group`` and each ``grace_seconds`` of ``graces``.
 
-        Every message, even a bad one, sends a beat that is due later than any point enqueued with it can be, and
-        the watermark lags by that same lead.
-        """
-        lead_seconds = self.ahead_seconds + self.window_seconds + self.grace_seconds + 1
-        beat = _later(F.col("enqueued_at"), lead_seconds)
-        with_beats = judged.withColumn("due", F.explode(F.array_compact(F.array("due", beat))))
-        return with_beats.withWatermark("due", f"{lead_seconds} seconds").where(F.col("due") < beat)
-
-
-def _later(time: Column, seconds: int) -> Column:
-    return F.timestamp_micros(F.unix_micros(time) + seconds * MICROS)
+    Of its ``points``, early ones apart, it would set the ``late_points`` aside. Of its ``windows``, the
+    ``incomplete_windows`` would lack some points, and the ``lost_windows`` all. One pass judges every grace period.
+    """
+    if not graces:
+        raise ValueError("there must be at least one grace period to judge")
+    reasons = {grace: Deadlines(window_seconds, grace, ahead_seconds).reason() for grace in graces}
+    is_early = reasons[graces[0]].eqNullSafe(EARLY)
+    points = decode_messages(distinct_messages(deliveries)).where(is_gauge_point() & ~is_early)
+    late = (
+        F.struct(F.lit(grace).alias("grace_seconds"), F.count_if(reason == LATE).alias("late_points"))
+        for grace, reason in reasons.items()
+    )
+    windows = points.groupBy("name", label(by).alias("group"), window_start("time", window_seconds))
+    judged = windows.agg(F.count("*").alias("points"), F.array(*late).alias("late"))
+    is_lost = F.col("late_points") == F.col("points")
+    return judged.select("group", "points", F.inline("late")).groupBy("group", "grace_seconds").agg(
+        F.sum("points").alias("points"),
+        F.sum("late_points").alias("late_points"),
+        F.count("*").alias("windows"),
+        F.count_if((F.col("late_points") > 0) & ~is_lost).alias("incomplete_windows"),
+        F.count_if(is_lost).alias("lost_windows"),
+    )
