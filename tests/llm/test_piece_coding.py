@@ -1,4 +1,5 @@
 import random
+from functools import cache
 from hashlib import sha256
 
 import pyarrow as pa
@@ -6,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.errors import PythonException
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
 from tests.llm.building import ODD_ROWS, documents, unordered
@@ -30,6 +31,35 @@ def changed_model(change):
     return model.SerializeToString()
 
 
+def tidy_spaces(model):
+    model.normalizer_spec.remove_extra_whitespaces = True
+
+
+def fold_characters(model):
+    rules = ModelProto.FromString(SentencePieceNormalizer(rule_name="nmt_nfkc_cf").serialized_model_proto())
+    model.normalizer_spec.precompiled_charsmap = rules.normalizer_spec.precompiled_charsmap
+
+
+def drop_bytes(model):
+    model.trainer_spec.byte_fallback = False
+    del model.pieces[3:259]
+
+
+def add_markers(model):
+    # Made-up markers that overlap each other and hold spaces and unknown characters.
+    for marker in ("<|turn|>", "<|turn|>\n", "|><|", "▁<|", "🦩🦩"):
+        model.pieces.add(piece=marker, type=ModelProto.SentencePiece.USER_DEFINED)
+
+
+OPTIONS = (tidy_spaces, fold_characters, drop_bytes, add_markers)
+
+
+@cache
+def model_with(options):
+    content = changed_model(lambda model: [option(model) for option in options])
+    return PieceModel(content), SentencePieceProcessor(model_proto=content)
+
+
 def digest(text):
     return sha256(text.encode()).hexdigest()
 
@@ -99,11 +129,31 @@ def test_a_model_that_adds_no_space():
     assert model.decode(ids).to_pylist() == texts
 
 
+@pytest.mark.parametrize("options", [*zip(OPTIONS), OPTIONS], ids=lambda options: options[0].__name__)
+def test_models_with_further_options_equal_the_library(options):
+    (model, library), chance = model_with(options), random.Random(4)
+    fragments = [*FRAGMENTS, "<|turn|>", "<|", "|>", "turn", "🦩", "🦩", "\u0378", "ﬁ", "Ａ", "e\u0301", "\u3000"]
+    texts = ["".join(chance.choices(fragments, k=chance.randrange(12))) for _ in range(3_000)]
+    assert model.encode(pa.array(texts), add_end=True).to_pylist() == library.encode(texts, add_eos=True)
+
+    likely = [0, 1, 2, 200, *map(library.piece_to_id, ["▁", "▁", "▁▁", "▁the", "ing"]), model.size - 1, model.size - 2]
+    lists = [chance.choices(likely, k=chance.randrange(1, 6)) for _ in range(3_000)]
+    assert model.decode(pa.array(lists, pa.list_(pa.int32()))).to_pylist() == library.decode(lists)
+
+
+def test_tasks_can_carry_a_model_with_all_options(spark, tmp_path):
+    _, library = model_with(OPTIONS)
+    (tmp_path / "all.model").write_bytes(library.serialized_model_proto())
+    encoded = [(row[0], library.encode(row[1] or "", add_eos=True)) for row in ODD_ROWS]
+    found = round_trip(documents(spark, ODD_ROWS), tmp_path / "all.model", add_end=True).collect()
+    assert unordered(found) == unordered((doc_id, ids, library.decode(ids)) for doc_id, ids in encoded)
+
+
 def test_other_kinds_of_model_are_refused():
     with pytest.raises(ValueError, match="not a BPE model"):
         PieceModel(changed_model(lambda model: setattr(model.trainer_spec, "model_type", model.trainer_spec.UNIGRAM)))
-    with pytest.raises(ValueError, match="removes spaces"):
-        PieceModel(changed_model(lambda model: setattr(model.normalizer_spec, "remove_extra_whitespaces", True)))
+    with pytest.raises(ValueError, match="does not mark spaces"):
+        PieceModel(changed_model(lambda model: setattr(model.trainer_spec, "treat_whitespace_as_suffix", True)))
 
 
 def test_odd_rows_make_an_exact_round_trip(spark, scattered):

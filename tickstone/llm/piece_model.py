@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import re
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from sentencepiece import sentencepiece_model_pb2
+from sentencepiece import SentencePieceProcessor, sentencepiece_model_pb2
 
 from tickstone.llm import arrays
 from tickstone.llm.merge_rounds import MergeRules
@@ -19,30 +20,37 @@ _CODE_POINTS = 0x110000
 
 
 class PieceModel:
-    """The content of a ``.model`` file. Only its pieces, scores and options are taken from the library.
+    """The content of the ``.model`` file of a BPE vocabulary. Texts are merged and decoded here, not by the library.
 
-    It must be a BPE model with byte fallback that leaves texts as they are, as those of language models
-    usually do. Any other is refused, because its ids would silently differ from the library's.
+    If the model rewrites characters, tidies spaces or has user-defined pieces, the library's normaliser prepares the
+    texts. Without byte fallback, a run of unknown characters gets one unknown id. A model with options that would make
+    its ids differ from the library's is refused.
     """
 
     def __init__(self, content: bytes) -> None:
         model = sentencepiece_model_pb2.ModelProto.FromString(content)
-        ids = {entry.piece: at for at, entry in enumerate(model.pieces) if entry.type == entry.NORMAL}
+        ids = _ids_of(model, "NORMAL")
         _check_support(model, ids)
         self.size = len(model.pieces)
         self.begin_id, self.end_id = model.trainer_spec.bos_id, model.trainer_spec.eos_id
-        self._adds_space, self._space = model.normalizer_spec.add_dummy_prefix, ids[SPACE_MARK]
+        normalising, self._space = model.normalizer_spec, ids[SPACE_MARK]
+        self._fixed_ids = {piece.encode(): at for piece, at in _ids_of(model, "USER_DEFINED").items()}
+        is_prepared = self._fixed_ids or normalising.precompiled_charsmap or normalising.remove_extra_whitespaces
+        self._normaliser = SentencePieceProcessor(model_proto=content) if is_prepared else None
+        self._adds_space = normalising.add_dummy_prefix and not is_prepared
+        self._strips_space = normalising.add_dummy_prefix or normalising.remove_extra_whitespaces
         scores = np.array([entry.score for entry in model.pieces])
         self._rules = MergeRules(ids, scores)
         self._space_period = self._find_space_period(ids, scores)
 
-        names = {entry.piece: at for at, entry in enumerate(model.pieces) if entry.type == entry.BYTE}
-        self._byte_ids = np.array([names[f"<0x{byte:02X}>"] for byte in range(256)], np.int32)
+        names = _ids_of(model, "BYTE")
+        self._unknown = None if names else min(_ids_of(model, "UNKNOWN").values())
+        byte_ids = np.array([names.get(f"<0x{byte:02X}>", self._unknown) for byte in range(256)], np.int32)
         characters = {ord(piece): at for piece, at in ids.items() if len(piece) == 1} | {ord(" "): self._space}
         self._character_ids = np.full(_CODE_POINTS, -1, np.int32)
         self._character_ids[list(characters)] = list(characters.values())
         is_known_ascii = (np.arange(256) < 0x80) & (self._character_ids[:256] >= 0)
-        self._first_guess = np.where(is_known_ascii, self._character_ids[:256], self._byte_ids)
+        self._first_guess = np.where(is_known_ascii, self._character_ids[:256], byte_ids)
 
         # No token can span two characters that are neighbours in no piece, so a word ends between them.
         neighbours = np.array([(ids[a], ids[b]) for piece in ids for a, b in pairwise(piece)], int).reshape(-1, 2)
@@ -56,12 +64,15 @@ class PieceModel:
         # A second surface of each id serves at the start of a text, where the added space is taken off again.
         opening = [text[model.pieces[at].piece.startswith(SPACE_MARK) :] for at, text in enumerate(surfaces)]
         self._surfaces = pa.array([*surfaces, *opening, "�".encode()], pa.large_binary())
-        self._is_shown = np.array([bool(text) for text in surfaces])
+        self._is_shown = np.array(list(map(bool, opening if normalising.remove_extra_whitespaces else surfaces)))
         self._high_byte = np.zeros(self.size, np.uint8)
-        self._high_byte[self._byte_ids[0x80:]] = np.arange(0x80, 0x100)
+        if names:
+            self._high_byte[byte_ids[0x80:]] = np.arange(0x80, 0x100)
 
     def encode(self, texts: pa.Array, add_begin: bool = False, add_end: bool = False) -> pa.Array:
         """The list of ids of each text. Texts are valid UTF-8 and not null."""
+        if self._normaliser is not None:
+            texts = pa.array([self._normaliser.normalize(text) for text in texts.to_pylist()], pa.large_string())
         symbols, bounds = self._symbols(texts)
         if self._adds_space:
             has_text = np.diff(bounds) > 0
@@ -81,10 +92,10 @@ class PieceModel:
         if ((ids < 0) | (ids >= self.size)).any():
             raise ValueError(f"an id is null or not from 0 to {self.size - 1}")
         bounds, surfaces = offsets - offsets[0], ids.copy()
-        if self._adds_space:
+        if self._strips_space:
             shown = np.append(np.flatnonzero(self._is_shown[ids]), len(ids))
             firsts = shown[np.searchsorted(shown, bounds[:-1])]
-            surfaces[firsts[firsts < bounds[1:]]] += self.size
+            surfaces[arrays.ranges(bounds[:-1], np.minimum(firsts + 1, bounds[1:]) - bounds[:-1])] += self.size
         surfaces[self._stray_bytes(ids, bounds)] = 2 * self.size
         data, starts = arrays.flatten(self._surfaces.take(surfaces))
         return arrays.cut(data, starts[bounds]).cast(pa.string())
@@ -97,7 +108,20 @@ class PieceModel:
         known = self._character_ids[arrays.code_points(data[wide])][np.cumsum(leads) - 1]
         symbols[wide[known >= 0]] = known[known >= 0]
         spare = wide[(known >= 0) & ~leads]
-        return np.delete(symbols, spare), bounds - np.searchsorted(spare, bounds)
+        if self._fixed_ids:
+            starts, ends, fixed = self._find_fixed(data.tobytes(), bounds)
+            symbols[starts], spare = fixed, np.union1d(spare, arrays.ranges(starts + 1, ends - starts - 1))
+        symbols, bounds = _without(spare, symbols, bounds)
+        if self._unknown is not None:
+            is_unknown = symbols == self._unknown
+            return _without(np.setdiff1d(1 + np.flatnonzero(is_unknown[1:] & is_unknown[:-1]), bounds), symbols, bounds)
+        return symbols, bounds
+
+    def _find_fixed(self, data: bytes, bounds: np.ndarray) -> np.ndarray:
+        """The starts, ends and ids of the user-defined pieces, leftmost and longest first. They merge with nothing."""
+        pattern = re.compile(b"|".join(map(re.escape, sorted(self._fixed_ids, key=len, reverse=True))))
+        found = (match for start, end in pairwise(bounds.tolist()) for match in pattern.finditer(data, start, end))
+        return np.array([(*match.span(), self._fixed_ids[match[0]]) for match in found], np.int64).reshape(-1, 3).T
 
     def _merged(self, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Merge a bounded stretch of words at a time, and each distinct word of it once."""
@@ -151,15 +175,21 @@ class PieceModel:
         return places[np.frombuffer(checked, np.uint8)[separated > 0] == ord("?")]
 
 
+def _ids_of(model: sentencepiece_model_pb2.ModelProto, kind: str) -> dict[str, int]:
+    return {entry.piece: at for at, entry in enumerate(model.pieces) if entry.type == getattr(entry, kind)}
+
+
+def _without(places: np.ndarray, symbols: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return np.delete(symbols, places), bounds - np.searchsorted(places, bounds)
+
+
 def _check_support(model: sentencepiece_model_pb2.ModelProto, ids: dict[str, int]) -> None:
     training, normalising = model.trainer_spec, model.normalizer_spec
     faults = {
         "is not a BPE model": training.model_type != training.BPE,
-        "has no byte fallback": not training.byte_fallback,
-        "rewrites characters": normalising.precompiled_charsmap or model.denormalizer_spec.precompiled_charsmap,
-        "removes spaces": normalising.remove_extra_whitespaces,
+        "rewrites decoded texts": model.denormalizer_spec.precompiled_charsmap,
         "does not mark spaces before words": training.treat_whitespace_as_suffix or not normalising.escape_whitespaces,
-        "has user-defined or unused pieces": any(one.type in (one.USER_DEFINED, one.UNUSED) for one in model.pieces),
+        "has unused pieces": _ids_of(model, "UNUSED"),
         "lacks characters of its own pieces": not ids.keys() >= set(SPACE_MARK.join(["", *ids])),
     }
     if found := [fault for fault, applies in faults.items() if applies]:
@@ -169,5 +199,5 @@ def _check_support(model: sentencepiece_model_pb2.ModelProto, ids: dict[str, int
 def _surface(entry: sentencepiece_model_pb2.ModelProto.SentencePiece, unknown: str) -> bytes:
     if entry.type == entry.BYTE:
         return bytes.fromhex(entry.piece[3:5])
-    texts = {entry.NORMAL: entry.piece.replace(SPACE_MARK, " "), entry.UNKNOWN: unknown}
-    return texts.get(entry.type, "").encode()
+    special = {entry.CONTROL: "", entry.UNKNOWN: unknown}
+    return special.get(entry.type, entry.piece.replace(SPACE_MARK, " ")).encode()
