@@ -10,9 +10,11 @@ from tests import building
 from tests.comparing import assert_same_rows, rows
 from tests.inspecting import NO_BROADCAST
 from tickstone import schemas
+from tickstone.jobs.indexing import current_index
 from tickstone.operators import label_index
 from tickstone.operators.joins import HOT_ROWS_SETTING
 from tickstone.operators.label_index import COMPARISONS, LabelIndex, Matcher
+from tickstone.sources.store import Store, with_series_key
 
 VALUES = ["a", "A", "ab", "a\n", "a\nb", "b", "", " a", "🌧"]
 TEXTS = ["a", "", "a|b", "a.", "a.b", ".", ".*", ".+", "(?i)a"]
@@ -88,6 +90,25 @@ def test_patterns_run_on_the_dictionary_and_postings_are_read_by_key(index, monk
     assert index.dictionary.where(F.col("key") == "job").count() == len(VALUES)
 
 
+def test_a_kept_index_follows_the_catalog_and_builds_only_what_is_new(spark, series, catalog, tmp_path, monkeypatch):
+    store, matcher, build, built = Store(spark, tmp_path / "store"), Matcher("job", "!~", "a.*"), LabelIndex.build, []
+    monkeypatch.setattr(LabelIndex, "build", lambda part, folder: built.append(part.count()) or build(part, folder))
+
+    def assert_finds_among(numbers):
+        found = current_index(store, tmp_path / "index").search({"": [[matcher]]}).select("series_id")
+        assert_same_rows(found, [(number,) for number in numbers if holds(matcher, *catalog[number])])
+
+    assert_finds_among([])
+    store.catalog.append(with_series_key(series.where("series_id < 140")))
+    assert_finds_among(range(140))
+    store.catalog.append(with_series_key(series.where("series_id >= 140")))
+    assert_finds_among(range(150))
+    assert_finds_among(range(150))
+    store.replace_series(store.series.where("series_id < 30"))
+    assert_finds_among(range(30))
+    assert built == [140, 10, 30]
+
+
 def test_no_selectors_find_nothing_and_unknown_comparisons_are_refused(index):
     assert rows(index.search({})) == []
     with pytest.raises(ValueError):

@@ -6,7 +6,7 @@ import argparse
 import os
 import sys
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,9 +17,10 @@ from tickstone.functions.times import Span
 from tickstone.jobs import exporting, maintenance, publishing
 from tickstone.jobs.dashboard import Dashboard
 from tickstone.jobs.draining import drain_queue
+from tickstone.jobs.indexing import current_index
 from tickstone.jobs.reclaiming import reclaim
-from tickstone.operators import catalog, serving, vectors
-from tickstone.operators.label_index import LabelIndex, Matcher
+from tickstone.operators import catalog, ranking, serving, vectors
+from tickstone.operators.label_index import Matcher
 from tickstone.plans import all_queries
 from tickstone.session import INTERMEDIATE, configure, local_session, materialize, new_folder
 from tickstone.sources import exports
@@ -27,9 +28,11 @@ from tickstone.sources.files import FileSystem
 from tickstone.sources.queue import Queue
 from tickstone.sources.snapshot import Snapshot, parquet_stream
 from tickstone.sources.store import Store
+from tickstone.streaming.deadlines import Deadlines
 from tickstone.streaming.ingest import CollectorStream, StorageWorker
 from tickstone.streaming.job import StreamJob
 from tickstone.streaming.silence import SilenceAlerts
+from tickstone.streaming.thresholds import AlertRule, ThresholdAlerts
 from tickstone.streaming.windows import ClosedWindows
 
 _SHOWN_ROWS = 50
@@ -69,7 +72,14 @@ def _summarise(args: argparse.Namespace) -> None:
 
 def _watch(args: argparse.Namespace) -> None:
     """write a notice when a series of a queue falls silent, and when it returns"""
-    _consume(args, SilenceAlerts(_session(), args.output, args.silence))
+    _consume(args, SilenceAlerts(_session(), args.output, args.silence, args.forget))
+
+
+def _alert(args: argparse.Namespace) -> None:
+    """write a notice when a gauge of a queue stays beyond a threshold, and when that ends"""
+    rule = AlertRule(args.metric, args.comparison, args.threshold, args.held, [Matcher(*parts) for parts in args.where])
+    deadlines = Deadlines(args.window, args.grace, args.ahead)
+    _consume(args, ThresholdAlerts(_session(), args.output, {args.metric: rule}, deadlines, args.stale))
 
 
 def _drain(args: argparse.Namespace) -> None:
@@ -139,10 +149,15 @@ def _query_range(args: argparse.Namespace) -> None:
 
 def _combine(args: argparse.Namespace) -> None:
     """evaluate two expressions over a range, and set them against each other"""
-    store, grid = _store(args), (args.start, args.end, args.step)
-    left, right = (materialize(serving.range_query(store, expr, *grid)) for expr in (args.left, args.right))
+    store = _store(args)
+
+    def evaluated(expr: str, seconds_ago: int) -> DataFrame:
+        start, end = (time - timedelta(seconds=seconds_ago) for time in (args.start, args.end))
+        return materialize(vectors.offset(serving.range_query(store, expr, start, end, args.step), seconds_ago))
+
+    left, right = evaluated(args.left, 0), evaluated(args.right, args.steps_ago * args.step)
     combined = vectors.combine(left, right, args.operation, args.on, args.matching, args.ignoring, args.include)
-    _deliver(combined, args.output)
+    _deliver(ranking.top_elements(combined, args.top) if args.top else combined, args.output)
 
 
 def _respond(args: argparse.Namespace) -> None:
@@ -165,7 +180,7 @@ def _series(args: argparse.Namespace) -> None:
 def _find(args: argparse.Namespace) -> None:
     """list the series that meet negated matchers and patterns"""
     store = _store(args)
-    index = LabelIndex.build(store.series, new_folder(store.spark, INTERMEDIATE))
+    index = current_index(store, args.index or new_folder(store.spark, INTERMEDIATE))
     found = index.select(store.series, [Matcher(*parts) for parts in args.where])
     _deliver(found.select("series_id", "name", "type", "labels"), args.output)
 
@@ -224,6 +239,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--version", action="version", version=__version__)
     commands = parser.add_subparsers(required=True, metavar="command")
     moment = {"type": datetime.fromisoformat, "help": "an ISO time, in UTC unless it says otherwise"}
+    matcher = {"nargs": 3, "action": "append", "metavar": ("LABEL", "{=,!=,=~,!~}", "TEXT")}
 
     def command(name: str, action: Callable, *positionals: str, output: str | None = None) -> argparse.ArgumentParser:
         sub = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
@@ -240,12 +256,20 @@ def _parser() -> argparse.ArgumentParser:
     source.add_argument("--bodies", help="Parquet file or folder of posted bodies")
     summarise = command("summarise", _summarise, "queue", "output")
     summarise.add_argument("--by", default="service_name", help="the label to group by")
-    summarise.add_argument("--window", type=int, default=60, help="seconds per window")
-    summarise.add_argument("--grace", type=int, default=120, help="seconds to wait for points after a window's end")
-    summarise.add_argument("--ahead", type=int, default=600, help="seconds by which a sender's clock may be ahead")
+    alert = command("alert", _alert, "queue", "output", "metric")
+    alert.add_argument("comparison", choices=vectors.COMPARISONS)
+    alert.add_argument("threshold", type=float)
+    alert.add_argument("--for", dest="held", type=int, default=0, help="seconds that a breach must last")
+    alert.add_argument("--stale", type=int, default=300, help="seconds without a point after which an alert expires")
+    alert.add_argument("--where", default=[], **matcher)
+    for windowed in (summarise, alert):
+        windowed.add_argument("--window", type=int, default=60, help="seconds per window")
+        windowed.add_argument("--grace", type=int, default=120, help="seconds to wait for points after a window's end")
+        windowed.add_argument("--ahead", type=int, default=600, help="seconds by which a sender's clock may be ahead")
     watch = command("watch", _watch, "queue", "output")
     watch.add_argument("--silence", type=int, default=300, help="seconds without a message that raise no alert yet")
-    for continuous in (collect, command("work", _work, "queue", "store"), summarise, watch):
+    watch.add_argument("--forget", type=int, default=0, help="seconds of silence after which a series counts as gone")
+    for continuous in (collect, command("work", _work, "queue", "store"), summarise, alert, watch):
         continuous.add_argument("--every", help='keep running, with a batch at this interval, such as "10 seconds"')
     command("drain", _drain, "queue", "store").add_argument("--messages", required=True, type=int, help="per batch")
 
@@ -269,6 +293,8 @@ def _parser() -> argparse.ArgumentParser:
     combine.add_argument("right")
     combine.add_argument("--matching", choices=vectors.MATCHINGS, default=vectors.ONE_TO_ONE)
     combine.add_argument("--include", nargs="+", default=[], help="labels to take over from the partner")
+    combine.add_argument("--steps-ago", type=int, default=0, help="evaluate the right side so many steps earlier")
+    combine.add_argument("--top", type=int, help="keep so many of the highest results at each tick")
     match = combine.add_mutually_exclusive_group()
     match.add_argument("--on", nargs="*", help="the labels to match on")
     match.add_argument("--ignoring", nargs="+", default=[], help="the labels not to match on")
@@ -278,7 +304,8 @@ def _parser() -> argparse.ArgumentParser:
         if ranged is not export:
             ranged.add_argument("--step", required=True, type=int, help="seconds between ticks")
     find = command("find", _find, "store", output="Parquet")
-    find.add_argument("--where", nargs=3, action="append", required=True, metavar=("LABEL", "{=,!=,=~,!~}", "TEXT"))
+    find.add_argument("--where", required=True, **matcher)
+    find.add_argument("--index", help="a folder that keeps the index between searches")
     command("series", _series, "store", output="Parquet").add_argument("names", nargs="*")
     command("labels", _labels, "store", output="Parquet").add_argument("label", nargs="?")
     command("respond", _respond, "store", "panels", "output")

@@ -57,11 +57,16 @@ Selector = Sequence[Sequence[Matcher]]
 
 
 class LabelIndex:
-    """The index in ``folder``. It describes the catalog as it was when :meth:`build` ran."""
+    """The index whose parts lie in ``folders``. Each describes other series, as they were when :meth:`build` ran.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
-        self.postings = spark.read.schema(_POSTINGS).parquet(f"{folder}/postings")
-        self.dictionary = spark.read.schema(_DICTIONARY).parquet(f"{folder}/dictionary")
+    :mod:`tickstone.jobs.indexing` keeps the parts of a store up to date.
+    """
+
+    def __init__(self, spark: SparkSession, *folders: str) -> None:
+        self.postings = spark.read.schema(_POSTINGS).parquet(*(f"{folder}/postings" for folder in folders))
+        self.dictionary = spark.read.schema(_DICTIONARY).parquet(*(f"{folder}/dictionary" for folder in folders))
+        if len(folders) > 1:
+            self.dictionary = self.dictionary.groupBy("key", "value").agg(F.sum("series").alias("series"))
 
     @classmethod
     def build(cls, series: DataFrame, folder: str) -> LabelIndex:
