@@ -2,11 +2,13 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests import building
 from tests.awkward import write_awkward_snapshot
 from tickstone.session import local_session
 from tickstone.sources.snapshot import Snapshot
+from tickstone.streaming.job import StreamJob
 
 
 @pytest.fixture(scope="session")
@@ -59,6 +61,29 @@ def deliver(spark, tmp_path, use_settings):
     return run
 
 
+@pytest.fixture
+def one_stop(monkeypatch):
+    """Stop a stateful job after its second publication and start it again. Lists the tokens that it publishes."""
+    catch_up, tokens = StreamJob.catch_up, []
+
+    def interrupted_catch_up(job, source):
+        publish = job.publish
+
+        def publish_and_maybe_stop(results, token):
+            publish(results, token)
+            tokens.append(token)
+            if len(tokens) == 2:
+                raise InterruptedError("made-up stop")
+
+        job.publish = publish_and_maybe_stop
+        with pytest.raises(StreamingQueryException, match="made-up stop"):
+            catch_up(job, source)
+        catch_up(job, source)
+
+    monkeypatch.setattr(StreamJob, "catch_up", interrupted_catch_up)
+    return tokens
+
+
 @pytest.fixture(params=["fleet", "awkward"])
 def data_dir(request):
     return request.getfixturevalue(f"{request.param}_dir")

@@ -17,6 +17,21 @@ DEADLINES = Deadlines(window_seconds=60, grace_seconds=60, ahead_seconds=600)
 HOT = {"hot": AlertRule("load", ">", 5, for_seconds=60, matchers=[Matcher("zone", "!~", "test.*")])}
 
 
+@pytest.fixture(scope="module")
+def levels_dir(spark, tmp_path_factory):
+    """Two hours of made-up levels at and around the thresholds, with gaps, wrong clocks and copies."""
+    chance, messages = random.Random(11), []
+    for msg_id in range(900):
+        enqueued = 60 * chance.randrange(120) + chance.choice([0, 0.000001, -0.000001, 17])
+        lag = chance.choice([0, 0, 0, 20, 120, 180, -600, -600.000001, -YEAR])
+        name, levels = chance.choice([(CPU_BUSY, [0.1, 0.15, 0.2, 0.8, 0.81, 0.9, 1, None]), (BACKLOG, [20, 21, 99])])
+        labels = chance.choice([{}, *({"service_name": service} for service in ("", "a", "A"))])
+        members = {"name": name, "value": chance.choice(levels), "attributes": labels}
+        messages.append(sent(msg_id, enqueued, enqueued - lag, **members))
+    messages += chance.choices(messages, k=90)
+    return building.snapshot(spark, tmp_path_factory.mktemp("levels"), queue_messages=messages).folder
+
+
 def notices(of_job):
     return of_job.select("state", "tick", "active_since", "value")
 
@@ -52,22 +67,18 @@ def test_the_alert_of_a_vanished_series_expires_and_leaves_no_state(spark, tmp_p
     assert state_rows(progress) == 0
 
 
-@pytest.mark.parametrize("batches", [1, 6])
-def test_random_levels_give_the_same_notices_however_they_are_batched(spark, tmp_path, monkeypatch, batches):
-    chance, messages = random.Random(11), []
-    for msg_id in range(900):
-        enqueued = 60 * chance.randrange(120) + chance.choice([0, 0.000001, -0.000001, 17])
-        lag = chance.choice([0, 0, 0, 20, 120, 180, -600, -600.000001, -YEAR])
-        name, levels = chance.choice([(CPU_BUSY, [0.8, 0.81, 0.9, 1, None]), (BACKLOG, [20, 21, 99])])
-        labels = chance.choice([{}, *({"service_name": service} for service in ("", "a", "A"))])
-        members = {"name": name, "value": chance.choice(levels), "attributes": labels}
-        messages.append(sent(msg_id, enqueued, enqueued - lag, **members))
-    folder = building.snapshot(spark, tmp_path, queue_messages=messages + chance.choices(messages, k=90)).folder
+def test_random_levels_in_one_batch_equal_the_statement(spark, levels_dir, monkeypatch):
+    monkeypatch.setattr(live, "REPLAY_BATCHES", 1)
+    expected = run_sql(live_sql.STREAM_THRESHOLD_ALERTS, levels_dir)
+    assert_same_rows(live.stream_threshold_alerts(spark, levels_dir), expected)
+    assert len(set(rows(expected.select(["rule", "state"])))) == 3 * len(live.ALERT_RULES)
+
 
-    monkeypatch.setattr(live, "REPLAY_BATCHES", batches)
-    expected = run_sql(live_sql.STREAM_THRESHOLD_ALERTS, folder)
-    assert_same_rows(live.stream_threshold_alerts(spark, folder), expected)
-    assert len(set(rows(expected.select(["rule", "state"])))) == 6
+def test_more_batches_and_a_stop_before_the_acknowledgement_change_nothing(spark, levels_dir, monkeypatch, one_stop):
+    monkeypatch.setattr(live, "REPLAY_BATCHES", 6)
+    expected = run_sql(live_sql.STREAM_THRESHOLD_ALERTS, levels_dir)
+    assert_same_rows(live.stream_threshold_alerts(spark, levels_dir), expected)
+    assert one_stop[1] == one_stop[2] and len(set(one_stop)) >= 5
 
 
 def test_senseless_rules_are_refused(spark, tmp_path):

@@ -100,28 +100,11 @@ def test_series_that_are_gone_leave_no_state_even_if_their_messages_come_again(s
 
 
 @pytest.mark.parametrize("name", ["stream_closed_windows", "stream_silence_alerts"])
-def test_a_stop_before_the_acknowledgement_loses_and_doubles_nothing(spark, queue_dir, monkeypatch, name):
-    catch_up, tokens = StreamJob.catch_up, []
-
-    def interrupted_catch_up(job, source):
-        publish = job.publish
-
-        def publish_and_maybe_stop(results, token):
-            publish(results, token)
-            tokens.append(token)
-            if len(tokens) == 2:
-                raise InterruptedError("made-up stop")
-
-        job.publish = publish_and_maybe_stop
-        with pytest.raises(StreamingQueryException, match="made-up stop"):
-            catch_up(job, source)
-        catch_up(job, source)
-
-    monkeypatch.setattr(StreamJob, "catch_up", interrupted_catch_up)
+def test_a_stop_before_the_acknowledgement_loses_and_doubles_nothing(spark, queue_dir, monkeypatch, one_stop, name):
     monkeypatch.setattr(live, "REPLAY_BATCHES", 4)
     expected = run_sql(getattr(live_sql, name.upper()), queue_dir)
     assert_same_rows(getattr(live, name)(spark, queue_dir), expected)
-    assert expected.num_rows > 50 and tokens[1] == tokens[2] and len(set(tokens)) >= 4
+    assert expected.num_rows > 50 and one_stop[1] == one_stop[2] and len(set(one_stop)) >= 4
 
 
 def test_the_cost_of_a_grace_period_is_what_the_stream_sets_aside(spark, queue_dir):

@@ -35,6 +35,7 @@ REPLAY_BATCHES = 3
 GRACE_PERIODS = (0, 30, 2 * MINUTE, 10 * MINUTE, 60 * MINUTE)
 ALERT_RULES = {
     "overloaded": AlertRule(CPU_BUSY, ">", 0.8, for_seconds=2 * MINUTE),
+    "idle": AlertRule(CPU_BUSY, "<", 0.2, for_seconds=2 * MINUTE),
     "behind": AlertRule(BACKLOG, ">", 20, matchers=[Matcher(SERVICE, "!=", "")]),
 }
 
@@ -113,7 +114,7 @@ def stream_silence_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A notice when a processor stays overloaded or a service's backlog is long, and another when that ends."""
+    """A notice when a processor stays overloaded or idle, or a service's backlog is long, and another when that ends."""
     deadlines = Deadlines(MINUTE, grace_seconds=2 * MINUTE, ahead_seconds=10 * MINUTE)
     folder = new_folder(spark, "threshold-alerts")
     job = ThresholdAlerts(spark, folder, ALERT_RULES, deadlines, stale_seconds=5 * MINUTE)

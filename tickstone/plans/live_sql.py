@@ -102,10 +102,11 @@ UNION ALL SELECT name, labels, bounds, heard_again, 'resolved', silent_since FRO
 
 STREAM_THRESHOLD_ALERTS = f"""
 WITH closed AS (SELECT max(enqueued_at) - to_seconds(180) FROM queue_messages),
-rules(rule, name, threshold, held) AS (
-    VALUES ('overloaded', 'cpu_busy_ratio', 0.8::DOUBLE, 120), ('behind', 'backlog_depth', 20, 0)),
+rules(rule, name, lowest, highest, held) AS (VALUES
+    ('overloaded', 'cpu_busy_ratio', '-inf'::DOUBLE, 0.8, 120), ('idle', 'cpu_busy_ratio', 0.2, 'inf'::DOUBLE, 120),
+    ('behind', 'backlog_depth', '-inf'::DOUBLE, 20, 0)),
 levels AS (
-    SELECT rule, name, entries, held, {bucket(60)} AS tick, value, value > threshold AS breached
+    SELECT rule, name, entries, held, {bucket(60)} AS tick, value, value NOT BETWEEN lowest AND highest AS breached
     FROM {MESSAGES} JOIN rules USING (name)
     WHERE fits AND type = 'gauge' AND isfinite(value) AND (rule <> 'behind' OR label_map['service_name'] <> '')
         AND enqueued_at < tick + to_seconds(180) AND time <= enqueued_at + to_seconds(600) AND tick <= (FROM closed)

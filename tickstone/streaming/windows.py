@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickstone.functions.columns import or_zero
 from tickstone.functions.labels import label
 from tickstone.functions.times import window_start
-from tickstone.operators.messages import decode_messages, distinct_messages
+from tickstone.operators.messages import decode_messages
 from tickstone.sources.table import Table
 from tickstone.streaming.deadlines import EARLY, LATE, Deadlines, is_gauge_point
 from tickstone.streaming.job import StatefulJob
@@ -86,12 +86,13 @@ def grace_costs(
         raise ValueError("there must be at least one grace period to judge")
     reasons = {grace: Deadlines(window_seconds, grace, ahead_seconds).reason() for grace in graces}
     is_early = reasons[graces[0]].eqNullSafe(EARLY)
-    points = decode_messages(distinct_messages(deliveries)).where(is_gauge_point() & ~is_early)
+    delivered = decode_messages(deliveries).where(is_gauge_point() & ~is_early)
+    points = delivered.select("msg_id", "enqueued_at", "name", label(by).alias("group"), "time").distinct()
     late = (
         F.struct(F.lit(grace).alias("grace_seconds"), F.count_if(reason == LATE).alias("late_points"))
         for grace, reason in reasons.items()
     )
-    windows = points.groupBy("name", label(by).alias("group"), window_start("time", window_seconds))
+    windows = points.groupBy("name", "group", window_start("time", window_seconds))
     judged = windows.agg(F.count("*").alias("points"), F.array(*late).alias("late"))
     is_lost = F.col("late_points") == F.col("points")
     return judged.select("group", "points", F.inline("late")).groupBy("group", "grace_seconds").agg(
