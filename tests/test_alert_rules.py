@@ -28,7 +28,8 @@ def levels_dir(spark, tmp_path_factory):
         labels = chance.choice([{}, *({"service_name": service} for service in ("", "a", "A"))])
         members = {"name": name, "value": chance.choice(levels), "attributes": labels}
         messages.append(sent(msg_id, enqueued, enqueued - lag, **members))
-    messages += chance.choices(messages, k=90)
+    retired = {"name": CPU_BUSY, "value": 0, "attributes": {"service_name": "retired"}}
+    messages += [*(sent(-n, 60 * n, **retired) for n in range(1, 5)), *chance.choices(messages, k=90)]
     return building.snapshot(spark, tmp_path_factory.mktemp("levels"), queue_messages=messages).folder
 
 
