@@ -1,5 +1,6 @@
 from datetime import timedelta
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -8,7 +9,7 @@ from tests.building import at, samples
 from tests.comparing import assert_same_rows, rows
 from tickstone.functions import labels
 from tickstone.functions.columns import or_empty
-from tickstone.functions.times import Span, from_nanos
+from tickstone.functions.times import Span, epoch_us, from_nanos
 from tickstone.jobs.exporting import export_history, write_wide_table
 from tickstone.operators.requests import check_requests, flatten_points, points_received
 from tickstone.operators.selection import during, with_labels
@@ -45,6 +46,28 @@ def test_countless_copies_of_a_row_fill_the_fewest_requests(spark, tmp_path):
     assert rows(requests.groupBy(points_received()).count()) == [(1, 1), (1000, 20)]
 
 
+def exported_footers(spark, folder, points, max_points):
+    """Export so many samples of one gauge and hour, and return the Parquet footers of the requests."""
+    snapshot = building.snapshot(spark, folder / "input", metric_series=[building.series(1, "load", "gauge")])
+    time = F.timestamp_micros(F.col("id") + epoch_us(NIGHT.start)).alias("time")
+    readings = spark.range(points).select(F.lit(1).cast("bigint").alias("series_id"), time, F.lit(1.0).alias("value"))
+    readings.write.mode("append").parquet(f"{snapshot.folder}/metric_samples.parquet")
+    requests = export_history(snapshot, f"{folder}/requests", NIGHT, max_points)
+    return [pq.read_metadata(file.removeprefix("file:")) for file in requests.inputFiles()]
+
+
+def test_a_reader_of_the_requests_holds_few_points_at_once(spark, tmp_path, use_settings):
+    use_settings({"spark.sql.shuffle.partitions": "1"})
+    (footer,) = exported_footers(spark, tmp_path, points=250_000, max_points=10_000)
+    assert [footer.row_group(number).num_rows for number in range(footer.num_row_groups)] == [10, 10, 5]
+
+
+def test_a_longer_history_is_packed_by_more_tasks(spark, tmp_path, use_settings):
+    use_settings({"spark.tickstone.taskRows": "1000"})
+    requests = [footer.num_rows for footer in exported_footers(spark, tmp_path, points=12_000, max_points=10)]
+    assert sum(requests) == 1200 and max(requests) < 150
+
+
 def test_the_wide_table_fills_short_gaps_only_and_a_rerun_replaces_it(spark, tmp_path):
     kinds = [(1, "cache.hits", "a"), (2, "cache.hits", "a"), (3, "load", "a"), (4, "load", "")]
     series = [building.series(number, name, "gauge", {"host": host, "n": str(number)}) for number, name, host in kinds]

@@ -18,6 +18,9 @@ from tickstone.sources.table import Table
 RESOURCE_LABELS = ("service_name", "service_instance_id", "service_version", "site_zone")
 POINTS_PER_REQUEST = 1000
 
+# Whoever reads the requests holds all points of a row group in memory.
+_POINTS_PER_ROW_GROUP = 100_000
+
 
 def export_history(
     metrics: Metrics,
@@ -31,7 +34,8 @@ def export_history(
     A collector can read the folder as it grows. A span is added whole and only once, however often this is
     called, so a long history can be moved in spans that follow each other. See :func:`to_requests`.
     """
-    table = Table(metrics.series.sparkSession, folder, schemas.EXPORT_REQUESTS, folds=False)
+    group_rows = max(_POINTS_PER_ROW_GROUP // max(max_points, 1), 1)
+    table = Table(metrics.series.sparkSession, folder, schemas.EXPORT_REQUESTS, folds=False, group_rows=group_rows)
     token = f"from{epoch_us(span.start)}to{epoch_us(span.end)}"
     if table.has(token):
         return table.read(token)

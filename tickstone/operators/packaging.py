@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tickstone.functions.times import HOUR, Span, floor_div, window_start
 from tickstone.operators.ordering import with_position
 from tickstone.operators.requests import CUMULATIVE
 from tickstone.operators.selection import Metrics, Selection, during, select_series
+from tickstone.operators.sizing import tasks_for
 from tickstone.schemas import COUNTER, GAUGE, HISTOGRAM, METRIC_TYPES
 
 _REQUEST = ("resource_key", "hour_start", "part")
@@ -27,7 +28,8 @@ def to_requests(metrics: Metrics, span: Span, resource_labels: Sequence[str], ma
     are not. Empty labels are dropped. Those among ``resource_labels`` make the resource, and the others go on the
     points. Each resource and UTC hour gets the fewest requests of at most ``max_points``.
 
-    Rows are numbered by a sort across tasks, so nothing larger than one request is ever gathered.
+    Rows are numbered by a sort across tasks, so nothing larger than one request is ever gathered. It is gathered
+    with each series' labels once; they are repeated on every point only as the finished request leaves its task.
     """
     if max_points < 1:
         raise ValueError(f"a request must hold at least one point, not {max_points}")
@@ -46,24 +48,21 @@ def to_requests(metrics: Metrics, span: Span, resource_labels: Sequence[str], ma
         # Countless copies of one row are told apart by the task that read them.
         F.spark_partition_id().alias("reader"),
     )
-    numbered = with_position(rows, _REQUEST[:2], ["series_id", "time", "reader"])
-    per_series = (
-        numbered.withColumn("part", floor_div(F.col("position") - 1, max_points))
-        .repartition(*_REQUEST)
-        .groupBy(*_REQUEST, "series_id")
-        .agg(F.sort_array(F.collect_list(F.struct(*_READING))).alias("readings"), F.max("time").alias("last_time"))
+    tasks = tasks_for(stored.facts)
+    numbered = with_position(rows, _REQUEST[:2], ["series_id", "time", "reader"], tasks)
+    parts = numbered.withColumn("part", floor_div(F.col("position") - 1, max_points))
+    parts = parts.repartition(tasks, *_REQUEST) if tasks else parts.repartition(*_REQUEST)
+    per_series = parts.groupBy(*_REQUEST, "series_id").agg(
+        F.sort_array(F.collect_list(F.struct(*_READING))).alias("readings"), F.max("time").alias("last_time")
     )
     described = stored.describe(per_series, *_METRIC, "explicit_bounds", resource.alias("resource"), own.alias("own"))
     carried = [F.first("resource").alias("resource"), F.max("last_time").alias("last_time")]
-    is_histogram = F.col("type") == HISTOGRAM
-    per_metric = described.groupBy(*_REQUEST, *_METRIC).agg(
-        F.flatten(F.collect_list(F.when(~is_histogram, F.transform("readings", _number_point)))).alias("numbers"),
-        F.flatten(F.collect_list(F.when(is_histogram, F.transform("readings", _histogram_point)))).alias("histograms"),
-        *carried,
-    )
-    per_request = per_metric.groupBy(*_REQUEST).agg(F.collect_list(_metric()).alias("metrics"), *carried)
+    its_series = F.collect_list(F.struct("own", "explicit_bounds", "readings")).alias("series")
+    per_metric = described.groupBy(*_REQUEST, *_METRIC).agg(its_series, *carried)
+    its_metrics = F.collect_list(F.struct(*_METRIC, "series")).alias("metrics")
+    per_request = per_metric.groupBy(*_REQUEST).agg(its_metrics, *carried)
     scope = F.struct(F.lit("tickstone"), F.lit(__version__))
-    nested = F.array(F.struct(F.struct("resource"), F.array(F.struct(scope, "metrics"))))
+    nested = F.array(F.struct(F.struct("resource"), F.array(F.struct(scope, F.transform("metrics", _metric)))))
     return per_request.select("last_time", nested.cast(schemas.RESOURCE_METRICS).alias("resource_metrics"))
 
 
@@ -77,27 +76,34 @@ def _attributes(label_map: Column) -> Column:
     return F.transform(labels.label_set(label_map), attribute)
 
 
-def _point(reading: Column, *numbers: Column | str) -> Column:
+def _point(series: Column, reading: Column, *numbers: Column) -> Column:
     nanos = (F.unix_micros(reading["time"]).cast("decimal(19,0)") * 1000).cast("string")
-    return F.struct("own", _absent("string"), nanos, *numbers)
+    return F.struct(series["own"], _absent("string"), nanos, *numbers)
 
 
-def _number_point(reading: Column) -> Column:
-    return _point(reading, _absent("string"), reading["value"])
+def _number_point(series: Column, reading: Column) -> Column:
+    return _point(series, reading, _absent("string"), reading["value"])
 
 
-def _histogram_point(reading: Column) -> Column:
+def _histogram_point(series: Column, reading: Column) -> Column:
     count, bucket_counts = reading["count"].cast("string"), reading["bucket_counts"].cast("array<string>")
-    return _point(reading, count, reading["sum"], bucket_counts, "explicit_bounds")
+    return _point(series, reading, count, reading["sum"], bucket_counts, series["explicit_bounds"])
+
+
+def _metric(metric: Column) -> Column:
+    def points(point: Callable[[Column, Column], Column]) -> Column:
+        def of_series(series: Column) -> Column:
+            return F.transform(series["readings"], lambda reading: point(series, reading))
 
+        return F.flatten(F.transform(metric["series"], of_series))
 
-def _metric() -> Column:
     kinds = {
-        COUNTER: F.struct("numbers", F.lit(CUMULATIVE), F.lit(True)),
-        GAUGE: F.struct("numbers"),
-        HISTOGRAM: F.struct("histograms"),
+        COUNTER: F.struct(points(_number_point), F.lit(CUMULATIVE), F.lit(True)),
+        GAUGE: F.struct(points(_number_point)),
+        HISTOGRAM: F.struct(points(_histogram_point)),
     }
-    return F.struct(*_METRIC[:3], *(F.when(F.col("type") == kind, points) for kind, points in kinds.items()))
+    described = (metric[field] for field in _METRIC[:3])
+    return F.struct(*described, *(F.when(metric["type"] == kind, held) for kind, held in kinds.items()))
 
 
 def _absent(kind: str) -> Column:
