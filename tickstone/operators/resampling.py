@@ -13,15 +13,18 @@ from tickstone.functions.times import MICROS, Grid
 from tickstone.operators.downsample import one_per_time
 from tickstone.operators.ordering import explode_range, with_previous
 from tickstone.operators.selection import Selection, between
+from tickstone.operators.sizing import spread, tasks_for
 
 
-def interpolate(samples: DataFrame, grid: Grid, max_gap_seconds: int) -> DataFrame:
+def interpolate(samples: DataFrame, grid: Grid, max_gap_seconds: int, tasks: int | None = None) -> DataFrame:
     """``series_id``, ``tick`` and ``value``: a series' sample at the tick, or else the line between its neighbours.
 
     Of samples at one time the largest counts. Ticks in a gap longer than ``max_gap_seconds`` get no row, nor do
     those outside a series' samples in the grid's range. Each sample makes the ticks since the sample before it.
+    Spark chooses the number of ``tasks`` unless it is given.
     """
-    paired = with_previous(one_per_time(between(samples, grid.start, grid.end)), ["series_id"], ["time", "value"])
+    distinct = one_per_time(between(samples, grid.start, grid.end))
+    paired = with_previous(distinct, ["series_id"], ["time", "value"], tasks=tasks)
     us, before_us = F.unix_micros("time"), F.unix_micros("previous.time")
     filled_from = F.when(us - before_us <= max_gap_seconds * MICROS, before_us + 1).otherwise(us)
     ticks = explode_range(paired, "tick_no", grid.first_tick_from(filled_from), grid.last_tick_until(us))
@@ -44,10 +47,11 @@ def side_by_side_gauges(
         raise ValueError(f"name at least one gauge, and none whose columns would clash: {list(names)}")
     chosen = gauges.where(F.col("name").isin(*names) & (label(by) != ""))
     owner = label(by).alias("_group")
-    values = chosen.describe(interpolate(chosen.rows, grid, max_gap_seconds), owner, "name")
+    in_range, us = between(chosen.rows, grid.start, grid.end), F.unix_micros("time")
+    tasks = tasks_for(in_range, ["series_id"], grid.last_tick_until(F.max(us)) - grid.first_tick_from(F.min(us)) + 1)
+    values = chosen.describe(interpolate(chosen.rows, grid, max_gap_seconds, tasks), owner, "name")
 
-    us = F.unix_micros("time")
-    lives = between(chosen.rows, grid.start, grid.end).groupBy("series_id")
+    lives = in_range.groupBy("series_id")
     lives = chosen.describe(lives.agg(F.min(us).alias("first_us"), F.max(us).alias("last_us")), owner)
     lives = lives.groupBy("_group").agg(F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"))
     first, last = grid.first_tick_from(F.col("first_us")), grid.last_tick_until(F.col("last_us"))
@@ -55,8 +59,9 @@ def side_by_side_gauges(
     frame = explode_range(lives, "tick_no", first, last, grid.most_ticks).select("_group", tick)
 
     cells = (F.avg(F.when(F.col("name") == name, F.col("value"))) for name in names)
-    wide = values.unionByName(frame, allowMissingColumns=True).groupBy("_group", "tick").agg(*cells)
-    return wide.toDF(group, "tick", *columns)
+    # The series of a group lie in different tasks, so grouping before the shuffle would only hold every value.
+    together = spread(values.unionByName(frame, allowMissingColumns=True), ["_group", "tick"], tasks)
+    return together.groupBy("_group", "tick").agg(*cells).toDF(group, "tick", *columns)
 
 
 def column_name(name: str) -> str:
