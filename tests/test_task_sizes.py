@@ -9,6 +9,7 @@ from tests.comparing import assert_same_rows, rows
 from tickstone.functions.times import Grid
 from tickstone.operators.resampling import side_by_side_gauges
 from tickstone.operators.selection import select_gauges
+from tickstone.plans import counters
 from tickstone.plans.fleet import NIGHT
 
 TASK_ROWS = 4_000
@@ -38,3 +39,11 @@ def test_the_ticks_of_a_wide_table_are_shared_out(sparse, use_settings):
     use_settings(SMALL_TASKS)
     assert_shared_out(wide(), 100 * 361)
     assert_same_rows(wide(), expected)
+
+
+def test_the_rates_of_a_sum_are_shared_out(spark, sparse, use_settings, monkeypatch):
+    expected = rows(counters.sum_rate_by(spark, sparse.folder))
+    use_settings(SMALL_TASKS)
+    assert_same_rows(counters.sum_rate_by(spark, sparse.folder), expected)
+    monkeypatch.setattr(counters, "aggregate_points", lambda points, *_: points)
+    assert_shared_out(counters.sum_rate_by(spark, sparse.folder), 200 * 361)
