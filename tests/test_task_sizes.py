@@ -47,3 +47,11 @@ def test_the_rates_of_a_sum_are_shared_out(spark, sparse, use_settings, monkeypa
     assert_same_rows(counters.sum_rate_by(spark, sparse.folder), expected)
     monkeypatch.setattr(counters, "aggregate_points", lambda points, *_: points)
     assert_shared_out(counters.sum_rate_by(spark, sparse.folder), 200 * 361)
+
+
+def test_zero_filled_rates_are_shared_out(spark, sparse, use_settings):
+    expected = rows(counters.range_rate(spark, sparse.folder))
+    use_settings(SMALL_TASKS)
+    rates = counters.range_rate(spark, sparse.folder)
+    assert_shared_out(rates, 200 * 361)
+    assert_same_rows(rates, expected)
