@@ -55,3 +55,11 @@ def test_zero_filled_rates_are_shared_out(spark, sparse, use_settings):
     rates = counters.range_rate(spark, sparse.folder)
     assert_shared_out(rates, 200 * 361)
     assert_same_rows(rates, expected)
+
+
+def test_increases_over_a_long_look_back_are_shared_out(spark, sparse, use_settings):
+    expected = rows(counters.range_increase(spark, sparse.folder))
+    use_settings(SMALL_TASKS)
+    increases = counters.range_increase(spark, sparse.folder)
+    assert_shared_out(increases, 200 * 121)
+    assert_same_rows(increases, expected)
