@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from tests import building
 from tests.building import at, frame, histogram_row, instant_panel, range_panel, samples
 from tests.comparing import assert_same_rows, rows
-from tests.inspecting import final_plan
+from tests.inspecting import final_plan, shuffle_sizes
 from tickstone import schemas
 from tickstone.functions.times import DAY, MICROS, epoch_us
 from tickstone.jobs import maintenance
 from tickstone.jobs.dashboard import Dashboard, read_panels
 from tickstone.operators import reconciliation, serving
+from tickstone.operators.selection import BROADCAST_BYTES_SETTING
 from tickstone.plans.storing import queue_store_reconciliation
 from tickstone.sources import exports
 from tickstone.sources.store import Store
@@ -117,3 +118,27 @@ def test_a_reconciliation_scans_each_fact_table_once(spark, fleet_dir, use_setti
     for table in ("metric_samples", "metric_histograms"):
         (scanning,) = (plan for plan in plans if table in plan)
         assert scanning.count(table) == 1 and "LeftSemi" in scanning
+
+
+def test_a_queue_beyond_the_budget_is_reconciled_without_moving_the_history(spark, tmp_path, use_settings, monkeypatch):
+    history = samples(1, *((second, second) for second in range(50_000)))
+    queue = [building.sent(number, number * 250, value=number * 250 + number % 2) for number in range(201)]
+    tables = {"metric_series": [building.series(1, "load", "gauge")], "metric_samples": history}
+    snapshot = building.snapshot(spark, tmp_path, queue_messages=queue, **tables)
+    materialize, shuffled = reconciliation.materialize, []
+
+    def measured(step):
+        step.collect()
+        shuffled.extend(map(sum, shuffle_sizes(step._jdf.queryExecution().executedPlan())))
+        return materialize(step)
+
+    def states(budget):
+        use_settings({BROADCAST_BYTES_SETTING: str(budget)})
+        return queue_store_reconciliation(spark, snapshot.folder).select("msg_id", "state")
+
+    expected = [(number, "conflict" if number % 2 else "stored") for number in range(200)] + [(200, "missing")]
+    for budget in (0, 64):
+        assert_same_rows(states(budget), expected)
+    monkeypatch.setattr(reconciliation, "materialize", measured)
+    assert_same_rows(states(4_000), expected)
+    assert max(shuffled) < 100_000

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickstone.functions.columns import or_zero
 from tickstone.operators.joins import Groups
 from tickstone.operators.reach import Reach
-from tickstone.operators.selection import BYTES_PER_VALUE, Metrics, fits_budget
+from tickstone.operators.selection import BYTES_PER_VALUE, Metrics, broadcast_budget
 from tickstone.schemas import HISTOGRAM
 from tickstone.session import materialize
 from tickstone.sources.store import with_series_key
@@ -16,6 +18,9 @@ from tickstone.sources.store import with_series_key
 _INSTANT = ["series_id", "time"]
 _READINGS = {"samples": ["value"], "histograms": ["sum", "count", "bucket_counts"]}
 
+# Each instant sets three bits of a 64-bit word. With so many in a word, about 1% of other instants pass for them.
+_INSTANTS_PER_WORD = 4
+
 
 def reconcile(points: DataFrame, metrics: Metrics) -> DataFrame:
     """Compare each storable point, which has a ``series_key``, with the stored rows of its series and time.
@@ -38,8 +43,7 @@ def reconcile(points: DataFrame, metrics: Metrics) -> DataFrame:
 def _compare(points: DataFrame, rows: DataFrame, reading: list[str]) -> DataFrame:
     """One scan of the stored rows. Both sides are counted before they meet, so repeats never multiply."""
     keys, known, is_stored = [*_INSTANT, "reading"], points.where(F.col("series_id").isNotNull()), F.col("is_stored")
-    if fits_budget(points.sparkSession, known.count() * len(_INSTANT) * BYTES_PER_VALUE):
-        rows = rows.join(F.broadcast(known.select(*_INSTANT)), _INSTANT, "left_semi")
+    rows = _candidates(rows, known)
     numbers = F.struct(*reading).alias("reading")
     both = rows.select(*_INSTANT, numbers, F.lit(True).alias("is_stored")).union(
         known.select(*_INSTANT, numbers, F.lit(False))
@@ -60,3 +64,21 @@ def _compare(points: DataFrame, rows: DataFrame, reading: list[str]) -> DataFram
     )
     counted = (or_zero(name).alias(name) for name in counts)
     return compared.select("msg_id", "fact", *_INSTANT, *counted, state.alias("state"))
+
+
+def _candidates(rows: DataFrame, points: DataFrame) -> DataFrame:
+    """All ``rows`` with the series and time of a point, and few others, picked in the tasks that read them.
+
+    The points are broadcast as a Bloom filter. It never outgrows the budget; a full one only lets more others pass.
+    """
+    affordable = broadcast_budget(points.sparkSession) // (2 * BYTES_PER_VALUE)
+    words = min(points.count() // _INSTANTS_PER_WORD + 1, affordable)
+    if words < 1:
+        return rows
+    code = F.xxhash64(*_INSTANT)
+    word = F.pmod(code, words)
+    places = (F.pmod(F.shiftright(code, by), 64).cast("int") for by in (46, 52, 58))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), at) for at in places))
+    bloom = points.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    passes = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return rows.join(F.broadcast(bloom), passes, "left_semi")
