@@ -6,12 +6,14 @@ from pyspark.sql import functions as F
 from tests import building
 from tests.building import ABSENT, at, delivery, frame, nanos, samples
 from tests.comparing import assert_same_rows, records, rows, run_sql
+from tests.inspecting import MANY_TASKS, final_plan, largest_task_share
 from tickstone import schemas
 from tickstone.functions import labels
 from tickstone.functions.times import Grid, Span
 from tickstone.jobs import maintenance, rollups
 from tickstone.jobs.recording import record_rates
 from tickstone.jobs.worker import store_messages
+from tickstone.operators import messages
 from tickstone.operators.selection import select_counters
 from tickstone.operators.serving import instant_query
 from tickstone.plans import storing, storing_sql
@@ -144,6 +146,56 @@ def test_a_batch_that_stopped_before_it_was_noted_stays_known_through_maintenanc
     assert_same_rows(target.samples.select("value"), [(2.0,)])
 
 
+def test_redelivered_messages_are_decoded_only_if_they_are_dated_another_day(spark, tmp_path, monkeypatch):
+    store, decode, decoded = Store(spark, str(tmp_path)), messages.decode_messages, []
+    queue = [delivery(1), delivery(2, timestamp_nano=nanos(-200_000)), delivery(3)]
+    store_messages(store, frame(spark, queue[:2], schemas.QUEUE_MESSAGES))
+
+    def watched(deliveries):
+        decoded.extend(row.msg_id for row in deliveries.collect())
+        return decode(deliveries)
+
+    monkeypatch.setattr(messages, "decode_messages", watched)
+    store_messages(store, frame(spark, queue, schemas.QUEUE_MESSAGES))
+    assert sorted(decoded) == [2, 3]
+    assert_same_rows(store.samples.select("msg_id"), [(1,), (2,), (3,)])
+
+
+def samples_as_written(store, monkeypatch):
+    """A list that gains what each later write of the store's samples hands to Spark."""
+    table, written = store.facts["samples"], []
+    arranged = table._arranged
+
+    def watched(*arguments):
+        written.append(arranged(*arguments))
+        return written[-1]
+
+    monkeypatch.setattr(table, "_arranged", watched)
+    return written
+
+
+@pytest.mark.parametrize(("job", "shuffles", "left"), [("compact", 1, [2, 3]), ("delete", 0, [1, 2])])
+def test_maintenance_shuffles_rows_no_more_than_it_must(spark, tmp_path, monkeypatch, capsys, job, shuffles, left):
+    store = Store(spark, str(tmp_path))
+    series = [building.series(1, "load", "gauge"), building.series(2, "load", "gauge", {"service_name": "basket"})]
+    store.replace_series(frame(spark, series, schemas.SERIES))
+    store.replace_facts("samples", frame(spark, samples(1, (0, 1), (0, 2)) + samples(2, (0, 3)), schemas.SAMPLES))
+    written = samples_as_written(store, monkeypatch)
+    JOBS[job](None, store)
+    assert final_plan(written[0], capsys).count("ShuffleQueryStage") == shuffles
+    assert_same_rows(store.samples.select("value"), [(float(value),) for value in left])
+
+
+def test_compaction_gathers_countless_rows_of_one_instant_in_no_task(spark, tmp_path, monkeypatch, use_settings):
+    use_settings(MANY_TASKS)
+    store, time = Store(spark, str(tmp_path)), "timestamp_seconds(least(id, 20000)) AS time"
+    store.replace_facts("samples", spark.range(120_000).selectExpr("1L AS series_id", time, "double(id) AS value"))
+    written = samples_as_written(store, monkeypatch)
+    maintenance.compact(store, store)
+    assert largest_task_share(written[0]) < 0.2
+    assert rows(store.samples.agg(F.count("*"), F.max("value"))) == [(20_001, 119_999.0)]
+
+
 def test_merged_rollup_equals_a_fresh_one_despite_repeats_and_a_stop(spark, tmp_path):
     history = samples(1, (0, 5), (0, 5), (3_600, 1)) + samples(2, (0, 1))
     late = [(msg_id, *row) for msg_id, row in enumerate(samples(1, (0, 5), (10, -3), (-1e6, 8), (5, 9)))]

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickstone.functions import labels
-from tickstone.functions.times import day_number, epoch_us, timestamp, utc_day
+from tickstone.functions.times import HOUR, day_number, epoch_us, timestamp, utc_day, window_start
 from tickstone.operators.selection import Metrics, Selection, between, report_times, with_labels
 from tickstone.schemas import METRIC_TYPES
 from tickstone.session import materialize, side_by_side
@@ -23,6 +23,10 @@ from tickstone.sources.store import FACT_SCHEMAS, Store, with_msg_id
 # Of a series' rows at one time, the greatest in these columns is the one to keep.
 READING_COLUMNS = {"samples": ("value",), "histograms": ("count", "bucket_counts", "sum")}
 
+# A series and time with about so many rows would hold up the task that gets them. A sample of the rows finds it.
+_CROWDED_ROWS = 20_000
+_SAMPLED_SHARE = 0.001
+
 
 def fact_tables(metrics: Metrics) -> dict[str, DataFrame]:
     """Both fact tables by name."""
@@ -70,7 +74,9 @@ def delete_series(source: Metrics, target: Store, condition: Column) -> None:
     def changing_days(fact: str) -> set[int]:
         return _days_of(doomed(target.facts[fact].read()).rows)
 
-    _rewrite_facts(source, target, lambda _, rows: doomed(rows).other_rows, changing_days)
+    # Rows that are dropped where they are read leave the others as the store has laid them out.
+    placed = source is target and doomed(target.samples).filters_in_place
+    _rewrite_facts(source, target, lambda _, rows: doomed(rows).other_rows, changing_days, placed)
     target.replace_series(series.where(~condition.eqNullSafe(True)))
 
 
@@ -91,9 +97,15 @@ def compact(source: Metrics, target: Store) -> None:
         return scattered | _days_of(per_instant.where(F.col("count") > 1))
 
     def compacted(fact: str, rows: DataFrame) -> DataFrame:
-        return _keep_greatest(rows, ["series_id", "time"], READING_COLUMNS[fact])
-
-    _rewrite_facts(source, target, compacted, changing_days)
+        instant, reading = ["series_id", "time"], READING_COLUMNS[fact]
+        if _is_crowded(rows, instant):
+            rows = _keep_greatest(rows, instant, reading)
+        # The shuffle that gives each file its range also brings the rows of an instant together.
+        periods = {"day": utc_day("time"), "hour": window_start("time", HOUR)}
+        place = [*periods, *instant]
+        return _keep_greatest(rows.withColumns(periods).repartitionByRange(*place), place, reading)
+
+    _rewrite_facts(source, target, compacted, changing_days, placed=True)
     for fact, table in target.facts.items():
         for token in tokens(fact).values():
             table.note(token)
@@ -147,18 +159,20 @@ def _rewrite_facts(
     target: Store,
     change: Callable[[str, DataFrame], DataFrame],
     changing_days: Callable[[str], set[int]],
+    placed: bool = False,
 ) -> None:
     """Write the ``change`` of both fact tables, which must move no row to another day.
 
     Callers write the catalog afterwards, so that a stop in between leaves them what they need to go on.
+    If the change leaves the rows ``placed`` as the store wants them, they are not shuffled again.
     """
     _keep_handled(source, target)
 
     def write(fact: str) -> None:
         if source is not target:
-            target.replace_facts(fact, change(fact, getattr(source, fact)))
+            target.replace_facts(fact, change(fact, getattr(source, fact)), placed=placed)
         elif days := changing_days(fact):
-            target.replace_facts(fact, change(fact, target.facts[fact].read(days=days)), days)
+            target.replace_facts(fact, change(fact, target.facts[fact].read(days=days)), days, placed)
 
     side_by_side(target.spark, write, FACT_SCHEMAS)
 
@@ -173,6 +187,12 @@ def _days_of(rows: DataFrame) -> set[int]:
     return {day for (day,) in rows.select(day_number("time")).distinct().collect()}
 
 
+def _is_crowded(rows: DataFrame, keys: list[str]) -> bool:
+    """Whether a value of ``keys`` has so many rows that they should be reduced in the tasks that read them."""
+    sampled = rows.select(*keys).sample(_SAMPLED_SHARE, seed=0).groupBy(*keys).count()
+    return not sampled.where(F.col("count") > _CROWDED_ROWS * _SAMPLED_SHARE).isEmpty()
+
+
 def _keep_greatest(rows: DataFrame, keys: list[str], order: tuple[str, ...]) -> DataFrame:
     kept = with_msg_id(rows).groupBy(*keys).agg(F.max(F.struct(*order, "msg_id")).alias("kept"))
     return kept.select(*keys, "kept.*")

@@ -2,7 +2,8 @@
 
 Messages that the store has handled are left out, and after a stop it first finds out which those are.
 So redelivery, a replayed batch and a stop between two tables all end in the same store, however the
-batches are cut. A batch reads no facts, and only the handled ids of its own days.
+batches are cut. A batch reads no facts, and only the handled ids of its own days: those on which its messages
+were enqueued, and those that their points are dated.
 """
 
 from __future__ import annotations
@@ -40,19 +41,28 @@ def store_messages(
     Before anything is written, ``announce`` is shown the decoded messages that the store has not handled yet, and
     their series as :func:`find_series` gives them.
     """
-    decoded = messages.decode_messages(messages.distinct_messages(deliveries)).withColumns(
+    store.close_batches()
+    # Most points are dated the day they are enqueued, so most redeliveries are known without being decoded.
+    # The calendar bounds the lists of days.
+    extent = deliveries.agg(F.min("msg_id"), F.max("msg_id"), F.collect_set(day_number("enqueued_at")))
+    lowest, highest, enqueued_days = extent.first()
+    if lowest is None:
+        return
+
+    def not_handled(rows: DataFrame, days: set[int]) -> DataFrame:
+        seen = store.handled.read(days=days).where(F.col("msg_id").between(lowest, highest))
+        return rows if seen.isEmpty() else rows.join(seen.select("msg_id"), "msg_id", "left_anti")
+
+    decoded = messages.decode_messages(not_handled(messages.distinct_messages(deliveries), set(enqueued_days)))
+    decoded = decoded.withColumns(
         {"series_key": messages.series_key(), "data": F.when(F.col("reason").isNotNull(), F.col("data"))}
     )
     filed_under = F.nvl2("reason", "enqueued_at", "time")
-    store.close_batches()
     with cached(decoded) as batch:
-        # The calendar bounds the list of days.
-        touched = F.collect_set(day_number(filed_under))
-        lowest, highest, days = batch.agg(F.min("msg_id"), F.max("msg_id"), touched).first()
-        if lowest is None:
-            return
-        seen = store.handled.read(days=set(days)).where(F.col("msg_id").between(lowest, highest))
-        unseen = batch if seen.isEmpty() else materialize(batch.join(seen.select("msg_id"), "msg_id", "left_anti"))
+        filed_days = batch.agg(F.collect_set(day_number(filed_under))).first()[0]
+        unseen = not_handled(batch, set(filed_days) - set(enqueued_days))
+        if unseen is not batch:
+            unseen = materialize(unseen)
         found = find_series(store, messages.accepted(unseen))
         if announce:
             announce(unseen, found)

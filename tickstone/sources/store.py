@@ -85,9 +85,9 @@ class Store:
         """Make ``series`` the whole catalog."""
         self.catalog.replace(with_series_key(series))
 
-    def replace_facts(self, fact: str, rows: DataFrame, days: Days = None) -> None:
-        """Make ``rows`` the whole of ``samples`` or ``histograms``, or of some of their days."""
-        self.facts[fact].replace(with_msg_id(rows), days)
+    def replace_facts(self, fact: str, rows: DataFrame, days: Days = None, placed: bool = False) -> None:
+        """Make ``rows`` the whole of ``samples`` or ``histograms``, or of some days; see :meth:`Table.replace`."""
+        self.facts[fact].replace(with_msg_id(rows), days, placed)
 
     def open_batch(self) -> str:
         """Announce that messages are about to be written, and return the token to write them under."""
