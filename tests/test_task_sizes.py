@@ -1,12 +1,16 @@
 """Operators that make many rows of few must share them out, however few bytes they shuffle."""
 
+import re
+
 import pytest
 from pyspark.sql import functions as F
 
 from tests import building
 from tests.building import samples
 from tests.comparing import assert_same_rows, rows
-from tickstone.functions.times import Grid
+from tests.inspecting import final_plan, largest_task_share
+from tickstone.functions.times import MICROS, Grid, epoch_us
+from tickstone.operators.counters import rate
 from tickstone.operators.resampling import side_by_side_gauges
 from tickstone.operators.selection import select_gauges
 from tickstone.plans import counters
@@ -63,3 +67,36 @@ def test_increases_over_a_long_look_back_are_shared_out(spark, sparse, use_setti
     increases = counters.range_increase(spark, sparse.folder)
     assert_shared_out(increases, 200 * 121)
     assert_same_rows(increases, expected)
+
+
+def readings(spark, count, series_id, offset_us, value):
+    """So many samples from the start of the night, read by 16 tasks. The columns are expressions on ``id``."""
+    time = F.timestamp_micros(epoch_us(NIGHT.start) + offset_us)
+    columns = series_id.cast("bigint").alias("series_id"), time.alias("time"), value.cast("double").alias("value")
+    return spark.range(0, count, 1, 16).select(*columns)
+
+
+@pytest.mark.parametrize("counted", [False, True])
+def test_samples_are_grouped_only_in_tasks_sized_for_them(spark, use_settings, capsys, counted):
+    number, grid = F.col("id"), Grid.over(NIGHT, 60, 300)
+    # Every instant has four values, each read by another task.
+    scattered = readings(spark, 24_000, number % 20, number % 6_000 * 3 * MICROS, number * 7 % 101)
+    if counted:
+        scattered = scattered.withColumn("copies", F.col("value").cast("bigint") % 3 + 1)
+    expected = rows(rate(scattered, grid))
+    use_settings(SMALL_TASKS)
+    rates = rate(scattered, grid)
+    plan = final_plan(rates, capsys)
+    assert "Aggregate" not in plan.rpartition("Exchange")[2]
+    assert all("REPARTITION_BY_NUM" in shuffle for shuffle in re.findall("Exchange .*", plan))
+    assert_same_rows(rates, expected)
+
+
+def test_sized_tasks_do_not_gather_a_crowded_instant(spark, use_settings):
+    number, grid = F.col("id"), Grid.over(NIGHT, 60, 300)
+    crowded = readings(spark, 100_000, F.lit(1), F.least(number, F.lit(1_000)) * MICROS, number)
+    expected = rows(rate(crowded, grid))
+    use_settings(SMALL_TASKS)
+    rates = rate(crowded, grid)
+    assert largest_task_share(rates) < 0.25
+    assert_same_rows(rates, expected)
