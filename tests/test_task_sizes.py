@@ -10,7 +10,7 @@ from tests.building import samples
 from tests.comparing import assert_same_rows, rows
 from tests.inspecting import final_plan, largest_task_share
 from tickstone.functions.times import MICROS, Grid, epoch_us
-from tickstone.operators.counters import rate
+from tickstone.operators.counters import increase, rate, totals
 from tickstone.operators.resampling import side_by_side_gauges
 from tickstone.operators.selection import select_gauges
 from tickstone.plans import counters
@@ -100,3 +100,17 @@ def test_sized_tasks_do_not_gather_a_crowded_instant(spark, use_settings):
     rates = rate(crowded, grid)
     assert largest_task_share(rates) < 0.25
     assert_same_rows(rates, expected)
+
+
+@pytest.mark.parametrize(
+    "operator", [lambda series: increase(series, Grid.over(NIGHT, 180, 3_600)), totals], ids=["increase", "totals"]
+)
+def test_a_few_minutes_of_a_dense_series_are_shared_out(spark, use_settings, operator):
+    number = F.col("id")
+    dense = readings(spark, 100_000, F.lit(1), number * 1_000 + 1, number % 977)
+    both = dense.union(readings(spark, 20, F.lit(2), number * 60 * MICROS, number % 7))
+    expected = rows(operator(both))
+    use_settings(SMALL_TASKS)
+    result = operator(both)
+    assert largest_task_share(result) < 0.2
+    assert_same_rows(result, expected)
